@@ -1,0 +1,17 @@
+"""Copying a table into a relational database."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame
+
+
+def append_to_database(
+    rows: DataFrame, url: str, table: str, connections: int = 8, properties: Mapping[str, str] | None = None
+) -> None:
+    """Append ``rows`` to a database table over at most ``connections`` connections.
+
+    The database's JDBC library must be on Spark's class path. Each connection commits on its own,
+    so a failed copy may leave some rows behind: copy into a staging table where that matters.
+    """
+    settings = {"numPartitions": str(connections), "batchsize": "10000", **(properties or {})}
+    rows.write.jdbc(url, table, mode="append", properties=settings)
