@@ -1,6 +1,6 @@
 """Merging the small files that frequent appends leave behind."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import lookup
@@ -10,7 +10,7 @@ from tillwater.sources.tables import Snapshot, Table
 FILE_BYTES = 128 * 2**20
 
 
-def partition_sizes(snapshot: Snapshot):
+def partition_sizes(snapshot: Snapshot) -> DataFrame:
     """``file_count`` and ``total_bytes`` of each partition, from the file listing alone."""
     return snapshot.files().groupBy(*snapshot.partition_by).agg(
         F.count("*").alias("file_count"), F.sum("length").alias("total_bytes")

@@ -34,12 +34,14 @@ def stamp(
     """Validate decoded events and add the verdict, the ingest ``clock`` and the partition columns.
 
     An unreadable timestamp leaves a row undated; ``strict_timestamp`` rejects it as well.
+    Only rejected rows keep their payload.
     """
     time = F.col("processing_date")
     is_valid = passes_validation() & time.isNotNull() if strict_timestamp else passes_validation()
     stamps = {
         "is_valid": is_valid,
         "error_reason": F.when(~is_valid, REJECTION_TEXT),
+        "payload": F.when(~is_valid, F.col("payload")),
         **dict.fromkeys(("validation_timestamp", "ingestion_timestamp", "batch_timestamp"), clock),
         **{part: F.extract(F.lit(part), time) for part in (*schemas.DATE_PARTS, "hour")},
         "data_source": F.lit(source),

@@ -68,14 +68,20 @@ def merge_facts(facts: Table, raw: DataFrame, run_date: date, lookback_days: int
     return upsert(facts, marts.transaction_facts(raw), ["transaction_id"])
 
 
-def refresh_summary_days(summary: Table, raw: DataFrame, ingested_since: date | datetime) -> DataFrame:
+def refresh_summary_days(
+    summary: Table, raw: DataFrame, ingested_since: date | datetime, partitioned: bool = False
+) -> DataFrame:
     """Recompute the summary's days that rows ingested since a time belong to, and return those days.
 
-    Distinct counts cannot be added to, so a touched day is computed again from all its rows.
+    Distinct counts cannot be added to, so a touched day is computed again from all its rows. If
+    ``raw`` is ``partitioned`` by event date, as a store's is, only those days' partitions are read.
     """
     dated = raw.where("is_valid").withColumn("transaction_date", F.to_date(event_time()))
     arrivals = dated.where(F.col("ingestion_timestamp") >= moment(ingested_since))
     days = materialize(arrivals.select("transaction_date").distinct())
+    if partitioned:
+        dates = [day for (day,) in days.dropna().collect()]
+        dated = dated.where(partition_date().isNull() | partition_date().isin(dates))
     upsert(summary, marts.daily_summary(lookup(dated, days, days.columns, "semi")), days.columns)
     return days
 

@@ -17,6 +17,7 @@ from tillwater.schemas import DATE_PARTS, MESSAGE_KEY
 from tillwater.sources.card_history import card_events
 from tillwater.sources.scratch import cached, materialize
 from tillwater.sources.store import Store
+from tillwater.sources.tables import Table
 
 # What these jobs write into data_source.
 CARD_HISTORY_SOURCE = "card_history"
@@ -92,20 +93,28 @@ def repair_outcomes(store: Store) -> DataFrame:
     )
 
 
-def compact_lake(store: Store, open_from: date, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Merge the small files of the dates before ``open_from``. The undated partition never closes.
+def compact_closed_dates(table: Table, open_from: date, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Merge the small files of the dates before ``open_from``, in the lake or any table kept by date.
 
-    The result reports each date's rows and files. It is lazy, and reads the lake only if it is used.
+    The undated partition never closes. The result reports each partition's rows and files; it is
+    lazy, and reads the table only if it is used.
     """
-    is_closed = F.coalesce(partition_date() < open_from, F.lit(False))
-    before = store.lake.snapshot()
-    after = compact(store.lake, is_closed, file_bytes)
-    report = after.read().groupBy(*DATE_PARTS).agg(
-        is_closed.alias("is_closed"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("transaction_id").alias("transactions"),
+    before = table.snapshot()
+    keys = tuple(before.partition_by)
+    if not keys:
+        raise ValueError(f"{table.path} is not partitioned by date.")
+    day = partition_date() if keys == DATE_PARTS else F.col(keys[0])
+    is_closed = F.coalesce(day < open_from, F.lit(False))
+    after = compact(table, is_closed, file_bytes)
+    report = (
+        after.read()
+        .groupBy(*keys)
+        .agg(
+            is_closed.alias("is_closed"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("transaction_id").alias("transactions"),
+        )
     )
     for name, version in (("files_before", before), ("files_after", after)):
-        files = partition_sizes(version).select(*DATE_PARTS, F.col("file_count").alias(name))
-        report = lookup(report, files, DATE_PARTS)
+        report = lookup(report, partition_sizes(version).select(*keys, F.col("file_count").alias(name)), keys)
     return report

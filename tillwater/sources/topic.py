@@ -14,6 +14,10 @@ from tillwater.functions.times import from_instant
 from tillwater.sources.dataset import export_path
 from tillwater.sources.files import Folder
 
+# A long backlog is worked off in batches of at most this size, so that a restart repeats little.
+BATCH_MESSAGES = str(100_000_000)
+BATCH_BYTES = str(16 * 2**30)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -25,7 +29,7 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """New messages. Expired offsets do not stop the stream; the offset gap monitor reports them."""
-        options = self.reader_options(startingOffsets="latest")
+        options = self.reader_options(startingOffsets="latest", maxOffsetsPerTrigger=BATCH_MESSAGES)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -53,7 +57,8 @@ class FileTopic:
             # A file stream takes a folder or a pattern, but not the name of one file.
             parent, separator, name = path.rpartition("/")
             path = f"{parent}{separator}{{{name}}}"
-        return spark.readStream.schema(schemas.MESSAGE).options(**self.options).parquet(path)
+        limit = {} if "maxFilesPerTrigger" in self.options else {"maxBytesPerTrigger": BATCH_BYTES}
+        return spark.readStream.schema(schemas.MESSAGE).options(**{**limit, **self.options}).parquet(path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages."""
