@@ -9,17 +9,18 @@ import random
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from tests.support import event, ingested
+from tests.support import event, ingested, message
 
 # Pauses between events that lie on, and just beside, the limits that the queries use.
 PAUSES = [0, 0, 0.5, 30, 60, 60, 60.000001, 300, 600, 600.5, 1800, 1800.000001, 3600, 7200, 86400]
 DELAYS = [0, 0, 0, 30, 30, 3600, 72 * 3600, 72 * 3600 + 1, 9 * 86400, -7200]
 
+ODD_AMOUNTS = [0.004, 2.675, 99.999, 100.0, 1000.0, 1000.001, 99999999.999, float("nan"), 0.0, -5.0, None]
 POOLS = {
     "customer_name": ["Ada", "Ada", "Ada", "Åda", "", None],
     "merchant_name": ["Hub"] * 8 + ["hub", "Hub ", "a-b", "a", "\U0001f600", "\uff5e", "", None],
     "merchant_category": ["Food", "Food", "Food", "c", "b-c", "", None],
-    "amount": [20.0] * 14 + [0.004, 2.675, 99.999, 100.0, 1000.0, 1000.001, 99999999.999, float("nan"), 0.0, -5.0, None],
+    "amount": [20.0] * 14 + ODD_AMOUNTS,
     "payment_method": ["UPI", "UPI", "Card", "NetBanking", "Wallet", "upi", None],
     "status": ["SUCCESS"] * 5 + ["FAILED", "FAILED", "PENDING", "PENDING", "SUCCESS ", None],
     "failure_reason": [" No Funds ", "no funds\ntrace", "\nlate", "PIN", "Limit", "Busy", "Frozen", "", None],
@@ -29,7 +30,15 @@ POOLS = {
     "device_type": ["App", "Web", None],
     "is_fraud": [0] * 6 + [1, 1, 1, 2, None],
 }
-UNREADABLE_TIMES = ["2024-12-20", "2024-02-30T10:00:00", "2024-12-20T24:00:00", "2024-12-28T10:00:00Z", "soon", "", None]
+UNREADABLE_TIMES = [
+    "2024-12-20",
+    "2024-02-30T10:00:00",
+    "2024-12-20T24:00:00",
+    "2024-12-28T10:00:00Z",
+    "soon",
+    "",
+    None,
+]
 BROKEN_PAYLOADS = [None, "", "null", "[1]", "{}", "ping", '{"amount": 5', '{"amount": 5} x', '[{"amount": 5}]']
 MISTYPED = [
     {"amount": " 12.50 "},
@@ -151,14 +160,13 @@ def _messages(chance):
         fields |= chance.choice([{}] * 50 + MISTYPED)
         fields.pop(chance.choice([None] * 20 + ["city", "amount"]), None)
         payload = json.dumps(fields) if chance.random() < 0.94 else chance.choice(BROKEN_PAYLOADS)
-        messages.append({"kafka_offset": offset, "kafka_partition": offset % 2, "kafka_timestamp": arrived, "payload": payload})
+        messages.append(message(arrived.isoformat(), offset % 2, offset) | {"payload": payload})
         if chance.random() < 0.1:
             resend = json.dumps(dict(reversed(fields.items())), indent=1)
             messages.append(messages[-1] | {"kafka_partition": 2, "payload": resend})
-    burst = [event(transaction_id=f"burst{at}", timestamp=f"2025-01-07T00:0{at}:00") for at in range(7)]
     return messages + [
-        {"kafka_offset": at, "kafka_partition": 3, "kafka_timestamp": datetime(2025, 1, 7, 1), "payload": json.dumps(fields)}
-        for at, fields in enumerate(burst)
+        message("2025-01-07T01:00:00", 3, at, transaction_id=f"burst{at}", timestamp=f"2025-01-07T00:0{at}:00")
+        for at in range(7)
     ]
 
 

@@ -2,6 +2,7 @@
 
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
@@ -45,13 +46,13 @@ def event(**changes):
     return usual | changes
 
 
-def message(payload=None, arrived="2025-01-06T10:00:05", partition=0, offset=None, **changes):
-    """A topic message that carries ``payload``, or else an event with ``changes``."""
+def message(arrived="2025-01-06T10:00:05", partition=0, offset=None, **changes):
+    """A topic message that carries a valid event with ``changes``."""
     return {
         "kafka_offset": next(_offsets) if offset is None else offset,
         "kafka_partition": partition,
         "kafka_timestamp": datetime.fromisoformat(arrived),
-        "payload": json.dumps(event(**changes)) if payload is None else payload,
+        "payload": json.dumps(event(**changes)),
     }
 
 
@@ -125,6 +126,17 @@ def assert_same_table(actual, expected):
     assert len(found) == len(wanted)
 
 
+def side_by_side(request, check):
+    """Run ``check`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    On small data Spark mostly waits, so several checks run at a time. Each test gets a finished
+    future, whose ``result()`` returns what its check did or raises what it raised.
+    """
+    names = {item.callspec.params["name"]: None for item in request.session.items if _uses(item, request)}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings within a block."""
@@ -138,6 +150,10 @@ def settings(spark, values):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def _uses(item, request):
+    return item.module is request.module and request.fixturename in item.fixturenames
+
+
 def _same_value(left, right):
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-11) or (math.isnan(left) and math.isnan(right))

@@ -2,32 +2,50 @@
 
 import pytest
 
-from tests.support import assert_same_table, run_sql, settings
+from tests.support import assert_same_table, run_sql, settings, side_by_side
 from tillwater.catalog import named_queries, sql_definition
 from tillwater.operators.ordered import SLICE_ROWS_SETTING
 
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 
-each_query = pytest.mark.parametrize("query", DEFINED.values(), ids=DEFINED)
+each_query = pytest.mark.parametrize("name", DEFINED)
 
 
-def check(spark, data_dir, query):
-    expected = run_sql(data_dir, sql_definition(query))
-    assert_same_table(query(spark, data_dir), expected)
-    return expected.num_rows
+def compare_all(request, spark, data_dir):
+    def compare(name):
+        expected = run_sql(data_dir, sql_definition(DEFINED[name]))
+        assert_same_table(DEFINED[name](spark, data_dir), expected)
+        return expected.num_rows
+
+    return side_by_side(request, compare)
+
+
+@pytest.fixture(scope="module")
+def on_the_sample(request, spark, sample_dir):
+    return compare_all(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir):
+    with settings(spark, {SLICE_ROWS_SETTING: "4"}):
+        return compare_all(request, spark, awkward_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return compare_all(request, spark, empty_dir)
 
 
 @each_query
-def test_on_the_sample(spark, sample_dir, query):
-    assert check(spark, sample_dir, query) > 0
+def test_on_the_sample(on_the_sample, name):
+    assert on_the_sample[name].result() > 0
 
 
 @each_query
-def test_on_awkward_rows_with_hot_groups_cut_into_slices(spark, awkward_dir, query):
-    with settings(spark, {SLICE_ROWS_SETTING: "4"}):
-        assert check(spark, awkward_dir, query) > 0
+def test_on_awkward_rows_with_hot_groups_cut_into_slices(on_awkward_rows, name):
+    assert on_awkward_rows[name].result() > 0
 
 
 @each_query
-def test_on_empty_tables(spark, empty_dir, query):
-    check(spark, empty_dir, query)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

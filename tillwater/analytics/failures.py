@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.payments import failed, settled, succeeded
+from tillwater.functions.payments import all_present, failed, settled, succeeded
 from tillwater.functions.times import seconds_between
 from tillwater.models.staging import payments, timed_payments
 from tillwater.operators.joins import lookup
@@ -21,12 +21,8 @@ def commonest_reasons(raw: DataFrame, size: int = 5) -> DataFrame:
     # Some reasons carry whole stack traces, so the headline is taken before anything is shuffled.
     with_reason = raw.withColumn("reason", F.when(headline != "", headline).otherwise("unknown"))
     method = ["payment_method"]
-    reasons = materialize(
-        payments(with_reason, *method, "status", "reason")
-        .where(failed())
-        .groupBy(*method, "reason")
-        .agg(F.count("*").alias("failures"))
-    )
+    failures = payments(with_reason, *method, "reason", where=failed())
+    reasons = materialize(failures.groupBy(*method, "reason").agg(F.count("*").alias("failures")))
     leaders = top_per_group(reasons, method, [F.desc("failures"), F.asc("reason")], size, "reason_rank")
     totals = reasons.groupBy(*method).agg(F.sum("failures").alias("all_failures"))
     share = F.col("failures") / F.col("all_failures")
@@ -35,9 +31,8 @@ def commonest_reasons(raw: DataFrame, size: int = 5) -> DataFrame:
 
 def retries(raw: DataFrame, within_seconds: float = 600) -> DataFrame:
     """Each failed payment with the first successful attempt at the same purchase soon after, if any."""
-    attempts = timed_payments(raw, *SAME_PURCHASE, "status").where(settled()).withColumn("failed", failed())
-    identified = F.least(*[F.col(name).isNotNull() for name in SAME_PURCHASE])
-    success = F.when(succeeded() & identified, F.struct("transaction_timestamp", "transaction_id"))
+    attempts = timed_payments(raw, *SAME_PURCHASE, "status", where=settled()).withColumn("failed", failed())
+    success = F.when(succeeded() & all_present(*SAME_PURCHASE), F.struct("transaction_timestamp", "transaction_id"))
     # Successes sort before failures of the same instant, so the following one is strictly later.
     order = ["transaction_timestamp", "failed", "transaction_id"]
     delay = seconds_between("transaction_timestamp", "retry.transaction_timestamp")
@@ -56,7 +51,7 @@ def retries(raw: DataFrame, within_seconds: float = 600) -> DataFrame:
 
 def repeated_charges(raw: DataFrame, within_seconds: float = 60) -> DataFrame:
     """Successful payments that closely follow another one for the same purchase."""
-    charges = timed_payments(raw, *SAME_PURCHASE, "is_successful").where("is_successful").dropna(subset=SAME_PURCHASE)
+    charges = timed_payments(raw, *SAME_PURCHASE, where=succeeded() & all_present(*SAME_PURCHASE))
     order = ["transaction_timestamp", "transaction_id"]
     gap = seconds_between("previous.transaction_timestamp", "transaction_timestamp")
     return (

@@ -50,6 +50,11 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return settlement.publish_reconciliation(Store.temporary(spark), read_raw(spark, data_dir), bank_lines)
 
 
+def bank_settlement_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days the bank takes to pay out successful payments, by payment method."""
+    return settlement.payout_delays(read_raw(spark, data_dir), read_table(spark, data_dir, "bank_settlements"))
+
+
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest reasons why payments fail, for each payment method."""
     return failures.commonest_reasons(read_raw(spark, data_dir))

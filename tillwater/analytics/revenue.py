@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import total_or_zero
-from tillwater.functions.payments import fraudulent
+from tillwater.functions.payments import all_present, fraudulent, succeeded
 from tillwater.models.staging import payments, timed_payments
 from tillwater.operators.joins import lookup
 from tillwater.operators.ranking import top_per_group
@@ -87,8 +87,7 @@ def leading_merchants(raw: DataFrame, size: int = 10) -> DataFrame:
 def weekly_retention(raw: DataFrame) -> DataFrame:
     """For customers grouped by the week of their first successful payment, how many pay in each later one."""
     active = (
-        timed_payments(raw, "customer_id", "is_successful")
-        .where(F.col("is_successful") & F.col("customer_id").isNotNull())
+        timed_payments(raw, "customer_id", where=succeeded() & all_present("customer_id"))
         .select("customer_id", F.trunc(F.to_date("transaction_timestamp"), "week").alias("week"))
         .distinct()
         .withColumn("cohort_week", F.min("week").over(Window.partitionBy("customer_id")))
@@ -104,5 +103,5 @@ def weekly_retention(raw: DataFrame) -> DataFrame:
 
 
 def _sales(raw: DataFrame, *columns: str) -> DataFrame:
-    latest = payments(raw, "transaction_date", "amount", "is_successful", *columns)
-    return latest.where("is_successful").dropna(subset=["transaction_date", "amount"])
+    sale = ("transaction_date", "amount")
+    return payments(raw, *sale, *columns, where=succeeded() & all_present(*sale))

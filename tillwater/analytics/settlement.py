@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import exact_mean
-from tillwater.functions.payments import failed, pending, settled, succeeded
+from tillwater.functions.payments import LOOKBACK_DAYS, all_present, failed, pending, settled, succeeded
 from tillwater.functions.times import exact_seconds, seconds_between
 from tillwater.models.staging import payments, transaction_copies
 from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import Previous, scan_groups
-from tillwater.operators.quantiles import exact_percentiles
+from tillwater.operators.quantiles import cumulative_share, exact_percentiles
 from tillwater.operators.ranking import first_per_key
-from tillwater.plans.load import LOOKBACK_DAYS
 from tillwater.schemas import ARRIVAL_ORDER
 from tillwater.sources.scratch import materialize
 from tillwater.sources.store import Store
@@ -67,11 +66,8 @@ def stuck_payments(raw: DataFrame, run_date: date, lookback_days: int = LOOKBACK
     """Payments still pending beyond the lookback. ``was_settled`` marks those that a stale resend reopened."""
     copied = ("customer_id", "merchant_name", "payment_method", "currency", "amount", "transaction_date")
     age = F.datediff(F.lit(run_date), "transaction_date")
-    return (
-        payments(raw, *copied, "status", was_settled=F.bool_or(settled()))
-        .where(pending() & (age > lookback_days))
-        .select(*_ID, *copied, age.alias("age_days"), "was_settled")
-    )
+    stuck = payments(raw, *copied, where=pending() & (age > lookback_days), was_settled=F.bool_or(settled()))
+    return stuck.select(*_ID, *copied, age.alias("age_days"), "was_settled")
 
 
 def reconcile(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
@@ -112,6 +108,19 @@ def reconcile(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
     )
 
 
+def payout_delays(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
+    """Per payment method, how many days pass between a successful payment and the bank's first credit for it."""
+    paid = payments(raw, "payment_method", "transaction_date", where=succeeded() & all_present("transaction_date"))
+    credits = bank_lines.where((F.col("amount") > 0) & all_present(*_ID, "settled_date"))
+    first_credits = credits.groupBy(*_ID).agg(F.min("settled_date").alias("settled_date"))
+    return (
+        paid.join(first_credits, _ID)
+        .groupBy("payment_method", F.datediff("settled_date", "transaction_date").alias("days_to_settle"))
+        .agg(F.count("*").alias("payments"))
+        .withColumn("cumulative_share", cumulative_share("payments", ["payment_method"], "days_to_settle"))
+    )
+
+
 def publish_reconciliation(store: Store, raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
     """Publish the reconciliation, and beside it the bank lines that name no payment."""
     store.table("unassigned_bank_lines").replace(bank_lines.where(F.col("transaction_id").isNull()))

@@ -30,6 +30,12 @@ def distinct_sketch(*columns: str) -> Column:
     return F.hll_sketch_agg(F.when(complete, F.xxhash64(*columns)), _REGISTER_BITS)
 
 
+def estimate(sketch: Column) -> Column:
+    """The number of distinct values in a sketch, whatever the order in which it saw them."""
+    # A sketch that was never merged has a running estimate that depends on row order. A union drops it.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def daily_uniques(raw: DataFrame) -> DataFrame:
     """Each day's exact rows and its estimated distinct customers, merchants and transactions."""
     counted = {
@@ -37,7 +43,7 @@ def daily_uniques(raw: DataFrame) -> DataFrame:
         "unique_merchants": ["merchant_name", "merchant_category"],
         "unique_transactions": ["transaction_id"],
     }
-    estimates = [F.hll_sketch_estimate(distinct_sketch(*columns)).alias(name) for name, columns in counted.items()]
+    estimates = [estimate(distinct_sketch(*columns)).alias(name) for name, columns in counted.items()]
     return enriched_transactions(raw).groupBy("transaction_date").agg(F.count("*").alias("row_count"), *estimates)
 
 
@@ -66,7 +72,7 @@ def active_customers(sketches: DataFrame) -> DataFrame:
     return sketches.select(
         "transaction_date",
         *[
-            F.hll_sketch_estimate(F.hll_union_agg("customers").over(by_day.rangeBetween(start, 0))).alias(name)
+            estimate(F.hll_union_agg("customers").over(by_day.rangeBetween(start, 0))).alias(name)
             for name, start in periods.items()
         ],
     )
@@ -90,18 +96,16 @@ def heavy_hitters(raw: DataFrame, columns: Sequence[str] = TRAFFIC_COLUMNS, shar
     At the default share, every value with 0.5% of the rows is found and none with under 0.4%.
     """
     most_possible = int(1 / share) + 1
-    partial = (
+
+    def each_column(aggregate: str) -> list[Column]:
+        return [F.call_function(aggregate, F.col(name), F.lit(_TRACKED_VALUES)).alias(name) for name in columns]
+
+    merged = (
         raw.where("is_valid")
         .select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
-        .agg(
-            F.count("*").alias("rows"),
-            *[F.call_function("approx_top_k_accumulate", F.col(name), F.lit(_TRACKED_VALUES)).alias(name) for name in columns],
-        )
-    )
-    merged = partial.agg(
-        F.sum("rows").alias("rows"),
-        *[F.call_function("approx_top_k_combine", F.col(name), F.lit(_TRACKED_VALUES)).alias(name) for name in columns],
+        .agg(F.count("*").alias("rows"), *each_column("approx_top_k_accumulate"))
+        .agg(F.sum("rows").alias("rows"), *each_column("approx_top_k_combine"))
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_possible))
     return (

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 
 from tillwater import commands
 from tillwater.catalog import named_queries
+from tillwater.functions.payments import LOOKBACK_DAYS
 from tillwater.operators.events import PROCESSING_VERSION
-from tillwater.plans.load import LOOKBACK_DAYS
 from tillwater.plans.nightly import RETRY_PAUSE_SECONDS
 from tillwater.session import open_session
 from tillwater.sources.store import Store
@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 def _add_stream_commands(command: Callable) -> None:
     ingest = command("ingest", commands.ingest)
     ingest.add_argument("--metrics-every", type=float, default=METRICS_SECONDS, metavar="SECONDS")
+    ingest.add_argument("--print-metrics", action="store_true", help="print the newest minutes after each update")
     ingest.add_argument("--strict-timestamp", action="store_true", help="also reject unreadable event times")
     ingest.add_argument("--broker-clock", action="store_true", help="stamp rows with their arrival at the broker")
     ingest.add_argument("--processing-version", default=PROCESSING_VERSION)
@@ -89,8 +90,8 @@ def _add_warehouse_commands(command: Callable) -> None:
     for sub in (build, nightly):
         sub.add_argument("--run-date", type=date.fromisoformat, metavar="DATE", help="default: today in UTC")
 
-    refresh = command("refresh-summary", commands.refresh_summary)
-    refresh.add_argument("--since", type=datetime.fromisoformat, required=True, metavar="TIME")
+    for sub in (command("refresh-facts", commands.refresh_facts), command("refresh-summary", commands.refresh_summary)):
+        sub.add_argument("--since", type=datetime.fromisoformat, required=True, metavar="TIME")
     command("test", commands.test)
     command("train", commands.train).add_argument("outcome", choices=commands.OUTCOMES)
 
@@ -132,6 +133,10 @@ def _add_table_commands(command: Callable) -> None:
     for sub in (query, show):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
+    retired = command("retired", commands.retired)
+    retired.add_argument("table")
+    retired.add_argument("--keep-versions", type=int, required=True, metavar="COUNT")
+
     adopt = command("import", commands.import_table)
     adopt.add_argument("table", choices=commands.IMPORTABLE)
     adopt.add_argument("path")

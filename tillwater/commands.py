@@ -1,18 +1,20 @@
 """What each command of the command line does. Their docstrings are its help texts."""
 
 import inspect
+import logging
 from argparse import Namespace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.catalog import named_queries
+from tillwater.functions.times import wall_clock
 from tillwater.learning import outcomes
-from tillwater.learning.classifier import PaymentClassifier
 from tillwater.models.marts import transaction_facts
+from tillwater.operators import compaction
 from tillwater.plans import lake
-from tillwater.plans.build import build_warehouse, refresh_summary_days
+from tillwater.plans.build import build_warehouse, merge_arrivals, refresh_summary_days
 from tillwater.plans.load import load_late_rows, load_new_dates
 from tillwater.plans.nightly import run_nightly
 from tillwater.quality import ingestion
@@ -28,6 +30,8 @@ from tillwater.streaming import dedup, facts, metrics, risk, sessions, settlemen
 from tillwater.streaming.ingest import IngestSettings, start_ingest
 from tillwater.streaming.runtime import supervise
 
+log = logging.getLogger(__name__)
+
 IMPORTABLE = (*LAYERS, "load_audit", "bank_settlements")
 OUTCOMES = {"fraud": outcomes.FRAUD, "failure": outcomes.FAILURE}
 
@@ -40,7 +44,7 @@ def ingest(store: Store, options: Namespace) -> None:
     """Route the topic's messages to the lake and the dead letters, and keep per-minute metrics."""
     settings = IngestSettings(options.broker_clock, options.strict_timestamp, options.processing_version)
     paces = (None, None) if options.once else (options.every, options.metrics_every)
-    supervise(start_ingest(store, _topic(options).stream(store.spark), *paces, settings))
+    supervise(start_ingest(store, _topic(options).stream(store.spark), *paces, settings, options.print_metrics))
 
 
 def stream(store: Store, options: Namespace) -> None:
@@ -62,6 +66,11 @@ def build(store: Store, options: Namespace) -> None:
     build_warehouse(store, options.run_date, options.lookback_days, options.full_refresh)
 
 
+def refresh_facts(store: Store, options: Namespace) -> None:
+    """Merge all recently ingested rows into the fact table, including those that the lookback misses."""
+    merge_arrivals(store.facts, store.raw.read(), options.since)
+
+
 def refresh_summary(store: Store, options: Namespace) -> None:
     """Redo only those days of the daily summary that recently ingested rows belong to."""
     refresh_summary_days(store.table("daily_revenue_summary"), store.raw.read(), options.since, partitioned=True)
@@ -93,7 +102,7 @@ def inventory(store: Store, options: Namespace) -> None:
 def freshness(store: Store, options: Namespace) -> None:
     """Show the age of each layer's newest row; fail if the lake is stale."""
     layers = {name: store.table(name).read() for name in LAYERS}
-    report = _print_all(ingestion.freshness(layers, options.at or _now()))
+    report = _print_all(ingestion.freshness(layers, options.at or wall_clock()))
     if any(row.is_stale for row in report if row.table_name == "lake_transactions"):
         raise CheckFailed("The lake is stale.")
 
@@ -115,15 +124,27 @@ def repair(store: Store, options: Namespace) -> None:
 
 def compact(store: Store, options: Namespace) -> None:
     """Merge the small files of past dates."""
+    if "raw_transactions" in options.tables:
+        raise ValueError("The raw table keeps each load's files apart, so that a load can be withdrawn.")
     for name in options.tables:
-        lake.compact_closed_dates(store.table(name), options.open_from or _now().date())
+        compaction.compact(store.table(name), options.open_from or wall_clock().date())
+
+
+def retired(store: Store, options: Namespace) -> None:
+    """List the folders that only old versions of a table use. Nothing is deleted."""
+    for folder in store.table(options.table).retired_folders(options.keep_versions):
+        print(folder)
 
 
 def query(store: Store, options: Namespace) -> None:
     """Run a named query and print its result."""
     run = named_queries()[options.name]
-    parameters = inspect.signature(run).parameters
-    arguments = {name: _parse_like(parameters[name].default, text) for name, text in options.set}
+    arguments = {name: parameter.default for name, parameter in list(inspect.signature(run).parameters.items())[2:]}
+    for name, text in options.set:
+        if name not in arguments:
+            raise ValueError(f"{options.name} takes no argument {name}; it takes {list(arguments)}.")
+        arguments[name] = _parse_like(arguments[name], text)
+    log.info("Running %s(%s).", options.name, ", ".join(f"{name}={value}" for name, value in arguments.items()))
     result = run(store.spark, options.data or store.root, **arguments)
     if options.publish:
         result = store.publish(f"reports/{options.name}", result)
@@ -160,11 +181,6 @@ def _start_risk_lookup(store: Store, messages: DataFrame, every: float | None) -
     return risk.start_risk_lookup(store, messages, every)
 
 
-def _start_fraud_scoring(store: Store, messages: DataFrame, every: float | None) -> StreamingQuery:
-    model = PaymentClassifier.load(store.table(outcomes.FRAUD.model_name))
-    return risk.start_fraud_scoring(store, messages, model, every)
-
-
 # Each stream under the name of the table that it keeps.
 STREAMS = {
     dedup.DISTINCT_EVENTS: dedup.start_dedup,
@@ -174,7 +190,7 @@ STREAMS = {
     velocity.VELOCITY_ALERTS: velocity.start_velocity_alerts,
     sessions.CUSTOMER_SESSIONS: sessions.start_customer_sessions,
     risk.RISK_LOOKUPS: _start_risk_lookup,
-    risk.FRAUD_SCORES: _start_fraud_scoring,
+    risk.FRAUD_SCORES: risk.start_fraud_scoring,
 }
 
 
@@ -196,7 +212,3 @@ def _print_all(report: DataFrame) -> list:
         rows = report.collect()
         report.show(len(rows), truncate=False)
     return rows
-
-
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)

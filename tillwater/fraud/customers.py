@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.payments import all_present
 from tillwater.functions.times import seconds_between
 from tillwater.models.staging import timed_payments
 from tillwater.operators.ordered import Following, Previous, SumBefore, prepare_scans, scan_groups
@@ -25,7 +26,7 @@ def velocity_features(raw: DataFrame) -> DataFrame:
     Instead each payment raises running totals when it happens and lowers them when it expires.
     For the distinct merchants, a visit expires early if the customer returns to that merchant.
     """
-    paid = timed_payments(raw, "customer_id", "merchant_name", "currency", "amount").dropna(subset=_CUSTOMER)
+    paid = timed_payments(raw, "customer_id", "merchant_name", "currency", "amount", where=all_present(*_CUSTOMER))
     paid, scan = prepare_scans(paid, _CUSTOMER)
     time, amount, reading = F.col("transaction_timestamp"), F.col("amount"), ~F.col("is_change")
     day_later = time + timedelta(hours=24)
@@ -67,7 +68,7 @@ def velocity_features(raw: DataFrame) -> DataFrame:
 def place_changes(raw: DataFrame, within_seconds: float = 3600) -> DataFrame:
     """Payments made in another state or country than the customer's previous one shortly before."""
     located = ["customer_id", "state", "country"]
-    paid = timed_payments(raw, *located).dropna(subset=located)
+    paid = timed_payments(raw, *located, where=all_present(*located))
     previous = Previous(F.struct(*_PAYMENT_ORDER, "state", "country"))
     moved = (F.col("state") != F.col("previous.state")) | (F.col("country") != F.col("previous.country"))
     gap = seconds_between("previous.transaction_timestamp", "transaction_timestamp")

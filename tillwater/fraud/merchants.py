@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwater.functions.payments import fraud_alert, fraudulent
+from tillwater.functions.payments import all_present, fraud_alert, fraudulent
 from tillwater.models.staging import payments, timed_payments
 from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import Following, scan_groups
@@ -17,18 +17,19 @@ def fraud_spikes(raw: DataFrame, baseline_days: int = 28, least_frauds: int = 3)
     """Days on which a merchant's fraud rate is alarming and at least double that of the days before."""
     day = ["merchant_name", "transaction_date"]
     daily = (
-        payments(raw, *day, "is_fraud")
-        .dropna(subset=day)
+        payments(raw, *day, "is_fraud", where=all_present(*day))
         .groupBy(*day)
         .agg(F.count("*").alias("transactions"), F.count_if(fraudulent()).alias("fraud_count"))
     )
     # One row per day, so even the busiest merchant's window is small.
-    before = Window.partitionBy("merchant_name").orderBy(F.unix_date("transaction_date")).rangeBetween(-baseline_days, -1)
+    by_day = Window.partitionBy("merchant_name").orderBy(F.unix_date("transaction_date"))
+    before = by_day.rangeBetween(-baseline_days, -1)
     daily = daily.withColumns(
         {"past_transactions": F.sum("transactions").over(before), "past_frauds": F.sum("fraud_count").over(before)}
     )
     frauds, transactions = F.col("fraud_count"), F.col("transactions")
-    doubled = _exact_product(F.col("past_frauds") * 2, transactions) <= _exact_product(frauds, F.col("past_transactions"))
+    past_frauds, past_transactions = F.col("past_frauds"), F.col("past_transactions")
+    doubled = _exact_product(past_frauds * 2, transactions) <= _exact_product(frauds, past_transactions)
     return daily.where(
         (frauds >= least_frauds) & fraud_alert(frauds, transactions) & F.coalesce(doubled, F.lit(True))
     ).select(
@@ -36,14 +37,14 @@ def fraud_spikes(raw: DataFrame, baseline_days: int = 28, least_frauds: int = 3)
         transactions,
         frauds,
         (frauds / transactions).alias("fraud_rate"),
-        (F.col("past_frauds") / F.col("past_transactions")).alias("baseline_rate"),
+        (past_frauds / past_transactions).alias("baseline_rate"),
     )
 
 
 def amount_outliers(raw: DataFrame, least_payments: int = 20, spreads: int = 3) -> DataFrame:
     """Payments over ``spreads`` interquartile ranges above the upper quartile of their merchant and currency."""
     group = ["merchant_name", "currency"]
-    paid = materialize(payments(raw, *group, "amount").dropna())
+    paid = materialize(payments(raw, *group, "amount", where=all_present(*group, "amount")))
     quartiles = exact_percentiles(paid, group, "amount", lower_quartile=25, upper_quartile=75)
     established = materialize(quartiles.where(F.col("group_size") >= least_payments))
     lower, upper = F.col("lower_quartile"), F.col("upper_quartile")
@@ -60,11 +61,12 @@ def breach_suspects(raw: DataFrame, within_days: int = 14) -> DataFrame:
     Only the next fraud after a visit matters, so visits are never paired with all of them.
     """
     visit = (F.col("is_fraud") == 0) & F.col("merchant_name").isNotNull()
-    paid = timed_payments(raw, "customer_id", "merchant_name", "is_fraud").dropna(subset=["customer_id"])
+    relevant = all_present("customer_id") & (visit | fraudulent())
+    paid = timed_payments(raw, "customer_id", "merchant_name", "is_fraud", where=relevant)
     time = F.col("transaction_timestamp")
     # Frauds sort before visits of the same instant, so the following one is strictly later.
     sequence = scan_groups(
-        paid.where(visit | fraudulent()).withColumn("is_visit", visit),
+        paid.withColumn("is_visit", visit),
         ["customer_id"],
         ["transaction_timestamp", "is_visit", "transaction_id"],
         next_fraud=Following(F.when(fraudulent(), time)),

@@ -1,55 +1,57 @@
 """Strict reading of JSON payloads.
 
-Spark's JSON reader is more forgiving than the event contract: it ignores whatever follows the
+Spark's JSON reader is more forgiving than the event schema: it ignores whatever follows the
 first value, takes the text "NaN" for a number, and accepts single quotes and bare infinities.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from tillwater.schemas import EVENT, TEXT, TEXT_FIELDS, schema_of
 
-# Numeric fields are read as variants, which remember the JSON type that the sender used.
-EVENT_AS_SENT = schema_of(**{name: TEXT if name in TEXT_FIELDS else VariantType() for name in EVENT.names})
+# What ``json_type`` calls a JSON string and a JSON null, and the types that the numeric fields accept.
+JSON_STRING, JSON_NULL = "STRING", "VOID"
+_NUMERIC_TYPES = {"amount": ("BIGINT", "DECIMAL", "DOUBLE"), "is_fraud": ("BIGINT",)}
 
 # A capital I outside of any string, which can only be the start of INF or Infinity.
 _BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
 
+def as_sent(fields: Sequence[str]) -> StructType:
+    """The shape in which to parse event fields. Numbers become variants, which remember their JSON type."""
+    return schema_of(**{name: TEXT if name in TEXT_FIELDS else VariantType() for name in fields})
+
+
 def parse_payloads(messages: DataFrame, shape: DataType) -> DataFrame:
     """Add ``sent``: the payload as a struct or map, null unless it is exactly one JSON object."""
-    # Inside an array, anything left over after the object is a syntax error or an extra element.
-    parsed = F.from_json(
-        F.concat(F.lit("["), "payload", F.lit(",null]")), ArrayType(shape), {"allowSingleQuotes": "false"}
-    )
     payload = F.col("payload")
+    # Inside an array, anything left over after the object is a syntax error or an extra element.
+    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
     infinite = (payload.contains("INF") | payload.contains("Infinity")) & payload.rlike(_BARE_INFINITY)
-    # The generator keeps the optimizer from copying the parse into every filter further on.
     return (
-        messages.withColumn("_parsed", F.explode(F.array(parsed)))
+        messages.withColumn("_parsed", F.from_json(wrapped, ArrayType(shape), {"allowSingleQuotes": "false"}))
         .withColumn("sent", F.when((F.size("_parsed") == 2) & ~infinite, F.get("_parsed", 0)))
         .drop("_parsed")
     )
 
 
 def json_type(value: Column) -> Column:
-    """What a variant was sent as: 'integer', 'fraction', 'string', 'null' or 'other'."""
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    names = {"BIGINT": "integer", "DECIMAL": "fraction", "DOUBLE": "fraction", "STRING": "string", "VOID": "null"}
-    by_kind = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(by_kind[kind], F.lit("other"))
+    """The name of the type that a variant was sent as, such as STRING, BIGINT or DECIMAL."""
+    return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)
 
 
 def accepted_json_types(field: str) -> tuple[str, ...]:
-    """The JSON types that the event contract allows in a field."""
-    return {"amount": ("integer", "fraction"), "is_fraud": ("integer",)}.get(field, ("string",))
+    """The values of ``json_type`` that the event schema allows in a field."""
+    return _NUMERIC_TYPES.get(field, (JSON_STRING,))
 
 
-def event_field(name: str) -> Column:
+def event_field(name: str) -> Column | str:
     """One field of ``sent`` in its declared type. A numeric field of the wrong JSON type is null."""
-    value = F.col(f"sent.{name}")
     if name in TEXT_FIELDS:
-        return value
+        return f"sent.{name}"
+    value = F.col(f"sent.{name}")
     accepted = json_type(value).isin(*accepted_json_types(name))
     return F.when(accepted, value.try_cast(EVENT[name].dataType)).alias(name)

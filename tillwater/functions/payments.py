@@ -1,5 +1,8 @@
 """Business rules about a single payment."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tillwater.schemas import TEXT_FIELDS
 
 # Text fields that a payment cannot do without, and the verdict stored on a row that breaks a rule.
 REQUIRED_TEXT = ("transaction_id", "customer_id", "timestamp")
+VALIDATED_FIELDS = (*REQUIRED_TEXT, "amount")
 REJECTION_TEXT = "Validation failed: missing required fields or invalid amount"
 
 # What stands for a missing category in a merchant key. Keys held downstream depend on this text.
@@ -18,6 +22,9 @@ TIMES_OF_DAY = ("night", "morning", "afternoon", "evening")
 # Fraud is alarming when it makes up more than this percentage of payments.
 FRAUD_ALERT_PERCENT = 10
 
+# Banks take up to three days to settle, so jobs that look for late changes go back that far.
+LOOKBACK_DAYS = 3
+
 
 def rule_breaches() -> dict[str, Column]:
     """Each validation rule's name, with a never-null flag of whether the event breaks it.
@@ -34,7 +41,12 @@ def rule_breaches() -> dict[str, Column]:
 
 def passes_validation() -> Column:
     """Whether the event breaks no validation rule."""
-    return ~F.greatest(*rule_breaches().values())
+    return ~reduce(operator.or_, rule_breaches().values())
+
+
+def all_present(*columns: str) -> Column:
+    """Whether none of the columns is null."""
+    return reduce(operator.and_, [F.isnotnull(name) for name in columns])
 
 
 def succeeded() -> Column:
@@ -72,9 +84,14 @@ def time_of_day(hour: Column) -> Column:
     return F.lit(list(TIMES_OF_DAY))[F.coalesce((hour / 6).cast("int"), F.lit(0))]
 
 
+def merchant_text(name: Column | str, category: Column | str) -> Column:
+    """The text that identifies a merchant, null if either part is."""
+    return F.concat(name, F.lit("-"), category)
+
+
 def merchant_key(name: Column | str, category: Column | str) -> Column:
-    """A merchant's surrogate key, null if either part is. It depends on no other row."""
-    return F.md5(F.concat(name, F.lit("-"), category))
+    """A merchant's surrogate key, the MD5 of its text. It depends on no other row."""
+    return F.md5(merchant_text(name, category))
 
 
 def event_fingerprint() -> Column:

@@ -4,7 +4,7 @@ Every stored time is a ``timestamp_ntz`` meant as UTC. These expressions avoid S
 casts to zoned timestamps, so that results are the same in any session time zone.
 """
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,3 +69,8 @@ def to_instant(time: Column | str) -> Column:
 def utc_now() -> Column:
     """The run's clock. In a stream it is the micro-batch's, and a retried batch keeps its value."""
     return from_instant(F.current_timestamp())
+
+
+def wall_clock() -> datetime:
+    """The present UTC time as a Python value without a zone, like the stored times."""
+    return datetime.now(UTC).replace(tzinfo=None)

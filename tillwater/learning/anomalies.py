@@ -14,6 +14,7 @@ from tillwater.operators.ordered import SumBefore, scan_groups
 from tillwater.sources.scratch import materialize
 
 _MERCHANT = ["merchant_name", "currency"]
+_SHOWN = ["transaction_id", "customer_id", *_MERCHANT, "amount"]
 
 # Every spread is mixed with that of this many payments of spread 1, so that a merchant with few
 # or with identical payments does not make every other amount look extreme.
@@ -28,10 +29,7 @@ def rank_anomalies(raw: DataFrame) -> DataFrame:
     merchants = paid.groupBy(*_MERCHANT).agg(F.avg(size).alias("merchant_size"), variance.alias("merchant_variance"))
     observed = materialize(
         lookup(lookup(paid, customer_profiles(paid), ["customer_id"]), merchants, _MERCHANT).select(
-            "transaction_id",
-            "customer_id",
-            *_MERCHANT,
-            "amount",
+            *_SHOWN,
             ((size - F.col("merchant_size")) / F.sqrt("merchant_variance")).alias("over_merchant"),
             (size - F.col("usual_size")).alias("over_customer"),
             F.col("transaction_hour").alias("hour"),
@@ -40,15 +38,11 @@ def rank_anomalies(raw: DataFrame) -> DataFrame:
         )
     )
     signals = _signals(observed)
-    strongest = F.greatest(*[F.struct(value.alias("surprise"), F.lit(name).alias("name")) for name, value in signals.items()])
-    scored = observed.select(
-        "transaction_id",
-        "customer_id",
-        *_MERCHANT,
-        "amount",
-        F.round(sum(signals.values()), 6).alias("score"),
-        strongest["name"].alias("main_signal"),
-    ).withColumn("ordinariness", -F.col("score"))
+    score = F.round(sum(map(F.col, signals)), 6)
+    strongest = F.greatest(*[F.struct(F.col(name).alias("surprise"), F.lit(name).alias("name")) for name in signals])
+    scored = observed.withColumns(signals).select(
+        *_SHOWN, score.alias("score"), strongest["name"].alias("main_signal"), (-score).alias("ordinariness")
+    )
     ranked = scan_groups(scored, [], ["ordinariness", "transaction_id"], above=SumBefore(F.lit(1)))
     return ranked.withColumn("anomaly_rank", F.col("above") + 1).drop("ordinariness", "above")
 
@@ -56,10 +50,11 @@ def rank_anomalies(raw: DataFrame) -> DataFrame:
 def _signals(observed: DataFrame) -> dict[str, Column]:
     """The surprises as columns. Their distributions are a few dozen numbers, found in one pass."""
     levels = {"hour": 24, "place": 2, "device": 2}
-    estimates = observed.agg(
-        F.stddev_pop("over_customer").alias("customer_spread"),
-        *[F.array(*[F.count_if(F.col(name) == level) for level in range(size)]).alias(name) for name, size in levels.items()],
-    ).first()
+    histograms = [
+        F.array(*[F.count_if(F.col(name) == level) for level in range(size)]).alias(name)
+        for name, size in levels.items()
+    ]
+    estimates = observed.agg(F.stddev_pop("over_customer").alias("customer_spread"), *histograms).first()
 
     def rarity(name: str) -> Column:
         counts = estimates[name]

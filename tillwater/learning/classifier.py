@@ -1,6 +1,6 @@
 """A classifier of payments that can be trained in one job and used in another."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from uuid import uuid4
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -9,7 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.learning.features import PAYMENT_COLUMNS, customer_profiles, feature_columns, with_features
+from tillwater.learning.features import customer_profiles, feature_names, with_features
+from tillwater.operators.joins import matching
 from tillwater.sources.scratch import materialize
 from tillwater.sources.tables import Table
 
@@ -33,20 +34,31 @@ class PaymentClassifier:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "PaymentClassifier":
-        """Learn from all ``examples``: enriched payments with a boolean ``label``."""
-        examples = examples.select(*PAYMENT_COLUMNS, F.col("label").cast("double"))
-        count, base_rate = examples.agg(F.count("*"), F.coalesce(F.avg("label"), F.lit(0.0))).first()
+        """Learn from all ``examples``: enriched payments with a boolean ``label``.
+
+        The features are categories, so examples that look alike are counted once and fitted as one
+        weighted row. The model is the same, but its iterations no longer pass over every payment.
+        """
         profiles = materialize(customer_profiles(examples))
+        featured = with_features(examples, profiles).withColumn("label", F.col("label").cast("double"))
+        kind = [*feature_names(featured), "label"]
+        kinds = materialize(featured.groupBy(*kind).count().sortWithinPartitions(*kind))
+        count, positives = kinds.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+        base_rate = positives / count if count else 0.0
         if base_rate in (0, 1):
             return cls(profiles, None, base_rate)
-        learner = LogisticRegression(regParam=_PENALTY / count, maxIter=50, tol=1e-4)
-        return cls(profiles, learner.fit(_vectors(examples, profiles)), base_rate)
+        learner = LogisticRegression(weightCol="count", regParam=_PENALTY / count, maxIter=50, tol=1e-4)
+        return cls(profiles, learner.fit(_vectors(kinds)), base_rate)
+
+    def for_customers_of(self, payments: DataFrame) -> "PaymentClassifier":
+        """The model with just the profiles that a batch of ``payments`` needs, so that the rest are not shuffled."""
+        return replace(self, profiles=matching(self.profiles, payments, ["customer_id"]))
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``score``, the probability of the label, to enriched ``payments``."""
         if self.regression is None:
             return payments.withColumn("score", F.lit(self.base_rate))
-        scored = self.regression.transform(_vectors(payments, self.profiles))
+        scored = self.regression.transform(_vectors(with_features(payments, self.profiles)))
         return scored.select(*payments.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
     def save(self, table: Table) -> None:
@@ -65,6 +77,6 @@ class PaymentClassifier:
         return cls(profiles, regression, saved.notes["base_rate"])
 
 
-def _vectors(payments: DataFrame, profiles: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(feature_columns()), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(with_features(payments, profiles))
+def _vectors(featured: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=feature_names(featured), outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(featured)

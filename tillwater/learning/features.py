@@ -6,6 +6,7 @@ No feature uses a status, a failure reason or a fraud label, nor any other payme
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.payments import all_present
 from tillwater.operators.joins import lookup
 
 # The enriched columns that the features are made from.
@@ -31,28 +32,20 @@ def log_amount() -> Column:
 
 
 def customer_profiles(history: DataFrame) -> DataFrame:
-    """The usual state, device and payment size of each established customer."""
-    habit = F.explode(F.create_map(*[part for name in _HABITS for part in (F.lit(name), F.col(name))]))
-    tallies = (
-        history.dropna(subset=["customer_id"])
-        .select("customer_id", log_amount().alias("size"), habit.alias("habit", "value"))
-        .groupBy("customer_id", "habit", "value")
-        .agg(F.count("*").alias("payments"), F.sum("size").alias("sizes"), F.count("size").alias("sized"))
-    )
-
-    def commonest(name: str) -> Column:
-        known = (F.col("habit") == name) & F.col("value").isNotNull()
-        return F.max(F.when(known, F.struct("payments", "value")))["value"]
-
+    """The usual payment size of each established customer, and their commonest pair of state and device."""
+    size = log_amount()
     return (
-        tallies.groupBy("customer_id")
+        history.dropna(subset=["customer_id"])
+        .groupBy("customer_id", *_HABITS)
+        .agg(F.count("*").alias("payments"), F.sum(size).alias("sizes"), F.count(size).alias("sized"))
+        .groupBy("customer_id")
         .agg(
-            (F.sum("payments") / len(_HABITS)).alias("past_payments"),
+            F.sum("payments").alias("past_payments"),
             F.try_divide(F.sum("sizes"), F.sum("sized")).alias("usual_size"),
-            *[commonest(name).alias(f"usual_{name}") for name in _HABITS],
+            F.max(F.when(all_present(*_HABITS), F.struct("payments", *_HABITS))).alias("usual"),
         )
         .where(F.col("past_payments") >= _ESTABLISHED)
-        .drop("past_payments")
+        .select("customer_id", "usual_size", *[F.col(f"usual.{name}").alias(f"usual_{name}") for name in _HABITS])
     )
 
 
@@ -61,25 +54,25 @@ def breaks_habit(name: str) -> Column:
     return F.col(name) != F.col(f"usual_{name}")
 
 
-def feature_columns() -> dict[str, Column]:
-    """The features of a payment joined to its customer's profile. Text features are categories."""
+def with_features(payments: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the ``feature_`` columns to ``payments``. Each is a category as text, and never null."""
+    hour = F.col("transaction_hour")
+    features = {
+        "feature_method": _category("payment_method", "currency"),
+        "feature_category": _category("merchant_category"),
+        "feature_device": _category("device_type"),
+        "feature_time": _category(F.floor(hour / 3)),
+        "feature_method_by_time": _category("payment_method", F.floor(hour / 6)),
+        "feature_size": _category("currency", F.floor(log_amount())),
+        **{f"feature_new_{name}": _category(breaks_habit(name)) for name in _HABITS},
+    }
+    return lookup(payments, profiles, ["customer_id"]).withColumns(features).select(*payments.columns, *features)
 
-    def category(*parts: Column | str) -> Column:
-        return F.concat_ws("|", *[F.coalesce(F.concat(part).cast("string"), F.lit("?")) for part in parts])
 
-    return {
-        "feature_method": category("payment_method", "currency"),
-        "feature_category": category("merchant_category"),
-        "feature_device": category("device_type"),
-        "feature_hour": category("transaction_hour"),
-        "feature_method_by_time": category("payment_method", F.floor(F.col("transaction_hour") / 6)),
-        "feature_size": category("currency", F.floor(log_amount() * 2)),
-        "feature_habits": category(*[breaks_habit(name) for name in _HABITS]),
-        "feature_size_over_usual": F.coalesce(log_amount() - F.col("usual_size"), F.lit(0.0)),
-    }
+def feature_names(featured: DataFrame) -> list[str]:
+    """The columns that ``with_features`` added."""
+    return [name for name in featured.columns if name.startswith("feature_")]
 
 
-def with_features(payments: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the feature columns to ``payments``. None of them is ever null."""
-    featured = lookup(payments, profiles, ["customer_id"]).withColumns(feature_columns())
-    return featured.drop(*[name for name in profiles.columns if name != "customer_id"])
+def _category(*parts: Column | str) -> Column:
+    return F.struct(*parts).cast("string")

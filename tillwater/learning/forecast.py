@@ -7,10 +7,10 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
+from tillwater.functions.payments import all_present
 from tillwater.models.staging import payments
-from tillwater.schemas import PAYMENT_METHODS, TEXT, schema_of
+from tillwater.schemas import DATE, PAYMENT_METHODS, TEXT, schema_of
 from tillwater.sources.scratch import small_frame
 
 _DAY = ["payment_method", "transaction_date"]
@@ -21,7 +21,7 @@ _WEEKS_FOR_A_TREND = 3
 
 def daily_volumes(raw: DataFrame) -> DataFrame:
     """The ``actual`` number of transactions of each payment method and day."""
-    return payments(raw, *_DAY).dropna().groupBy(*_DAY).agg(F.count("*").alias("actual"))
+    return payments(raw, *_DAY, where=all_present(*_DAY)).groupBy(*_DAY).agg(F.count("*").alias("actual"))
 
 
 def forecast_week(volumes: DataFrame, first_day: date, history_weeks: int = 8) -> DataFrame:
@@ -47,11 +47,11 @@ def forecast_week(volumes: DataFrame, first_day: date, history_weeks: int = 8) -
     weekdays = history.groupBy("payment_method", weekday).agg(F.sum("actual").alias("same_weekday"))
 
     days = [(method, first_day + timedelta(days=ahead)) for method in PAYMENT_METHODS for ahead in range(7)]
-    wanted = small_frame(volumes.sparkSession, days, schema_of(payment_method=TEXT, transaction_date=DateType()))
-    forecast = F.col("next_week") * F.col("same_weekday") / F.col("all_days")
+    wanted = small_frame(volumes.sparkSession, days, schema_of(payment_method=TEXT, transaction_date=DATE))
+    forecast = F.greatest(F.col("next_week") * F.col("same_weekday") / F.col("all_days"), F.lit(0.0))
     return (
         wanted.select("*", weekday)
         .join(volumes, _DAY, "left")
         .join(weekdays.join(totals, "payment_method"), ["payment_method", "weekday"], "left")
-        .select(*_DAY, F.coalesce("actual", F.lit(0)).alias("actual"), F.greatest(forecast, F.lit(0.0)).alias("forecast"))
+        .select(*_DAY, F.coalesce("actual", F.lit(0)).alias("actual"), forecast.alias("forecast"))
     )

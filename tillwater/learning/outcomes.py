@@ -61,12 +61,12 @@ def threshold_report(scored: DataFrame, step_percent: int = 5) -> DataFrame:
 
 
 def _examples(outcome: Outcome, raw: DataFrame) -> DataFrame:
-    latest = payments(raw, *PAYMENT_COLUMNS, "transaction_timestamp", outcome.column)
-    return materialize(latest.withColumn("label", outcome.label()).dropna(subset=["label"]))
+    label = outcome.label()
+    known = payments(raw, *PAYMENT_COLUMNS, "transaction_timestamp", outcome.column, where=label.isNotNull())
+    return materialize(known.withColumn("label", label))
 
 
 def _fit_and_save(store: Store, outcome: Outcome, examples: DataFrame) -> PaymentClassifier:
-    """Return the model as it was saved, so that what is judged is what later jobs will use."""
-    table = store.table(outcome.model_name)
-    PaymentClassifier.fit(examples).save(table)
-    return PaymentClassifier.load(table)
+    model = PaymentClassifier.fit(examples)
+    model.save(store.table(outcome.model_name))
+    return model

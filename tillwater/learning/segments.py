@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import exact_mean
+from tillwater.functions.payments import all_present
 from tillwater.models.staging import payments
 from tillwater.sources.scratch import materialize
 
@@ -15,10 +16,9 @@ _LEAST_SPREAD = 1e-9
 
 def customer_behaviour(raw: DataFrame) -> DataFrame:
     """Each customer's number of payments, mean amount, and shares of night-time and successful ones."""
+    usable = all_present("customer_id", "transaction_hour") & (F.col("amount") > 0)
     return (
-        payments(raw, "customer_id", "amount", "transaction_hour", "is_successful")
-        .dropna()
-        .where(F.col("amount") > 0)
+        payments(raw, "customer_id", "amount", "transaction_hour", "is_successful", where=usable)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("transactions"),

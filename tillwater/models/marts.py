@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import exact_mean, percentage
-from tillwater.functions.payments import fraudulent, merchant_key
-from tillwater.models.staging import enriched_transactions, payments
+from tillwater.functions.payments import fraudulent, merchant_key, merchant_text
+from tillwater.models.staging import CALENDAR_COLUMNS, enriched_transactions, payments, with_calendar
 from tillwater.schemas import MONEY, PAYMENT_METHODS
 
 FACT_COLUMNS = (
@@ -35,7 +35,8 @@ FACT_COLUMNS = (
 
 def transaction_facts(raw: DataFrame) -> DataFrame:
     """One row for each transaction, in its latest state."""
-    return payments(raw, *FACT_COLUMNS)
+    shuffled = [name for name in FACT_COLUMNS if name not in CALENDAR_COLUMNS]
+    return with_calendar(payments(raw, *shuffled)).select(*FACT_COLUMNS)
 
 
 def customer_dimension(raw: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def daily_summary(raw: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("total_transactions"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            F.count_distinct("merchant_id").alias("unique_merchants"),
+            F.count_distinct(merchant_text("merchant_name", "merchant_category")).alias("unique_merchants"),
             F.sum("amount").alias("total_revenue"),
             exact_mean("amount").alias("avg_transaction_amount"),
             F.min("amount").alias("min_transaction_amount"),

@@ -45,8 +45,8 @@ def dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's volume, revenue, success, fraud and payment methods; return them by date."""
-    summary = marts.daily_summary(read_raw(spark, data_dir))
-    return Store.temporary(spark).publish("daily_revenue_summary", summary).orderBy("transaction_date")
+    summary = Store.temporary(spark).publish("daily_revenue_summary", marts.daily_summary(read_raw(spark, data_dir)))
+    return summary.orderBy(F.asc_nulls_last("transaction_date"))
 
 
 def customer_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import size_class, to_money
-from tillwater.functions.payments import NULL_KEY_PART, merchant_key, succeeded, time_of_day
+from tillwater.functions.payments import NULL_KEY_PART, all_present, merchant_key, succeeded, time_of_day
 from tillwater.functions.times import event_time
 from tillwater.operators.ranking import last_per_key
 from tillwater.schemas import ARRIVAL_ORDER, DATE_PARTS, EVENT_FIELDS
@@ -17,7 +17,7 @@ STAGED_COLUMNS = (
     "transaction_size",
     *[f"partition_{part}" for part in DATE_PARTS],
 )
-ENRICHMENTS = ("merchant_id", "transaction_hour", "day_of_week", "transaction_date", "time_of_day")
+CALENDAR_COLUMNS = ("transaction_hour", "day_of_week", "transaction_date", "time_of_day")
 
 
 def enrich(events: DataFrame) -> DataFrame:
@@ -26,25 +26,28 @@ def enrich(events: DataFrame) -> DataFrame:
     Spark drops those that a caller does not use. The merchant key is computed in place: it is a
     function of the row, so joining to the merchant list would only add a shuffle on a skewed key.
     """
+    amount = F.col("amount")
+    typed = {
+        "transaction_timestamp": event_time(),
+        "amount": to_money(amount),
+        "transaction_size": size_class(amount),
+        "is_successful": succeeded(),
+        "merchant_id": merchant_key("merchant_name", "merchant_category"),
+    }
+    return with_calendar(events.withColumns(typed))
+
+
+def with_calendar(rows: DataFrame) -> DataFrame:
+    """Add the ``CALENDAR_COLUMNS`` of ``transaction_timestamp``. Days of the week count from 0 for Sunday."""
     time = F.col("transaction_timestamp")
-    return events.withColumn("transaction_timestamp", event_time()).withColumns(
-        {
-            "amount": to_money(F.col("amount")),
-            "transaction_size": size_class(F.col("amount")),
-            "is_successful": succeeded(),
-            "merchant_id": merchant_key("merchant_name", "merchant_category"),
-            "transaction_hour": F.hour(time),
-            "day_of_week": F.dayofweek(time) - 1,
-            "transaction_date": F.to_date(time),
-            "time_of_day": time_of_day(F.hour(time)),
-        }
-    )
+    parts = (F.hour(time), F.dayofweek(time) - 1, F.to_date(time), time_of_day(F.hour(time)))
+    return rows.withColumns(dict(zip(CALENDAR_COLUMNS, parts, strict=True)))
 
 
 def enriched_transactions(raw: DataFrame) -> DataFrame:
     """Every valid raw row, typed and enriched. Copies of a transaction all stay."""
     renamed = raw.where("is_valid").withColumnsRenamed({part: f"partition_{part}" for part in DATE_PARTS})
-    return enrich(renamed).select(*STAGED_COLUMNS, *ENRICHMENTS)
+    return enrich(renamed).select(*STAGED_COLUMNS, "merchant_id", *CALENDAR_COLUMNS)
 
 
 def staged_transactions(raw: DataFrame) -> DataFrame:
@@ -69,16 +72,24 @@ def latest_copies(rows: DataFrame, **totals: Column) -> DataFrame:
     return last_per_key(rows, ["transaction_id"], ARRIVAL_ORDER, **totals)
 
 
-def payments(raw: DataFrame, *columns: str, **totals: Column) -> DataFrame:
-    """Each transaction in its latest state: its id and the named enriched ``columns``.
+def payments(raw: DataFrame, *columns: str, where: Column | None = None, **totals: Column) -> DataFrame:
+    """Each transaction in its latest state: its id, the named enriched ``columns`` and ``totals`` of its copies.
 
-    Only those columns are read and shuffled.
+    With ``where``, only those whose latest state meets that condition. A copy that does not can
+    still supersede one that does, so it is shuffled too, but with nothing except its id and arrival.
     """
-    wanted = list(dict.fromkeys(["transaction_id", *columns]))
-    copies = enrich(transaction_copies(raw)).select(*dict.fromkeys([*wanted, *ARRIVAL_ORDER]))
-    return latest_copies(copies, **totals).select(*wanted, *totals)
+    state = F.struct(*[name for name in dict.fromkeys(columns) if name != "transaction_id"])
+    copy = F.struct(*ARRIVAL_ORDER, (state if where is None else F.when(where, state)).alias("state"))
+    return (
+        enrich(transaction_copies(raw))
+        .groupBy("transaction_id")
+        .agg(F.max(copy).alias("latest"), *[total.alias(name) for name, total in totals.items()])
+        .where("latest.state IS NOT NULL")
+        .select("transaction_id", "latest.state.*", *totals)
+    )
 
 
-def timed_payments(raw: DataFrame, *columns: str) -> DataFrame:
+def timed_payments(raw: DataFrame, *columns: str, where: Column | None = None) -> DataFrame:
     """``payments`` with ``transaction_timestamp``, without those whose latest time is unreadable."""
-    return payments(raw, "transaction_timestamp", *columns).where(F.col("transaction_timestamp").isNotNull())
+    timed = all_present("transaction_timestamp")
+    return payments(raw, "transaction_timestamp", *columns, where=timed if where is None else timed & where)

@@ -1,42 +1,51 @@
 """Merging the small files that frequent appends leave behind."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwater.operators.joins import lookup
 from tillwater.sources.scratch import cached
-from tillwater.sources.tables import Snapshot, Table
+from tillwater.sources.tables import WRITE, Snapshot, Table
 
 FILE_BYTES = 128 * 2**20
 
 
-def partition_sizes(snapshot: Snapshot) -> DataFrame:
-    """``file_count`` and ``total_bytes`` of each partition, from the file listing alone."""
-    return snapshot.files().groupBy(*snapshot.partition_by).agg(
-        F.count("*").alias("file_count"), F.sum("length").alias("total_bytes")
-    )
-
-
-def compact(table: Table, eligible: Column, file_bytes: int = FILE_BYTES) -> Snapshot:
-    """Rewrite the partitions that are ``eligible`` and hold more files than their size calls for.
+def compact(table: Table, open_from: date, file_bytes: int = FILE_BYTES) -> Snapshot:
+    """Merge the small files of the dates before ``open_from`` into files of about ``file_bytes``.
 
-    ``eligible`` is a condition on the partition columns. The new files take the place of exactly
-    those that were read, in one commit, so a stream may keep appending to the same partitions.
+    Folders of large files are left alone, so a late row does not cost a rewrite of its whole date.
+    The new files take the place of exactly those that were read, in one commit, so a stream may
+    keep appending to the same dates. The undated partition is never touched.
     """
     base = table.snapshot()
-    if not base.folders:
-        return base
-    sizes = partition_sizes(base).withColumn("_files", F.ceil(F.col("total_bytes") / file_bytes))
-    with cached(sizes.where(eligible & (F.col("file_count") > F.col("_files")))) as fragmented:
-        files = fragmented.agg(F.sum("_files")).first()[0]
-        if not files:
+    if not base.partition_by:
+        raise ValueError(f"{table.path} is not partitioned by date.")
+    with cached(_fragments(base, file_bytes).where(base.row_date() < open_from)) as fragments:
+        source = base.folders_of(fragments)
+        if not source.folders:
             return base
-        source = base.partitions_of(fragmented)
+        files = fragments.dropDuplicates(list(base.partition_by)).agg(F.sum("_files")).first()[0]
+        rows = source.read(WRITE, "_metadata.file_name AS _file", "_metadata.row_index AS _row")
         # Rows are dealt out by where they lie, not by their values: evenly, and alike on a retry.
-        place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place")
-        # One row per partition, so the calendar bounds this broadcast.
-        dealt = lookup(source.read(place), F.broadcast(fragmented), base.partition_by, "inner").repartition(
-            files, *base.partition_by, F.pmod("_place", "_files")
-        )
+        new_file = F.pmod(F.xxhash64("_file", "_row"), "_files")
+        # One short row per folder, so this broadcast is smaller than the table's manifest.
+        dealt = rows.join(F.broadcast(fragments), [WRITE, *base.partition_by])
+        dealt = dealt.repartition(files, *base.partition_by, new_file)
         staged = table.stage(dealt.select(*base.schema.names), rebalance=False)
     return table.commit(staged, replacing=source.folders)
+
+
+def _fragments(base: Snapshot, file_bytes: int) -> DataFrame:
+    """The folders of small files that are worth merging, with the ``_files`` that their date then needs."""
+    same_date = Window.partitionBy(*base.partition_by)
+    return (
+        base.files()
+        .groupBy(WRITE, *base.partition_by)
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .where(F.col("bytes") / F.col("files") < file_bytes / 2)
+        .withColumn("_files", F.ceil(F.sum("bytes").over(same_date) / file_bytes))
+        .withColumn("surplus", F.sum("files").over(same_date) - F.col("_files"))
+        .where(F.col("surplus") > 0)
+        .select(WRITE, *base.partition_by, "_files")
+    )

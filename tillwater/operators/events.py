@@ -1,27 +1,34 @@
 """From topic messages to lake rows. Each step works alike on a table and on a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwater import schemas
-from tillwater.functions.payloads import EVENT_AS_SENT, event_field, parse_payloads
-from tillwater.functions.payments import REJECTION_TEXT, passes_validation
+from tillwater.functions.payloads import as_sent, event_field, parse_payloads
+from tillwater.functions.payments import REJECTION_TEXT, VALIDATED_FIELDS, passes_validation
 from tillwater.functions.times import event_time
+from tillwater.schemas import DATE_PARTS, EVENT_FIELDS, INGESTED, REJECTED
 
 # What the live ingest writes into data_source and processing_version.
 STREAM_SOURCE = "kafka_stream"
 PROCESSING_VERSION = "1.0"
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Put the 18 event fields before each message's own columns. A broken payload gives 18 nulls."""
-    fields = [event_field(name) for name in schemas.EVENT_FIELDS]
-    return parse_payloads(messages, EVENT_AS_SENT).select(*fields, *messages.columns)
+def decode(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
+    """Put event ``fields``, and those that validation needs, before each message's own columns.
+
+    A broken payload gives nulls in all of them. Fields that are not asked for are skipped unread.
+    """
+    names = [name for name in EVENT_FIELDS if name in fields or name in VALIDATED_FIELDS]
+    # Unpacking with a generator keeps the optimizer from copying the parse into every filter further on.
+    unpacked = F.inline(F.array(F.struct(*[event_field(name) for name in names])))
+    return parse_payloads(messages, as_sent(names)).select(unpacked, *messages.columns)
 
 
-def valid_events(messages: DataFrame) -> DataFrame:
+def valid_events(messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
     """The decoded messages that pass validation."""
-    return decode(messages).where(passes_validation()).drop("payload")
+    return decode(messages, fields).where(passes_validation()).drop("payload")
 
 
 def stamp(
@@ -36,26 +43,24 @@ def stamp(
     An unreadable timestamp leaves a row undated; ``strict_timestamp`` rejects it as well.
     Only rejected rows keep their payload.
     """
-    time = F.col("processing_date")
+    time, invalid = F.col("processing_date"), ~F.col("is_valid")
     is_valid = passes_validation() & time.isNotNull() if strict_timestamp else passes_validation()
     stamps = {
-        "is_valid": is_valid,
-        "error_reason": F.when(~is_valid, REJECTION_TEXT),
-        "payload": F.when(~is_valid, F.col("payload")),
+        "error_reason": F.when(invalid, REJECTION_TEXT),
+        "payload": F.when(invalid, F.col("payload")),
         **dict.fromkeys(("validation_timestamp", "ingestion_timestamp", "batch_timestamp"), clock),
-        **{part: F.extract(F.lit(part), time) for part in (*schemas.DATE_PARTS, "hour")},
+        **{part: F.extract(F.lit(part), time) for part in (*DATE_PARTS, "hour")},
         "data_source": F.lit(source),
         "processing_version": F.lit(version),
     }
-    dated = events.withColumn("processing_date", event_time())
-    return dated.withColumns(stamps).select(*schemas.REJECTED.names)
+    return events.withColumn("processing_date", event_time()).withColumn("is_valid", is_valid).withColumns(stamps)
 
 
 def accepted(stamped: DataFrame) -> DataFrame:
-    """The stamped rows that belong in the lake."""
-    return stamped.where(F.col("is_valid")).select(*schemas.INGESTED.names)
+    """The stamped rows that belong in the lake, in its columns."""
+    return stamped.where("is_valid").selectExpr(INGESTED.names)
 
 
 def rejected(stamped: DataFrame) -> DataFrame:
-    """The stamped rows that belong in the dead letters."""
-    return stamped.where(~F.col("is_valid"))
+    """The stamped rows that belong in the dead letters, in their columns."""
+    return stamped.where("NOT is_valid").selectExpr(REJECTED.names)

@@ -56,7 +56,8 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and all its lesser neighbours, to the least of those."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
     child = F.when(F.col("low") == F.col("parent"), F.col("high")).otherwise(F.col("low"))
-    return lookup(edges, parents, ["high"], "inner").select(child.alias("high"), F.col("parent").alias("low")).distinct()
+    attached = lookup(edges, parents, ["high"], "inner")
+    return attached.select(child.alias("high"), F.col("parent").alias("low")).distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -1,4 +1,7 @@
-"""Keyed changes to stored tables. Only the partitions that change are rewritten, in one commit."""
+"""Keyed changes to stored tables, each made in one commit.
+
+Only the folders that hold a replaced row are rewritten. Rows with new keys are simply added.
+"""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,45 +10,36 @@ from pyspark.sql import DataFrame
 from tillwater.operators.joins import absent_from, lookup
 from tillwater.operators.ranking import last_per_key
 from tillwater.sources.scratch import cached
-from tillwater.sources.tables import Snapshot, Table
+from tillwater.sources.tables import WRITE, Snapshot, Table
 
 
 def upsert(
-    table: Table,
-    updates: DataFrame,
-    key: Sequence[str],
-    newest_by: Sequence[str] = (),
-    keys_move: bool = True,
-    notes: Mapping | None = None,
+    table: Table, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = (), keys_move: bool = True
 ) -> Snapshot:
     """Insert ``updates``, which hold one row per key, in place of the stored rows of the same keys.
 
     With ``newest_by``, a stored row that is greater in those columns stays. If a key always lies in
-    the same partition, ``keys_move=False`` saves searching the key columns of the other partitions.
+    the same partition, ``keys_move=False`` spares the search: the updates' own dates are rewritten.
     """
     base = table.snapshot()
     if base.is_blank:
-        return table.commit(table.stage(updates), notes=notes, based_on=base)
+        return table.commit(table.stage(updates), based_on=base)
     with cached(updates):
-        stored = (base if keys_move else base.partitions_of(updates)).read()
-        located = stored.select(*dict.fromkeys([*key, *base.partition_by]))
-        keys = updates.select(*key)
-        touched = _touched(base, lookup(located, keys, key, "semi") if keys_move else updates, updates)
-        winners = updates
+        if not updates.count():
+            return base
+        keys, winners = updates.select(*key), updates
+        touched = base.folders_of(lookup(base.read(WRITE), keys, key, "semi")) if keys_move else base.dates_of(updates)
         if newest_by:
             rivals = lookup(touched.read(), keys, key, "semi")
             winners = last_per_key(rivals.unionByName(updates), key, newest_by)
-        return _rewrite(table, touched, keys, winners, notes)
+        return _rewrite(table, touched, keys, winners)
 
 
 def swap_rows(
     table: Table, base: Snapshot, stale: DataFrame, fresh: DataFrame, key: Sequence[str], notes: Mapping | None = None
 ) -> Snapshot:
-    """Remove ``stale``, which are rows of the version ``base``, and add ``fresh``."""
-    if base.is_blank:
-        return table.commit(table.stage(fresh), notes=notes, based_on=base)
-    with cached(stale.select(*dict.fromkeys([*key, *base.partition_by]))) as located, cached(fresh):
-        return _rewrite(table, _touched(base, located, fresh), located.select(*key).distinct(), fresh, notes)
+    """Remove ``stale``, which were read from the version ``base`` with ``write``, and add ``fresh``."""
+    return _rewrite(table, base.folders_of(stale), stale.select(*key), fresh, notes)
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapshot:
@@ -54,16 +48,14 @@ def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapsho
     if base.is_blank:
         return table.append(rows)
     with cached(rows):
-        return table.append(absent_from(rows, base.partitions_of(rows).read(), key))
-
+        return table.append(absent_from(rows, base.dates_of(rows).read(), key))
 
-def _touched(base: Snapshot, leaving: DataFrame, arriving: DataFrame) -> Snapshot:
-    if base.inherited:
-        raise ValueError(f"{base.path} reads files that it does not own; refresh it in full before merging.")
-    return base.partitions_of(leaving.select(*base.partition_by).union(arriving.select(*base.partition_by)))
 
-
-def _rewrite(table: Table, touched: Snapshot, leaving: DataFrame, arriving: DataFrame, notes: Mapping | None):
-    kept = lookup(touched.read(), leaving, leaving.columns, "anti")
+def _rewrite(
+    table: Table, touched: Snapshot, leaving_keys: DataFrame, arriving: DataFrame, notes: Mapping | None = None
+) -> Snapshot:
+    if touched.inherited:
+        raise ValueError(f"{table.path} reads files that it does not own; refresh it in full before merging.")
+    kept = lookup(touched.read(), leaving_keys, leaving_keys.columns, "anti")
     staged = table.stage(kept.unionByName(arriving))
     return table.commit(staged, replacing=touched.folders, notes=notes, based_on=touched)

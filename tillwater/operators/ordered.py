@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import lookup
@@ -103,9 +103,9 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
     if cuts is None:
         return scan_small_groups(rows, keys, order, **measures)
 
-    sliced, slice_keys = cuts.number_slices(rows, keys, order), [*keys, "_slice"]
+    slice_keys = [*keys, "_slice"]
     across = (
-        sliced.where(F.col("_slice").isNotNull())
+        cuts.number_slices(rows, keys, order, "inner")
         .groupBy(*slice_keys)
         .agg(*[measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()])
         .select(
@@ -113,7 +113,7 @@ def scan_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **me
             *[m.over(F.col(name), keys, ["_slice"]).alias(f"_across_{name}") for name, m in measures.items()],
         )
     )
-    within = scan_small_groups(sliced, slice_keys, order, **measures)
+    within = scan_small_groups(cuts.number_slices(rows, keys, order, "left"), slice_keys, order, **measures)
     return lookup(within, F.broadcast(across), slice_keys).select(
         *rows.columns,
         *[m.combine(F.col(name), F.col(f"_across_{name}")).alias(name) for name, m in measures.items()],
@@ -143,9 +143,13 @@ class _Cuts:
     by_group: DataFrame
     longest: int
 
-    def number_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before the row; null in groups that are not cut."""
-        sliced = lookup(rows, F.broadcast(self.by_group), keys)
+    def number_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], how: str) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before the row.
+
+        Groups that are not cut get null if ``how`` is left, and are left out if it is inner. Never
+        filter on ``_slice``: the optimizer would expand the search into a condition of exponential size.
+        """
+        sliced = lookup(rows, F.broadcast(self.by_group), keys, how)
         sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
         # A binary search, unrolled so that it stays in generated code and never copies the array.
         for power in reversed(range(self.longest.bit_length())):
@@ -176,5 +180,5 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     return _Cuts(by_group, longest) if longest else None
 
 
-def _rows_before(keys: Sequence[str], order: Sequence[Column | str]):
+def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

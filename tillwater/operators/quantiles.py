@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater.operators.ordered import GroupSum, SumBefore, scan_groups
 
 
+def cumulative_share(count: str, keys: Sequence[str], bucket: str) -> Column:
+    """Over a histogram of few buckets, such as days: the share of a group's ``count`` up to each ``bucket``."""
+    group = Window.partitionBy(*keys)
+    return F.sum(count).over(group.orderBy(bucket)) / F.sum(count).over(group)
+
+
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, **percents: int) -> DataFrame:
     """Per group: ``group_size`` and, for each percent p, the value at position ceiling(p * size / 100).
 

@@ -1,15 +1,14 @@
 """The load audit: a log of every attempt, from which the next load learns where to start."""
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater import schemas
-from tillwater.functions.times import calendar_date
+from tillwater.functions.times import calendar_date, wall_clock
+from tillwater.schemas import LOAD_AUDIT
 from tillwater.sources.scratch import small_frame
-from tillwater.sources.store import Store
 
 LOADED_TABLE = "raw_transactions"
 
@@ -43,19 +42,17 @@ def audit_state(audit: DataFrame) -> AuditState:
     return AuditState(*state)
 
 
-def record_success(store: Store, watermark: date | None, rows: int, seconds: float) -> None:
-    """Log a load, which moves the watermark."""
-    _record(store, "SUCCESS", watermark, rows, None, seconds)
-
-
-def record_failure(store: Store, error: Exception, seconds: float) -> None:
-    """Log a failed attempt, which leaves the watermark alone."""
-    _record(store, "FAILED", None, 0, f"{type(error).__name__}: {error}", seconds)
+def success_entry(
+    spark: SparkSession, state: AuditState, watermark: date | None, rows: int, seconds: float
+) -> DataFrame:
+    """The log's next row for a load, which moves the watermark."""
+    date_parts = (watermark.year, watermark.month, watermark.day) if watermark else (None, None, None)
+    row = (state.last_id + 1, LOADED_TABLE, *date_parts, wall_clock(), rows, "SUCCESS", None, seconds)
+    return small_frame(spark, [row], LOAD_AUDIT)
 
 
-def _record(store: Store, status: str, watermark: date | None, rows: int, error: str | None, seconds: float):
-    attempt = audit_state(store.audit.read()).last_id + 1
-    date_parts = (watermark.year, watermark.month, watermark.day) if watermark else (None, None, None)
-    now = datetime.now(UTC).replace(tzinfo=None)
-    row = (attempt, LOADED_TABLE, *date_parts, now, rows, status, error, seconds)
-    store.audit.append(small_frame(store.spark, [row], schemas.LOAD_AUDIT))
+def failure_entry(spark: SparkSession, state: AuditState, error: Exception, seconds: float) -> DataFrame:
+    """The log's next row for a failed attempt, which leaves the watermark alone."""
+    message = f"{type(error).__name__}: {error}"
+    row = (state.last_id + 1, LOADED_TABLE, None, None, None, wall_clock(), 0, "FAILED", message, seconds)
+    return small_frame(spark, [row], LOAD_AUDIT)

@@ -1,17 +1,17 @@
 """Publishing the warehouse's models, in full or incrementally."""
 
 from collections.abc import Mapping
-from datetime import UTC, date, datetime, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.times import event_time, moment, partition_date
+from tillwater.functions.payments import LOOKBACK_DAYS
+from tillwater.functions.times import event_time, moment, partition_date, wall_clock
 from tillwater.models import marts, staging
 from tillwater.operators.joins import lookup
 from tillwater.operators.merge import upsert
-from tillwater.plans.load import LOOKBACK_DAYS
 from tillwater.schemas import MONEY_TOTAL
 from tillwater.session import run_together
 from tillwater.sources.scratch import materialize
@@ -48,7 +48,7 @@ def build_warehouse(
     def publish_facts() -> DataFrame:
         if full_refresh or not store.facts.version():
             return store.facts.replace(marts.transaction_facts(raw)).read()
-        today = run_date or datetime.now(UTC).date()
+        today = run_date or wall_clock().date()
         recent = _partitions_from(raw, today - timedelta(days=lookback_days))
         return merge_facts(store.facts, recent, today, lookback_days).read()
 
@@ -68,6 +68,15 @@ def merge_facts(facts: Table, raw: DataFrame, run_date: date, lookback_days: int
     return upsert(facts, marts.transaction_facts(raw), ["transaction_id"])
 
 
+def merge_arrivals(facts: Table, raw: DataFrame, ingested_since: date | datetime) -> Snapshot:
+    """Merge everything ingested since a time into the fact table, however old or undated the payment is.
+
+    This repairs what the lookback missed, without rebuilding the table.
+    """
+    arrivals = raw.where(F.col("ingestion_timestamp") >= moment(ingested_since))
+    return upsert(facts, marts.transaction_facts(arrivals), ["transaction_id"])
+
+
 def refresh_summary_days(
     summary: Table, raw: DataFrame, ingested_since: date | datetime, partitioned: bool = False
 ) -> DataFrame:

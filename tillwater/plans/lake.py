@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.payloads import EVENT_AS_SENT, json_type, parse_payloads
+from tillwater.functions.payloads import JSON_STRING, as_sent, json_type, parse_payloads
 from tillwater.functions.payments import passes_validation
 from tillwater.functions.times import moment, partition_date, utc_now
-from tillwater.operators.compaction import FILE_BYTES, compact, partition_sizes
+from tillwater.operators.compaction import FILE_BYTES, compact
 from tillwater.operators.events import accepted, decode, rejected, stamp
 from tillwater.operators.joins import lookup
 from tillwater.operators.merge import insert_missing, swap_rows
@@ -17,7 +17,7 @@ from tillwater.schemas import DATE_PARTS, MESSAGE_KEY
 from tillwater.sources.card_history import card_events
 from tillwater.sources.scratch import cached, materialize
 from tillwater.sources.store import Store
-from tillwater.sources.tables import Table
+from tillwater.sources.tables import WRITE, Table
 
 # What these jobs write into data_source.
 CARD_HISTORY_SOURCE = "card_history"
@@ -39,29 +39,33 @@ def backfill_card_history(store: Store, lines: DataFrame, run_epoch: int) -> Non
                 table.append(part(rows), notes={mark: True})
 
 
-def replay_range(store: Store, messages: DataFrame, since: date | datetime) -> DataFrame:
-    """Per topic partition, the offsets from the first message at or after ``since`` to the last ingested.
-
-    Newer messages are left to the live ingest, which would otherwise store them a second time.
-    """
-    first = (
-        messages.where(F.col("kafka_timestamp") >= moment(since))
-        .groupBy("kafka_partition")
-        .agg(F.min("kafka_offset").alias("first_offset"))
-    )
-    last = store.ingested().groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
-    return first.join(last, "kafka_partition")
+def restart_offsets(messages: DataFrame, since: date | datetime) -> DataFrame:
+    """Each topic partition's ``first_offset`` that reached the broker at or after ``since``."""
+    recent = messages.where(F.col("kafka_timestamp") >= moment(since))
+    return recent.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("first_offset"))
 
 
 def replay(store: Store, messages: DataFrame, since: date | datetime, version: str) -> None:
-    """Process the topic again from ``since``. Each message replaces its old row, in whichever table."""
-    bounded = lookup(messages, materialize(replay_range(store, messages, since)), ["kafka_partition"], "inner")
-    due = bounded.where(F.col("kafka_offset").between(F.col("first_offset"), F.col("last_offset")))
-    rows = materialize(stamp(decode(due), utc_now(), version=version))
+    """Process the topic again from ``since``. Each message replaces its old row, in whichever table.
+
+    Messages beyond the last one ingested are left to the live ingest, which would store them again.
+    """
+    partition, offset = ["kafka_partition"], F.col("kafka_offset")
+    starts = materialize(restart_offsets(messages, since))
+    due = lookup(messages, starts, partition, "inner").where(offset >= F.col("first_offset"))
+    oldest = due.agg(F.min("kafka_timestamp")).first()[0]
+    if oldest is None:
+        return
+    # An old row may lie under any date, but its broker time is known, so Parquet skips older files.
+    recent = F.col("kafka_timestamp") >= moment(oldest)
+    ends = store.ingested().where(recent).groupBy(*partition).agg(F.max(offset).alias("last_offset"))
+    due = lookup(due, materialize(ends), partition, "inner").where(offset <= F.col("last_offset"))
+    rows = materialize(stamp(decode(due.select(*messages.columns)), utc_now(), version=version))
     for table, part in ((store.lake, accepted), (store.dead_letters, rejected)):
         base = table.snapshot()
-        stale = lookup(base.read(), rows.select(*MESSAGE_KEY), MESSAGE_KEY, "semi")
-        swap_rows(table, base, stale, part(rows), MESSAGE_KEY)
+        stored = base.read(WRITE).where(recent).select(*MESSAGE_KEY, *DATE_PARTS, WRITE)
+        with cached(lookup(stored, rows.select(*MESSAGE_KEY), MESSAGE_KEY, "semi")) as stale:
+            swap_rows(table, base, stale, part(rows), MESSAGE_KEY)
 
 
 def repair_dead_letters(store: Store, ingested_since: date | datetime | None = None) -> None:
@@ -73,12 +77,12 @@ def repair_dead_letters(store: Store, ingested_since: date | datetime | None = N
 
     sent = F.col("sent.amount")
     text = F.trim(sent.cast("string"))
-    amount = F.when((json_type(sent) == "string") & text.rlike(_PLAIN_NUMBER), text.cast("double"))
-    mended = parse_payloads(letters, EVENT_AS_SENT).withColumns({"original": F.struct(*letters.columns), "amount": amount})
-    with cached(mended.drop("sent")) as examined:
-        repaired = accepted(stamp(examined, utc_now(), REPAIR_SOURCE))
-        insert_missing(store.lake, repaired, MESSAGE_KEY)
-        insert_missing(store.quarantine, examined.where(~passes_validation()).select("original.*"), MESSAGE_KEY)
+    amount = F.when((json_type(sent) == JSON_STRING) & text.rlike(_PLAIN_NUMBER), text.cast("double"))
+    parsed = parse_payloads(letters, as_sent(["amount"]))
+    with cached(parsed.withColumns({"rejected_amount": F.col("amount"), "amount": amount}).drop("sent")) as mended:
+        insert_missing(store.lake, accepted(stamp(mended, utc_now(), REPAIR_SOURCE)), MESSAGE_KEY)
+        hopeless = mended.where(~passes_validation()).withColumn("amount", F.col("rejected_amount"))
+        insert_missing(store.quarantine, rejected(hopeless), MESSAGE_KEY)
 
 
 def repair_outcomes(store: Store) -> DataFrame:
@@ -93,28 +97,16 @@ def repair_outcomes(store: Store) -> DataFrame:
     )
 
 
-def compact_closed_dates(table: Table, open_from: date, file_bytes: int = FILE_BYTES) -> DataFrame:
-    """Merge the small files of the dates before ``open_from``, in the lake or any table kept by date.
-
-    The undated partition never closes. The result reports each partition's rows and files; it is
-    lazy, and reads the table only if it is used.
-    """
-    before = table.snapshot()
-    keys = tuple(before.partition_by)
-    if not keys:
-        raise ValueError(f"{table.path} is not partitioned by date.")
-    day = partition_date() if keys == DATE_PARTS else F.col(keys[0])
-    is_closed = F.coalesce(day < open_from, F.lit(False))
-    after = compact(table, is_closed, file_bytes)
-    report = (
-        after.read()
-        .groupBy(*keys)
-        .agg(
-            is_closed.alias("is_closed"),
-            F.count("*").alias("row_count"),
-            F.count_distinct("transaction_id").alias("transactions"),
-        )
+def compact_closed_dates(lake: Table, open_from: date, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Compact the lake's dates before ``open_from``, and report each date's rows and files afterwards."""
+    before = lake.snapshot()
+    after = compact(lake, open_from, file_bytes)
+    dates = after.read().groupBy(*DATE_PARTS)
+    report = dates.agg(
+        F.coalesce(partition_date() < open_from, F.lit(False)).alias("is_closed"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("transaction_id").alias("transactions"),
     )
     for name, version in (("files_before", before), ("files_after", after)):
-        report = lookup(report, partition_sizes(version).select(*keys, F.col("file_count").alias(name)), keys)
+        report = lookup(report, version.files().groupBy(*DATE_PARTS).agg(F.count("*").alias(name)), DATE_PARTS)
     return report

@@ -2,7 +2,7 @@
 
 A load changes two tables, and may die between them. Its rows count as loaded only once the audit
 says so: the next attempt first withdraws any rows that have no audit row, and then starts afresh.
-Run one load at a time.
+Each change names the version that it rests on, so of two loads that overlap, at least one fails.
 """
 
 import logging
@@ -14,17 +14,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.payments import LOOKBACK_DAYS
 from tillwater.functions.times import partition_date
 from tillwater.models.staging import latest_copies
 from tillwater.operators.joins import absent_from
 from tillwater.plans import audit
 from tillwater.sources.store import Store
+from tillwater.sources.tables import Snapshot
 
 log = logging.getLogger(__name__)
 
-# Banks take up to three days to settle, so jobs that look for late changes go back that far.
-LOOKBACK_DAYS = 3
-
 
 @dataclass(frozen=True)
 class Load:
@@ -40,11 +39,7 @@ def load_new_dates(store: Store) -> Load:
 
     Only those partitions are read. Without a watermark the whole lake is loaded, undated rows too.
     """
-
-    def choose(watermark: date | None) -> DataFrame:
-        return latest_copies(_lake_from(store, watermark and watermark + timedelta(days=1)))
-
-    return _run(store, choose)
+    return _run(store, lambda watermark: latest_copies(_lake_after(store, watermark)))
 
 
 def load_late_rows(store: Store, lookback_days: int = LOOKBACK_DAYS) -> Load:
@@ -54,46 +49,53 @@ def load_late_rows(store: Store, lookback_days: int = LOOKBACK_DAYS) -> Load:
     """
 
     def choose(watermark: date | None) -> DataFrame:
-        recent = _lake_from(store, watermark and watermark - timedelta(days=lookback_days))
-        return absent_from(latest_copies(recent), store.raw.read(), ["transaction_id"])
+        recent = _lake_after(store, watermark and watermark - timedelta(days=lookback_days + 1))
+        return latest_copies(absent_from(recent, store.raw.read(), ["transaction_id"]))
 
     return _run(store, choose)
 
 
-def _lake_from(store: Store, first_date: date | None) -> DataFrame:
-    lake = store.lake.read()
-    return lake.where(partition_date() >= first_date) if first_date else lake
+def _lake_after(store: Store, day: date | None) -> DataFrame:
+    lake = store.lake.snapshot()
+    return lake.read_since(day).where(partition_date() > day) if day else lake.read()
 
 
 def _run(store: Store, choose: Callable[[date | None], DataFrame]) -> Load:
     started = time.monotonic()
     try:
-        state = audit.audit_state(store.audit.read())
-        _withdraw_unaudited(store, state)
-        base = store.raw.snapshot()
+        raw, attempts, state = _starting_point(store)
         staged = store.raw.stage(choose(state.watermark))
-        row_count, newest = staged.read().agg(F.count("*"), F.max(partition_date())).first()
+        rows = staged.read()
+        row_count, newest = rows.agg(F.count("*"), F.max(partition_date())).first()
         if row_count:
             note = {"follows": state.last_success_id, "folders": staged.folders}
-            store.raw.commit(staged, notes={"last_load": note}, based_on=base)
+            store.raw.commit(staged, notes={"last_load": note}, based_on=raw)
             watermark = max(filter(None, (state.watermark, newest)), default=None)
-            audit.record_success(store, watermark, row_count, time.monotonic() - started)
+            entry = audit.success_entry(store.spark, state, watermark, row_count, time.monotonic() - started)
+            store.audit.commit(store.audit.stage(entry), based_on=attempts)
     except Exception as error:
         _audit_failure(store, error, time.monotonic() - started)
         raise
     log.info("Appended %d rows to the raw table; the watermark was %s.", row_count, state.watermark)
-    return Load(staged.read(), row_count, state.watermark)
+    return Load(rows, row_count, state.watermark)
 
 
-def _withdraw_unaudited(store: Store, state: audit.AuditState) -> None:
-    note = store.raw.snapshot().notes.get("last_load")
+def _starting_point(store: Store) -> tuple[Snapshot, Snapshot, audit.AuditState]:
+    """The raw table, the audit log and its state, once any unaudited rows are withdrawn."""
+    # In this order, a load that ends between the two readings makes the commit to the raw table fail.
+    raw, attempts = store.raw.snapshot(), store.audit.snapshot()
+    state = audit.audit_state(attempts.read())
+    note = raw.notes.get("last_load")
     if note and note["follows"] == state.last_success_id:
         log.warning("Withdrawing the rows of a load that was never audited.")
-        store.raw.commit(None, replacing=note["folders"], notes={"last_load": None})
+        # Should that load be alive after all, this empty commit keeps it from recording success.
+        attempts = store.audit.commit(based_on=attempts)
+        raw = store.raw.commit(replacing=note["folders"], notes={"last_load": None}, based_on=raw)
+    return raw, attempts, state
 
 
 def _audit_failure(store: Store, error: Exception, seconds: float) -> None:
     try:
-        audit.record_failure(store, error, seconds)
+        store.audit.append(audit.failure_entry(store.spark, audit.audit_state(store.audit.read()), error, seconds))
     except Exception:
         log.critical("A load failed, and so did the attempt to audit that.", exc_info=True)

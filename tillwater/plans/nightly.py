@@ -9,8 +9,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tillwater import schemas
+from tillwater.functions.payments import LOOKBACK_DAYS
 from tillwater.plans.build import MARTS, build_warehouse
-from tillwater.plans.load import LOOKBACK_DAYS, load_new_dates
+from tillwater.plans.load import load_new_dates
 from tillwater.quality.constraints import check_store
 from tillwater.sources.scratch import small_frame
 from tillwater.sources.store import Store

@@ -67,6 +67,13 @@ def fact_incremental_merge(
     return facts.read()
 
 
+def fact_catchup_merge(spark: SparkSession, data_dir: str, last_build: date = date(2024, 12, 27)) -> DataFrame:
+    """Bring the fact table of ``last_build`` fully up to date, including changes older than the lookback."""
+    raw, facts = read_raw(spark, data_dir), Store.temporary(spark).facts
+    facts.replace(marts.transaction_facts(build.ingested_before(raw, last_build)))
+    return build.merge_arrivals(facts, raw, last_build).read()
+
+
 def daily_summary_incremental(
     spark: SparkSession, data_dir: str, last_refresh: date = date(2024, 12, 29)
 ) -> DataFrame:
@@ -105,7 +112,7 @@ def topic_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the topic through ingest, load and build, and return the published daily summary."""
     store = _ingested_topic(spark, data_dir, IngestSettings(broker_clock=True))
     load.load_new_dates(store)
-    return build.build_warehouse(store)["daily_revenue_summary"].orderBy("transaction_date")
+    return build.build_warehouse(store)["daily_revenue_summary"].orderBy(F.asc_nulls_last("transaction_date"))
 
 
 def topic_replay(

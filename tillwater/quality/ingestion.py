@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.payments import rule_breaches
-from tillwater.functions.times import moment, seconds_between
+from tillwater.functions.times import exact_seconds, floor_minutes, moment, seconds_between
 from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import Previous, scan_groups
 from tillwater.schemas import DATE_PARTS, EVENT_FIELDS, MESSAGE_KEY
 from tillwater.sources.scratch import materialize
 from tillwater.sources.tables import MissingTableError, Snapshot
+from tillwater.streaming.runtime import LONG_BACKLOG, SLOW_BATCH_SECONDS
 
 # A table is stale, and the ingest counts as down, after this long without a new row.
 STALE_AFTER_SECONDS = 7200
@@ -21,7 +22,7 @@ STALE_AFTER_SECONDS = 7200
 
 def inventory(lake: Snapshot) -> DataFrame:
     """The rows and data files of each date of the lake. A lake without data files is an error."""
-    rows = lake.read(F.col("_metadata.file_path"), F.col("_metadata.file_size"))
+    rows = lake.read("_metadata.file_path", "_metadata.file_size")
     if lake.is_blank or rows.isEmpty():
         raise MissingTableError(f"The lake at {lake.path} holds no data.")
     dates = (
@@ -46,7 +47,9 @@ def inventory(lake: Snapshot) -> DataFrame:
     )
 
 
-def freshness(tables: Mapping[str, DataFrame], checked_at: datetime, stale_after: float = STALE_AFTER_SECONDS) -> DataFrame:
+def freshness(
+    tables: Mapping[str, DataFrame], checked_at: datetime, stale_after: float = STALE_AFTER_SECONDS
+) -> DataFrame:
     """Each table's size and the age of its newest row. An empty table is stale."""
     newest = F.max("ingestion_timestamp")
     age = seconds_between(newest, moment(checked_at))
@@ -57,7 +60,8 @@ def freshness(tables: Mapping[str, DataFrame], checked_at: datetime, stale_after
         age.alias("age_seconds"),
         (age.isNull() | (age > stale_after)).alias("is_stale"),
     ]
-    return reduce(DataFrame.union, [rows.agg(F.lit(name).alias("table_name"), *measures) for name, rows in tables.items()])
+    reports = [rows.agg(F.lit(name).alias("table_name"), *measures) for name, rows in tables.items()]
+    return reduce(DataFrame.union, reports)
 
 
 def outages(ingested: DataFrame, longer_than: float = STALE_AFTER_SECONDS) -> DataFrame:
@@ -76,6 +80,28 @@ def outages(ingested: DataFrame, longer_than: float = STALE_AFTER_SECONDS) -> Da
     )
 
 
+def hourly_lag(ingested: DataFrame) -> DataFrame:
+    """Per hour of ingestion, how long messages had waited at the broker, and how many at once.
+
+    A message counts when it was first ingested, so replays and reloads do not look like lag.
+    """
+    clock, wait = F.col("ingestion_timestamp"), exact_seconds("kafka_timestamp", "ingestion_timestamp")
+    batches = (
+        ingested.groupBy(*MESSAGE_KEY)
+        .agg(F.min(clock).alias("ingestion_timestamp"), F.min("kafka_timestamp").alias("kafka_timestamp"))
+        .groupBy(clock)
+        .agg(F.count("*").alias("size"), F.sum(wait).alias("waited"), F.max(wait).alias("longest"))
+    )
+    largest, longest = F.max("size"), F.max("longest").cast("double")
+    return batches.groupBy(floor_minutes(clock, 60).alias("hour_start")).agg(
+        F.sum("size").alias("messages"),
+        largest.alias("largest_batch"),
+        (F.sum("waited").cast("double") / F.sum("size")).alias("avg_wait_seconds"),
+        longest.alias("max_wait_seconds"),
+        ((largest > LONG_BACKLOG) | (longest > SLOW_BATCH_SECONDS)).alias("fell_behind"),
+    )
+
+
 def missing_offsets(ingested: DataFrame) -> DataFrame:
     """The runs of offsets that are absent between a topic partition's first and last stored message.
 

@@ -5,11 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwater.functions.money import total_or_zero
 from tillwater.functions.payments import fraud_alert, fraudulent
 from tillwater.functions.times import event_time, partition_date
-from tillwater.models.staging import transaction_copies
+from tillwater.models.staging import enriched_transactions, payments, transaction_copies
 from tillwater.operators.joins import absent_from, lookup, matching
 from tillwater.operators.ordered import Following, scan_small_groups
+from tillwater.operators.quantiles import cumulative_share
 from tillwater.operators.ranking import first_per_key, last_per_key
 from tillwater.plans.audit import loaded_through
 from tillwater.schemas import ARRIVAL_ORDER, MESSAGE_KEY
@@ -80,6 +82,29 @@ def unloaded_messages(lake: DataFrame, raw: DataFrame, watermark: date | None) -
     )
 
 
+def double_counting(raw: DataFrame) -> DataFrame:
+    """Per day and currency, by how much the daily summary, which counts every copy, exceeds the fact table.
+
+    The surplus is every valid row that a later copy superseded, or that names no transaction.
+    """
+    day = ["transaction_date", "currency"]
+    copies = enriched_transactions(raw).select(*day, "amount", F.lit(False).alias("is_fact"))
+    facts = payments(raw, *day, "amount").select(*day, "amount", F.lit(True))
+    is_fact, amount = F.col("is_fact"), F.col("amount")
+    return (
+        copies.union(facts)
+        .groupBy(*day)
+        .agg(
+            F.count_if(~is_fact).alias("summary_rows"),
+            F.count_if(is_fact).alias("fact_rows"),
+            total_or_zero(F.when(~is_fact, amount)).alias("summary_amount"),
+            total_or_zero(F.when(is_fact, amount)).alias("fact_amount"),
+        )
+        .withColumn("surplus_rows", F.col("summary_rows") - F.col("fact_rows"))
+        .withColumn("surplus_amount", F.col("summary_amount") - F.col("fact_amount"))
+    )
+
+
 def arrival_delays(raw: DataFrame) -> DataFrame:
     """How many days after their event time the 'first' and the 'later' copies of transactions arrive."""
     days_late = F.datediff(F.to_date("ingestion_timestamp"), F.to_date(event_time()))
@@ -93,8 +118,7 @@ def arrival_delays(raw: DataFrame) -> DataFrame:
     firsts = first_per_key(copies, ["transaction_id"], ARRIVAL_ORDER).groupBy("days_late").count()
     first = F.coalesce("count", F.lit(0))
     kinds = F.create_map(F.lit("first"), first, F.lit("later"), F.col("every") - first)
-    kind = Window.partitionBy("copy_kind")
-    share = F.sum("row_count").over(kind.orderBy("days_late")) / F.sum("row_count").over(kind)
+    share = cumulative_share("row_count", ["copy_kind"], "days_late")
     return (
         every.join(firsts, "days_late", "left")
         .select("days_late", F.explode(kinds).alias("copy_kind", "row_count"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, VariantType
 
-from tillwater.functions.payloads import accepted_json_types, json_type, parse_payloads
+from tillwater.functions.payloads import JSON_NULL, accepted_json_types, json_type, parse_payloads
 from tillwater.functions.payments import event_fingerprint
 from tillwater.schemas import EVENT_FIELDS, LONG, MESSAGE_KEY, TEXT, TEXT_FIELDS, schema_of
 from tillwater.sources.scratch import small_frame
@@ -18,7 +18,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     def mistyped(name: str) -> Column:
         sent_as = F.try_element_at("types", F.nullif(F.array_position("keys", name), F.lit(0)).cast("int"))
-        return F.when(~sent_as.isin("null", *accepted_json_types(name)), name)
+        return F.when(~sent_as.isin(JSON_NULL, *accepted_json_types(name)), name)
 
     # Senders use few distinct shapes, so payloads are counted by shape before any shape is examined.
     shapes = (
@@ -87,5 +87,6 @@ def duplicate_causes(raw: DataFrame) -> DataFrame:
             F.max("ingestion_timestamp").alias("last_ingested"),
         )
         .where(F.col("copies") > 1)
-        .select("transaction_id", "copies", "messages", "variants", cause.alias("cause"), "first_ingested", "last_ingested")
+        .withColumn("cause", cause)
+        .select("transaction_id", "copies", "messages", "variants", "cause", "first_ingested", "last_ingested")
     )

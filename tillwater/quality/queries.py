@@ -54,6 +54,11 @@ def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingestion.outages(_pooled(spark, data_dir, *LAYERS))
 
 
+def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long messages waited at the broker in each hour, and whether the ingest fell behind."""
+    return ingestion.hourly_lag(_pooled(spark, data_dir, *LAYERS))
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of topic offsets that reached neither the lake nor the dead letters."""
     return ingestion.missing_offsets(_pooled(spark, data_dir, "lake_transactions", "dead_letters"))
@@ -83,8 +88,13 @@ def lake_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return loading.unloaded_messages(lake, read_raw(spark, data_dir), watermark)
 
 
+def summary_fact_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many rows and how much money resends and updates inflate each day of the summary."""
+    return loading.double_counting(read_raw(spark, data_dir))
+
+
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late first copies and updates arrive, to judge the length of the lookback."""
+    """How many days late first copies and updates arrive, which shows whether the lookback is long enough."""
     return loading.arrival_delays(read_raw(spark, data_dir))
 
 

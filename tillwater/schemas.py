@@ -17,6 +17,8 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+FLAG = BooleanType()
+DATE = DateType()
 TIME = TimestampNTZType()
 MONEY = DecimalType(10, 2)
 MONEY_TOTAL = DecimalType(20, 2)
@@ -58,7 +60,7 @@ INGESTED = schema_of(
     kafka_timestamp=TIME,
     kafka_offset=LONG,
     kafka_partition=LONG,
-    is_valid=BooleanType(),
+    is_valid=FLAG,
     validation_timestamp=TIME,
     error_reason=TEXT,
     ingestion_timestamp=TIME,
@@ -90,9 +92,7 @@ LOAD_AUDIT = schema_of(
 
 CARD_HISTORY = schema_of(line_no=LONG, csv_line=TEXT)
 
-BANK_SETTLEMENT = schema_of(
-    settlement_id=LONG, transaction_id=TEXT, settled_date=DateType(), amount=MONEY, currency=TEXT
-)
+BANK_SETTLEMENT = schema_of(settlement_id=LONG, transaction_id=TEXT, settled_date=DATE, amount=MONEY, currency=TEXT)
 
 EVENT_FIELDS = tuple(EVENT.names)
 TEXT_FIELDS = tuple(field.name for field in EVENT if field.dataType == TEXT)
@@ -107,5 +107,8 @@ MESSAGE_KEY = ("kafka_partition", "kafka_offset")
 TOPIC_ORDER = ("kafka_timestamp", *MESSAGE_KEY)
 ARRIVAL_ORDER = ("ingestion_timestamp", *TOPIC_ORDER)
 
+# A message's place in the topic order, as one comparable value.
+TOPIC_POSITION = schema_of(**{name: MESSAGE[name].dataType for name in TOPIC_ORDER})
+
 # The payment methods that reports break out.
 PAYMENT_METHODS = ("UPI", "Card", "NetBanking", "Wallet")

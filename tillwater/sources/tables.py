@@ -3,15 +3,16 @@
 Overwriting a Parquet folder shows readers half a table, and loses it if the job dies. So Spark
 writes every change to a folder of its own, and a small manifest then names the folders in use::
 
-    lake/write=3f2a.../year=2025/month=1/day=6/part-0000.parquet
+    lake/write=w3f2a.../year=2025/month=1/day=6/part-0000.parquet
     lake/_versions/00000001/manifest.json
 
 Files that no manifest names are invisible. Nothing is deleted, so earlier versions stay readable.
 """
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import date
 from functools import reduce
 from uuid import uuid4
 
@@ -19,10 +20,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwater.functions.times import calendar_date
+from tillwater.schemas import TEXT, schema_of
 from tillwater.sources.files import Folder
 
-# The folder name that Spark gives to a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The folder level, and so the partition column, that tells which write a row came with.
+WRITE = "write"
 
 
 class MissingTableError(LookupError):
@@ -51,33 +54,53 @@ class Snapshot:
         """Whether there is nothing to read."""
         return not self.folders and not self.inherited
 
-    def read(self, *file_columns: Column) -> DataFrame:
-        """The rows, followed by ``file_columns``, which may use Spark's ``_metadata`` column."""
+    def row_date(self) -> Column:
+        """The date of a row's partition; null if it is undated or the table has no partitions."""
+        if len(self.partition_by) > 1:
+            return calendar_date(*self.partition_by)
+        return F.col(self.partition_by[0]) if self.partition_by else F.lit(None).cast("date")
+
+    def read(self, *file_columns: str) -> DataFrame:
+        """The rows, followed by any ``file_columns``: ``write``, or fields of Spark's ``_metadata``."""
         if self.schema is None:
             raise MissingTableError(f"No table has been published at {self.path}.")
-        scans = [self.spark.read.schema(self.schema).parquet(path) for path in self.inherited]
-        if self.folders or not scans:
-            reader = self.spark.read.schema(self.schema)
-            scans.append(reader.load(format="parquet", **self._locations()))
-        return reduce(DataFrame.union, [scan.select(*self.schema.names, *file_columns) for scan in scans])
+        locations = [{"path": path} for path in self.inherited]
+        if self.folders or not locations:
+            locations.append(self._locations())
+        stored = schema_of(self.schema, **{WRITE: TEXT})
+        columns = [f"`{name}`" for name in self.schema.names] + list(file_columns)
+        scans = [self.spark.read.load(format="parquet", schema=stored, **at).selectExpr(columns) for at in locations]
+        # A limit of 0 tells the optimizer that it can drop any join with a blank table.
+        return scans[0].limit(0) if self.is_blank else reduce(DataFrame.union, scans)
 
     def files(self) -> DataFrame:
-        """The partition and ``length`` of each data file in the folders. No file is opened."""
+        """The ``write``, partition and ``length`` of each data file in the folders. No file is opened."""
         if not self.folders:
-            return self.read(F.lit(0).cast("long").alias("length")).select(*self.partition_by, "length").limit(0)
-        listing = self.spark.read.load(format="binaryFile", **self._locations())
-        return listing.select(*[F.col(name).cast(self.schema[name].dataType) for name in self.partition_by], "length")
+            return self.read(WRITE, "0L AS length").select(WRITE, *self.partition_by, "length").limit(0)
+        partition = [F.col(name).cast(self.schema[name].dataType) for name in self.partition_by]
+        return self.spark.read.load(format="binaryFile", **self._locations()).select(WRITE, *partition, "length")
+
+    def read_since(self, first_date: date, *file_columns: str) -> DataFrame:
+        """The rows of the partitions from ``first_date`` on. Earlier folders are not even listed."""
+        recent = self._keeping(lambda _, day: day is not None and day >= first_date)
+        return recent.read(*file_columns).where(self.row_date() >= first_date)
 
-    def partitions_of(self, rows: DataFrame) -> "Snapshot":
-        """Only the partitions that ``rows`` belong in. One short name per partition is collected."""
+    def dates_of(self, rows: DataFrame) -> "Snapshot":
+        """Only the partitions that ``rows`` belong in. Their distinct dates are collected."""
         if not self.partition_by or not self.folders:
             return self
-        levels = [
-            F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
-            for name in self.partition_by
-        ]
-        wanted = {row[0] for row in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
-        return replace(self, folders=[name for name in self.folders if name.split("/", 1)[1] in wanted])
+        wanted = {day for (day,) in rows.select(self.row_date()).distinct().collect()}
+        return self._keeping(lambda _, day: day in wanted)
+
+    def folders_of(self, rows: DataFrame) -> "Snapshot":
+        """Only the folders that hold ``rows``, which were read with ``write``. One pair per folder is collected."""
+        if not self.folders:
+            return self
+        wanted = {tuple(pair) for pair in rows.select(WRITE, self.row_date()).distinct().collect()}
+        return self._keeping(lambda write, day: (write, day) in wanted)
+
+    def _keeping(self, wanted: Callable[[str, date | None], bool]) -> "Snapshot":
+        return replace(self, folders=[name for name in self.folders if wanted(*_write_and_date(name))])
 
     def _locations(self) -> dict:
         paths = [f"{self.path}/{name}" for name in self.folders]
@@ -85,7 +108,7 @@ class Snapshot:
 
 
 class Table:
-    """A table at ``path``, partitioned by date or integer columns if at all.
+    """A table at ``path``. It is partitioned by one date column, by year, month and day, or not at all.
 
     With a declared ``schema``, a table that was never written reads as empty rather than failing.
     """
@@ -93,17 +116,17 @@ class Table:
     def __init__(
         self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), schema: StructType | None = None
     ):
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+        self.folder = Folder(spark, path)
+        self.path = self.folder.path
         self._unwritten = Snapshot(spark, self.path, schema, tuple(partition_by))
 
     def version(self) -> int:
         """The newest version, 0 if there is none. Versions are consecutive, so bisection finds it."""
         newest, step = 0, 1
-        while self._folder.exists(_manifest_name(newest + step)):
+        while self.folder.exists(_manifest_name(newest + step)):
             newest, step = newest + step, step * 2
         while step := step // 2:
-            if self._folder.exists(_manifest_name(newest + step)):
+            if self.folder.exists(_manifest_name(newest + step)):
                 newest += step
         return newest
 
@@ -113,10 +136,11 @@ class Table:
             version = self.version()
         if version == 0:
             return self._unwritten
-        if not self._folder.exists(_manifest_name(version)):
+        if not self.folder.exists(_manifest_name(version)):
             raise MissingTableError(f"{self.path} has no version {version}.")
-        manifest = json.loads(self._folder.read_text(_manifest_name(version)))
+        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
         manifest["schema"] = StructType.fromJson(manifest["schema"])
+        del manifest["commit"]
         return replace(self._unwritten, version=version, **manifest)
 
     def read(self, version: int | None = None) -> DataFrame:
@@ -148,18 +172,18 @@ class Table:
         Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         """
         partition_by = self._unwritten.partition_by or self.snapshot().partition_by
-        if self._unwritten.schema is not None:
+        if self._unwritten.schema is not None and rows.columns != self._unwritten.schema.names:
             rows = rows.select(*self._unwritten.schema.names)
         if partition_by and rebalance:
             rows = rows.hint("rebalance", *partition_by)
-        write = f"write=w{uuid4().hex[:16]}"
+        write = f"{WRITE}=w{uuid4().hex[:16]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
-        folders = self._folder.matching("/".join([write, *[f"{name}=*" for name in partition_by]]))
+        folders = self.folder.matching("/".join([write, *[f"{name}=*" for name in partition_by]]))
         return replace(self._unwritten, schema=rows.schema, partition_by=partition_by, folders=folders)
 
     def commit(
         self,
-        staged: Snapshot | None,
+        staged: Snapshot | None = None,
         replacing: Collection[str] = (),
         notes: Mapping | None = None,
         based_on: Snapshot | None = None,
@@ -185,6 +209,18 @@ class Table:
             if self._claim(successor):
                 return successor
 
+    def retired_folders(self, keep_versions: int) -> list[str]:
+        """The folders that earlier versions used and none of the newest ``keep_versions`` does.
+
+        Whoever looks after the storage may delete them. Writes still in progress are never listed.
+        """
+        if keep_versions < 1:
+            raise ValueError("The newest version must be kept.")
+        # A folder that leaves the table never returns, so the oldest version kept speaks for the newer ones.
+        oldest_kept = max(self.version() - keep_versions + 1, 0)
+        used = {name for version in range(1, oldest_kept) for name in self.snapshot(version).folders}
+        return [f"{self.path}/{name}" for name in sorted(used.difference(self.snapshot(oldest_kept).folders))]
+
     def _publish(self, snapshot: Snapshot) -> Snapshot:
         if not self._claim(snapshot):
             raise ConcurrentChangeError(f"{self.path} already has a version {snapshot.version}.")
@@ -192,14 +228,24 @@ class Table:
 
     def _claim(self, snapshot: Snapshot) -> bool:
         manifest = {
+            # Two jobs that make the very same change must not both believe that they won.
+            "commit": uuid4().hex,
             "schema": snapshot.schema.jsonValue(),
             "partition_by": snapshot.partition_by,
             "folders": snapshot.folders,
             "inherited": snapshot.inherited,
             "notes": snapshot.notes,
         }
-        return self._folder.claim(_manifest_name(snapshot.version), json.dumps(manifest))
+        return self.folder.claim(_manifest_name(snapshot.version), json.dumps(manifest))
 
 
 def _manifest_name(version: int) -> str:
     return f"_versions/{version:08d}/manifest.json"
+
+
+def _write_and_date(folder: str) -> tuple[str, date | None]:
+    write, *partition = (level.split("=", 1)[1] for level in folder.split("/"))
+    try:
+        return write, date(*map(int, partition)) if len(partition) > 1 else date.fromisoformat("".join(partition))
+    except ValueError:
+        return write, None

@@ -9,21 +9,19 @@ from tillwater.models.staging import enrich
 from tillwater.operators.events import valid_events
 from tillwater.operators.merge import upsert
 from tillwater.operators.ranking import last_per_key
-from tillwater.schemas import MESSAGE, TOPIC_ORDER, schema_of
+from tillwater.schemas import TOPIC_ORDER, TOPIC_POSITION
 from tillwater.sources.store import Store
 from tillwater.sources.tables import Table
 from tillwater.streaming.runtime import Batch, start_stream
 
 LIVE_FACTS = "live_fact_transactions"
 
-_TOPIC_POSITION = schema_of(**{name: MESSAGE[name].dataType for name in TOPIC_ORDER})
-
 
 def seed_live_facts(store: Store, facts: DataFrame) -> None:
     """Give a new live table its starting rows. They have no topic position, so any message beats them."""
     table = _live_facts(store)
     if not table.version():
-        table.replace(facts.withColumn("topic_position", F.lit(None).cast(_TOPIC_POSITION)))
+        table.replace(facts.withColumn("topic_position", F.lit(None).cast(TOPIC_POSITION)))
 
 
 def start_fact_upsert(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:

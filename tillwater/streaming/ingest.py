@@ -1,5 +1,6 @@
 """The live ingest: from the topic to the lake, the dead letters and per-minute metrics."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.times import utc_now
 from tillwater.operators.events import PROCESSING_VERSION, accepted, decode, rejected, stamp
+from tillwater.schemas import EVENT_FIELDS
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
 from tillwater.streaming.metrics import start_minute_metrics
@@ -33,10 +35,10 @@ class IngestSettings:
     strict_timestamp: bool = False
     version: str = PROCESSING_VERSION
 
-    def apply(self, messages: DataFrame) -> DataFrame:
+    def apply(self, messages: DataFrame, fields: Sequence[str] = EVENT_FIELDS) -> DataFrame:
         """Decode, validate and stamp the messages."""
         clock = F.col("kafka_timestamp") if self.broker_clock else utc_now()
-        return stamp(decode(messages), clock, version=self.version, strict_timestamp=self.strict_timestamp)
+        return stamp(decode(messages, fields), clock, version=self.version, strict_timestamp=self.strict_timestamp)
 
 
 def start_routing(
@@ -58,10 +60,11 @@ def start_ingest(
     every: float | None = None,
     metrics_every: float | None = None,
     settings: IngestSettings = IngestSettings(),
+    echo_metrics: bool = False,
 ) -> list[StreamingQuery]:
     """Start the routing and the metrics, each with its own checkpoint and pace."""
     horizon = None if settings.broker_clock else _CLOCK_TOLERANCE
     return [
         start_routing(store, messages, every, settings),
-        start_minute_metrics(store, settings.apply(messages), metrics_every, horizon),
+        start_minute_metrics(store, settings.apply(messages, ["is_fraud"]), metrics_every, horizon, echo_metrics),
     ]

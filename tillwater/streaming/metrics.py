@@ -1,20 +1,20 @@
 """Live totals by minute and by hour.
 
 Their state has one row per period, however heavy the traffic, so Spark's state store keeps it.
-Each batch writes only the periods that changed.
+Each batch emits only the periods that changed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwater.functions.money import total_or_zero
-from tillwater.functions.payments import fraud_alert, fraudulent
+from tillwater.functions.money import to_money, total_or_zero
+from tillwater.functions.payments import fraud_alert, fraudulent, succeeded
 from tillwater.functions.times import floor_minutes, from_instant, to_instant
 from tillwater.operators.merge import upsert
 from tillwater.sources.store import Store
 from tillwater.streaming.payments import timely_payments
-from tillwater.streaming.runtime import start_stream
+from tillwater.streaming.runtime import Batch, start_stream
 
 MINUTE_METRICS = "minute_metrics"
 HOURLY_REVENUE = "hourly_revenue"
@@ -48,26 +48,37 @@ def hourly_revenue(payments: DataFrame) -> DataFrame:
     total, frauds = F.count("*"), F.count_if(fraudulent())
     return payments.groupBy(floor_minutes("transaction_timestamp", 60).alias("hour_start"), "currency").agg(
         total.alias("messages"),
-        F.count_if("is_successful").alias("successful_count"),
-        total_or_zero(F.when(F.col("is_successful"), F.col("amount"))).alias("successful_amount"),
+        F.count_if(succeeded()).alias("successful_count"),
+        total_or_zero(F.when(succeeded(), to_money(F.col("amount")))).alias("successful_amount"),
         frauds.alias("fraud_count"),
         fraud_alert(frauds, total).alias("fraud_alert"),
     )
 
 
 def start_minute_metrics(
-    store: Store, stamped: DataFrame, every: float | None = None, horizon: str | None = None
+    store: Store, stamped: DataFrame, every: float | None = None, horizon: str | None = None, echo: bool = False
 ) -> StreamingQuery:
-    """Keep the table of per-minute ingest metrics current."""
-    return _keep_current(store, MINUTE_METRICS, minute_metrics(stamped, horizon), ["minute"], every)
+    """Keep the table of per-minute ingest metrics current. With ``echo``, also print its newest rows."""
+    return _keep_current(store, MINUTE_METRICS, minute_metrics(stamped, horizon), ["minute"], every, echo)
 
 
 def start_hourly_revenue(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Keep the table of hourly revenue current, correcting past hours as late messages arrive."""
-    totals = hourly_revenue(timely_payments(messages))
+    totals = hourly_revenue(timely_payments(messages, "currency", "status", "amount", "is_fraud"))
     return _keep_current(store, HOURLY_REVENUE, totals, ["hour_start", "currency"], every)
 
 
-def _keep_current(store: Store, name: str, totals: DataFrame, key: list[str], every: float | None) -> StreamingQuery:
-    table = store.table(name).create(totals.schema)
-    return start_stream(store, name, totals, lambda batch: upsert(table, batch.rows, key), every, "update")
+def _keep_current(
+    store: Store, name: str, totals: DataFrame, key: list[str], every: float | None, echo: bool = False
+) -> StreamingQuery:
+    """Merge changed ``totals`` into a table kept by the ``month_start`` of the period, which leads the key."""
+    period = key[0]
+    totals = totals.withColumn("month_start", F.trunc(F.to_date(period), "month"))
+    table = store.table(name, ["month_start"]).create(totals.schema)
+
+    def publish(batch: Batch) -> None:
+        current = upsert(table, batch.rows, key, keys_move=False)
+        if echo:
+            current.read().drop("month_start").orderBy(F.desc(period)).show(truncate=False)
+
+    return start_stream(store, name, totals, publish, every, "update")

@@ -1,19 +1,26 @@
 """The live payments that event-time streams work on."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.models.staging import enrich
+from tillwater.functions.times import event_time
 from tillwater.operators.events import valid_events
 
-MAX_DELAY_HOURS = 72
+MAX_DELAY = timedelta(hours=72)
 
 
-def timely_payments(messages: DataFrame) -> DataFrame:
-    """Valid, enriched messages whose event time is readable and at most 72 hours before their arrival.
+def timely_payments(messages: DataFrame, *fields: str) -> DataFrame:
+    """``fields``, time and date of the valid messages whose event time is at most 72 hours before their arrival.
 
     Lateness is judged against the message's own arrival, not against a watermark, so the outcome
     does not depend on the order in which partitions are read or on where batches end.
     """
-    oldest = F.col("kafka_timestamp") - F.expr(f"INTERVAL {MAX_DELAY_HOURS} HOURS")
-    return enrich(valid_events(messages)).where(F.col("transaction_timestamp") >= oldest)
+    time = F.col("transaction_timestamp")
+    return (
+        valid_events(messages, fields)
+        .withColumn("transaction_timestamp", event_time())
+        .where(time >= F.col("kafka_timestamp") - MAX_DELAY)
+        .select(*fields, time, F.to_date(time).alias("transaction_date"))
+    )

@@ -27,12 +27,13 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.temporary(spark)
     stamped = ingest.IngestSettings(broker_clock=True).apply(_messages(spark, data_dir))
     drain(metrics.start_minute_metrics(store, stamped))
-    return store.table(metrics.MINUTE_METRICS).read()
+    return store.table(metrics.MINUTE_METRICS).read().drop("month_start")
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and fraud by event-time hour and currency, with messages up to three days late."""
-    return _caught_up(Store.temporary(spark), data_dir, metrics.start_hourly_revenue, metrics.HOURLY_REVENUE)
+    store = Store.temporary(spark)
+    return _caught_up(store, data_dir, metrics.start_hourly_revenue, metrics.HOURLY_REVENUE).drop("month_start")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +78,8 @@ def stream_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid message with its fraud score, from a model trained on the warehouse and saved."""
     store = Store.temporary(spark)
-    model = outcomes.train(store, outcomes.FRAUD, read_raw(spark, data_dir))
-    drain(risk.start_fraud_scoring(store, _messages(spark, data_dir), model))
-    return store.table(risk.FRAUD_SCORES).read().drop("arrival_date")
+    outcomes.train(store, outcomes.FRAUD, read_raw(spark, data_dir))
+    return _caught_up(store, data_dir, risk.start_fraud_scoring, risk.FRAUD_SCORES).drop("arrival_date")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

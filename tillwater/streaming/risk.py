@@ -8,11 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.payments import fraudulent
 from tillwater.learning.classifier import PaymentClassifier
+from tillwater.learning.features import PAYMENT_COLUMNS
+from tillwater.learning.outcomes import FRAUD
 from tillwater.models.marts import merchant_dimension
 from tillwater.models.staging import enrich
 from tillwater.operators.events import valid_events
 from tillwater.operators.joins import lookup_few
 from tillwater.schemas import MESSAGE_KEY
+from tillwater.session import run_together
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
 from tillwater.streaming.runtime import Batch, start_stream
@@ -34,8 +37,11 @@ def publish_risk_tables(store: Store, raw: DataFrame) -> None:
         .agg(F.count("*").alias("customer_transactions"), F.bool_or(fraudulent()).alias("has_fraud_history"))
     )
     merchants = merchant_dimension(raw).select(*_MERCHANT, F.col("fraud_rate").alias("merchant_fraud_rate"))
-    store.table(CUSTOMER_RISK).replace(customers)
-    store.table(MERCHANT_RISK).replace(merchants.dropna(subset=_MERCHANT))
+    run_together(
+        store.spark,
+        lambda: store.table(CUSTOMER_RISK).replace(customers),
+        lambda: store.table(MERCHANT_RISK).replace(merchants.dropna(subset=_MERCHANT)),
+    )
 
 
 def start_risk_lookup(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
@@ -46,19 +52,20 @@ def start_risk_lookup(store: Store, messages: DataFrame, every: float | None = N
         known = lookup_few(known, store.table(MERCHANT_RISK).read(), _MERCHANT)
         return known.fillna({"customer_transactions": 0, "has_fraud_history": False}).drop(*_MERCHANT)
 
-    events = valid_events(messages).select(*MESSAGE_KEY, "transaction_id", *_CUSTOMER, *_MERCHANT, "kafka_timestamp")
+    fields = ["transaction_id", *_CUSTOMER, *_MERCHANT]
+    events = valid_events(messages, fields).select(*MESSAGE_KEY, *fields, "kafka_timestamp")
     return _append_annotated(store, RISK_LOOKUPS, events, add_risk, every)
 
 
-def start_fraud_scoring(
-    store: Store, messages: DataFrame, model: PaymentClassifier, every: float | None = None
-) -> StreamingQuery:
-    """Append each valid message with its probability of fraud under a trained model."""
+def start_fraud_scoring(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
+    """Append each valid message with its probability of fraud, under the model last saved in the store."""
+    model = PaymentClassifier.load(store.table(FRAUD.model_name))
 
     def add_score(payments: DataFrame) -> DataFrame:
-        return model.score(payments).select(*MESSAGE_KEY, "transaction_id", "is_fraud", "score", "kafka_timestamp")
+        return model.for_customers_of(payments).score(payments).drop(*PAYMENT_COLUMNS)
 
-    return _append_annotated(store, FRAUD_SCORES, enrich(valid_events(messages)), add_score, every)
+    kept = [*MESSAGE_KEY, "transaction_id", "is_fraud", "kafka_timestamp", *PAYMENT_COLUMNS]
+    return _append_annotated(store, FRAUD_SCORES, enrich(valid_events(messages)).select(*kept), add_score, every)
 
 
 def _append_annotated(

@@ -1,4 +1,4 @@
-"""Starting, stopping and restarting streams.
+"""Starting, watching, stopping and restarting streams.
 
 Every stream hands its micro-batches to a function that commits them to tables. Spark repeats a
 batch that was interrupted, so each such function leaves the same tables when it runs twice.
@@ -8,17 +8,21 @@ import logging
 import signal
 import threading
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.sources.store import Store
-from tillwater.sources.tables import Table
+from tillwater.sources.tables import ConcurrentChangeError, Table
 
 log = logging.getLogger(__name__)
 
+# A stream is falling behind when a batch takes longer than this, or when more messages than this wait.
+SLOW_BATCH_SECONDS = 300
+LONG_BACKLOG = 10_000
+
 _POLL_SECONDS = 0.2
 
 
@@ -51,13 +55,18 @@ def start_stream(
     """
 
     def handle(batch_rows: DataFrame, number: int) -> None:
-        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        commit(Batch(batch_rows, stream_id, number))
+        batch = Batch(batch_rows, store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+        try:
+            commit(batch)
+        except ConcurrentChangeError:
+            log.warning("Another job, such as a compaction, got ahead of batch %d of %s; redoing it.", number, name)
+            commit(batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     return (
         rows.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
+        .queryName(store.checkpoint(name))
         .option("checkpointLocation", store.checkpoint(name))
         .trigger(**trigger)
         .start()
@@ -79,24 +88,47 @@ def supervise(streams: Sequence[StreamingQuery], grace_seconds: float = 60) -> N
 
     Running batches get ``grace_seconds`` to finish. One that is cut off is redone at the next start.
     """
-    signalled = threading.Event()
+    signalled, reported = threading.Event(), {}
     handlers = {kind: signal.signal(kind, lambda *_: signalled.set()) for kind in (signal.SIGINT, signal.SIGTERM)}
     try:
         while any(stream.isActive for stream in streams) and not _failure(streams):
             if signalled.wait(_POLL_SECONDS):
                 log.info("Stopping on a signal.")
                 break
+            for progress in filter(None, (stream.lastProgress for stream in streams)):
+                if progress["numInputRows"] and reported.get(progress["name"]) != progress["batchId"]:
+                    reported[progress["name"]] = progress["batchId"]
+                    log_progress(progress)
         if failure := _failure(streams):
             raise failure
     finally:
-        deadline = time.monotonic() + grace_seconds
-        for stream in streams:
-            while stream.isActive and stream.status["isTriggerActive"] and time.monotonic() < deadline:
-                time.sleep(_POLL_SECONDS)
-            stream.stop()
+        _stop_between_batches(streams, grace_seconds)
         for kind, handler in handlers.items():
             signal.signal(kind, handler)
 
 
+def log_progress(progress: Mapping) -> None:
+    """Log a finished batch, as a warning if it was slow or Kafka reports a long backlog behind it."""
+    seconds = progress["durationMs"]["triggerExecution"] / 1000
+    backlog = max(int(source["metrics"].get("maxOffsetsBehindLatest", 0)) for source in progress["sources"])
+    log.log(
+        logging.WARNING if seconds > SLOW_BATCH_SECONDS or backlog > LONG_BACKLOG else logging.INFO,
+        "%s: batch %d took %.1f seconds for %d messages, with a known backlog of %d.",
+        progress["name"],
+        progress["batchId"],
+        seconds,
+        progress["numInputRows"],
+        backlog,
+    )
+
+
+def _stop_between_batches(streams: Sequence[StreamingQuery], grace_seconds: float) -> None:
+    deadline = time.monotonic() + grace_seconds
+    for stream in streams:
+        while stream.isActive and stream.status["isTriggerActive"] and time.monotonic() < deadline:
+            time.sleep(_POLL_SECONDS)
+        stream.stop()
+
+
 def _failure(streams: Sequence[StreamingQuery]) -> Exception | None:
     return next(filter(None, (stream.exception() for stream in streams)), None)

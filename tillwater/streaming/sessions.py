@@ -1,13 +1,13 @@
 """Grouping each customer's live payment attempts into sessions.
 
 Spark's session windows can neither count distinct ids nor show a session that is still open, and
-they sort a customer in one task. Instead the stream logs attempts by date, and rebuilds each active
-customer's sessions from the earliest one that the batch can reach.
+they sort a customer in one task. Instead the stream logs attempts by date, and rebuilds only the
+sessions that a batch can reach, from their logged attempts and the new ones.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,8 +15,10 @@ from tillwater.functions.payments import failed, succeeded
 from tillwater.functions.times import floor_minutes
 from tillwater.operators.joins import lookup
 from tillwater.operators.merge import swap_rows
+from tillwater.schemas import DATE, FLAG, LONG, TEXT, TIME, schema_of
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
+from tillwater.sources.tables import WRITE, Snapshot
 from tillwater.streaming.payments import timely_payments
 from tillwater.streaming.runtime import Batch, start_stream
 
@@ -25,6 +27,16 @@ ATTEMPT_LOG = "attempt_log"
 
 GAP_MINUTES = 30
 
+SESSION = schema_of(
+    customer_id=TEXT,
+    session_start=TIME,
+    session_end=TIME,
+    transactions=LONG,
+    failed_transactions=LONG,
+    has_success=FLAG,
+    end_date=DATE,
+)
+
 _GAP = timedelta(minutes=GAP_MINUTES)
 _CUSTOMER = ["customer_id"]
 _KEY = ["customer_id", "session_start"]
@@ -47,7 +59,11 @@ def sessionize(attempts: DataFrame) -> DataFrame:
     return (
         lookup(slotted, slots, ["customer_id", "slot"], "inner")
         .groupBy(*_KEY, "transaction_id")
-        .agg(F.max("closes").alias("closes"), F.bool_or(failed()).alias("failed"), F.bool_or(succeeded()).alias("paid"))
+        .agg(
+            F.max("transaction_timestamp").alias("closes"),
+            F.bool_or(failed()).alias("failed"),
+            F.bool_or(succeeded()).alias("paid"),
+        )
         .groupBy(*_KEY)
         .agg(
             F.max("closes").alias("session_end"),
@@ -61,33 +77,39 @@ def sessionize(attempts: DataFrame) -> DataFrame:
 
 def start_customer_sessions(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Keep the table of sessions current. A late message may extend a session or join two into one."""
-    attempts = timely_payments(messages).select(
-        "customer_id", "transaction_id", "status", "transaction_timestamp", "transaction_date"
-    )
-    sessions = store.table(CUSTOMER_SESSIONS, ["end_date"]).create(sessionize(attempts).schema)
-    attempt_log = store.table(ATTEMPT_LOG, ["transaction_date"])
+    attempts = timely_payments(messages, "customer_id", "transaction_id", "status")
+    sessions = store.table(CUSTOMER_SESSIONS, ["end_date"]).create(SESSION)
+    attempt_log = store.table(ATTEMPT_LOG, ["transaction_date"], attempts.schema)
 
     def rebuild(batch: Batch) -> None:
+        base, logged = sessions.snapshot(), attempt_log.snapshot()
         with cached(batch.rows) as new:
-            earliest = new.agg(F.min("transaction_timestamp")).first()[0]
-            if earliest is None:
-                return
             batch.append_once(attempt_log, new)
-
-            base = sessions.snapshot()
-            arrivals = new.groupBy(*_CUSTOMER).agg(F.min("transaction_timestamp").alias("since"))
-            recent = base.read().where(F.col("end_date") >= (earliest - _GAP).date())
-            reached = lookup(recent, arrivals, _CUSTOMER, "inner").where(F.col("session_end") >= F.col("since") - _GAP)
-            with cached(reached) as stale:
-                starts = arrivals.union(stale.select(*_KEY))
-                swap_rows(sessions, base, stale, sessionize(_attempts_since(attempt_log.read(), starts)), _KEY)
+            if base.is_blank:
+                sessions.append(sessionize(new))
+                return
+            with cached(_within_reach(base, new)) as stale:
+                swap_rows(sessions, base, stale, sessionize(new.union(_attempts_of(stale, logged))), _KEY)
 
     return start_stream(store, CUSTOMER_SESSIONS, attempts, rebuild, every)
 
 
-def _attempts_since(logged: DataFrame, starts: DataFrame) -> DataFrame:
-    """The logged attempts of the customers in ``starts``, from each one's earliest ``since`` on."""
-    first_date = starts.agg(F.to_date(F.min("since"))).first()[0]
-    since = starts.groupBy(*_CUSTOMER).agg(F.min("since").alias("since"))
-    recent = logged.where(F.col("transaction_date") >= first_date)
-    return lookup(recent, since, _CUSTOMER, "inner").where(F.col("transaction_timestamp") >= F.col("since"))
+def _within_reach(sessions: Snapshot, new: DataFrame) -> DataFrame:
+    """The stored sessions that lie among their customer's new attempts, or within a gap of them."""
+    time = F.col("transaction_timestamp")
+    reach = new.groupBy(*_CUSTOMER).agg(F.min(time - _GAP).alias("since"), F.max(time + _GAP).alias("until"))
+    recent = sessions.read_since(_first_date(new, time - _GAP), WRITE)
+    overlaps = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+    return lookup(recent, reach, _CUSTOMER, "inner").where(overlaps).select(*recent.columns)
+
+
+def _attempts_of(sessions: DataFrame, attempt_log: Snapshot) -> DataFrame:
+    """The logged attempts of ``sessions``, which are consecutive for each customer."""
+    spans = sessions.groupBy(*_CUSTOMER).agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
+    recent = attempt_log.read_since(_first_date(sessions, F.col("session_start")))
+    within = F.col("transaction_timestamp").between(F.col("since"), F.col("until"))
+    return lookup(recent, spans, _CUSTOMER, "inner").where(within).select(*recent.columns)
+
+
+def _first_date(rows: DataFrame, time: Column) -> date:
+    return rows.agg(F.to_date(F.min(time))).first()[0] or date.max

@@ -13,11 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwater.functions.payments import pending, settled
 from tillwater.functions.times import moment
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import lookup, matching
 from tillwater.operators.merge import swap_rows
-from tillwater.schemas import TOPIC_ORDER
+from tillwater.schemas import DATE, TEXT, TIME, TOPIC_ORDER, TOPIC_POSITION, schema_of
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
+from tillwater.sources.tables import WRITE, Snapshot
 from tillwater.streaming.runtime import Batch, start_stream
 
 SETTLEMENT_OUTCOMES = "settlement_outcomes"
@@ -25,6 +26,15 @@ SETTLEMENT_LOG = "settlement_log"
 
 DEADLINE = timedelta(hours=72)
 
+OUTCOME = schema_of(
+    transaction_id=TEXT,
+    pending_at=TIME,
+    settlement=schema_of(TOPIC_POSITION, status=TEXT),
+    settled_at=TIME,
+    outcome=TEXT,
+    pending_date=DATE,
+)
+
 _KEY = ["transaction_id"]
 
 
@@ -53,29 +63,24 @@ def start_settlement_tracking(store: Store, messages: DataFrame, every: float |
 
     Time is told by the newest message seen, so a stream that is catching up raises no false alarm.
     """
-    statuses = valid_events(messages).select(*_KEY, "status", *TOPIC_ORDER)
-    columns = match_settlements(_openings(statuses), _settlements(statuses), datetime.min).schema
-    outcomes = store.table(SETTLEMENT_OUTCOMES, ["pending_date"]).create(columns)
-    settlement_log = store.table(SETTLEMENT_LOG, ["arrival_date"])
+    statuses = valid_events(messages, ["status"]).select(*_KEY, "status", *TOPIC_ORDER)
+    outcomes = store.table(SETTLEMENT_OUTCOMES, ["pending_date"]).create(OUTCOME)
+    settlement_log = store.table(SETTLEMENT_LOG, ["arrival_date"], _settlements(statuses).schema)
 
     def track(batch: Batch) -> None:
+        base, logged = outcomes.snapshot(), settlement_log.snapshot()
         with cached(batch.rows) as new:
             earliest, latest = new.agg(F.min("kafka_timestamp"), F.max("kafka_timestamp")).first()
             if latest is None:
                 return
             batch.append_once(settlement_log, _settlements(new))
-
-            base = outcomes.snapshot()
+            # Only this batch can bring an opening forward, so settlements from before it cannot newly match.
+            candidates = _settlements(new).union(logged.read_since(earliest.date())).drop("arrival_date")
             last_clock = datetime.fromisoformat(base.notes.get("clock", latest.isoformat()))
             clock = max(last_clock, latest)
-            with cached(_to_revisit(base.read(), new, last_clock, clock)) as stale:
-                # Only this batch can bring an opening forward, so older settlements cannot newly match.
-                logged = settlement_log.read().where(F.col("arrival_date") >= earliest.date())
-                fresh = match_settlements(
-                    stale.select(*_KEY, "pending_at").union(_openings(new)),
-                    stale.select(*_KEY, "settlement").union(logged.select(*_KEY, "settlement")),
-                    clock,
-                )
+            with cached(_to_revisit(base, new, last_clock, clock)) as stale:
+                openings = _openings(new).union(stale.select(*_KEY, "pending_at"))
+                fresh = match_settlements(openings, candidates.union(stale.select(*_KEY, "settlement")), clock)
                 swap_rows(outcomes, base, stale, fresh, _KEY, notes={"clock": clock.isoformat()})
 
     return start_stream(store, SETTLEMENT_OUTCOMES, statuses, track, every)
@@ -93,10 +98,12 @@ def _settlements(statuses: DataFrame) -> DataFrame:
     )
 
 
-def _to_revisit(stored: DataFrame, new: DataFrame, last_clock: datetime, clock: datetime) -> DataFrame:
+def _to_revisit(outcomes: Snapshot, new: DataFrame, last_clock: datetime, clock: datetime) -> DataFrame:
+    """The stored outcomes that ``new`` messages name, and the open ones whose time ran out since ``last_clock``."""
+    stored = outcomes.read(WRITE)
     expired = stored.where(
         F.col("pending_date").between((last_clock - DEADLINE).date(), (clock - DEADLINE).date())
         & (F.col("outcome") == "OPEN")
         & (F.col("pending_at") < moment(clock - DEADLINE))
     )
-    return lookup(stored, new.select(*_KEY).distinct(), _KEY, "semi").union(expired).distinct()
+    return matching(stored, new, _KEY).union(expired).distinct()

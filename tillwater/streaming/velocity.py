@@ -1,7 +1,8 @@
 """Live alerts on customers who pay in quick succession.
 
 Exact distinct counts would put every customer's ids into the state store, a busy customer's all in
-one entry. Instead the stream logs activity by date, and recounts the windows that a batch touches.
+one entry, and only a watermark, which drops messages, could ever clear them. Instead the stream
+logs payments by date, and recounts just the windows that a batch touches.
 """
 
 from datetime import timedelta
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.times import floor_minutes
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import lookup, matching
 from tillwater.operators.merge import upsert
+from tillwater.schemas import DATE, LONG, TEXT, TIME, schema_of
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
 from tillwater.streaming.payments import timely_payments
@@ -25,41 +27,53 @@ WINDOW_MINUTES = 10
 SLIDE_MINUTES = 5
 ALERT_PAYMENTS = 5
 
+ALERT = schema_of(customer_id=TEXT, window_start=TIME, transactions=LONG, merchants=LONG, window_date=DATE)
+
 _KEY = ["customer_id", "window_start"]
 
 
 def in_windows(payments: DataFrame) -> DataFrame:
     """Each payment once for every sliding window that holds it."""
-    newest = floor_minutes("transaction_timestamp", SLIDE_MINUTES)
-    starts = [newest - timedelta(minutes=back) for back in range(0, WINDOW_MINUTES, SLIDE_MINUTES)]
-    return payments.select(
+    starts = [F.col("newest") - timedelta(minutes=back) for back in range(0, WINDOW_MINUTES, SLIDE_MINUTES)]
+    return payments.withColumn("newest", floor_minutes("transaction_timestamp", SLIDE_MINUTES)).select(
         "customer_id", "transaction_id", "merchant_name", F.explode(F.array(*starts)).alias("window_start")
-    ).withColumn("window_date", F.to_date("window_start"))
+    )
 
 
 def busy_windows(activity: DataFrame) -> DataFrame:
-    """The windows in which a customer made at least ``ALERT_PAYMENTS`` distinct payments."""
+    """The windows in which a customer made at least ``ALERT_PAYMENTS`` distinct payments.
+
+    Few windows hold even that many messages, and only their ids and merchants are shuffled.
+    """
+    crowded = activity.groupBy(*_KEY).count().where(F.col("count") >= ALERT_PAYMENTS)
     return (
-        activity.groupBy(*_KEY, "window_date")
+        lookup(activity, crowded, _KEY, "semi")
+        .groupBy(*_KEY)
         .agg(
             F.count_distinct("transaction_id").alias("transactions"),
             F.count_distinct("merchant_name").alias("merchants"),
         )
         .where(F.col("transactions") >= ALERT_PAYMENTS)
+        .withColumn("window_date", F.to_date("window_start"))
     )
 
 
 def start_velocity_alerts(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Keep one alert row per customer and busy window, and update it as late messages arrive."""
-    activity = in_windows(timely_payments(messages))
-    alerts = store.table(VELOCITY_ALERTS, ["window_date"]).create(busy_windows(activity).schema)
-    activity_log = store.table(VELOCITY_LOG, ["window_date"])
+    payments = timely_payments(messages, "customer_id", "transaction_id", "merchant_name")
+    alerts = store.table(VELOCITY_ALERTS, ["window_date"]).create(ALERT)
+    payment_log = store.table(VELOCITY_LOG, ["transaction_date"], payments.schema)
+
+    # A window may straddle midnight, so a payment can share one with those of the day before or after.
+    time, length = F.col("transaction_timestamp"), timedelta(minutes=WINDOW_MINUTES)
+    near_dates = F.explode(F.array(F.to_date(time - length), F.to_date(time + length))).alias("transaction_date")
 
     def recount(batch: Batch) -> None:
         with cached(batch.rows) as new:
-            batch.append_once(activity_log, new)
-            logged = activity_log.snapshot().partitions_of(new).read()
-            touched = lookup(logged, new.select(*_KEY).distinct(), _KEY, "semi")
-            upsert(alerts, busy_windows(touched), _KEY, keys_move=False)
+            earlier = payment_log.snapshot().dates_of(new.select(near_dates)).read()
+            batch.append_once(payment_log, new)
+            touched = in_windows(new)
+            activity = touched.union(matching(in_windows(earlier), touched, _KEY))
+            upsert(alerts, busy_windows(activity), _KEY, keys_move=False)
 
-    return start_stream(store, VELOCITY_ALERTS, activity, recount, every)
+    return start_stream(store, VELOCITY_ALERTS, payments, recount, every)
