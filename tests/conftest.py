@@ -15,8 +15,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs spend most of their time compiling, so compile less and keep the results.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset and summer time shows up any dependence on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -44,3 +48,8 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)

@@ -105,12 +105,13 @@ def heavy_hitters(raw: DataFrame, columns: Sequence[str] = TRAFFIC_COLUMNS, shar
         .select(*columns, (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(F.count("*").alias("rows"), *each_column("approx_top_k_accumulate"))
+        # Without a grouping key an empty table would still yield a row, and there is no sketch of nothing.
+        .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("rows"), *each_column("approx_top_k_combine"))
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_possible))
     return (
-        merged.where(F.col("rows") > 0)
-        .unpivot("rows", list(columns), "column_name", "sketch")
+        merged.unpivot("rows", list(columns), "column_name", "sketch")
         .select("rows", "column_name", F.inline(leaders))
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * share))
         .select("column_name", F.col("item").alias("column_value"), F.col("count").alias("estimated_rows"))

@@ -32,14 +32,15 @@ def customer_behaviour(raw: DataFrame) -> DataFrame:
 def segment_customers(raw: DataFrame, segments: int = 4, seed: int = 0) -> DataFrame:
     """``customer_behaviour`` with a ``segment`` found by k-means on its standardised measures."""
     customers = materialize(customer_behaviour(raw))
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
     measures = [F.log1p("transactions"), F.log1p("avg_amount"), F.col("night_share"), F.col("success_share")]
     scales = customers.agg(*[F.struct(F.avg(measure), F.stddev_pop(measure)) for measure in measures]).first()
     standardised = [
-        (measure - mean) / spread if spread > _LEAST_SPREAD else F.lit(0.0)
+        (measure - mean) / spread
         for measure, (mean, spread) in zip(measures, scales, strict=True)
+        if spread and spread > _LEAST_SPREAD
     ]
+    if not standardised:
+        return customers.withColumn("segment", F.lit(0))
     points = customers.withColumn("features", array_to_vector(F.array(*standardised)))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")

@@ -146,8 +146,7 @@ class _Cuts:
     def number_slices(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], how: str) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row.
 
-        Groups that are not cut get null if ``how`` is left, and are left out if it is inner. Never
-        filter on ``_slice``: the optimizer would expand the search into a condition of exponential size.
+        Groups that are not cut get null if ``how`` is left, and are left out if it is inner.
         """
         sliced = lookup(rows, F.broadcast(self.by_group), keys, how)
         sliced = sliced.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
@@ -156,7 +155,9 @@ class _Cuts:
             probe = F.col("_slice") + 2**power
             reached = F.try_element_at("_cuts", probe) <= F.struct(*order)
             sliced = sliced.withColumn("_slice", F.when(reached, probe).otherwise(F.col("_slice")))
-        return sliced.drop("_cuts")
+        # The optimizer traces join keys and filters back through projections, which here would triple
+        # the expression at every step. It does not look behind a generator.
+        return sliced.withColumn("_slice", F.explode(F.array("_slice"))).drop("_cuts")
 
 
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
