@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from tests.support import rows_of, settings
 from tillwater.operators.graph import connected_components, nearest_sources
 from tillwater.operators.joins import absent_from, lookup, lookup_few
 from tillwater.operators.ordered import SLICE_ROWS_SETTING, Following, GroupSum, Previous, SumBefore, scan_groups
+from tillwater.operators.pagerank import two_sided_pagerank
 from tillwater.operators.quantiles import exact_percentiles
 from tillwater.operators.ranking import first_per_key, last_per_key, top_per_group
 from tillwater.schemas import LONG, schema_of
@@ -79,12 +80,13 @@ def test_first_last_and_top_rows_come_whole(spark):
     assert set(rows_of(top)) == {(*row, rank) for group in groups for rank, row in enumerate(group[:2], 1)}
 
 
-def test_lookups_match_null_keys_and_keep_repeated_rows(spark):
+def test_lookups_keep_repeated_rows_and_only_the_plain_one_matches_nulls(spark):
     rows = numbers(spark, [(1,), (1,), (None,), (2,), (2,)], "key")
     table = numbers(spark, [(1, 10), (None, 20), (3, 30)], "key", "value")
-    expected = [(None, 20), (1, 10), (1, 10), (2, None), (2, None)]
-    assert rows_of(lookup(rows, table, ["key"])) == rows_of(lookup_few(rows, table, ["key"])) == expected
-    assert rows_of(absent_from(rows, table.union(table), ["key"]), "key") == [2, 2]
+    keyed = [(1, 10), (1, 10), (2, None), (2, None)]
+    assert rows_of(lookup(rows, table, ["key"])) == [(None, 20), *keyed]
+    assert rows_of(lookup_few(rows, table, ["key"])) == [(None, None), *keyed]
+    assert rows_of(absent_from(rows.distinct(), table.union(table), ["key"]), "key") == [None, 2]
 
 
 def tangled_memberships():
@@ -120,3 +122,24 @@ def test_the_least_of_the_nearest_sources_wins(spark):
     graph = numbers(spark, memberships, "node", "link")
     found = nearest_sources(graph, numbers(spark, [(source,) for source in sources], "node"))
     assert rows_of(found, "node", "hops", "source") == sorted((node, *best) for node, best in nearest.items())
+
+
+def test_pagerank_equals_updating_every_node_in_turn_also_when_hubs_are_split(spark):
+    chance = random.Random(5)
+    pairs = {(chance.choice([0, chance.randrange(20)]), chance.choice([50, 50, 51, 52, 53, 54])) for _ in range(60)}
+    edges = [(*pair, chance.randint(1, 4), chance.choice([0, 0, 1])) for pair in sorted(pairs)]
+    seeds, degrees = Counter(), Counter()
+    for payer, payee, weight, seed in edges:
+        seeds[payer] += seed / sum(edge[3] for edge in edges)
+        degrees.update({payer: weight, payee: weight})
+    scores = seeds
+    for _ in range(4):
+        received = Counter()
+        for payer, payee, weight, _ in edges:
+            received[payee] += scores[payer] * weight / degrees[payer]
+            received[payer] += scores[payee] * weight / degrees[payee]
+        scores = {node: 0.2 * seeds[node] + 0.8 * received[node] for node in degrees}
+
+    graph = numbers(spark, edges, "payer", "payee", "weight", "seed")
+    payers, payees = two_sided_pagerank(graph, "payer", "payee", iterations=4, damping=0.8, block_edges=2)
+    assert dict(rows_of(payers.union(payees))) == pytest.approx(scores)

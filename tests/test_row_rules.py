@@ -135,5 +135,6 @@ def test_options_given_to_a_kafka_topic_override_the_defaults():
         "kafka.bootstrap.servers": "broker.example.test:9092",
         "subscribe": "transactions",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": "1000000",
         "startingOffsets": "earliest",
     }

@@ -130,7 +130,12 @@ def _add_table_commands(command: Callable) -> None:
     show = command("show", commands.show)
     show.add_argument("table")
     show.add_argument("--version", type=int, help="default: the newest")
-    for sub in (query, show):
+
+    changes = command("changes", commands.changes)
+    changes.add_argument("--from-version", type=int, required=True, metavar="VERSION")
+    changes.add_argument("--to-version", type=int, metavar="VERSION", help="default: the newest")
+
+    for sub in (query, show, changes):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
     retired = command("retired", commands.retired)
@@ -146,6 +151,7 @@ def _add_table_commands(command: Callable) -> None:
     export.add_argument("table")
     export.add_argument("--url", required=True, help="the database's JDBC URL")
     export.add_argument("--into", metavar="TABLE", help="default: the same name")
+    export.add_argument("--after-version", type=int, default=0, metavar="VERSION", help="default: export all rows")
     export.add_argument("--connections", type=int, default=8)
     _add_pairs(export, "--property", "a connection property")
 

@@ -14,7 +14,7 @@ from tillwater.learning import outcomes
 from tillwater.models.marts import transaction_facts
 from tillwater.operators import compaction
 from tillwater.plans import lake
-from tillwater.plans.build import build_warehouse, merge_arrivals, refresh_summary_days
+from tillwater.plans.build import build_warehouse, changes_between, merge_arrivals, refresh_summary_days
 from tillwater.plans.load import load_late_rows, load_new_dates
 from tillwater.plans.nightly import run_nightly
 from tillwater.quality import ingestion
@@ -76,6 +76,12 @@ def refresh_summary(store: Store, options: Namespace) -> None:
     refresh_summary_days(store.table("daily_revenue_summary"), store.raw.read(), options.since, partitioned=True)
 
 
+def changes(store: Store, options: Namespace) -> None:
+    """Publish the transactions that changed between two versions of the fact table as reports/fact_changes."""
+    changed = changes_between(store.facts, options.from_version, options.to_version)
+    store.publish("reports/fact_changes", changed).show(options.rows)
+
+
 def test(store: Store, options: Namespace) -> None:
     """Run the declared quality tests; fail if any does."""
     failing = [row for row in _print_all(check_store(store)) if not row.passed]
@@ -152,8 +158,10 @@ def query(store: Store, options: Namespace) -> None:
 
 
 def show(store: Store, options: Namespace) -> None:
-    """Print rows of a stored table."""
-    store.table(options.table).read(options.version).show(options.rows, truncate=False)
+    """Print the version and some rows of a stored table."""
+    snapshot = store.table(options.table).snapshot(options.version)
+    print(f"{options.table}, version {snapshot.version}")
+    snapshot.read().show(options.rows, truncate=False)
 
 
 def import_table(store: Store, options: Namespace) -> None:
@@ -166,8 +174,9 @@ def import_table(store: Store, options: Namespace) -> None:
 
 
 def export_table(store: Store, options: Namespace) -> None:
-    """Append a stored table to a database over JDBC."""
-    rows = store.table(options.table).read()
+    """Append a stored table, or what was written to it after some version, to a database over JDBC."""
+    table = store.table(options.table)
+    rows = table.snapshot().without(table.snapshot(options.after_version)).read()
     append_to_database(rows, options.url, options.into or options.table, options.connections, dict(options.property))
 
 

@@ -1,12 +1,13 @@
 """Fraud as seen in two networks: who shares an identifier with whom, and who pays whom."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.payments import fraudulent
+from tillwater.functions.payments import all_present, fraudulent
 from tillwater.models.staging import payments
 from tillwater.operators.graph import connected_components, nearest_sources
 from tillwater.operators.joins import lookup
+from tillwater.operators.pagerank import two_sided_pagerank
 from tillwater.sources.scratch import materialize
 
 # An identifier that more customers use is a gateway or a placeholder, and links nobody.
@@ -48,44 +49,16 @@ def distance_to_fraud(raw: DataFrame) -> DataFrame:
 
 
 def spread_risk(raw: DataFrame, iterations: int = 10) -> DataFrame:
-    """Personalised PageRank over who pays whom, seeded with each customer's share of all fraud.
-
-    Scores only ever cross between customers and merchants. Each pass over the edges therefore goes
-    one way, and carries the scores of two successive iterations, ``score`` and ``next_score``.
-    That is half the shuffling of updating both sides every time. ``iterations`` must be even.
-    """
-    if iterations < 2 or iterations % 2:
-        raise ValueError("The number of iterations must be even and at least 2.")
+    """Personalised PageRank over who pays whom, seeded with each customer's share of all fraud."""
     ends = ["customer_id", "merchant_name"]
-    edges = materialize(
-        payments(raw, *ends, "is_fraud")
-        .dropna(subset=ends)
+    edges = (
+        payments(raw, *ends, "is_fraud", where=all_present(*ends))
         .groupBy(*ends)
-        .agg(F.count("*").alias("weight"), F.count_if(fraudulent()).alias("frauds"))
-    )
-    seed = F.sum("frauds") / (edges.agg(F.sum("frauds")).first()[0] or 1)
-    restart = seed * (1 - DAMPING)
-
-    def pass_on(senders: DataFrame, sender: str, receiver: str, own: Column) -> DataFrame:
-        share = F.col("weight") / F.col("degree")
-        return (
-            lookup(edges, senders, [sender], "inner")
-            .groupBy(receiver)
-            .agg(
-                F.sum("weight").alias("degree"),
-                *[(own + DAMPING * F.sum(share * F.col(name))).alias(name) for name in ("score", "next_score")],
-            )
-        )
-
-    customers = edges.groupBy("customer_id").agg(
-        F.sum("weight").alias("degree"), seed.alias("score"), restart.alias("next_score")
-    )
-    for _ in range(iterations // 2):
-        merchants = materialize(pass_on(customers, "customer_id", "merchant_name", F.lit(0.0)))
-        customers = pass_on(merchants, "merchant_name", "customer_id", restart)
-    return customers.select(F.lit("customer").alias("node_type"), F.col("customer_id").alias("node_id"), "score").union(
-        merchants.select(F.lit("merchant"), "merchant_name", "next_score")
+        .agg(F.count("*").alias("weight"), F.count_if(fraudulent()).alias("seed"))
     )
+    customers, merchants = two_sided_pagerank(edges, *ends, iterations, DAMPING)
+    nodes = customers.select(F.lit("customer"), "*").union(merchants.select(F.lit("merchant"), "*"))
+    return nodes.toDF("node_type", "node_id", "score")
 
 
 def _customer_rows(raw: DataFrame) -> DataFrame:

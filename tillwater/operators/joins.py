@@ -23,11 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The part of ``table`` whose keys occur in ``rows``.
+    """The part of ``table`` whose keys occur in ``rows``. Here and below, a null key matches nothing.
 
     While those keys are few enough for Spark to broadcast, ``table`` is scanned but not shuffled.
+    Otherwise both sides reach the shuffle with one row per key, so neither can be skewed.
     """
-    return lookup(table, rows.select(*keys).distinct(), keys, "semi")
+    return table.join(rows.select(*keys).distinct(), list(keys), "semi").select(*table.columns)
 
 
 def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,6 +36,11 @@ def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFr
     return lookup(rows, matching(table, rows, keys), keys)
 
 
+def known_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``rows`` that occur in ``history``, which may be far larger and repeat keys."""
+    return matching(history.select(*keys).distinct(), rows, keys)
+
+
 def absent_from(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key does not occur in ``history``, which may be far larger and repeat keys."""
-    return lookup(rows, matching(history.select(*keys), rows, keys).distinct(), keys, "anti")
+    """Of ``rows``, which hold one row per key, those whose key does not occur in ``history``."""
+    return rows.join(known_keys(rows, history, keys), list(keys), "anti").select(*rows.columns)

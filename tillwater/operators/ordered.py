@@ -9,14 +9,16 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import lookup
 from tillwater.sources.scratch import materialize
 
+# Unless this setting fixes their size, slices are as large as gives every core a few, within these limits.
 SLICE_ROWS_SETTING = "spark.tillwater.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
+_SLICES_PER_CORE = 4
+_LEAST_SLICE_ROWS, _MOST_SLICE_ROWS = 5_000, 1_000_000
 
 # Slices grow rather than pass this number in all, which bounds the two tables that are broadcast.
 MAX_SLICES = 20_000
@@ -163,8 +165,7 @@ class _Cuts:
 def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
     """Where to cut the groups of materialized ``rows``; None if every group fits one slice."""
     count = rows.count()
-    setting = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(setting, math.ceil(count / MAX_SLICES))
+    slice_rows = _slice_rows(rows.sparkSession, count)
     if count <= slice_rows:
         return None
     # The sample only decides where to cut. Any cuts give the same result.
@@ -181,5 +182,11 @@ def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _C
     return _Cuts(by_group, longest) if longest else None
 
 
+def _slice_rows(spark: SparkSession, count: int) -> int:
+    even_share = count // (_SLICES_PER_CORE * spark.sparkContext.defaultParallelism)
+    wanted = spark.conf.get(SLICE_ROWS_SETTING, None) or min(max(even_share, _LEAST_SLICE_ROWS), _MOST_SLICE_ROWS)
+    return max(int(wanted), math.ceil(count / MAX_SLICES))
+
+
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

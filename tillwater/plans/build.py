@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.payments import LOOKBACK_DAYS
 from tillwater.functions.times import event_time, moment, partition_date, wall_clock
-from tillwater.models import marts, staging
+from tillwater.models import history, marts, staging
 from tillwater.operators.joins import lookup
 from tillwater.operators.merge import upsert
 from tillwater.schemas import MONEY_TOTAL
@@ -77,6 +77,12 @@ def merge_arrivals(facts: Table, raw: DataFrame, ingested_since: date | datetime
     return upsert(facts, marts.transaction_facts(arrivals), ["transaction_id"])
 
 
+def changes_between(facts: Table, old_version: int, new_version: int | None = None) -> DataFrame:
+    """The transactions inserted or updated between two versions. Folders that both share are not read."""
+    old, new = facts.snapshot(old_version), facts.snapshot(new_version)
+    return history.fact_changes(old.without(new).read(), new.without(old).read())
+
+
 def refresh_summary_days(
     summary: Table, raw: DataFrame, ingested_since: date | datetime, partitioned: bool = False
 ) -> DataFrame:
@@ -91,7 +97,8 @@ def refresh_summary_days(
     if partitioned:
         dates = [day for (day,) in days.dropna().collect()]
         dated = dated.where(partition_date().isNull() | partition_date().isin(dates))
-    upsert(summary, marts.daily_summary(lookup(dated, days, days.columns, "semi")), days.columns)
+    # One row per date, so the calendar bounds this broadcast.
+    upsert(summary, marts.daily_summary(lookup(dated, F.broadcast(days), days.columns, "semi")), days.columns)
     return days
 
 

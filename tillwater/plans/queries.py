@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import partition_date
-from tillwater.models import history, marts
+from tillwater.models import marts
 from tillwater.operators.joins import lookup
 from tillwater.plans import build, lake, load
 from tillwater.plans.nightly import run_nightly
 from tillwater.schemas import DATE_PARTS, EVENT_FIELDS, MESSAGE_KEY
 from tillwater.sources.dataset import read_raw, read_table, working_copy
 from tillwater.sources.store import Store
+from tillwater.sources.tables import Table
 from tillwater.sources.topic import exported_topic
 from tillwater.streaming.ingest import IngestSettings, start_routing
 from tillwater.streaming.runtime import drain
@@ -69,9 +70,7 @@ def fact_incremental_merge(
 
 def fact_catchup_merge(spark: SparkSession, data_dir: str, last_build: date = date(2024, 12, 27)) -> DataFrame:
     """Bring the fact table of ``last_build`` fully up to date, including changes older than the lookback."""
-    raw, facts = read_raw(spark, data_dir), Store.temporary(spark).facts
-    facts.replace(marts.transaction_facts(build.ingested_before(raw, last_build)))
-    return build.merge_arrivals(facts, raw, last_build).read()
+    return _facts_in_two_versions(spark, data_dir, last_build).read()
 
 
 def daily_summary_incremental(
@@ -85,14 +84,9 @@ def daily_summary_incremental(
     return marked.fillna({"refreshed": False})
 
 
-def fact_version_changes(
-    spark: SparkSession, data_dir: str, first_published: date = date(2024, 12, 23)
-) -> DataFrame:
-    """Publish the fact table as of ``first_published`` and as of now, and list what changed."""
-    raw, facts = read_raw(spark, data_dir), Store.temporary(spark).facts
-    facts.replace(marts.transaction_facts(build.ingested_before(raw, first_published)))
-    facts.replace(marts.transaction_facts(raw))
-    return history.fact_changes(facts.read(version=1), facts.read(version=2))
+def fact_version_changes(spark: SparkSession, data_dir: str, last_build: date = date(2024, 12, 23)) -> DataFrame:
+    """Publish the fact table as of ``last_build`` and as of now, and list what changed."""
+    return build.changes_between(_facts_in_two_versions(spark, data_dir, last_build), old_version=1)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +127,13 @@ def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.repair_outcomes(store)
 
 
+def _facts_in_two_versions(spark: SparkSession, data_dir: str, last_build: date) -> Table:
+    raw, facts = read_raw(spark, data_dir), Store.temporary(spark).facts
+    facts.replace(marts.transaction_facts(build.ingested_before(raw, last_build)))
+    build.merge_arrivals(facts, raw, last_build)
+    return facts
+
+
 def _ingested_topic(spark: SparkSession, data_dir: str, settings: IngestSettings) -> Store:
     store = Store.temporary(spark)
     drain(start_routing(store, exported_topic(data_dir).stream(spark), settings=settings))

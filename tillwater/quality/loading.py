@@ -9,7 +9,7 @@ from tillwater.functions.money import total_or_zero
 from tillwater.functions.payments import fraud_alert, fraudulent
 from tillwater.functions.times import event_time, partition_date
 from tillwater.models.staging import enriched_transactions, payments, transaction_copies
-from tillwater.operators.joins import absent_from, lookup, matching
+from tillwater.operators.joins import absent_from, known_keys, lookup
 from tillwater.operators.ordered import Following, scan_small_groups
 from tillwater.operators.quantiles import cumulative_share
 from tillwater.operators.ranking import first_per_key, last_per_key
@@ -73,8 +73,8 @@ def quality_by_load(raw: DataFrame, audit: DataFrame) -> DataFrame:
 def unloaded_messages(lake: DataFrame, raw: DataFrame, watermark: date | None) -> DataFrame:
     """Lake messages that the raw table lacks: 'waiting' for a load, 'skipped' for good, or 'undated'."""
     dated = lake.select(*MESSAGE_KEY, "ingestion_timestamp", "transaction_id", partition_date().alias("partition_date"))
-    missing = materialize(last_per_key(absent_from(dated, raw, MESSAGE_KEY), MESSAGE_KEY, ["ingestion_timestamp"]))
-    known_ids = matching(raw.select("transaction_id"), missing, ["transaction_id"]).distinct()
+    missing = materialize(absent_from(last_per_key(dated, MESSAGE_KEY, ["ingestion_timestamp"]), raw, MESSAGE_KEY))
+    known_ids = known_keys(missing, raw, ["transaction_id"])
     day = F.col("partition_date")
     reason = F.when(day.isNull(), "undated").when(day <= F.lit(watermark), "skipped").otherwise("waiting")
     return lookup(missing, known_ids.withColumn("known", F.lit(True)), ["transaction_id"]).select(

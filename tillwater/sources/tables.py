@@ -99,6 +99,15 @@ class Snapshot:
         wanted = {tuple(pair) for pair in rows.select(WRITE, self.row_date()).distinct().collect()}
         return self._keeping(lambda write, day: (write, day) in wanted)
 
+    def without(self, other: "Snapshot") -> "Snapshot":
+        """Only what this version does not share with ``other``. All differences between the two lie there."""
+        shared = {*other.folders, *other.inherited}
+        return replace(
+            self,
+            folders=[name for name in self.folders if name not in shared],
+            inherited=[path for path in self.inherited if path not in shared],
+        )
+
     def _keeping(self, wanted: Callable[[str, date | None], bool]) -> "Snapshot":
         return replace(self, folders=[name for name in self.folders if wanted(*_write_and_date(name))])
 

@@ -18,6 +18,9 @@ from tillwater.sources.files import Folder
 BATCH_MESSAGES = str(100_000_000)
 BATCH_BYTES = str(16 * 2**30)
 
+# A topic partition with more messages than this to read is shared among several tasks.
+TASK_MESSAGES = str(1_000_000)
+
 
 @dataclass(frozen=True)
 class KafkaTopic:
@@ -40,7 +43,8 @@ class KafkaTopic:
     def reader_options(self, **defaults: str) -> dict[str, str]:
         """The options for Spark's Kafka source. Those given to the topic win."""
         connection = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
-        return {**connection, "failOnDataLoss": "false", **defaults, **self.options}
+        reading = {"failOnDataLoss": "false", "maxRecordsPerPartition": TASK_MESSAGES}
+        return {**connection, **reading, **defaults, **self.options}
 
 
 @dataclass(frozen=True)

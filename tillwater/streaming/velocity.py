@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.times import floor_minutes
-from tillwater.operators.joins import lookup, matching
+from tillwater.operators.joins import lookup
 from tillwater.operators.merge import upsert
 from tillwater.schemas import DATE, LONG, TEXT, TIME, schema_of
 from tillwater.sources.scratch import cached
@@ -72,8 +72,8 @@ def start_velocity_alerts(store: Store, messages: DataFrame, every: float | None
         with cached(batch.rows) as new:
             earlier = payment_log.snapshot().dates_of(new.select(near_dates)).read()
             batch.append_once(payment_log, new)
-            touched = in_windows(new)
-            activity = touched.union(matching(in_windows(earlier), touched, _KEY))
-            upsert(alerts, busy_windows(activity), _KEY, keys_move=False)
+            arrivals = in_windows(new)
+            neighbours = lookup(in_windows(earlier), arrivals.select(*_KEY).distinct(), _KEY, "semi")
+            upsert(alerts, busy_windows(arrivals.union(neighbours)), _KEY, keys_move=False)
 
     return start_stream(store, VELOCITY_ALERTS, payments, recount, every)
