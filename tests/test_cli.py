@@ -90,6 +90,25 @@ def test_a_card_export_is_backfilled_from_csv(run, store, tmp_path):
     assert rows_of(store.lake.read(), "transaction_id", "amount", "year") == [("TXN_2_1700000000", 12.5, 2024)]
 
 
+def test_a_header_lets_an_export_add_drop_and_reorder_cells(run, store, tmp_path):
+    (tmp_path / "cards.csv").write_text(',amt,job,trans_date_trans_time\n0,7.5,"Cook, head",2024-10-01 08:00:00')
+    assert run(f"backfill {tmp_path / 'cards.csv'} --header --run-epoch 1700000000") == 0
+    assert rows_of(store.lake.read(), "customer_id", "amount", "day") == [("UNKNOWN", 7.5, 1)]
+
+
+def test_stored_reports_and_the_staging_views_can_be_queried_with_sql(run, store, capsys):
+    store.raw.append(frame(store.spark, [ingested()]))
+    for line in ("reconcile", "refresh-risk", "active-customers", "active-customers --since 2025-01-01"):
+        assert run(line) == 0
+    capsys.readouterr()
+    statement = """SELECT concat_ws('/', outcome, transaction_size, has_fraud_history)
+        FROM bank_reconciliation JOIN stg_transactions USING (transaction_id) JOIN customer_risk USING (customer_id)"""
+    assert main(["--store", store.root, "sql", statement]) == 0
+    assert "unsettled/small/false" in capsys.readouterr().out
+    assert run("retired daily_customer_sketches --keep-versions 1") == 0
+    assert len(capsys.readouterr().out.splitlines()) == 1
+
+
 @pytest.mark.parametrize("manner", ["", "--in-place"])
 def test_a_plain_lake_with_zoned_times_can_be_imported(run, store, tmp_path, manner):
     rows = frame(store.spark, [ingested()])

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.faults import Crash, die_before, interrupted
 from tests.support import frame, ingested, rows_of, settings
 from tillwater.operators.compaction import compact
-from tillwater.operators.merge import insert_missing, upsert
+from tillwater.operators.merge import insert_missing, upsert, upsert_within_dates
 from tillwater.schemas import DATE, LONG, TEXT, schema_of
 from tillwater.sources.scratch import materialize, scratch_folder, small_frame
 from tillwater.sources.tables import ConcurrentChangeError, MissingTableError
@@ -102,10 +102,18 @@ def test_an_upsert_rewrites_only_folders_that_hold_its_keys(table, rows):
 
 def test_a_newer_stored_row_survives_an_upsert(table, rows):
     table.append(rows(("a", MONDAY, 5), ("b", MONDAY, 5), ("c", MONDAY, None)))
-    upsert(table, rows(("a", TUESDAY, 4), ("b", TUESDAY, 6), ("c", TUESDAY, 0)), ["key"], newest_by=["value"])
+    upsert(table, rows(("a", TUESDAY, 4), ("b", TUESDAY, 6), ("c", TUESDAY, 0)), ["key"], newest_by="value")
     assert rows_of(table.read()) == [("a", MONDAY, 5), ("b", TUESDAY, 6), ("c", TUESDAY, 0)]
 
 
+def test_an_upsert_within_dates_keeps_one_folder_per_date(table, rows):
+    table.append(rows(("a", MONDAY, 1), ("b", TUESDAY, 1)))
+    merged = upsert_within_dates(table, rows(("b", TUESDAY, 2), ("c", MONDAY, 2)), ["key"])
+    assert rows_of(merged.read(), "key", "value") == [("a", 1), ("b", 2), ("c", 2)]
+    assert len(merged.folders) == 2
+    assert upsert_within_dates(table, rows(), ["key"]).version == merged.version
+
+
 def test_inserting_missing_rows_never_changes_stored_ones(table, rows):
     insert_missing(table, rows(("a", MONDAY, 1), ("b", None, 1)), ["key"])
     insert_missing(table, rows(("a", MONDAY, 2), ("b", None, 2), ("c", MONDAY, 2)), ["key"])

@@ -77,7 +77,7 @@ def daily_uniques_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer sketch per day, and estimate weekly, monthly and all-time actives from them."""
-    table = Store.temporary(spark).table("daily_customer_sketches")
+    table = Store.temporary(spark).table(sketches.CUSTOMER_SKETCHES)
     sketches.add_customer_sketches(table, read_raw(spark, data_dir))
     return sketches.active_customers(table.read())
 

@@ -20,6 +20,7 @@ _TRACKED_VALUES = 10_000
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
+CUSTOMER_SKETCHES = "daily_customer_sketches"
 TRAFFIC_COLUMNS = ("merchant_name", "customer_id", "ip_address")
 
 

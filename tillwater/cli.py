@@ -54,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_stream_commands(command)
     _add_warehouse_commands(command)
     _add_lake_commands(command)
+    _add_report_commands(command)
     _add_table_commands(command)
     return parser
 
@@ -92,6 +93,7 @@ def _add_warehouse_commands(command: Callable) -> None:
 
     for sub in (command("refresh-facts", commands.refresh_facts), command("refresh-summary", commands.refresh_summary)):
         sub.add_argument("--since", type=datetime.fromisoformat, required=True, metavar="TIME")
+    command("refresh-risk", commands.refresh_risk)
     command("test", commands.test)
     command("train", commands.train).add_argument("outcome", choices=commands.OUTCOMES)
 
@@ -103,6 +105,7 @@ def _add_lake_commands(command: Callable) -> None:
 
     backfill = command("backfill", commands.backfill)
     backfill.add_argument("csv", help="a CSV file, or a folder of them")
+    backfill.add_argument("--header", action="store_true", help="take the names of the cells from the first line")
     backfill.add_argument("--run-epoch", type=int, required=True, help="seconds since 1970 that name this export")
 
     replay = command("replay", commands.replay)
@@ -118,7 +121,7 @@ def _add_lake_commands(command: Callable) -> None:
     compact.add_argument("--open-from", type=date.fromisoformat, metavar="DATE", help="default: today in UTC")
 
 
-def _add_table_commands(command: Callable) -> None:
+def _add_report_commands(command: Callable) -> None:
     queries = named_queries()
     query = command("query", commands.query)
     query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in queries.items())
@@ -135,9 +138,18 @@ def _add_table_commands(command: Callable) -> None:
     changes.add_argument("--from-version", type=int, required=True, metavar="VERSION")
     changes.add_argument("--to-version", type=int, metavar="VERSION", help="default: the newest")
 
-    for sub in (query, show, changes):
+    sql = command("sql", commands.sql)
+    sql.add_argument("statement")
+
+    active = command("active-customers", commands.active_customers)
+    active.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, metavar="TIME")
+    command("reconcile", commands.reconcile)
+
+    for sub in (query, show, changes, sql, active):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
 
+
+def _add_table_commands(command: Callable) -> None:
     retired = command("retired", commands.retired)
     retired.add_argument("table")
     retired.add_argument("--keep-versions", type=int, required=True, metavar="COUNT")

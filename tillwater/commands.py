@@ -8,20 +8,22 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwater.analytics import sketches
+from tillwater.analytics.settlement import publish_reconciliation
 from tillwater.catalog import named_queries
-from tillwater.functions.times import wall_clock
+from tillwater.functions.times import moment, wall_clock
 from tillwater.learning import outcomes
 from tillwater.models.marts import transaction_facts
 from tillwater.operators import compaction
 from tillwater.plans import lake
-from tillwater.plans.build import build_warehouse, changes_between, merge_arrivals, refresh_summary_days
+from tillwater.plans.build import build_warehouse, changes_between, merge_arrivals, refresh_summary_days, register_views
 from tillwater.plans.load import load_late_rows, load_new_dates
 from tillwater.plans.nightly import run_nightly
 from tillwater.quality import ingestion
 from tillwater.quality.constraints import check_store
 from tillwater.quality.queries import LAYERS
 from tillwater.schemas import DATE_PARTS
-from tillwater.sources.card_history import read_lines
+from tillwater.sources.card_history import CELLS, read_header, read_lines
 from tillwater.sources.jdbc import append_to_database
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
@@ -76,6 +78,24 @@ def refresh_summary(store: Store, options: Namespace) -> None:
     refresh_summary_days(store.table("daily_revenue_summary"), store.raw.read(), options.since, partitioned=True)
 
 
+def refresh_risk(store: Store, options: Namespace) -> None:
+    """Publish the customer and merchant history that the payment_risk stream looks up."""
+    risk.publish_risk_tables(store, store.raw.read())
+
+
+def reconcile(store: Store, options: Namespace) -> None:
+    """Publish how the payments compare with the bank's settlement lines, and count each outcome."""
+    report = publish_reconciliation(store, store.raw.read(), store.table("bank_settlements").read())
+    _print_all(report.groupBy("outcome").count().orderBy("outcome"))
+
+
+def active_customers(store: Store, options: Namespace) -> None:
+    """Add recently ingested rows to the daily customer sketches, and show weekly and monthly actives."""
+    raw, table = store.raw.read(), store.table(sketches.CUSTOMER_SKETCHES)
+    sketches.add_customer_sketches(table, raw.where(raw.ingestion_timestamp >= moment(options.since)))
+    sketches.active_customers(table.read()).orderBy("transaction_date", ascending=False).show(options.rows)
+
+
 def changes(store: Store, options: Namespace) -> None:
     """Publish the transactions that changed between two versions of the fact table as reports/fact_changes."""
     changed = changes_between(store.facts, options.from_version, options.to_version)
@@ -115,7 +135,8 @@ def freshness(store: Store, options: Namespace) -> None:
 
 def backfill(store: Store, options: Namespace) -> None:
     """Add a CSV export of card payments to the lake."""
-    lake.backfill_card_history(store, read_lines(store.spark, options.csv), options.run_epoch)
+    cells = read_header(store.spark, options.csv) if options.header else CELLS
+    lake.backfill_card_history(store, read_lines(store.spark, options.csv), options.run_epoch, cells)
 
 
 def replay(store: Store, options: Namespace) -> None:
@@ -157,6 +178,12 @@ def query(store: Store, options: Namespace) -> None:
     result.show(options.rows)
 
 
+def sql(store: Store, options: Namespace) -> None:
+    """Run a Spark SQL query over the store's tables and the staging views."""
+    register_views(store)
+    store.spark.sql(options.statement).show(options.rows, truncate=False)
+
+
 def show(store: Store, options: Namespace) -> None:
     """Print the version and some rows of a stored table."""
     snapshot = store.table(options.table).snapshot(options.version)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.payments import all_present
 from tillwater.functions.times import seconds_between
 from tillwater.models.staging import timed_payments
-from tillwater.operators.ordered import Following, Previous, SumBefore, prepare_scans, scan_groups
+from tillwater.operators.ordered import Following, Previous, Scan, SumBefore, scan_groups, with_scans
 from tillwater.schemas import MONEY_TOTAL
 
 _CUSTOMER = ["customer_id"]
@@ -27,7 +27,10 @@ def velocity_features(raw: DataFrame) -> DataFrame:
     For the distinct merchants, a visit expires early if the customer returns to that merchant.
     """
     paid = timed_payments(raw, "customer_id", "merchant_name", "currency", "amount", where=all_present(*_CUSTOMER))
-    paid, scan = prepare_scans(paid, _CUSTOMER)
+    return with_scans(paid, _CUSTOMER, _recent_activity)
+
+
+def _recent_activity(paid: DataFrame, scan: Scan) -> DataFrame:
     time, amount, reading = F.col("transaction_timestamp"), F.col("amount"), ~F.col("is_change")
     day_later = time + timedelta(hours=24)
 

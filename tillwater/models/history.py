@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwater.functions.payments import all_present
 from tillwater.models.marts import FACT_COLUMNS
 from tillwater.models.staging import timed_payments
-from tillwater.operators.ordered import Following, GroupSum, Previous, SumBefore, prepare_scans
+from tillwater.operators.ordered import Following, GroupSum, Previous, Scan, SumBefore, with_scans
 
 # The fact columns whose old and new values a change feed spells out.
 REPORTED_CHANGES = ("is_successful", "amount", "is_fraud", "transaction_date")
@@ -17,10 +17,13 @@ def customer_versions(raw: DataFrame) -> DataFrame:
 
     A version starts at every payment whose details differ from those of the payment before.
     """
+    paid = timed_payments(raw, "customer_id", "customer_name", "customer_email", where=all_present("customer_id"))
+    return with_scans(paid, ["customer_id"], _versions)
+
+
+def _versions(paid: DataFrame, scan: Scan) -> DataFrame:
     customer, order = ["customer_id"], ["transaction_timestamp", "transaction_id"]
     details = F.struct("customer_name", "customer_email")
-    paid = timed_payments(raw, "customer_id", "customer_name", "customer_email", where=all_present(*customer))
-    paid, scan = prepare_scans(paid, customer)
     starts = scan(
         paid, customer, order, earlier=Previous(details), position=SumBefore(F.lit(1)), end=GroupSum(F.lit(1))
     ).where(~details.eqNullSafe(F.col("earlier")))

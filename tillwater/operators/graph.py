@@ -37,7 +37,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     frontier = materialize(sources.select("node", F.col("node").alias("source")))
     layers = [frontier]
     while not frontier.isEmpty():
-        links = memberships.join(frontier, "node").groupBy("link").agg(F.min("source").alias("source"))
+        # With their true sizes known, a small frontier and its links are joined without moving the memberships.
+        links = materialize(memberships.join(frontier, "node").groupBy("link").agg(F.min("source").alias("source")))
         reached = memberships.join(links, "link").groupBy("node").agg(F.min("source").alias("source"))
         # Links run both ways, so a neighbour seen before lies in one of the last two layers.
         seen = reduce(DataFrame.union, layers[-2:])

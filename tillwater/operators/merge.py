@@ -6,33 +6,38 @@ Only the folders that hold a replaced row are rewritten. Rows with new keys are
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwater.operators.joins import absent_from, lookup
-from tillwater.operators.ranking import last_per_key
 from tillwater.sources.scratch import cached
 from tillwater.sources.tables import WRITE, Snapshot, Table
 
 
-def upsert(
-    table: Table, updates: DataFrame, key: Sequence[str], newest_by: Sequence[str] = (), keys_move: bool = True
-) -> Snapshot:
+def upsert(table: Table, updates: DataFrame, key: Sequence[str], newest_by: str | None = None) -> Snapshot:
     """Insert ``updates``, which hold one row per key, in place of the stored rows of the same keys.
 
-    With ``newest_by``, a stored row that is greater in those columns stays. If a key always lies in
-    the same partition, ``keys_move=False`` spares the search: the updates' own dates are rewritten.
+    Stored rows are found under whichever date they lie, by a scan of the key columns alone. With
+    ``newest_by``, a stored row stays unless it is less than its update in that column, or null there.
     """
     base = table.snapshot()
+    if base.is_blank:
+        return table.commit(table.stage(updates), based_on=base)
+    age = F.col(newest_by) if newest_by else F.lit(None)
+    stays = (age >= F.col("_update_age")).eqNullSafe(True).alias("_stays")
+    with cached(updates):
+        matched = lookup(base.read(WRITE), updates.select(*key, age.alias("_update_age")), key, "inner")
+        with cached(matched.select(*dict.fromkeys([*key, *base.partition_by, WRITE]), stays)) as found:
+            winners = lookup(updates, found.where("_stays").select(*key), key, "anti") if newest_by else updates
+            return swap_rows(table, base, found.where("NOT _stays"), winners, key)
+
+
+def upsert_within_dates(table: Table, updates: DataFrame, key: Sequence[str]) -> Snapshot:
+    """``upsert`` for keys that never change their partition: without a search, the updates' dates are rewritten."""
+    base = table.snapshot()
     if base.is_blank:
         return table.commit(table.stage(updates), based_on=base)
     with cached(updates):
-        if not updates.count():
-            return base
-        keys, winners = updates.select(*key), updates
-        touched = base.folders_of(lookup(base.read(WRITE), keys, key, "semi")) if keys_move else base.dates_of(updates)
-        if newest_by:
-            rivals = lookup(touched.read(), keys, key, "semi")
-            winners = last_per_key(rivals.unionByName(updates), key, newest_by)
-        return _rewrite(table, touched, keys, winners)
+        return _rewrite(table, base.dates_of(updates), updates.select(*key), updates) if updates.count() else base
 
 
 def swap_rows(

@@ -24,6 +24,9 @@ _LEAST_SLICE_ROWS, _MOST_SLICE_ROWS = 5_000, 1_000_000
 MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 20
 
+# Either ``scan_groups`` or ``scan_small_groups``.
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -127,15 +130,18 @@ def scan_small_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return rows.withColumns({name: m.over(m.value, keys, order) for name, m in measures.items()})
 
 
-def prepare_scans(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Callable[..., DataFrame]]:
-    """Get ready for several scans whose keys all include ``keys``: return the rows and the scan to use.
+def with_scans(rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, Scan], DataFrame]) -> DataFrame:
+    """``compute(rows, scan)``, for a computation that takes several scans whose keys all include ``keys``.
 
-    If no group is large, a single shuffle by ``keys`` serves every one of those scans.
+    For the small groups, a single shuffle by ``keys`` serves every one of those scans. The large
+    groups are computed apart, so only their rows pay for being cut anew each time.
     """
     rows = materialize(rows)
-    if _find_cuts(rows, keys, keys) is None:
-        return rows.repartition(*keys), scan_small_groups
-    return rows, scan_groups
+    cuts = _find_cuts(rows, keys, keys)
+    if cuts is None:
+        return compute(rows.repartition(*keys), scan_small_groups)
+    small, large = (lookup(rows, F.broadcast(cuts.by_group), keys, how) for how in ("anti", "semi"))
+    return compute(small.repartition(*keys), scan_small_groups).union(compute(large, scan_groups))
 
 
 @dataclass(frozen=True)

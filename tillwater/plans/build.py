@@ -59,6 +59,13 @@ def build_warehouse(
     return models
 
 
+def register_views(store: Store) -> None:
+    """Make the store's tables, and the views of its raw table, known to SQL under their names."""
+    models = {name: define(store.raw.read()) for name, define in VIEWS.items()}
+    for name, rows in (models | {name: store.table(name).read() for name in store.table_names()}).items():
+        rows.createOrReplaceTempView(name)
+
+
 def merge_facts(facts: Table, raw: DataFrame, run_date: date, lookback_days: int = LOOKBACK_DAYS) -> Snapshot:
     """Merge the transactions of the last ``lookback_days`` into the fact table; a first run takes all."""
     if facts.version():

@@ -1,5 +1,6 @@
 """Keeping up the lake: backfill, replay, repair and compaction. Each job is safe to run twice."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from tillwater.functions.payloads import JSON_STRING, as_sent, json_type, parse_payloads
 from tillwater.functions.payments import passes_validation
-from tillwater.functions.times import moment, partition_date, utc_now
+from tillwater.functions.times import moment, partition_date, utc_now, wall_clock
 from tillwater.operators.compaction import FILE_BYTES, compact
 from tillwater.operators.events import accepted, decode, rejected, stamp
 from tillwater.operators.joins import lookup
 from tillwater.operators.merge import insert_missing, swap_rows
 from tillwater.operators.ranking import last_per_key
 from tillwater.schemas import DATE_PARTS, MESSAGE_KEY
-from tillwater.sources.card_history import card_events
+from tillwater.session import run_together
+from tillwater.sources.card_history import CELLS, card_events
 from tillwater.sources.scratch import cached, materialize
 from tillwater.sources.store import Store
 from tillwater.sources.tables import WRITE, Table
@@ -27,16 +29,24 @@ REPAIR_SOURCE = "dead_letter_repair"
 _PLAIN_NUMBER = r"\A[0-9]+(\.[0-9]+)?\z"
 
 
-def backfill_card_history(store: Store, lines: DataFrame, run_epoch: int) -> None:
+def backfill_card_history(store: Store, lines: DataFrame, run_epoch: int, cells: Sequence[str] = CELLS) -> None:
     """Validate a card export's lines like live messages, and add them to the lake and dead letters.
 
-    A table that already has the export of this ``run_epoch`` is left alone.
+    A table that already has the export of this ``run_epoch`` is left alone. Each table reads the
+    lines for itself, which costs less than keeping the wide rows on the executors in between.
     """
     mark = f"{CARD_HISTORY_SOURCE}:{run_epoch}"
-    with cached(stamp(card_events(lines, run_epoch), utc_now(), CARD_HISTORY_SOURCE)) as rows:
-        for table, part in ((store.lake, accepted), (store.dead_letters, rejected)):
-            if mark not in table.snapshot().notes:
-                table.append(part(rows), notes={mark: True})
+    stamped = stamp(card_events(lines, run_epoch, cells), moment(wall_clock()), CARD_HISTORY_SOURCE)
+
+    def add_once(table: Table, rows: DataFrame) -> None:
+        if mark not in table.snapshot().notes:
+            table.append(rows, notes={mark: True})
+
+    run_together(
+        store.spark,
+        lambda: add_once(store.lake, accepted(stamped)),
+        lambda: add_once(store.dead_letters, rejected(stamped)),
+    )
 
 
 def restart_offsets(messages: DataFrame, since: date | datetime) -> DataFrame:

@@ -1,5 +1,7 @@
 """The CSV export of past card payments."""
 
+import csv
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +11,7 @@ from tillwater import schemas
 from tillwater.functions.times import moment
 from tillwater.operators.ordered import SumBefore, scan_groups
 
-# The cells of a line, in order.
+# The cells that events are made from, in the order of an export that has no others.
 CELLS = (
     "trans_date_trans_time",
     "cc_num",
@@ -65,14 +67,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select((F.col("lines_before") + 1).alias("line_no"), "csv_line")
 
 
-def card_events(lines: DataFrame, run_epoch: int) -> DataFrame:
-    """Each line as a decoded message. A line without exactly ten cells gives 18 null fields.
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The names of the cells, from the first line of one of the CSV files at ``path``."""
+    first_lines = spark.read.text(path).where("_metadata.file_block_start = 0").take(1)
+    return next(csv.reader(line for (line,) in first_lines), list(CELLS))
 
+
+def card_events(lines: DataFrame, run_epoch: int, cells: Sequence[str] = CELLS) -> DataFrame:
+    """Each line as a decoded message. A line without exactly the given ``cells`` gives 18 null fields.
+
+    Cells with unknown names are ignored, and those that the export lacks count as empty.
     ``run_epoch``, in seconds, tells one export from another: it is part of every transaction id,
     and its negative is the topic partition, so these rows never collide with live messages.
     """
-    layout = ", ".join(f"`{name}` string" for name in (*CELLS, "malformed"))
-    cells = F.from_csv("csv_line", layout, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    names = [name if name in CELLS else f"ignored_{at}" for at, name in enumerate(cells)]
+    layout = ", ".join(f"`{name}` string" for name in (*names, "malformed"))
+    parsed = F.from_csv("csv_line", layout, {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+    lacking = [F.lit(None).cast("string").alias(name) for name in CELLS if name not in cells]
     fields = {
         "transaction_id": F.concat_ws("_", F.lit("TXN"), "line_no", F.lit(run_epoch)),
         "customer_id": _cell("cc_num"),
@@ -88,8 +99,10 @@ def card_events(lines: DataFrame, run_epoch: int) -> DataFrame:
         **{name: F.lit(value).cast("string") for name, value in FIXED_FIELDS.items()},
     }
     well_formed = F.col("malformed").isNull() & F.col("csv_line").contains(",")
-    return lines.select("*", F.inline(F.array(cells))).select(
-        *[F.when(well_formed, fields[name]).alias(name) for name in schemas.EVENT_FIELDS],
+    event = F.struct(*[fields[name].alias(name) for name in schemas.EVENT_FIELDS])
+    # Unpacking with generators keeps the optimizer from copying the parse into every filter further on.
+    return lines.select("*", F.inline(F.array(parsed)), *lacking).select(
+        F.inline(F.array(F.when(well_formed, event))),
         F.col("line_no").alias("kafka_offset"),
         F.lit(-run_epoch).cast("long").alias("kafka_partition"),
         moment(datetime.fromtimestamp(run_epoch, UTC).replace(tzinfo=None)).alias("kafka_timestamp"),

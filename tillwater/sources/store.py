@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwater import schemas
+from tillwater.sources.files import Folder
 from tillwater.sources.scratch import scratch_folder
 from tillwater.sources.tables import Table
 
@@ -47,6 +48,11 @@ class Store:
         """The table ``name``. The job that writes it says how it is laid out; readers need not."""
         return Table(self.spark, self.path(name), *_LAYOUTS.get(name, (partition_by, schema)))
 
+    def table_names(self) -> list[str]:
+        """The names of the tables that have been published, in order."""
+        candidates = {*Folder(self.spark, self.root).matching("*"), *self.locations}
+        return sorted(name for name in candidates if self.table(name).version())
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Refresh the table ``name`` in full, and return what readers then see."""
         return self.table(name).replace(rows).read()

@@ -29,7 +29,7 @@ def start_fact_upsert(store: Store, messages: DataFrame, every: float | None = N
 
     Each row keeps its topic position, so a message that is read late cannot undo a newer one.
     """
-    key, order = ["transaction_id"], ["topic_position"]
+    key = ["transaction_id"]
     facts = (
         enrich(valid_events(messages))
         .withColumn("ingestion_timestamp", F.col("kafka_timestamp"))
@@ -38,7 +38,7 @@ def start_fact_upsert(store: Store, messages: DataFrame, every: float | None = N
     table = _live_facts(store).create(facts.schema)
 
     def merge(batch: Batch) -> None:
-        upsert(table, last_per_key(batch.rows, key, order), key, newest_by=order)
+        upsert(table, last_per_key(batch.rows, key, ["topic_position"]), key, newest_by="topic_position")
 
     return start_stream(store, LIVE_FACTS, facts, merge, every)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwater.functions.money import to_money, total_or_zero
 from tillwater.functions.payments import fraud_alert, fraudulent, succeeded
 from tillwater.functions.times import floor_minutes, from_instant, to_instant
-from tillwater.operators.merge import upsert
+from tillwater.operators.merge import upsert_within_dates
 from tillwater.sources.store import Store
 from tillwater.streaming.payments import timely_payments
 from tillwater.streaming.runtime import Batch, start_stream
@@ -77,7 +77,7 @@ def _keep_current(
     table = store.table(name, ["month_start"]).create(totals.schema)
 
     def publish(batch: Batch) -> None:
-        current = upsert(table, batch.rows, key, keys_move=False)
+        current = upsert_within_dates(table, batch.rows, key)
         if echo:
             current.read().drop("month_start").orderBy(F.desc(period)).show(truncate=False)
 

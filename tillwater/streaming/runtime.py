@@ -55,6 +55,9 @@ def start_stream(
     """
 
     def handle(batch_rows: DataFrame, number: int) -> None:
+        # A cached batch lives for moments, and compressing it would cost more than decoding it did.
+        # Each stream has a session of its own, so no other job sees this setting.
+        batch_rows.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", "false")
         batch = Batch(batch_rows, store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
         try:
             commit(batch)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.times import floor_minutes
 from tillwater.operators.joins import lookup
-from tillwater.operators.merge import upsert
+from tillwater.operators.merge import upsert_within_dates
 from tillwater.schemas import DATE, LONG, TEXT, TIME, schema_of
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
@@ -74,6 +74,6 @@ def start_velocity_alerts(store: Store, messages: DataFrame, every: float | None
             batch.append_once(payment_log, new)
             arrivals = in_windows(new)
             neighbours = lookup(in_windows(earlier), arrivals.select(*_KEY).distinct(), _KEY, "semi")
-            upsert(alerts, busy_windows(arrivals.union(neighbours)), _KEY, keys_move=False)
+            upsert_within_dates(alerts, busy_windows(arrivals.union(neighbours)), _KEY)
 
     return start_stream(store, VELOCITY_ALERTS, payments, recount, every)
