@@ -3,7 +3,6 @@
 import json
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -137,19 +136,6 @@ def side_by_side(request, check):
         return {name: pool.submit(check, name) for name in names}
 
 
-@contextmanager
-def settings(spark, values):
-    """Change session settings within a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def _uses(item, request):
     return item.module is request.module and request.fixturename in item.fixturenames
 

@@ -68,10 +68,16 @@ def test_an_ingest_that_cannot_read_its_source_exits_with_an_error(run, store, t
     assert store.spark.streams.active == []
 
 
-def test_checks_fail_on_an_empty_store_but_an_empty_load_succeeds(run):
+def test_checks_fail_on_an_empty_lake_but_loading_it_succeeds(run, store):
+    store.lake.create(schemas.INGESTED)
     assert [run(line) for line in ("inventory", "freshness", "nightly", "load")] == [1, 1, 1, 0]
 
 
+def test_a_mistyped_store_or_table_is_an_error_and_creates_nothing(run, tmp_path, caplog):
+    assert [run(line) for line in ("load", "show fact_transaction")] == [1, 1]
+    assert "Traceback" not in caplog.text and list(tmp_path.iterdir()) == []
+
+
 def test_the_lake_is_stale_after_two_hours(run, store):
     store.lake.append(frame(store.spark, [ingested("2025-01-06T10:00:00")]))
     assert [run(f"freshness --at 2025-01-06T{time}") for time in ("12:00:00", "12:00:01")] == [0, 1]

@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.support import assert_same_table, run_sql, settings, side_by_side
+from tests.support import assert_same_table, run_sql, side_by_side
 from tillwater.catalog import named_queries, sql_definition
 from tillwater.operators.ordered import SLICE_ROWS_SETTING
+from tillwater.session import settings
 
 DEFINED = {name: query for name, query in named_queries().items() if sql_definition(query)}
 

@@ -13,12 +13,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.faults import die_after, die_before, interrupted
-from tests.support import ask, assert_same_table, frame, message, rows_of, settings, write_parquet
+from tests.support import ask, assert_same_table, frame, message, rows_of, write_parquet
 from tillwater import schemas
 from tillwater.functions.payments import REJECTION_TEXT
 from tillwater.functions.times import wall_clock
 from tillwater.plans import lake
 from tillwater.quality.queries import lake_inventory
+from tillwater.session import settings
 from tillwater.sources.card_history import read_lines
 from tillwater.sources.dataset import export_path, read_table
 from tillwater.sources.tables import MissingTableError

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of, settings
+from tests.support import rows_of
 from tillwater.operators.graph import connected_components, nearest_sources
 from tillwater.operators.joins import absent_from, lookup, lookup_few
 from tillwater.operators.ordered import SLICE_ROWS_SETTING, Following, GroupSum, Previous, SumBefore, scan_groups
@@ -15,6 +15,7 @@ from tillwater.operators.pagerank import two_sided_pagerank
 from tillwater.operators.quantiles import exact_percentiles
 from tillwater.operators.ranking import first_per_key, last_per_key, top_per_group
 from tillwater.schemas import LONG, schema_of
+from tillwater.session import settings
 from tillwater.sources.scratch import small_frame
 
 

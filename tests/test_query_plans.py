@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings
 from tillwater.analytics import revenue
 from tillwater.models import marts, staging
 from tillwater.operators.events import valid_events
 from tillwater.operators.joins import lookup, lookup_few
 from tillwater.operators.ordered import Previous, scan_groups
+from tillwater.session import settings
 from tillwater.sources.dataset import read_raw, read_table
 
 # What a cluster sees in proportion: nothing is small enough to broadcast, and a hot key is large.

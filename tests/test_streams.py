@@ -12,6 +12,7 @@ from tests.support import assert_same_table, message, rows_of, run_sql, side_by_
 from tillwater import schemas
 from tillwater.catalog import named_queries, sql_definition
 from tillwater.commands import STREAMS
+from tillwater.session import settings
 from tillwater.sources.dataset import export_path, working_copy
 from tillwater.sources.topic import FileTopic
 from tillwater.streaming import dedup, facts, metrics, risk, sessions, settlements, velocity
@@ -98,6 +99,14 @@ def test_a_pending_payment_falls_overdue_as_other_messages_advance_the_clock(sto
     assert outcome_after("09T10:00:00", "slow", "FAILED") == ["FAILED"]
 
 
+def test_totals_keep_few_state_partitions_whatever_the_session_uses(spark, store):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        feed(store, metrics.HOURLY_REVENUE, [message()])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    state = spark.read.format("state-metadata").load(store.checkpoint(metrics.HOURLY_REVENUE))
+    assert rows_of(state, "numPartitions") == [4]
+
+
 def test_a_batch_is_redone_when_another_job_commits_first(store):
     def overtaken(commit):
         store.table(metrics.HOURLY_REVENUE).commit()

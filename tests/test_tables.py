@@ -9,10 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.faults import Crash, die_before, interrupted
-from tests.support import frame, ingested, rows_of, settings
+from tests.support import frame, ingested, rows_of
 from tillwater.operators.compaction import compact
 from tillwater.operators.merge import insert_missing, upsert, upsert_within_dates
 from tillwater.schemas import DATE, LONG, TEXT, schema_of
+from tillwater.session import settings
 from tillwater.sources.scratch import materialize, scratch_folder, small_frame
 from tillwater.sources.tables import ConcurrentChangeError, MissingTableError
 

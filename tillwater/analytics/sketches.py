@@ -12,7 +12,7 @@ from tillwater.sources.tables import Table
 _REGISTER_BITS = 14
 
 # A quantile's position is off by at most the group's size divided by this.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 1000
 
 # A frequent-items sketch of this size miscounts by less than 0.03% of all rows.
 _TRACKED_VALUES = 10_000

@@ -14,6 +14,7 @@ from tillwater.operators.events import PROCESSING_VERSION
 from tillwater.plans.nightly import RETRY_PAUSE_SECONDS
 from tillwater.session import open_session
 from tillwater.sources.store import Store
+from tillwater.sources.tables import MissingTableError
 from tillwater.sources.topic import KafkaTopic
 from tillwater.streaming.ingest import METRICS_SECONDS, ROUTING_SECONDS
 
@@ -25,10 +26,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or open_session(f"tillwater {options.command}", options.master)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = open_session(f"tillwater {options.command}", options.master, {"spark.log.level": options.log_level})
     try:
         options.run(Store(spark, options.store, dict(options.location)), options)
-    except commands.CheckFailed as failure:
+    except (commands.CheckFailed, MissingTableError) as failure:
         log.error("%s", failure)
         return 1
     except Exception:
@@ -42,6 +45,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--store", required=True, metavar="FOLDER", help="where tables and checkpoints lie")
     _add_pairs(parser, "--location", "keep a table, or 'checkpoints', in another folder")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--log-level", default="WARN", metavar="LEVEL", help="how much Spark itself logs")
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:

@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -17,15 +18,31 @@ SETTINGS = {
 
 
 def open_session(
-    name: str = "tillwater", master: str | None = None, settings: Mapping[str, str] | None = None
+    name: str = "tillwater", master: str | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, spark-submit decides."""
-    conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(settings or {})}.items()))
+    conf = SparkConf().setAppName(name).setAll(list({**SETTINGS, **(overrides or {})}.items()))
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings within a block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time, so that one's last tasks leave no cores idle.
 

@@ -98,14 +98,12 @@ def supervise(streams: Sequence[StreamingQuery], grace_seconds: float = 60) -> N
             if signalled.wait(_POLL_SECONDS):
                 log.info("Stopping on a signal.")
                 break
-            for progress in filter(None, (stream.lastProgress for stream in streams)):
-                if progress["numInputRows"] and reported.get(progress["name"]) != progress["batchId"]:
-                    reported[progress["name"]] = progress["batchId"]
-                    log_progress(progress)
+            _log_new_batches(streams, reported)
         if failure := _failure(streams):
             raise failure
     finally:
         _stop_between_batches(streams, grace_seconds)
+        _log_new_batches(streams, reported)
         for kind, handler in handlers.items():
             signal.signal(kind, handler)
 
@@ -125,6 +123,13 @@ def log_progress(progress: Mapping) -> None:
     )
 
 
+def _log_new_batches(streams: Sequence[StreamingQuery], reported: dict[str, int]) -> None:
+    for progress in filter(None, (stream.lastProgress for stream in streams)):
+        if progress["numInputRows"] and reported.get(progress["name"]) != progress["batchId"]:
+            reported[progress["name"]] = progress["batchId"]
+            log_progress(progress)
+
+
 def _stop_between_batches(streams: Sequence[StreamingQuery], grace_seconds: float) -> None:
     deadline = time.monotonic() + grace_seconds
     for stream in streams:
