@@ -113,9 +113,13 @@ def test_a_replay_moves_messages_between_tables_and_leaves_unread_ones_to_the_in
     )
     route(store, topic, strict_timestamp=True)
     send(topic, message("2025-01-08T10:00:00", offset=4))
-    for _ in range(2):
-        lake.replay(store, topic.read(store.spark), date(2025, 1, 7), "1.1")
-    route(store, topic)
+
+    def while_the_ingest_goes_on(commit):
+        route(store, topic)
+        return commit()
+
+    for replaying in (store, interrupted(store, "lake_transactions", while_the_ingest_goes_on)):
+        lake.replay(replaying, topic.read(store.spark), date(2025, 1, 7), "1.1")
     assert rows_of(store.lake.read(), "kafka_offset", "processing_version") == [
         (1, "1.1"),
         (2, "1.1"),

@@ -142,6 +142,14 @@ def test_rows_appended_during_a_compaction_survive_it(store, table, rows):
     assert rows_of(table.read(), "key") == ["a", "b", "late"]
 
 
+def test_undated_rows_are_compacted_only_on_request_and_impossible_dates_survive(spark, store):
+    store.lake.append(frame(spark, [ingested(timestamp="soon"), ingested(month=2, day=30)]))
+    before = store.lake.append(frame(spark, [ingested(timestamp="later")]))
+    assert compact(store.lake, TUESDAY).version == before.version
+    after = compact(store.lake, TUESDAY, undated=True)
+    assert rows_of(after.read()) == rows_of(before.read()) and len(after.read().inputFiles()) == 2
+
+
 def test_compaction_leaves_large_files_alone(table, rows):
     (large,) = table.append(rows(*[(f"key {number**3}", MONDAY, number) for number in range(3000)])).folders
     for key in "abc":

@@ -22,8 +22,11 @@ _ID = ["transaction_id"]
 
 def transitions(raw: DataFrame) -> DataFrame:
     """How often one status follows another among a transaction's copies, and after how long."""
-    copies = transaction_copies(raw).select(*_ID, *ARRIVAL_ORDER, "status").distinct()
-    steps = scan_groups(copies, _ID, ARRIVAL_ORDER, before=Previous(F.struct("status", "ingestion_timestamp")))
+    # Identical rows make no transition in whichever order, so numbering them saves a shuffle to drop them.
+    tie = F.monotonically_increasing_id().alias("tie")
+    copies = transaction_copies(raw).select(*_ID, *ARRIVAL_ORDER, tie, "status")
+    before = Previous(F.struct("status", "ingestion_timestamp"))
+    steps = scan_groups(copies, _ID, [*ARRIVAL_ORDER, "tie"], before=before)
     return (
         steps.where(F.col("before").isNotNull() & ~F.col("before.status").eqNullSafe(F.col("status")))
         .groupBy(F.col("before.status").alias("from_status"), F.col("status").alias("to_status"))

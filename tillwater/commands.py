@@ -114,8 +114,9 @@ def test(store: Store, options: Namespace) -> None:
 
 def nightly(store: Store, options: Namespace) -> None:
     """Check the lake, load, build and test, retrying a step that fails."""
-    if not run_nightly(store, options.run_date, options.lookback_days, options.retry_pause).succeeded:
-        raise CheckFailed("The lake is empty, or a quality test failed.")
+    run = run_nightly(store, options.run_date, options.lookback_days, options.retry_pause)
+    if not run.succeeded:
+        raise CheckFailed(f"Failed checks: {', '.join(run.failed_checks)}.")
 
 
 def train(store: Store, options: Namespace) -> None:
@@ -153,11 +154,11 @@ def repair(store: Store, options: Namespace) -> None:
 
 
 def compact(store: Store, options: Namespace) -> None:
-    """Merge the small files of past dates."""
+    """Merge the small files of past dates and of undated rows."""
     if "raw_transactions" in options.tables:
         raise ValueError("The raw table keeps each load's files apart, so that a load can be withdrawn.")
     for name in options.tables:
-        compaction.compact(store.table(name), options.open_from or wall_clock().date())
+        compaction.compact(store.table(name), options.open_from or wall_clock().date(), undated=True)
 
 
 def retired(store: Store, options: Namespace) -> None:

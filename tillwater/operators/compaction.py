@@ -5,32 +5,34 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwater.operators.joins import lookup
 from tillwater.sources.scratch import cached
 from tillwater.sources.tables import WRITE, Snapshot, Table
 
 FILE_BYTES = 128 * 2**20
 
 
-def compact(table: Table, open_from: date, file_bytes: int = FILE_BYTES) -> Snapshot:
+def compact(table: Table, open_from: date, file_bytes: int = FILE_BYTES, undated: bool = False) -> Snapshot:
     """Merge the small files of the dates before ``open_from`` into files of about ``file_bytes``.
 
     Folders of large files are left alone, so a late row does not cost a rewrite of its whole date.
     The new files take the place of exactly those that were read, in one commit, so a stream may
-    keep appending to the same dates. The undated partition is never touched.
+    keep appending to the same dates. Rows without a date are included only with ``undated``.
     """
     base = table.snapshot()
     if not base.partition_by:
         raise ValueError(f"{table.path} is not partitioned by date.")
-    with cached(_fragments(base, file_bytes).where(base.row_date() < open_from)) as fragments:
+    eligible = F.coalesce(base.row_date() < open_from, F.lit(undated))
+    with cached(_fragments(base, file_bytes).where(eligible)) as fragments:
         source = base.folders_of(fragments)
         if not source.folders:
             return base
         files = fragments.dropDuplicates(list(base.partition_by)).agg(F.sum("_files")).first()[0]
         rows = source.read(WRITE, "_metadata.file_name AS _file", "_metadata.row_index AS _row")
         # Rows are dealt out by where they lie, not by their values: evenly, and alike on a retry.
-        new_file = F.pmod(F.xxhash64("_file", "_row"), "_files")
+        new_file = F.pmod(F.xxhash64("_file", "_row"), F.coalesce("_files", F.lit(files)))
         # One short row per folder, so this broadcast is smaller than the table's manifest.
-        dealt = rows.join(F.broadcast(fragments), [WRITE, *base.partition_by])
+        dealt = lookup(rows, F.broadcast(fragments), [WRITE, *base.partition_by])
         dealt = dealt.repartition(files, *base.partition_by, new_file)
         staged = table.stage(dealt.select(*base.schema.names), rebalance=False)
     return table.commit(staged, replacing=source.folders)

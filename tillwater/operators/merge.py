@@ -28,7 +28,10 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str], newest_by: str
         matched = lookup(base.read(WRITE), updates.select(*key, age.alias("_update_age")), key, "inner")
         with cached(matched.select(*dict.fromkeys([*key, *base.partition_by, WRITE]), stays)) as found:
             winners = lookup(updates, found.where("_stays").select(*key), key, "anti") if newest_by else updates
-            return swap_rows(table, base, found.where("NOT _stays"), winners, key)
+            stale = found.where("NOT _stays")
+            touched = base.folders_of(stale)
+            staged = _rewrite(table, touched, stale.select(*key), winners)
+    return table.commit(staged, replacing=touched.folders, based_on=base)
 
 
 def upsert_within_dates(table: Table, updates: DataFrame, key: Sequence[str]) -> Snapshot:
@@ -37,14 +40,22 @@ def upsert_within_dates(table: Table, updates: DataFrame, key: Sequence[str]) ->
     if base.is_blank:
         return table.commit(table.stage(updates), based_on=base)
     with cached(updates):
-        return _rewrite(table, base.dates_of(updates), updates.select(*key), updates) if updates.count() else base
+        if not updates.count():
+            return base
+        touched = base.dates_of(updates)
+        staged = _rewrite(table, touched, updates.select(*key), updates)
+    return table.commit(staged, replacing=touched.folders, based_on=base)
 
 
 def swap_rows(
     table: Table, base: Snapshot, stale: DataFrame, fresh: DataFrame, key: Sequence[str], notes: Mapping | None = None
 ) -> Snapshot:
-    """Remove ``stale``, which were read from the version ``base`` with ``write``, and add ``fresh``."""
-    return _rewrite(table, base.folders_of(stale), stale.select(*key), fresh, notes)
+    """Remove ``stale``, which were read from the version ``base`` with ``write``, and add ``fresh``.
+
+    Unlike an upsert, this tolerates jobs that append other keys meanwhile, such as the live ingest.
+    """
+    touched = base.folders_of(stale)
+    return table.commit(_rewrite(table, touched, stale.select(*key), fresh), replacing=touched.folders, notes=notes)
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapshot:
@@ -56,11 +67,9 @@ def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapsho
         return table.append(absent_from(rows, base.dates_of(rows).read(), key))
 
 
-def _rewrite(
-    table: Table, touched: Snapshot, leaving_keys: DataFrame, arriving: DataFrame, notes: Mapping | None = None
-) -> Snapshot:
+def _rewrite(table: Table, touched: Snapshot, leaving_keys: DataFrame, arriving: DataFrame) -> Snapshot:
+    """Stage what is to take the place of the ``touched`` folders."""
     if touched.inherited:
-        raise ValueError(f"{table.path} reads files that it does not own; refresh it in full before merging.")
+        raise ValueError(f"{table.path} reads files that it does not own; import it by copying before merging.")
     kept = lookup(touched.read(), leaving_keys, leaving_keys.columns, "anti")
-    staged = table.stage(kept.unionByName(arriving))
-    return table.commit(staged, replacing=touched.folders, notes=notes, based_on=touched)
+    return table.stage(kept.unionByName(arriving))

@@ -28,10 +28,15 @@ REPORT = schemas.schema_of(step=schemas.TEXT, item=schemas.TEXT, quantity=schema
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """The outcome of a run, and the quantities that its steps reported."""
+    """The quantities that a run's steps reported, and the names of those that failed it."""
 
-    succeeded: bool
     report: DataFrame
+    failed_checks: list[str]
+
+    @property
+    def succeeded(self) -> bool:
+        """Whether the lake held data and every test passed."""
+        return not self.failed_checks
 
 
 def run_nightly(
@@ -61,15 +66,15 @@ def run_nightly(
         results = check_store(store).collect()
         return {f"{row.relation}.{row.column_name}.{row.test_name}": row.failures for row in results}
 
-    succeeded = False
+    failed_checks = ["lake_rows"]
     try:
         if step("check", lambda: {"lake_rows": store.lake.read().count()})["lake_rows"]:
             step("load", lambda: {"rows_loaded": load_new_dates(store).row_count})
             step("build", build)
-            succeeded = not any(step("test", test).values())
+            failed_checks = [name for name, failures in step("test", test).items() if failures]
     finally:
-        _log_summary(succeeded, report, (time.monotonic() - started) / 60)
-    return NightlyRun(succeeded, small_frame(store.spark, report, REPORT))
+        _log_summary(not failed_checks, report, (time.monotonic() - started) / 60)
+    return NightlyRun(small_frame(store.spark, report, REPORT), failed_checks)
 
 
 def _with_retries(name: str, action: Callable[[], dict[str, int]], pause: float) -> dict[str, int]:

@@ -22,9 +22,9 @@ STALE_AFTER_SECONDS = 7200
 
 def inventory(lake: Snapshot) -> DataFrame:
     """The rows and data files of each date of the lake. A lake without data files is an error."""
-    rows = lake.read("_metadata.file_path", "_metadata.file_size")
-    if lake.is_blank or rows.isEmpty():
+    if not lake.folders and lake.read().isEmpty():
         raise MissingTableError(f"The lake at {lake.path} holds no data.")
+    rows = lake.read("_metadata.file_path", "_metadata.file_size")
     dates = (
         rows.groupBy(*DATE_PARTS, "file_path", "file_size")
         .agg(

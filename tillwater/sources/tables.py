@@ -64,21 +64,22 @@ class Snapshot:
         """The rows, followed by any ``file_columns``: ``write``, or fields of Spark's ``_metadata``."""
         if self.schema is None:
             raise MissingTableError(f"No table has been published at {self.path}.")
-        locations = [{"path": path} for path in self.inherited]
-        if self.folders or not locations:
-            locations.append(self._locations())
         stored = schema_of(self.schema, **{WRITE: TEXT})
+        scans = [self.spark.read.schema(stored).parquet(path) for path in self.inherited]
+        if self.folders:
+            scans.append(self._load("parquet", stored))
+        if not scans:
+            # The limit tells the optimizer that it can drop any join with a blank table.
+            scans.append(self.spark.range(0).select(F.lit(None).cast(stored).alias("row")).select("row.*").limit(0))
         columns = [f"`{name}`" for name in self.schema.names] + list(file_columns)
-        scans = [self.spark.read.load(format="parquet", schema=stored, **at).selectExpr(columns) for at in locations]
-        # A limit of 0 tells the optimizer that it can drop any join with a blank table.
-        return scans[0].limit(0) if self.is_blank else reduce(DataFrame.union, scans)
+        return reduce(DataFrame.union, [scan.selectExpr(columns) for scan in scans])
 
     def files(self) -> DataFrame:
         """The ``write``, partition and ``length`` of each data file in the folders. No file is opened."""
         if not self.folders:
             return self.read(WRITE, "0L AS length").select(WRITE, *self.partition_by, "length").limit(0)
         partition = [F.col(name).cast(self.schema[name].dataType) for name in self.partition_by]
-        return self.spark.read.load(format="binaryFile", **self._locations()).select(WRITE, *partition, "length")
+        return self._load("binaryFile").select(WRITE, *partition, "length")
 
     def read_since(self, first_date: date, *file_columns: str) -> DataFrame:
         """The rows of the partitions from ``first_date`` on. Earlier folders are not even listed."""
@@ -111,9 +112,9 @@ class Snapshot:
     def _keeping(self, wanted: Callable[[str, date | None], bool]) -> "Snapshot":
         return replace(self, folders=[name for name in self.folders if wanted(*_write_and_date(name))])
 
-    def _locations(self) -> dict:
+    def _load(self, file_format: str, schema: StructType | None = None) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in self.folders]
-        return {"path": paths, "basePath": self.path} if paths else {"path": []}
+        return self.spark.read.load(paths, file_format, schema, basePath=self.path)
 
 
 class Table:
@@ -179,11 +180,12 @@ class Table:
         """Write ``rows`` where no reader sees them until they are committed.
 
         Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
+        It needs adaptive execution, which Spark turns off in streams that keep state.
         """
         partition_by = self._unwritten.partition_by or self.snapshot().partition_by
         if self._unwritten.schema is not None and rows.columns != self._unwritten.schema.names:
             rows = rows.select(*self._unwritten.schema.names)
-        if partition_by and rebalance:
+        if partition_by and rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *partition_by)
         write = f"{WRITE}=w{uuid4().hex[:16]}"
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
