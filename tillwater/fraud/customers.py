@@ -15,8 +15,9 @@ _CUSTOMER = ["customer_id"]
 _PAYMENT_ORDER = ["transaction_timestamp", "transaction_id"]
 
 # Readings sort before changes of the same instant: a payment sees neither itself nor its
-# contemporaries, and still sees one that is exactly a window's length old.
-_TIMELINE_ORDER = ["at", "is_change", "transaction_id"]
+# contemporaries, and still sees one that is exactly a window's length old. Beyond that the order
+# is of no consequence; a hash of the payment only lets a crowded instant be cut into slices.
+_TIMELINE_ORDER = ["at", "is_change", "tie"]
 
 
 def velocity_features(raw: DataFrame) -> DataFrame:
@@ -31,24 +32,26 @@ def velocity_features(raw: DataFrame) -> DataFrame:
 
 
 def _recent_activity(paid: DataFrame, scan: Scan) -> DataFrame:
-    time, amount, reading = F.col("transaction_timestamp"), F.col("amount"), ~F.col("is_change")
+    time, amount = F.col("transaction_timestamp"), F.col("amount")
     day_later = time + timedelta(hours=24)
 
     paid = scan(paid, ["customer_id", "merchant_name"], _PAYMENT_ORDER, next_visit=Following(time))
+    visit_ends = F.when(all_present("merchant_name"), F.least("next_visit", time + timedelta(days=7))).otherwise(time)
 
-    spending = _timeline(paid, [(time, {"spent": amount}), (day_later, {"spent": -amount})])
-    spending = scan(spending, ["customer_id", "currency"], _TIMELINE_ORDER, amount_24h=SumBefore(F.col("spent")))
-    paid = spending.where(reading).select(*_CUSTOMER, *_PAYMENT_ORDER, "merchant_name", "next_visit", "amount_24h")
+    keys = ["customer_id", "currency"]
+    reading = F.struct("transaction_id", visit_ends.alias("visit_ends"))
+    spending = _timeline(paid, keys, reading, [(time, {"spent": amount}), (day_later, {"spent": -amount})])
+    paid = _readings(scan(spending, keys, _TIMELINE_ORDER, amount_24h=SumBefore(F.col("spent"))))
 
-    one, visit = F.lit(1), F.col("merchant_name").isNotNull().cast("int")
+    one = F.lit(1)
     changes = [
-        (time, {"hourly": one, "daily": one, "visits": visit, "paid_at": time}),
+        (time, {"hourly": one, "daily": one, "visits": one, "paid_at": time}),
         (time + timedelta(hours=1), {"hourly": -one}),
         (day_later, {"daily": -one}),
-        (F.least("next_visit", time + timedelta(days=7)), {"visits": -visit}),
+        (F.col("visit_ends"), {"visits": -one}),
     ]
     activity = scan(
-        _timeline(paid, changes).drop("merchant_name", "next_visit"),
+        _timeline(paid, _CUSTOMER, F.struct("transaction_id", "amount_24h"), changes),
         _CUSTOMER,
         _TIMELINE_ORDER,
         count_1h=SumBefore(F.col("hourly")),
@@ -56,7 +59,7 @@ def _recent_activity(paid: DataFrame, scan: Scan) -> DataFrame:
         merchants_7d=SumBefore(F.col("visits")),
         last_paid=Previous(F.col("paid_at")),
     )
-    return activity.where(reading).select(
+    return _readings(activity).select(
         "transaction_id",
         "customer_id",
         time,
@@ -89,16 +92,22 @@ def place_changes(raw: DataFrame, within_seconds: float = 3600) -> DataFrame:
     )
 
 
-def _timeline(paid: DataFrame, changes: list[tuple[Column, dict[str, Column]]]) -> DataFrame:
-    """Each payment as a reading at its own time, and as one more row for each (time, values) change.
+def _timeline(
+    paid: DataFrame, keys: list[str], reading: Column, changes: list[tuple[Column, dict[str, Column]]]
+) -> DataFrame:
+    """Each payment as a ``reading`` at its own time, and as one more row for each (time, values) change.
 
     The first change names all the values; the reading and the other changes leave the rest null.
     """
-    names = list(changes[0][1])
+    names = ["reading", *changes[0][1]]
+    entries = [
+        F.struct(at.alias("at"), *[values.get(name, F.lit(None)).alias(name) for name in names])
+        for at, values in [(F.col("transaction_timestamp"), {"reading": reading}), *changes]
+    ]
+    timeline = paid.select(*keys, F.hash("transaction_id").alias("tie"), F.inline(F.array(*entries)))
+    return timeline.withColumn("is_change", F.isnull("reading"))
 
-    def entry(at: Column, values: dict[str, Column]) -> Column:
-        filled = [values.get(name, F.lit(None)).alias(name) for name in names]
-        return F.struct(at.alias("at"), F.lit(bool(values)).alias("is_change"), *filled)
 
-    entries = [entry(F.col("transaction_timestamp"), {}), *[entry(at, values) for at, values in changes]]
-    return paid.select("*", F.inline(F.array(*entries)))
+def _readings(timeline: DataFrame) -> DataFrame:
+    """The payments of a timeline again, each with the totals that it saw."""
+    return timeline.where("NOT is_change").select("*", "reading.*", F.col("at").alias("transaction_timestamp"))
