@@ -11,6 +11,7 @@ from tillwater.models.queries import daily_revenue_summary
 from tillwater.plans.build import build_warehouse, merge_arrivals, refresh_summary_days
 from tillwater.plans.nightly import run_nightly
 from tillwater.quality.constraints import Constraint, check
+from tillwater.quality.profiling import merchant_spellings
 
 RUN_DATE = date(2025, 1, 10)
 
@@ -100,3 +101,11 @@ def test_an_empty_lake_ends_the_nightly_run_before_anything_is_written(store, tm
     assert not run.succeeded
     assert rows_of(run.report) == [("check", "lake_rows", 0)]
     assert list(tmp_path.iterdir()) == []
+
+
+def test_spellings_join_across_case_spacing_and_unicode_form_but_not_across_accents(spark):
+    usual = "Caf\u00e9 Luna"
+    strays = ["Cafe\u0301 Luna", "CAF\u00c9 LUNA", " Caf\u00e9\u00a0 Luna\t"]
+    raw = frame(spark, [ingested(merchant_name=name) for name in (usual, usual, *strays, "Cafe Luna", None)])
+    found = rows_of(merchant_spellings(raw), "merchant_name", "usual_spelling")
+    assert dict(found) == dict.fromkeys([usual, *strays], usual)

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.analytics import failures, revenue, settlement, sketches
+from tillwater.analytics import bank, failures, revenue, settlement, sketches
 from tillwater.sources.dataset import read_raw, read_table
 from tillwater.sources.store import Store
 
@@ -46,13 +46,22 @@ def stuck_pending(spark: SparkSession, data_dir: str, run_date: date = date(2024
 
 def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how each payment compares with the bank's settlement lines."""
-    bank_lines = read_table(spark, data_dir, "bank_settlements")
-    return settlement.publish_reconciliation(Store.temporary(spark), read_raw(spark, data_dir), bank_lines)
+    return bank.publish_reconciliation(Store.temporary(spark), *_raw_and_bank_lines(spark, data_dir))
 
 
 def bank_settlement_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days the bank takes to pay out successful payments, by payment method."""
-    return settlement.payout_delays(read_raw(spark, data_dir), read_table(spark, data_dir, "bank_settlements"))
+    return bank.payout_delays(*_raw_and_bank_lines(spark, data_dir))
+
+
+def daily_settlement_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much booked money the bank has yet to pay out, by currency and day."""
+    return bank.running_balance(*_raw_and_bank_lines(spark, data_dir))
+
+
+def merchant_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each merchant's payments the bank refunds, and how much money that is."""
+    return bank.refunds_by_merchant(*_raw_and_bank_lines(spark, data_dir))
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +99,7 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchants, customers and addresses that hold about half a percent of the traffic or more."""
     return sketches.heavy_hitters(read_raw(spark, data_dir))
+
+
+def _raw_and_bank_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_raw(spark, data_dir), read_table(spark, data_dir, "bank_settlements")

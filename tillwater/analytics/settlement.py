@@ -1,4 +1,4 @@
-"""How payments move from pending to settled, and whether the bank agrees."""
+"""How payments move from pending to settled."""
 
 from datetime import date
 
@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.money import exact_mean
-from tillwater.functions.payments import LOOKBACK_DAYS, all_present, failed, pending, settled, succeeded
+from tillwater.functions.payments import LOOKBACK_DAYS, failed, pending, settled, succeeded
 from tillwater.functions.times import exact_seconds, seconds_between
 from tillwater.models.staging import payments, transaction_copies
 from tillwater.operators.joins import lookup
 from tillwater.operators.ordered import Previous, scan_groups
-from tillwater.operators.quantiles import cumulative_share, exact_percentiles
+from tillwater.operators.quantiles import exact_percentiles
 from tillwater.operators.ranking import first_per_key
 from tillwater.schemas import ARRIVAL_ORDER
 from tillwater.sources.scratch import materialize
-from tillwater.sources.store import Store
 
 _ID = ["transaction_id"]
 
@@ -71,60 +70,3 @@ def stuck_payments(raw: DataFrame, run_date: date, lookback_days: int = LOOKBACK
     age = F.datediff(F.lit(run_date), "transaction_date")
     stuck = payments(raw, *copied, where=pending() & (age > lookback_days), was_settled=F.bool_or(settled()))
     return stuck.select(*_ID, *copied, age.alias("age_days"), "was_settled")
-
-
-def reconcile(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
-    """Compare each successful or bank-settled payment with the sum of its bank lines."""
-    booked = payments(raw, "amount", "currency", "is_successful").withColumnRenamed("amount", "booked_amount")
-    # Wrapped in a struct, a null currency takes part in the minimum and maximum like any other.
-    currency = F.struct("currency")
-    banked = (
-        bank_lines.dropna(subset=_ID)
-        .groupBy(*_ID)
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("amount").alias("bank_amount"),
-            F.min(currency).alias("least_currency"),
-            F.max(currency).alias("greatest_currency"),
-        )
-    )
-    difference = F.col("bank_amount") - F.col("booked_amount")
-    outcome = (
-        F.when(F.col("is_successful").isNull(), "unknown_payment")
-        .when(F.col("lines").isNull(), "unsettled")
-        .when(~F.col("is_successful"), "status_mismatch")
-        .when((F.col("least_currency") != currency) | (F.col("greatest_currency") != currency), "currency_mismatch")
-        .when(difference == 0, "matched")
-        .otherwise("amount_mismatch")
-    )
-    return (
-        booked.join(banked, _ID, "full")
-        .where(F.col("is_successful") | F.col("lines").isNotNull())
-        .select(
-            *_ID,
-            outcome.alias("outcome"),
-            "booked_amount",
-            "bank_amount",
-            difference.alias("difference"),
-            F.coalesce("lines", F.lit(0)).alias("bank_lines"),
-        )
-    )
-
-
-def payout_delays(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
-    """Per payment method, how many days pass between a successful payment and the bank's first credit for it."""
-    paid = payments(raw, "payment_method", "transaction_date", where=succeeded() & all_present("transaction_date"))
-    credits = bank_lines.where((F.col("amount") > 0) & all_present(*_ID, "settled_date"))
-    first_credits = credits.groupBy(*_ID).agg(F.min("settled_date").alias("settled_date"))
-    return (
-        paid.join(first_credits, _ID)
-        .groupBy("payment_method", F.datediff("settled_date", "transaction_date").alias("days_to_settle"))
-        .agg(F.count("*").alias("payments"))
-        .withColumn("cumulative_share", cumulative_share("payments", ["payment_method"], "days_to_settle"))
-    )
-
-
-def publish_reconciliation(store: Store, raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
-    """Publish the reconciliation, and beside it the bank lines that name no payment."""
-    store.table("unassigned_bank_lines").replace(bank_lines.where(F.col("transaction_id").isNull()))
-    return store.publish("bank_reconciliation", reconcile(raw, bank_lines))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.analytics import sketches
-from tillwater.analytics.settlement import publish_reconciliation
+from tillwater.analytics.bank import publish_reconciliation
 from tillwater.catalog import named_queries
 from tillwater.functions.times import moment, wall_clock
 from tillwater.learning import outcomes

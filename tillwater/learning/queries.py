@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwater.learning import anomalies, forecast, outcomes, segments
+from tillwater.learning import anomalies, forecast, monitoring, outcomes, segments
 from tillwater.sources.dataset import read_raw
 from tillwater.sources.scratch import materialize
 from tillwater.sources.store import Store
@@ -29,6 +29,16 @@ def payment_failure_model(spark: SparkSession, data_dir: str, split: date = TRAI
     return scored.select("transaction_id", F.col("label").alias("failed"), "score")
 
 
+def fraud_label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days pass before fraud is labelled, and so how old payments should be before training on them."""
+    return monitoring.label_delays(read_raw(spark, data_dir))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, split: date = TRAINING_ENDS) -> DataFrame:
+    """How far each week's payments from ``split`` on have moved away from those that the models learned from."""
+    return monitoring.weekly_drift(read_raw(spark, data_dir), split)
+
+
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four segments of customers, by activity, payment size, night-time use and success."""
     return segments.segment_customers(read_raw(spark, data_dir))

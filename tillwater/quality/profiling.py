@@ -1,4 +1,4 @@
-"""What the data looks like: payload shapes, column contents and the causes of duplicates."""
+"""What the data looks like: payload shapes, column contents, duplicates and stray spellings."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,8 +6,9 @@ from pyspark.sql.types import MapType, VariantType
 
 from tillwater.functions.payloads import JSON_NULL, accepted_json_types, json_type, parse_payloads
 from tillwater.functions.payments import event_fingerprint
+from tillwater.operators.joins import lookup
 from tillwater.schemas import EVENT_FIELDS, LONG, MESSAGE_KEY, TEXT, TEXT_FIELDS, schema_of
-from tillwater.sources.scratch import small_frame
+from tillwater.sources.scratch import materialize, small_frame
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
@@ -90,3 +91,17 @@ def duplicate_causes(raw: DataFrame) -> DataFrame:
         .withColumn("cause", cause)
         .select("transaction_id", "copies", "messages", "variants", "cause", "first_ingested", "last_ingested")
     )
+
+
+def merchant_spellings(raw: DataFrame) -> DataFrame:
+    """Merchant names that differ only in case, spacing or Unicode form, each with the commonest such spelling.
+
+    Every spelling has a merchant key of its own, so these split one merchant's figures over several rows.
+    """
+    tidy = F.trim(F.regexp_replace("merchant_name", r"[\s\p{Z}]+", " "))
+    named = raw.where("is_valid").dropna(subset=["merchant_name"])
+    spellings = materialize(named.groupBy("merchant_name").agg(F.count("*").alias("row_count")))
+    spellings = spellings.withColumn("name", F.collate(tidy, "UNICODE_CI"))
+    commonest = F.min(F.struct(-F.col("row_count"), "merchant_name"))["merchant_name"]
+    names = spellings.groupBy("name").agg(commonest.alias("usual_spelling"), F.count("*").alias("spellings"))
+    return lookup(spellings, names.where(F.col("spellings") > 1), ["name"], "inner").drop("name")

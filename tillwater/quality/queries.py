@@ -113,5 +113,10 @@ def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_causes(read_raw(spark, data_dir))
 
 
+def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split one merchant over several rows of the dimension, each with the usual one."""
+    return profiling.merchant_spellings(read_raw(spark, data_dir))
+
+
 def _pooled(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
     return reduce(DataFrame.union, [read_table(spark, data_dir, name) for name in names])
