@@ -3,6 +3,7 @@
 import signal
 import threading
 import time
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tests.awkward import CARD_LINES
 from tests.support import frame, ingested, message, rows_of, write_parquet
 from tillwater import schemas
+from tillwater.catalog import named_queries
 from tillwater.cli import main
 from tillwater.functions.times import to_instant
 
@@ -74,7 +76,8 @@ def test_checks_fail_on_an_empty_lake_but_loading_it_succeeds(run, store):
 
 
 def test_a_mistyped_store_or_table_is_an_error_and_creates_nothing(run, tmp_path, caplog):
-    assert [run(line) for line in ("load", "show fact_transaction")] == [1, 1]
+    lines = ("load", "show fact_transaction", "refresh-facts --since 2025-01-01", "refresh-summary --since 2025-01-01")
+    assert [run(line) for line in lines] == [1, 1, 1, 1]
     assert "Traceback" not in caplog.text and list(tmp_path.iterdir()) == []
 
 
@@ -146,3 +149,10 @@ def test_an_export_appends_only_the_newer_rows_over_jdbc(run, store):
 def test_wrong_usage_exits_with_2(run):
     with pytest.raises(SystemExit, match="2"):
         run("ingest")
+
+
+def test_the_help_and_the_documentation_describe_every_query(run, capsys):
+    with pytest.raises(SystemExit, match="0"):
+        run("query --help")
+    described, documented = capsys.readouterr().out, (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in named_queries() if name not in described or f"`{name}`" not in documented] == []

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from tillwater.operators.graph import connected_components, nearest_sources
-from tillwater.operators.joins import absent_from, lookup, lookup_few
+from tillwater.operators.joins import absent_from, lookup, matching
 from tillwater.operators.ordered import SLICE_ROWS_SETTING, Following, GroupSum, Previous, SumBefore, scan_groups
 from tillwater.operators.pagerank import two_sided_pagerank
 from tillwater.operators.quantiles import exact_percentiles
@@ -81,12 +81,11 @@ def test_first_last_and_top_rows_come_whole(spark):
     assert set(rows_of(top)) == {(*row, rank) for group in groups for rank, row in enumerate(group[:2], 1)}
 
 
-def test_lookups_keep_repeated_rows_and_only_the_plain_one_matches_nulls(spark):
+def test_a_lookup_matches_null_keys_and_the_filtering_joins_do_not(spark):
     rows = numbers(spark, [(1,), (1,), (None,), (2,), (2,)], "key")
     table = numbers(spark, [(1, 10), (None, 20), (3, 30)], "key", "value")
-    keyed = [(1, 10), (1, 10), (2, None), (2, None)]
-    assert rows_of(lookup(rows, table, ["key"])) == [(None, 20), *keyed]
-    assert rows_of(lookup_few(rows, table, ["key"])) == [(None, None), *keyed]
+    assert rows_of(lookup(rows, table, ["key"])) == [(None, 20), (1, 10), (1, 10), (2, None), (2, None)]
+    assert rows_of(matching(table, rows, ["key"])) == [(1, 10)]
     assert rows_of(absent_from(rows.distinct(), table.union(table), ["key"]), "key") == [None, 2]
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwater.analytics import revenue
 from tillwater.models import marts, staging
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup, lookup_few
+from tillwater.operators.joins import lookup, matching
 from tillwater.operators.ordered import Previous, scan_groups
 from tillwater.session import settings
 from tillwater.sources.dataset import read_raw, read_table
@@ -66,10 +66,13 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(plan_of, spark, sa
     assert plan.count("from_json(") == 1 and "merchant_name" not in plan
 
 
-@pytest.mark.parametrize("join", [lookup, lookup_few])
-def test_a_lookup_in_an_aggregate_splits_the_hot_key(plan_of, spark, one_hot_key, join):
+@pytest.mark.parametrize("narrowed", [False, True])
+def test_a_lookup_in_an_aggregate_splits_the_hot_key(plan_of, spark, one_hot_key, narrowed):
+    totals = one_hot_key.groupBy("key").count()
+    if narrowed:
+        totals = matching(totals, one_hot_key, ["key"])
     with settings(spark, LIKE_A_CLUSTER):
-        joined = join(one_hot_key, one_hot_key.groupBy("key").count(), ["key"]).agg(F.max(F.hash("*")))
+        joined = lookup(one_hot_key, totals, ["key"]).agg(F.max(F.hash("*")))
         joined.collect()
         assert "skew=true" in plan_of(joined)
 

@@ -49,6 +49,13 @@ def test_a_later_build_merges_the_lookback_and_a_catch_up_repairs_the_rest(store
     assert_same_table(store.facts.read(), marts.transaction_facts(store.raw.read()))
 
 
+def test_a_build_after_an_empty_one_takes_the_whole_history(store):
+    store.facts.replace(marts.transaction_facts(store.raw.read()))
+    add(store.raw, store, payment("old", 1, 1))
+    build_warehouse(store, RUN_DATE)
+    assert states(store.facts) == [("old", 1, True)]
+
+
 def test_refreshing_touched_days_equals_a_full_summary(store):
     summary = store.table("daily_revenue_summary")
     add(store.raw, store, payment("a", 1, 1), payment("b", 2, 2), payment("c", None, 2))

@@ -10,94 +10,148 @@ from tillwater.sources.store import Store
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, revenue and fraud for every combination of category, method, device and state."""
+    """Volume, revenue and fraud for every combination of category, method, device and state.
+
+    Dashboards can read any slice without a scan. Currencies stay apart, and ``level_id`` tells totals from nulls.
+    """
     return revenue.cube(read_raw(spark, data_dir))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Successful revenue by currency and day, with seven-day total, month to date and weekly growth."""
+    """Successful revenue by currency and day, with seven-day total, month to date and weekly growth.
+
+    Periods follow the calendar, so a day without revenue adds nothing and shifts nothing.
+    """
     return revenue.trend(read_raw(spark, data_dir))
 
 
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten merchants with the most successful revenue in each month, currency and category."""
+    """The ten merchants with the most successful revenue in each month, currency and category.
+
+    Each comes with its share of the group's revenue, which shows how much rests on a few merchants.
+    """
     return revenue.leading_merchants(read_raw(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each weekly cohort keep paying in later weeks."""
+    """How many customers of each weekly cohort keep paying in later weeks.
+
+    A cohort is the customers whose first successful payment fell in the same week, from Monday on.
+    """
     return revenue.weekly_retention(read_raw(spark, data_dir))
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How payments move between statuses, including reversals and stale resends."""
+    """How payments move between statuses, including reversals and stale resends.
+
+    One row per pair of statuses. A move from a final status back to pending means that a settlement was undone.
+    """
     return settlement.transitions(read_raw(spark, data_dir))
 
 
 def settlement_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long pending payments take to settle, by payment method."""
+    """How long pending payments take to settle, by payment method.
+
+    The share settled within 72 hours tells whether the nightly lookback is long enough for that method.
+    """
     return settlement.lag_by_method(read_raw(spark, data_dir))
 
 
 def stuck_pending(spark: SparkSession, data_dir: str, run_date: date = date(2024, 12, 30)) -> DataFrame:
-    """Payments that are still pending, and too old for a nightly merge to correct."""
+    """Payments that are still pending, and too old for a nightly merge to correct.
+
+    One row per transaction, as a work list for operations.
+    """
     return settlement.stuck_payments(read_raw(spark, data_dir), run_date)
 
 
 def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish how each payment compares with the bank's settlement lines."""
+    """Publish how each payment compares with the bank's settlement lines.
+
+    One row per transaction that succeeded or that the bank names: 'matched', or the first kind of mismatch.
+    """
     return bank.publish_reconciliation(Store.temporary(spark), *_raw_and_bank_lines(spark, data_dir))
 
 
 def bank_settlement_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days the bank takes to pay out successful payments, by payment method."""
+    """How many days the bank takes to pay out successful payments, by payment method.
+
+    One row per method and number of days, with the share paid out by then, for planning cash flow.
+    """
     return bank.payout_delays(*_raw_and_bank_lines(spark, data_dir))
 
 
 def daily_settlement_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much booked money the bank has yet to pay out, by currency and day."""
+    """How much booked money the bank has yet to pay out, by currency and day.
+
+    A balance that keeps rising means that payments go unsettled or are paid short.
+    """
     return bank.running_balance(*_raw_and_bank_lines(spark, data_dir))
 
 
 def merchant_refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each merchant's payments the bank refunds, and how much money that is."""
+    """How many of each merchant's payments the bank refunds, and how much money that is.
+
+    One row per merchant and currency. Many refunds are an early sign of a troubled merchant.
+    """
     return bank.refunds_by_merchant(*_raw_and_bank_lines(spark, data_dir))
 
 
 def failure_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five commonest reasons why payments fail, for each payment method."""
+    """The five commonest reasons why payments fail, for each payment method.
+
+    Reasons are free text, so they are grouped by their first line, whatever its case and padding.
+    """
     return failures.commonest_reasons(read_raw(spark, data_dir))
 
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each failed payment with its successful retry within ten minutes, if there was one."""
+    """Each failed payment with its successful retry within ten minutes, if there was one.
+
+    A retry has the same customer, merchant, currency and amount. Failures without one are lost revenue.
+    """
     return failures.retries(read_raw(spark, data_dir))
 
 
 def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers charged twice within a minute under different transaction ids."""
+    """Customers charged twice within a minute under different transaction ids.
+
+    Deduplication by id cannot catch these. One row per repeated charge, which is a candidate for a refund.
+    """
     return failures.repeated_charges(read_raw(spark, data_dir))
 
 
 def daily_uniques_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of each day's distinct customers, merchants and transactions."""
+    """Estimates of each day's distinct customers, merchants and transactions.
+
+    They are within a few percent of the true counts, and need no shuffle of the ids.
+    """
     return sketches.daily_uniques(read_raw(spark, data_dir))
 
 
 def rolling_active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a customer sketch per day, and estimate weekly, monthly and all-time actives from them."""
+    """Store a customer sketch per day, and estimate weekly, monthly and all-time actives from them.
+
+    One row per day. Sketches can be combined, so no period needs the history to be read again.
+    """
     table = Store.temporary(spark).table(sketches.CUSTOMER_SKETCHES)
     sketches.add_customer_sketches(table, read_raw(spark, data_dir))
     return sketches.active_customers(table.read())
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of typical and extreme payment sizes for each merchant and currency."""
+    """Estimates of typical and extreme payment sizes for each merchant and currency.
+
+    Each is a real amount close to the wanted position, which is enough for setting limits.
+    """
     return sketches.amount_quantiles(read_raw(spark, data_dir))
 
 
 def heavy_hitters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The merchants, customers and addresses that hold about half a percent of the traffic or more."""
+    """The merchants, customers and addresses that hold about half a percent of the traffic or more.
+
+    They are found without counting every value, and are the keys that would skew a careless job.
+    """
     return sketches.heavy_hitters(read_raw(spark, data_dir))
 
 

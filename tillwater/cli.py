@@ -1,9 +1,11 @@
 """The command line. It exits with 0 on success, 1 if a job or a check fails, and 2 on wrong usage."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from textwrap import indent
 
 from pyspark.sql import SparkSession
 
@@ -128,7 +130,7 @@ def _add_lake_commands(command: Callable) -> None:
 def _add_report_commands(command: Callable) -> None:
     queries = named_queries()
     query = command("query", commands.query)
-    query.epilog = "queries:\n" + "\n".join(f"  {name}\n      {run.__doc__}" for name, run in queries.items())
+    query.epilog = "\n\n".join(f"{name}\n{indent(inspect.getdoc(run), '    ')}" for name, run in queries.items())
     query.add_argument("name", choices=queries, metavar="NAME")
     query.add_argument("--data", metavar="FOLDER", help="an export to read instead of the store")
     _add_pairs(query, "--set", "give the query an argument, such as run_date=2025-01-31")

@@ -27,7 +27,6 @@ from tillwater.sources.card_history import CELLS, read_header, read_lines
 from tillwater.sources.jdbc import append_to_database
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
-from tillwater.sources.tables import MissingTableError
 from tillwater.sources.topic import FileTopic, KafkaTopic
 from tillwater.streaming import dedup, facts, metrics, risk, sessions, settlements, velocity
 from tillwater.streaming.ingest import IngestSettings, start_ingest
@@ -58,8 +57,7 @@ def stream(store: Store, options: Namespace) -> None:
 
 def load(store: Store, options: Namespace) -> None:
     """Load the lake's new dates into the raw table, and audit the attempt."""
-    if not store.lake.version():
-        raise MissingTableError(f"There is no lake at {store.lake.path}.")
+    store.lake.published()
     if options.late_rows:
         load_late_rows(store, options.lookback_days)
     else:

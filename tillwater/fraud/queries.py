@@ -7,40 +7,64 @@ from tillwater.sources.dataset import read_raw
 
 
 def customer_velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every payment with its customer's activity in the hour, day and week before it."""
+    """Every payment with its customer's activity in the hour, day and week before it.
+
+    Only strictly earlier payments count, so a rule tried on these features sees what it would have seen live.
+    """
     return customers.velocity_features(read_raw(spark, data_dir))
 
 
 def location_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A customer's consecutive payments from different states within an hour."""
+    """A customer's consecutive payments from different states within an hour.
+
+    One row per later payment of such a pair. Few people travel that fast, so the account may be in other hands.
+    """
     return customers.place_changes(read_raw(spark, data_dir))
 
 
 def merchant_fraud_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a merchant's fraud rate passes ten percent and doubles its recent level."""
+    """Days on which a merchant's fraud rate passes ten percent and doubles its recent level.
+
+    The recent level is that of the 28 days before. A day needs three frauds, which keeps tiny merchants quiet.
+    """
     return merchants.fraud_spikes(read_raw(spark, data_dir))
 
 
 def merchant_amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments far above what is usual for their merchant and currency."""
+    """Payments far above what is usual for their merchant and currency.
+
+    The limit comes from exact quartiles, which the outliers themselves cannot drag up. A group needs 20 payments.
+    """
     return merchants.amount_outliers(read_raw(spark, data_dir))
 
 
 def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each merchant's customers suffer fraud soon after paying there, a sign of a breach."""
+    """How often each merchant's customers suffer fraud soon after paying there, a sign of a breach.
+
+    One row per merchant. A ``lift`` well above 1 marks a place where payment details may have been stolen.
+    """
     return merchants.breach_suspects(read_raw(spark, data_dir))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of accounts connected through shared e-mails or addresses, to expose fraud rings."""
+    """Groups of accounts connected through shared e-mails or addresses, to expose fraud rings.
+
+    One row per customer. Chains of any length count, but not identifiers that over ten customers use.
+    """
     return network.customer_groups(read_raw(spark, data_dir))
 
 
 def fraud_link_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many shared identifiers lie between each customer and the nearest with a fraud history."""
+    """How many shared identifiers lie between each customer and the nearest with a fraud history.
+
+    One row per customer; null if no such customer can be reached. Near accounts deserve review first.
+    """
     return network.distance_to_fraud(read_raw(spark, data_dir))
 
 
 def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers and merchants scored by their exposure to known fraud through who pays whom."""
+    """Customers and merchants scored by their exposure to known fraud through who pays whom.
+
+    One row per customer and per merchant. The scores add up to 1 if there is any fraud.
+    """
     return network.spread_risk(read_raw(spark, data_dir))

@@ -14,43 +14,67 @@ TRAINING_ENDS = date(2024, 12, 16)
 
 
 def fraud_model(spark: SparkSession, data_dir: str, split: date = TRAINING_ENDS) -> DataFrame:
-    """Learn fraud from the payments before ``split``, and score the later ones."""
+    """Learn fraud from the payments before ``split``, and score the later ones.
+
+    One row per later payment, with its label beside its probability of fraud, so the model can be assessed.
+    """
     return _backtest(spark, data_dir, outcomes.FRAUD, split).select("transaction_id", "is_fraud", "score")
 
 
 def fraud_threshold_report(spark: SparkSession, data_dir: str, split: date = TRAINING_ENDS) -> DataFrame:
-    """Flagged payments, precision and recall of the fraud score at each cut-off."""
+    """Flagged payments, precision and recall of the fraud score at each cut-off.
+
+    One row per step of five percent, for weighing the load on reviews against the fraud that slips through.
+    """
     return outcomes.threshold_report(_backtest(spark, data_dir, outcomes.FRAUD, split))
 
 
 def payment_failure_model(spark: SparkSession, data_dir: str, split: date = TRAINING_ENDS) -> DataFrame:
-    """Learn which payments fail from those before ``split``, and score the later ones."""
+    """Learn which payments fail from those before ``split``, and score the later ones.
+
+    A payment with a high probability of failure can be steered to another method.
+    """
     scored = _backtest(spark, data_dir, outcomes.FAILURE, split)
     return scored.select("transaction_id", F.col("label").alias("failed"), "score")
 
 
 def fraud_label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days pass before fraud is labelled, and so how old payments should be before training on them."""
+    """How many days pass before fraud is labelled, and so how old payments should be before training on them.
+
+    One row per payment method and number of days, with the share of frauds labelled by then.
+    """
     return monitoring.label_delays(read_raw(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str, split: date = TRAINING_ENDS) -> DataFrame:
-    """How far each week's payments from ``split`` on have moved away from those that the models learned from."""
+    """How far each week's payments from ``split`` on have moved away from those that the models learned from.
+
+    One row per week and feature. Rising drift means that the models should be trained again.
+    """
     return monitoring.weekly_drift(read_raw(spark, data_dir), split)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four segments of customers, by activity, payment size, night-time use and success."""
+    """Four segments of customers, by activity, payment size, night-time use and success.
+
+    One row per customer with those measures, so that each segment can be described and addressed.
+    """
     return segments.segment_customers(read_raw(spark, data_dir))
 
 
 def daily_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2024, 12, 23)) -> DataFrame:
-    """A week's forecast of daily payments for each method, beside what happened."""
+    """A week's forecast of daily payments for each method, beside what happened.
+
+    It serves capacity and settlement planning, and learns only from the days before ``first_day``.
+    """
     return forecast.forecast_week(materialize(forecast.daily_volumes(read_raw(spark, data_dir))), first_day)
 
 
 def unlabeled_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All payments ranked by how unusual they are, to surface kinds of fraud that no label covers."""
+    """All payments ranked by how unusual they are, to surface kinds of fraud that no label covers.
+
+    Each names its strongest signal, such as an amount far above the merchant's usual, as a starting point for review.
+    """
     return anomalies.rank_anomalies(read_raw(spark, data_dir))
 
 

@@ -9,47 +9,74 @@ from tillwater.sources.store import Store
 
 
 def stg_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid raw rows with typed amounts and times, a success flag and a size class."""
+    """Valid raw rows with typed amounts and times, a success flag and a size class.
+
+    Every copy stays. A value that cannot be typed becomes null, so one bad row never fails a build.
+    """
     return staging.staged_transactions(read_raw(spark, data_dir))
 
 
 def stg_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every merchant that the raw table names, with its surrogate key."""
+    """Every merchant that the raw table names, with its surrogate key.
+
+    One row per name and category, compared exactly. The key is a hash of both, so it is stable across builds.
+    """
     return staging.staged_merchants(read_raw(spark, data_dir))
 
 
 def int_transactions_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged transactions with merchant key, calendar parts and time of day."""
+    """Staged transactions with merchant key, calendar parts and time of day.
+
+    One row per valid raw row. This is the common base of the marts.
+    """
     return staging.enriched_transactions(read_raw(spark, data_dir))
 
 
 def latest_transaction_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table without resends and superseded updates, and how many copies each row stands for."""
+    """The raw table without resends and superseded updates, and how many copies each row stands for.
+
+    One row per transaction: the valid copy that was ingested last, whatever its status.
+    """
     return staging.latest_copies(staging.transaction_copies(read_raw(spark, data_dir)), copies=F.count("*"))
 
 
 def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the fact table in full: each transaction once, in its latest state."""
+    """Publish the fact table in full: each transaction once, in its latest state.
+
+    It is partitioned by transaction date, which lets reports and later merges touch only the days they need.
+    """
     return Store.temporary(spark).facts.replace(marts.transaction_facts(read_raw(spark, data_dir))).read()
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the customer dimension, with spending, success and fraud history."""
+    """Publish the customer dimension, with spending, success and fraud history.
+
+    One row per id, name and e-mail, so a customer whose details changed has several. Every valid copy counts.
+    """
     return Store.temporary(spark).publish("dim_customers", marts.customer_dimension(read_raw(spark, data_dir)))
 
 
 def dim_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the merchant dimension, with revenue, success rate and fraud rate."""
+    """Publish the merchant dimension, with revenue, success rate and fraud rate.
+
+    One row per name and category. Every valid copy counts, and rates are percentages.
+    """
     return Store.temporary(spark).publish("dim_merchants", marts.merchant_dimension(read_raw(spark, data_dir)))
 
 
 def daily_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each day's volume, revenue, success, fraud and payment methods; return them by date."""
+    """Publish each day's volume, revenue, success, fraud and payment methods; return them by date.
+
+    Every valid copy counts, whatever its status or currency. Undated rows form a last row without a date.
+    """
     summary = Store.temporary(spark).publish("daily_revenue_summary", marts.daily_summary(read_raw(spark, data_dir)))
     return summary.orderBy(F.asc_nulls_last("transaction_date"))
 
 
 def customer_detail_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish dated versions of each customer's name and e-mail."""
+    """Publish dated versions of each customer's name and e-mail.
+
+    Unlike the customer dimension, this has exactly one current row per customer, and so is safe to join to.
+    """
     versions = history.customer_versions(read_raw(spark, data_dir))
     return Store.temporary(spark).publish("customer_detail_history", versions)

@@ -31,11 +31,6 @@ def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFram
     return table.join(rows.select(*keys).distinct(), list(keys), "semi").select(*table.columns)
 
 
-def lookup_few(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left ``lookup`` of a batch in a far larger ``table``, which a plain outer join would move whole."""
-    return lookup(rows, matching(table, rows, keys), keys)
-
-
 def known_keys(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of ``rows`` that occur in ``history``, which may be far larger and repeat keys."""
     return matching(history.select(*keys).distinct(), rows, keys)

@@ -46,7 +46,7 @@ def build_warehouse(
     models = {name: define(raw) for name, define in VIEWS.items()}
 
     def publish_facts() -> DataFrame:
-        if full_refresh or not store.facts.version():
+        if full_refresh or store.facts.snapshot().is_blank:
             return store.facts.replace(marts.transaction_facts(raw)).read()
         today = run_date or wall_clock().date()
         recent = _partitions_from(raw, today - timedelta(days=lookback_days))
@@ -81,7 +81,7 @@ def merge_arrivals(facts: Table, raw: DataFrame, ingested_since: date | datetime
     This repairs what the lookback missed, without rebuilding the table.
     """
     arrivals = raw.where(F.col("ingestion_timestamp") >= moment(ingested_since))
-    return upsert(facts, marts.transaction_facts(arrivals), ["transaction_id"])
+    return upsert(facts.published(), marts.transaction_facts(arrivals), ["transaction_id"])
 
 
 def changes_between(facts: Table, old_version: int, new_version: int | None = None) -> DataFrame:
@@ -105,7 +105,8 @@ def refresh_summary_days(
         dates = [day for (day,) in days.dropna().collect()]
         dated = dated.where(partition_date().isNull() | partition_date().isin(dates))
     # One row per date, so the calendar bounds this broadcast.
-    upsert(summary, marts.daily_summary(lookup(dated, F.broadcast(days), days.columns, "semi")), days.columns)
+    touched = lookup(dated, F.broadcast(days), days.columns, "semi")
+    upsert(summary.published(), marts.daily_summary(touched), days.columns)
     return days
 
 

@@ -26,19 +26,28 @@ LOADER_TABLES = ("lake_transactions", "raw_transactions", "load_audit")
 
 
 def initial_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty warehouse from the whole lake, and return the audit log that this opens."""
+    """Fill an empty warehouse from the whole lake, and return the audit log that this opens.
+
+    This is the first start, or the way back after the warehouse was lost. Undated rows are loaded too.
+    """
     store = working_copy(spark, data_dir, "lake_transactions")
     load.load_new_dates(store)
     return store.audit.read().drop("error_message", "duration_seconds")
 
 
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the lake's dates after the audited watermark, and return the rows appended."""
+    """Load the lake's dates after the audited watermark, and return the rows appended.
+
+    One row per transaction of those dates, its latest copy. The cost follows the new data, not the history.
+    """
     return load.load_new_dates(working_copy(spark, data_dir, *LOADER_TABLES)).rows
 
 
 def late_rows_catchup_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load recent transactions that the raw table lacks, and tell which the watermark had passed."""
+    """Load recent transactions that the raw table lacks, and tell which the watermark had passed.
+
+    It looks three days back, because rows that come late for a loaded date are otherwise never loaded.
+    """
     loaded = load.load_late_rows(working_copy(spark, data_dir, *LOADER_TABLES))
     return loaded.rows.select(
         "transaction_id",
@@ -52,7 +61,10 @@ def late_rows_catchup_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build all seven models, and return the control totals of what was published."""
+    """Build all seven models, and return the control totals of what was published.
+
+    One row per model. The views of transactions, the dimensions and the summary must agree in count and money.
+    """
     return build.model_totals(build.build_warehouse(working_copy(spark, data_dir, "raw_transactions")))
 
 
@@ -61,7 +73,11 @@ def fact_incremental_merge(
     data_dir: str,
     run_dates: Sequence[date] = (date(2024, 12, 28), date(2024, 12, 29), date(2024, 12, 30)),
 ) -> DataFrame:
-    """The fact table after a series of nightly merges, each seeing what was ingested before its date."""
+    """The fact table after a series of nightly merges, each seeing what was ingested before its date.
+
+    The first run takes everything. Later ones take payments of the last three days, which is how settlements correct
+    pending payments without a rebuild.
+    """
     raw, facts = read_raw(spark, data_dir), Store.temporary(spark).facts
     for run_date in run_dates:
         build.merge_facts(facts, build.ingested_before(raw, run_date), run_date)
@@ -69,14 +85,20 @@ def fact_incremental_merge(
 
 
 def fact_catchup_merge(spark: SparkSession, data_dir: str, last_build: date = date(2024, 12, 27)) -> DataFrame:
-    """Bring the fact table of ``last_build`` fully up to date, including changes older than the lookback."""
+    """Bring the fact table of ``last_build`` fully up to date, including changes older than the lookback.
+
+    The result equals a full rebuild, but only the rows ingested since are deduplicated and merged.
+    """
     return _facts_in_two_versions(spark, data_dir, last_build).read()
 
 
 def daily_summary_incremental(
     spark: SparkSession, data_dir: str, last_refresh: date = date(2024, 12, 29)
 ) -> DataFrame:
-    """Bring the daily summary of ``last_refresh`` up to date, and mark the days that had to be redone."""
+    """Bring the daily summary of ``last_refresh`` up to date, and mark the days that had to be redone.
+
+    One row per day, equal to a full refresh. Only days that a newly ingested row belongs to are computed again.
+    """
     raw, summary = read_raw(spark, data_dir), Store.temporary(spark).table("daily_revenue_summary")
     summary.replace(marts.daily_summary(build.ingested_before(raw, last_refresh)))
     days = build.refresh_summary_days(summary, raw, last_refresh)
@@ -85,17 +107,26 @@ def daily_summary_incremental(
 
 
 def fact_version_changes(spark: SparkSession, data_dir: str, last_build: date = date(2024, 12, 23)) -> DataFrame:
-    """Publish the fact table as of ``last_build`` and as of now, and list what changed."""
+    """Publish the fact table as of ``last_build`` and as of now, and list what changed.
+
+    One row per inserted or updated transaction with its old and new values, as a feed for downstream copies.
+    """
     return build.changes_between(_facts_in_two_versions(spark, data_dir, last_build), old_version=1)
 
 
 def nightly_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the lake, load, build and test, and return the run's report."""
+    """Check the lake, load, build and test, and return the run's report.
+
+    One row per reported quantity. Failing tests fail the run but leave the marts published.
+    """
     return run_nightly(working_copy(spark, data_dir, *LOADER_TABLES), retry_pause=1).report
 
 
 def card_history_backfill(spark: SparkSession, data_dir: str, run_epoch: int = 1_735_689_600) -> DataFrame:
-    """Backfill the lake from the card export, and return what was stored for each line."""
+    """Backfill the lake from the card export, and return what was stored for each line.
+
+    Lines pass the same validation as live messages, so history and live data can be analysed together.
+    """
     store = Store.temporary(spark)
     lake.backfill_card_history(store, read_table(spark, data_dir, "card_history"), run_epoch)
     line_no = F.col("kafka_offset").alias("line_no")
@@ -103,7 +134,10 @@ def card_history_backfill(spark: SparkSession, data_dir: str, run_epoch: int = 1
 
 
 def topic_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry the topic through ingest, load and build, and return the published daily summary."""
+    """Carry the topic through ingest, load and build, and return the published daily summary.
+
+    It starts from nothing and exercises every layer. The load keeps one copy, so each transaction counts once.
+    """
     store = _ingested_topic(spark, data_dir, IngestSettings(broker_clock=True))
     load.load_new_dates(store)
     return build.build_warehouse(store)["daily_revenue_summary"].orderBy(F.asc_nulls_last("transaction_date"))
@@ -112,7 +146,10 @@ def topic_to_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_replay(
     spark: SparkSession, data_dir: str, since: date = date(2025, 1, 10), version: str = "1.1"
 ) -> DataFrame:
-    """Ingest the topic, process it again from ``since`` under a new version, and return the lake."""
+    """Ingest the topic, process it again from ``since`` under a new version, and return the lake.
+
+    This is the remedy after a bug in the ingest. Each message keeps exactly one row, marked with its version.
+    """
     store = _ingested_topic(spark, data_dir, IngestSettings())
     lake.replay(store, exported_topic(data_dir).read(spark), since, version)
     return store.lake.read().select(
@@ -121,7 +158,10 @@ def topic_replay(
 
 
 def dead_letter_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the topic, rescue the rejects whose amount came as text, and list each reject's fate."""
+    """Ingest the topic, rescue the rejects whose amount came as text, and list each reject's fate.
+
+    Only plain positive numbers are read; anything that would need a guess stays in quarantine with its payload.
+    """
     store = _ingested_topic(spark, data_dir, IngestSettings())
     lake.repair_dead_letters(store)
     return lake.repair_outcomes(store)

@@ -18,7 +18,10 @@ LAYERS = ("lake_transactions", "dead_letters", "raw_transactions")
 
 
 def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the declared not-null, uniqueness and relationship tests on the raw and fact tables."""
+    """Run the declared not-null, uniqueness and relationship tests on the raw and fact tables.
+
+    One row per test with its number of failures. A failing test does not stop the others.
+    """
     raw = read_raw(spark, data_dir)
     tested = [test.column for test in constraints.CONSTRAINTS if test.relation == "fact_transactions"]
     facts = materialize(payments(raw, *tested))
@@ -30,14 +33,20 @@ def quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_merchant_facts(
     spark: SparkSession, data_dir: str, dimension_refreshed: date = date(2024, 12, 23)
 ) -> DataFrame:
-    """Current fact rows whose merchant is missing from a dimension that was refreshed earlier."""
+    """Current fact rows whose merchant is missing from a dimension that was refreshed earlier.
+
+    These are the rows that a report loses when it joins to a dimension that lags behind.
+    """
     raw = read_raw(spark, data_dir)
     facts = payments(raw, "merchant_id", "merchant_name", "merchant_category", "ingestion_timestamp")
     return constraints.orphans(facts, merchant_dimension(ingested_before(raw, dimension_refreshed)), "merchant_id")
 
 
 def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, files and bytes of each date of the lake; fails if the lake holds no data."""
+    """The rows, files and bytes of each date of the lake; fails if the lake holds no data.
+
+    Run it before a load, or to see which dates need compacting.
+    """
     lake = Store(spark, data_dir).lake
     if not lake.version():
         lake = working_copy(spark, data_dir, "lake_transactions").lake
@@ -45,76 +54,118 @@ def lake_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_freshness(spark: SparkSession, data_dir: str, checked_at: datetime = datetime(2025, 1, 6, 1)) -> DataFrame:
-    """Whether lake, dead letters and raw table hold data, and whether it is over two hours old."""
+    """Whether lake, dead letters and raw table hold data, and whether it is over two hours old.
+
+    One row per table, so that a stalled ingest or load is noticed before the dashboards go stale.
+    """
     return ingestion.freshness({name: read_table(spark, data_dir, name) for name in LAYERS}, checked_at)
 
 
 def ingest_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stretch of over two hours in which nothing was ingested, and the backlog after it."""
+    """Every stretch of over two hours in which nothing was ingested, and the backlog after it.
+
+    Where the freshness check looks at the present, this finds the past outages that explain dips in reports.
+    """
     return ingestion.outages(_pooled(spark, data_dir, *LAYERS))
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long messages waited at the broker in each hour, and whether the ingest fell behind."""
+    """How long messages waited at the broker in each hour, and whether the ingest fell behind.
+
+    It fell behind if a message waited over five minutes or a batch found over 10,000 waiting.
+    """
     return ingestion.hourly_lag(_pooled(spark, data_dir, *LAYERS))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of topic offsets that reached neither the lake nor the dead letters."""
+    """Runs of topic offsets that reached neither the lake nor the dead letters.
+
+    The ingest carries on when Kafka has expired unread messages; this shows what was lost.
+    """
     return ingestion.missing_offsets(_pooled(spark, data_dir, "lake_transactions", "dead_letters"))
 
 
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The real causes behind each day's rejected messages, with their share of that day's traffic."""
+    """The real causes behind each day's rejected messages, with their share of that day's traffic.
+
+    All dead letters carry the same error text. A message counts under every rule that it breaks.
+    """
     dead_letters = read_table(spark, data_dir, "dead_letters")
     return ingestion.rejection_causes(dead_letters, read_table(spark, data_dir, "lake_transactions"))
 
 
 def load_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loads that failed or silently brought no rows, and when loading recovered."""
+    """Loads that failed or silently brought no rows, and when loading recovered.
+
+    One row per such attempt, with the next load of the same table that brought rows.
+    """
     return loading.audit_alerts(read_table(spark, data_dir, "load_audit"))
 
 
 def load_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the quality trend by load, flagging loads with more than ten percent fraud."""
+    """Publish the quality trend by load, flagging loads with more than ten percent fraud.
+
+    One row per load, with the count that it reported beside the rows that the raw table holds for it.
+    """
     trend = loading.quality_by_load(read_raw(spark, data_dir), read_table(spark, data_dir, "load_audit"))
     return Store.temporary(spark).publish("load_quality_metrics", trend)
 
 
 def lake_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lake messages that never reached the raw table, and whether a load will still take them."""
+    """Lake messages that never reached the raw table, and whether a load will still take them.
+
+    A message is 'waiting' for the next load, 'skipped' because its date was loaded already, or 'undated'.
+    """
     watermark = audit_state(read_table(spark, data_dir, "load_audit")).watermark
     lake = read_table(spark, data_dir, "lake_transactions")
     return loading.unloaded_messages(lake, read_raw(spark, data_dir), watermark)
 
 
 def summary_fact_tieout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how many rows and how much money resends and updates inflate each day of the summary."""
+    """By how many rows and how much money resends and updates inflate each day of the summary.
+
+    One row per day and currency. It explains why the summary and the fact table disagree.
+    """
     return loading.double_counting(read_raw(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days late first copies and updates arrive, which shows whether the lookback is long enough."""
+    """How many days late first copies and updates arrive, which shows whether the lookback is long enough.
+
+    One row per kind of copy and number of days, with the share that has arrived by then.
+    """
     return loading.arrival_delays(read_raw(spark, data_dir))
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where senders depart from the event schema: unknown keys, missing keys and wrong types."""
+    """Where senders depart from the event schema: unknown keys, missing keys and wrong types.
+
+    Decoding turns these into nulls without a word. One row per issue and field, with when it was seen.
+    """
     return profiling.schema_drift(read_table(spark, data_dir, "payment_messages"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, cardinality, length and dominant value of the raw table's text fields."""
+    """Nulls, blanks, cardinality, length and dominant value of the raw table's text fields.
+
+    One row per field, with exact counts. A dominant value often turns out to be a placeholder.
+    """
     return profiling.text_profile(read_raw(spark, data_dir))
 
 
 def duplicate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why each repeated transaction id repeats: a reload, a resend or a real update."""
+    """Why each repeated transaction id repeats: a reload, a resend or a real update.
+
+    One row per id that fails the raw table's uniqueness test. Only reloads point to a fault of the loader.
+    """
     return profiling.duplicate_causes(read_raw(spark, data_dir))
 
 
 def merchant_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that split one merchant over several rows of the dimension, each with the usual one."""
+    """Spellings that split one merchant over several rows of the dimension, each with the usual one.
+
+    One row per spelling of a name that has several. It can serve as a mapping to clean the names.
+    """
     return profiling.merchant_spellings(read_raw(spark, data_dir))
 
 

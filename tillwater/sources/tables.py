@@ -140,6 +140,12 @@ class Table:
                 newest += step
         return newest
 
+    def published(self) -> "Table":
+        """The table itself, for a job that makes no sense unless it already exists."""
+        if not self.version():
+            raise MissingTableError(f"No table has been published at {self.path}.")
+        return self
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The newest version, or the given one."""
         if version is None:

@@ -16,14 +16,21 @@ from tillwater.streaming.runtime import drain
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decode, validate and stamp every message, and return the lake and dead letters that result."""
+    """Decode, validate and stamp every message, and return the lake and dead letters that result.
+
+    One row per message, resends included. Nothing is discarded: a message that fails validation or is not JSON
+    becomes a dead letter, so that the lake can serve as the point of recovery.
+    """
     store = Store.temporary(spark)
     drain(*ingest.start_ingest(store, _messages(spark, data_dir)))
     return store.ingested()
 
 
 def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid, invalid and fraudulent messages and their amounts, by minute of arrival at the broker."""
+    """Valid, invalid and fraudulent messages and their amounts, by minute of arrival at the broker.
+
+    One row per minute, for watching the ingest's health. Every message counts, and rates are fractions.
+    """
     store = Store.temporary(spark)
     stamped = ingest.IngestSettings(broker_clock=True).apply(_messages(spark, data_dir))
     drain(metrics.start_minute_metrics(store, stamped))
@@ -31,52 +38,76 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue and fraud by event-time hour and currency, with messages up to three days late."""
+    """Revenue and fraud by event-time hour and currency, with messages up to three days late.
+
+    This is the live view of the business. Resends count, and an hour with over ten percent fraud is flagged.
+    """
     store = Store.temporary(spark)
     return _caught_up(store, data_dir, metrics.start_hourly_revenue, metrics.HOURLY_REVENUE).drop("month_start")
 
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct valid event once: resends are dropped, updates pass."""
+    """Each distinct valid event once: resends are dropped, updates pass.
+
+    Two messages are the same event if all 18 decoded fields agree, so consumers see every change once.
+    """
     events = _caught_up(Store.temporary(spark), data_dir, dedup.start_dedup, dedup.DISTINCT_EVENTS)
     return events.select(*EVENT_FIELDS)
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's fact table with all live messages merged in."""
+    """The lake's fact table with all live messages merged in.
+
+    One row per transaction. Unlike the nightly merge, this shows a settlement at once, however old the payment.
+    """
     store = Store.temporary(spark)
     facts.seed_live_facts(store, transaction_facts(read_table(spark, data_dir, "lake_transactions")))
     return _caught_up(store, data_dir, facts.start_fact_upsert, facts.LIVE_FACTS).select(*FACT_COLUMNS)
 
 
 def stream_settlement_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each pending payment settled within 72 hours, is still open, or is overdue."""
+    """Whether each pending payment settled within 72 hours, is still open, or is overdue.
+
+    One row per transaction that was ever pending, so that operations can chase the overdue ones.
+    """
     store = Store.temporary(spark)
     tracked = _caught_up(store, data_dir, settlements.start_settlement_tracking, settlements.SETTLEMENT_OUTCOMES)
     return tracked.select("transaction_id", "pending_at", "settled_at", "outcome")
 
 
 def stream_velocity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customers who made five or more payments within a ten-minute window."""
+    """Customers who made five or more payments within a ten-minute window.
+
+    One row per customer and window; windows start every five minutes. Such bursts suggest a stolen account.
+    """
     store = Store.temporary(spark)
     return _caught_up(store, data_dir, velocity.start_velocity_alerts, velocity.VELOCITY_ALERTS).drop("window_date")
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's sessions of payment attempts, and whether they ended in a payment."""
+    """Each customer's sessions of payment attempts, and whether they ended in a payment.
+
+    A pause of over 30 minutes ends a session. Sessions without a success show customers who gave up.
+    """
     store = Store.temporary(spark)
     return _caught_up(store, data_dir, sessions.start_customer_sessions, sessions.CUSTOMER_SESSIONS).drop("end_date")
 
 
 def stream_risk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid message with its customer's fraud history and its merchant's fraud rate."""
+    """Every valid message with its customer's fraud history and its merchant's fraud rate.
+
+    This gives live rules what the warehouse knows. A new customer has no history, a new merchant no rate.
+    """
     store = Store.temporary(spark)
     risk.publish_risk_tables(store, read_raw(spark, data_dir))
     return _caught_up(store, data_dir, risk.start_risk_lookup, risk.RISK_LOOKUPS).drop("arrival_date")
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid message with its fraud score, from a model trained on the warehouse and saved."""
+    """Every valid message with its fraud score, from a model trained on the warehouse and saved.
+
+    The score is a probability. It never depends on the message's own label or on other messages.
+    """
     store = Store.temporary(spark)
     outcomes.train(store, outcomes.FRAUD, read_raw(spark, data_dir))
     return _caught_up(store, data_dir, risk.start_fraud_scoring, risk.FRAUD_SCORES).drop("arrival_date")

@@ -13,7 +13,7 @@ from tillwater.learning.outcomes import FRAUD
 from tillwater.models.marts import merchant_dimension
 from tillwater.models.staging import enrich
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup_few
+from tillwater.operators.joins import lookup, matching
 from tillwater.schemas import MESSAGE_KEY
 from tillwater.session import run_together
 from tillwater.sources.scratch import cached
@@ -48,8 +48,10 @@ def start_risk_lookup(store: Store, messages: DataFrame, every: float | None = N
     """Append each valid message with its customer's fraud history and its merchant's fraud rate."""
 
     def add_risk(events: DataFrame) -> DataFrame:
-        known = lookup_few(events, store.table(CUSTOMER_RISK).read(), _CUSTOMER)
-        known = lookup_few(known, store.table(MERCHANT_RISK).read(), _MERCHANT)
+        # Only the history that the batch names is joined; an outer join would move all of it.
+        customers = matching(store.table(CUSTOMER_RISK).read(), events, _CUSTOMER)
+        merchants = matching(store.table(MERCHANT_RISK).read(), events, _MERCHANT)
+        known = lookup(lookup(events, customers, _CUSTOMER), merchants, _MERCHANT)
         return known.fillna({"customer_transactions": 0, "has_fraud_history": False}).drop(*_MERCHANT)
 
     fields = ["transaction_id", *_CUSTOMER, *_MERCHANT]
