@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import rows_of
 from tillwater.analytics import revenue
 from tillwater.models import marts, staging
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup, matching
+from tillwater.operators.joins import lookup, narrowed
 from tillwater.operators.ordered import Previous, scan_groups
 from tillwater.session import settings
 from tillwater.sources.dataset import read_raw, read_table
@@ -66,17 +67,27 @@ def test_a_payload_is_parsed_once_however_many_filters_follow(plan_of, spark, sa
     assert plan.count("from_json(") == 1 and "merchant_name" not in plan
 
 
-@pytest.mark.parametrize("narrowed", [False, True])
-def test_a_lookup_in_an_aggregate_splits_the_hot_key(plan_of, spark, one_hot_key, narrowed):
+@pytest.mark.parametrize("narrow", [False, True])
+def test_a_lookup_in_an_aggregate_splits_the_hot_key(plan_of, spark, one_hot_key, narrow):
     totals = one_hot_key.groupBy("key").count()
-    if narrowed:
-        totals = matching(totals, one_hot_key, ["key"])
+    if narrow:
+        totals = narrowed(totals, one_hot_key, ["key"])
     with settings(spark, LIKE_A_CLUSTER):
         joined = lookup(one_hot_key, totals, ["key"]).agg(F.max(F.hash("*")))
         joined.collect()
         assert "skew=true" in plan_of(joined)
 
 
+def test_history_is_narrowed_without_a_shuffle_unless_the_batch_is_too_large(plan_of, spark):
+    batch = spark.range(3).selectExpr("int(nullif(id, 0)) AS key")
+    history = spark.range(1000).selectExpr("nullif(ceil(id / 2), 0) AS key")
+    with settings(spark, LIKE_A_CLUSTER):
+        kept = narrowed(history, batch, ["key"])
+        history_side, _ = plan_of(kept).split("BroadcastExchange")
+    assert "Exchange" not in history_side and rows_of(kept, "key") == [None, 1, 1, 2, 2]
+    assert narrowed(history, batch, ["key"], most_keys=2) is history
+
+
 def test_no_task_of_a_scan_gets_the_whole_hot_key(spark, one_hot_key):
     with settings(spark, LIKE_A_CLUSTER):
         scanned = scan_groups(one_hot_key, ["key"], ["id"], before=Previous(F.col("id")))

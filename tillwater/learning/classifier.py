@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.learning.features import customer_profiles, feature_names, with_features
-from tillwater.operators.joins import matching
+from tillwater.operators.joins import narrowed
 from tillwater.sources.scratch import materialize
 from tillwater.sources.tables import Table
 
@@ -51,8 +51,8 @@ class PaymentClassifier:
         return cls(profiles, learner.fit(_vectors(kinds)), base_rate)
 
     def for_customers_of(self, payments: DataFrame) -> "PaymentClassifier":
-        """The model with just the profiles that a batch of ``payments`` needs, so that the rest are not shuffled."""
-        return replace(self, profiles=matching(self.profiles, payments, ["customer_id"]))
+        """The model with just the profiles that a cached batch of ``payments`` needs; the rest are not shuffled."""
+        return replace(self, profiles=narrowed(self.profiles, payments, ["customer_id"]))
 
     def score(self, payments: DataFrame) -> DataFrame:
         """Add ``score``, the probability of the label, to enriched ``payments``."""

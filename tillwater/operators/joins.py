@@ -1,4 +1,4 @@
-"""Joins against a table that has one row per key."""
+"""Joins that stay balanced on a hot key, and that spare a long history from being shuffled for one batch."""
 
 import operator
 from collections.abc import Sequence
@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most key hashes that are ever broadcast. They take eight bytes each, however long the keys are.
+BROADCAST_KEYS = 5_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` on ``keys``, null matching null. ``how`` is left, inner, semi or anti.
@@ -22,6 +25,19 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
+def narrowed(history: DataFrame, batch: DataFrame, keys: Sequence[str], most_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """``history`` without the rows that cannot match a cached ``batch``, to be joined to it exactly afterwards.
+
+    Hashes of the batch's keys filter the history as it is scanned. A batch with more than
+    ``most_keys`` rows is not broadcast, and leaves all the work to the join.
+    """
+    if batch.count() > most_keys:
+        return history
+    typed_alike = [F.col(key).try_cast(history.schema[key].dataType) for key in keys]
+    wanted = batch.select(F.xxhash64(*typed_alike).alias("_wanted")).distinct()
+    return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+
 def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The part of ``table`` whose keys occur in ``rows``. Here and below, a null key matches nothing.
 

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.operators.joins import absent_from, lookup
+from tillwater.operators.joins import absent_from, lookup, narrowed
 from tillwater.sources.scratch import cached
 from tillwater.sources.tables import WRITE, Snapshot, Table
 
@@ -25,7 +25,8 @@ def upsert(table: Table, updates: DataFrame, key: Sequence[str], newest_by: str
     age = F.col(newest_by) if newest_by else F.lit(None)
     stays = (age >= F.col("_update_age")).eqNullSafe(True).alias("_stays")
     with cached(updates):
-        matched = lookup(base.read(WRITE), updates.select(*key, age.alias("_update_age")), key, "inner")
+        stored = narrowed(base.read(WRITE), updates, key)
+        matched = lookup(stored, updates.select(*key, age.alias("_update_age")), key, "inner")
         with cached(matched.select(*dict.fromkeys([*key, *base.partition_by, WRITE]), stays)) as found:
             winners = lookup(updates, found.where("_stays").select(*key), key, "anti") if newest_by else updates
             stale = found.where("NOT _stays")
@@ -64,7 +65,7 @@ def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapsho
     if base.is_blank:
         return table.append(rows)
     with cached(rows):
-        return table.append(absent_from(rows, base.dates_of(rows).read(), key))
+        return table.append(absent_from(rows, narrowed(base.dates_of(rows).read(), rows, key), key))
 
 
 def _rewrite(table: Table, touched: Snapshot, leaving_keys: DataFrame, arriving: DataFrame) -> Snapshot:

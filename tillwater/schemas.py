@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 LONG = LongType()
+DOUBLE = DoubleType()
 FLAG = BooleanType()
 DATE = DateType()
 TIME = TimestampNTZType()
@@ -38,7 +39,7 @@ EVENT = schema_of(
     customer_email=TEXT,
     merchant_name=TEXT,
     merchant_category=TEXT,
-    amount=DoubleType(),
+    amount=DOUBLE,
     payment_method=TEXT,
     status=TEXT,
     failure_reason=TEXT,
@@ -87,7 +88,7 @@ LOAD_AUDIT = schema_of(
     rows_loaded=LONG,
     status=TEXT,
     error_message=TEXT,
-    duration_seconds=DoubleType(),
+    duration_seconds=DOUBLE,
 )
 
 CARD_HISTORY = schema_of(line_no=LONG, csv_line=TEXT)

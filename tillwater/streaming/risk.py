@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillwater.functions.payments import fraudulent
 from tillwater.learning.classifier import PaymentClassifier
@@ -13,8 +14,8 @@ from tillwater.learning.outcomes import FRAUD
 from tillwater.models.marts import merchant_dimension
 from tillwater.models.staging import enrich
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup, matching
-from tillwater.schemas import MESSAGE_KEY
+from tillwater.operators.joins import lookup, narrowed
+from tillwater.schemas import DATE, DOUBLE, FLAG, INT, LONG, MESSAGE_KEY, TEXT, schema_of
 from tillwater.session import run_together
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
@@ -25,6 +26,12 @@ FRAUD_SCORES = "fraud_scores"
 CUSTOMER_RISK = "customer_risk"
 MERCHANT_RISK = "merchant_risk"
 
+_MESSAGE = schema_of(kafka_partition=LONG, kafka_offset=LONG, transaction_id=TEXT)
+RISK_LOOKUP = schema_of(
+    _MESSAGE, customer_id=TEXT, customer_transactions=LONG, has_fraud_history=FLAG, merchant_fraud_rate=DOUBLE
+)
+FRAUD_SCORE = schema_of(_MESSAGE, is_fraud=INT, score=DOUBLE)
+
 _CUSTOMER = ["customer_id"]
 _MERCHANT = ["merchant_name", "merchant_category"]
 
@@ -48,15 +55,14 @@ def start_risk_lookup(store: Store, messages: DataFrame, every: float | None = N
     """Append each valid message with its customer's fraud history and its merchant's fraud rate."""
 
     def add_risk(events: DataFrame) -> DataFrame:
-        # Only the history that the batch names is joined; an outer join would move all of it.
-        customers = matching(store.table(CUSTOMER_RISK).read(), events, _CUSTOMER)
-        merchants = matching(store.table(MERCHANT_RISK).read(), events, _MERCHANT)
+        customers = narrowed(store.table(CUSTOMER_RISK).read(), events, _CUSTOMER)
+        merchants = narrowed(store.table(MERCHANT_RISK).read(), events, _MERCHANT)
         known = lookup(lookup(events, customers, _CUSTOMER), merchants, _MERCHANT)
-        return known.fillna({"customer_transactions": 0, "has_fraud_history": False}).drop(*_MERCHANT)
+        return known.fillna({"customer_transactions": 0, "has_fraud_history": False})
 
     fields = ["transaction_id", *_CUSTOMER, *_MERCHANT]
     events = valid_events(messages, fields).select(*MESSAGE_KEY, *fields, "kafka_timestamp")
-    return _append_annotated(store, RISK_LOOKUPS, events, add_risk, every)
+    return _append_annotated(store, RISK_LOOKUPS, RISK_LOOKUP, events, add_risk, every)
 
 
 def start_fraud_scoring(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
@@ -64,22 +70,26 @@ def start_fraud_scoring(store: Store, messages: DataFrame, every: float | None =
     model = PaymentClassifier.load(store.table(FRAUD.model_name))
 
     def add_score(payments: DataFrame) -> DataFrame:
-        return model.for_customers_of(payments).score(payments).drop(*PAYMENT_COLUMNS)
+        return model.for_customers_of(payments).score(payments)
 
     kept = [*MESSAGE_KEY, "transaction_id", "is_fraud", "kafka_timestamp", *PAYMENT_COLUMNS]
-    return _append_annotated(store, FRAUD_SCORES, enrich(valid_events(messages)).select(*kept), add_score, every)
+    payments = enrich(valid_events(messages)).select(*kept)
+    return _append_annotated(store, FRAUD_SCORES, FRAUD_SCORE, payments, add_score, every)
 
 
 def _append_annotated(
-    store: Store, name: str, rows: DataFrame, annotate: Callable[[DataFrame], DataFrame], every: float | None
+    store: Store,
+    name: str,
+    columns: StructType,
+    rows: DataFrame,
+    annotate: Callable[[DataFrame], DataFrame],
+    every: float | None,
 ) -> StreamingQuery:
-    def dated(new: DataFrame) -> DataFrame:
-        return annotate(new).withColumn("arrival_date", F.to_date("kafka_timestamp")).drop("kafka_timestamp")
-
-    table = store.table(name, ["arrival_date"]).create(dated(rows).schema)
+    table = store.table(name, ["arrival_date"]).create(schema_of(columns, arrival_date=DATE))
+    arrival_date = F.to_date("kafka_timestamp").alias("arrival_date")
 
     def append(batch: Batch) -> None:
         with cached(batch.rows) as new:
-            batch.append_once(table, dated(new))
+            batch.append_once(table, annotate(new).select(*columns.names, arrival_date))
 
     return start_stream(store, name, rows, append, every)

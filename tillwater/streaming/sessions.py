@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.payments import failed, succeeded
 from tillwater.functions.times import floor_minutes
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import lookup, narrowed
 from tillwater.operators.merge import swap_rows
 from tillwater.schemas import DATE, FLAG, LONG, TEXT, TIME, schema_of
 from tillwater.sources.scratch import cached
@@ -98,7 +98,7 @@ def _within_reach(sessions: Snapshot, new: DataFrame) -> DataFrame:
     """The stored sessions that lie among their customer's new attempts, or within a gap of them."""
     time = F.col("transaction_timestamp")
     reach = new.groupBy(*_CUSTOMER).agg(F.min(time - _GAP).alias("since"), F.max(time + _GAP).alias("until"))
-    recent = sessions.read_since(_first_date(new, time - _GAP), WRITE)
+    recent = narrowed(sessions.read_since(_first_date(new, time - _GAP), WRITE), new, _CUSTOMER)
     overlaps = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
     return lookup(recent, reach, _CUSTOMER, "inner").where(overlaps).select(*recent.columns)
 
@@ -106,7 +106,7 @@ def _within_reach(sessions: Snapshot, new: DataFrame) -> DataFrame:
 def _attempts_of(sessions: DataFrame, attempt_log: Snapshot) -> DataFrame:
     """The logged attempts of ``sessions``, which are consecutive for each customer."""
     spans = sessions.groupBy(*_CUSTOMER).agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
-    recent = attempt_log.read_since(_first_date(sessions, F.col("session_start")))
+    recent = narrowed(attempt_log.read_since(_first_date(sessions, F.col("session_start"))), sessions, _CUSTOMER)
     within = F.col("transaction_timestamp").between(F.col("since"), F.col("until"))
     return lookup(recent, spans, _CUSTOMER, "inner").where(within).select(*recent.columns)
 

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwater.functions.payments import pending, settled
 from tillwater.functions.times import moment
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup, matching
+from tillwater.operators.joins import lookup, matching, narrowed
 from tillwater.operators.merge import swap_rows
 from tillwater.schemas import DATE, TEXT, TIME, TOPIC_ORDER, TOPIC_POSITION, schema_of
 from tillwater.sources.scratch import cached
@@ -75,7 +75,8 @@ def start_settlement_tracking(store: Store, messages: DataFrame, every: float |
                 return
             batch.append_once(settlement_log, _settlements(new))
             # Only this batch can bring an opening forward, so settlements from before it cannot newly match.
-            candidates = _settlements(new).union(logged.read_since(earliest.date())).drop("arrival_date")
+            waiting = narrowed(logged.read_since(earliest.date()), new, _KEY)
+            candidates = _settlements(new).union(waiting).drop("arrival_date")
             last_clock = datetime.fromisoformat(base.notes.get("clock", latest.isoformat()))
             clock = max(last_clock, latest)
             with cached(_to_revisit(base, new, last_clock, clock)) as stale:
@@ -106,4 +107,4 @@ def _to_revisit(outcomes: Snapshot, new: DataFrame, last_clock: datetime, clock:
         & (F.col("outcome") == "OPEN")
         & (F.col("pending_at") < moment(clock - DEADLINE))
     )
-    return matching(stored, new, _KEY).union(expired).distinct()
+    return matching(narrowed(stored, new, _KEY), new, _KEY).union(expired).distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.times import floor_minutes
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import lookup, narrowed
 from tillwater.operators.merge import upsert_within_dates
 from tillwater.schemas import DATE, LONG, TEXT, TIME, schema_of
 from tillwater.sources.scratch import cached
@@ -70,10 +70,12 @@ def start_velocity_alerts(store: Store, messages: DataFrame, every: float | None
 
     def recount(batch: Batch) -> None:
         with cached(batch.rows) as new:
-            earlier = payment_log.snapshot().dates_of(new.select(near_dates)).read()
+            logged = payment_log.snapshot().dates_of(new.select(near_dates))
             batch.append_once(payment_log, new)
-            arrivals = in_windows(new)
-            neighbours = lookup(in_windows(earlier), arrivals.select(*_KEY).distinct(), _KEY, "semi")
-            upsert_within_dates(alerts, busy_windows(arrivals.union(neighbours)), _KEY)
+            activity = in_windows(new)
+            if not logged.is_blank:
+                earlier = narrowed(in_windows(logged.read()), activity, _KEY)
+                activity = activity.union(lookup(earlier, activity.select(*_KEY).distinct(), _KEY, "semi"))
+            upsert_within_dates(alerts, busy_windows(activity), _KEY)
 
     return start_stream(store, VELOCITY_ALERTS, payments, recount, every)
