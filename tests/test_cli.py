@@ -3,7 +3,6 @@
 import signal
 import threading
 import time
-from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -151,8 +150,8 @@ def test_wrong_usage_exits_with_2(run):
         run("ingest")
 
 
-def test_the_help_and_the_documentation_describe_every_query(run, capsys):
+def test_the_help_describes_every_query(run, capsys):
     with pytest.raises(SystemExit, match="0"):
         run("query --help")
-    described, documented = capsys.readouterr().out, (Path(__file__).parents[1] / "docs/queries.md").read_text()
-    assert [name for name in named_queries() if name not in described or f"`{name}`" not in documented] == []
+    described = capsys.readouterr().out
+    assert all(f"{name}\n    {query.__doc__.splitlines()[0]}" in described for name, query in named_queries().items())

@@ -1,6 +1,9 @@
 """Ingesting into the lake, and keeping it up afterwards. The payments are made up for the tests."""
 
+import csv
+import io
 import json
+import random
 import re
 from collections import Counter
 from datetime import date, datetime
@@ -13,14 +16,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.faults import die_after, die_before, interrupted
-from tests.support import ask, assert_same_table, frame, message, rows_of, write_parquet
+from tests.support import ask, assert_same_table, event, frame, message, rows_of, write_parquet
 from tillwater import schemas
 from tillwater.functions.payments import REJECTION_TEXT
 from tillwater.functions.times import wall_clock
+from tillwater.operators.events import decode
 from tillwater.plans import lake
 from tillwater.quality.queries import lake_inventory
 from tillwater.session import settings
-from tillwater.sources.card_history import read_lines
+from tillwater.sources.card_history import card_events, read_lines
 from tillwater.sources.dataset import export_path, read_table
 from tillwater.sources.tables import MissingTableError
 from tillwater.sources.topic import FileTopic
@@ -89,6 +93,17 @@ def test_the_ingest_agrees_with_decoding_each_message_by_hand(spark, data_dir):
     assert all(started <= time <= wall_clock() for name in CLOCKS for time in stored[name].to_pylist())
 
 
+def test_randomly_damaged_payloads_decode_as_they_do_by_hand(spark):
+    # The damage is made up for the test: a few characters give way to a piece of JSON syntax.
+    chance, whole = random.Random(6), json.dumps(event(extra=[1, {"amount": 2}]))
+    pieces = [*'{}[],:"\\ \n0-x', "", "null", "NaN", "\\u00"]
+    cuts = [chance.randrange(len(whole)) for _ in range(5000)]
+    payloads = [whole[:at] + chance.choice(pieces) + whole[at + chance.choice([0, 1, 1, 9]) :] for at in cuts]
+    messages = frame(spark, [{"payload": payload} for payload in payloads], schemas.MESSAGE)
+    expected = pa.Table.from_pylist([decode_by_hand(payload) for payload in payloads], to_arrow_schema(schemas.EVENT))
+    assert_same_table(decode(messages).select(*schemas.EVENT_FIELDS), expected)
+
+
 @pytest.mark.parametrize(
     ("table", "fault"), [("lake_transactions", die_before), ("dead_letters", die_before), ("dead_letters", die_after)]
 )
@@ -148,6 +163,16 @@ def test_csv_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp
         assert rows_of(read_lines(spark, str(tmp_path))) == list(enumerate(lines, 1))
 
 
+def test_any_text_survives_the_round_trip_through_a_csv_cell(spark):
+    chance, written = random.Random(7), io.StringIO()
+    texts = ["".join(chance.choices([*'a ,"\\#\t\u00e9', "NULL"], k=chance.randint(1, 4))) for _ in range(2000)]
+    csv.writer(written).writerows([text] * 10 for text in texts)
+    lines = [{"line_no": number, "csv_line": line} for number, line in enumerate(written.getvalue().splitlines())]
+    events = card_events(frame(spark, lines, schemas.CARD_HISTORY), run_epoch=1)
+    found = rows_of(events, "kafka_offset", "timestamp", "merchant_name", "state")
+    assert found == [(number, text, text, text) for number, text in enumerate(texts)]
+
+
 def test_an_export_is_backfilled_only_once(spark, store, awkward_dir):
     lines = read_table(spark, awkward_dir, "card_history")
     for run_epoch in (1000, 1000, 2000):

@@ -69,7 +69,9 @@ def test_anything_but_one_json_object_decodes_to_nulls(spark):
     whole = '{"city": "Northam", "amount": 1}'
     broken = [None, "", "null", "7", f"[{whole}]", whole[:-1], f"{whole} x", f"{whole},{whole}", f"{whole}]"]
     broken += [whole.replace('"', "'"), whole.replace("1", "Infinity"), whole.replace("1", '1, "other": tru')]
-    assert decoded(spark, [f" {whole}\n", *broken], "city", "amount") == [("Northam", 1.0)] + [(None, None)] * 12
+    broken += [f"{whole},{whole}]}}", f"{whole},7", whole.replace("th", "\n"), whole.replace("th", "\\x")]
+    assert decoded(spark, [f" {whole}\n", *broken], "city", "amount") == [("Northam", 1.0)] + [(None, None)] * 16
+    assert decoded(spark, broken, "amount") == [(None,)] * 16
 
 
 def test_a_field_of_the_wrong_type_is_null_on_its_own(spark):

@@ -1,7 +1,8 @@
 """Strict reading of JSON payloads.
 
-Spark's JSON reader is more forgiving than the event schema: it ignores whatever follows the
-first value, takes the text "NaN" for a number, and accepts single quotes and bare infinities.
+Spark's JSON reader is more forgiving than the event schema: it ignores whatever follows the first
+value, reads on after a broken string, takes the text "NaN" for a number, and accepts single quotes
+and bare infinities.
 """
 
 from collections.abc import Sequence
@@ -29,13 +30,13 @@ def parse_payloads(messages: DataFrame, shape: DataType) -> DataFrame:
     """Add ``sent``: the payload as a struct or map, null unless it is exactly one JSON object."""
     payload = F.col("payload")
     # Inside an array, anything left over after the object is a syntax error or an extra element.
-    wrapped = F.concat(F.lit("["), payload, F.lit(",null]"))
+    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+    envelope = schema_of(items=ArrayType(shape), broken=TEXT)
+    parsed = F.from_json(wrapped, envelope, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
+    whole = F.isnull("_parsed.broken") & (F.size("_parsed.items") == 2) & F.get("_parsed.items", 1).isNull()
     infinite = (payload.contains("INF") | payload.contains("Infinity")) & payload.rlike(_BARE_INFINITY)
-    return (
-        messages.withColumn("_parsed", F.from_json(wrapped, ArrayType(shape), {"allowSingleQuotes": "false"}))
-        .withColumn("sent", F.when((F.size("_parsed") == 2) & ~infinite, F.get("_parsed", 0)))
-        .drop("_parsed")
-    )
+    sent = F.when(whole & ~infinite, F.get("_parsed.items", 0))
+    return messages.withColumn("_parsed", parsed).withColumn("sent", sent).drop("_parsed")
 
 
 def json_type(value: Column) -> Column:

@@ -31,12 +31,12 @@ FAILURE = Outcome("failure_model", "status", lambda: F.when(settled(), failed())
 
 def train(store: Store, outcome: Outcome, raw: DataFrame) -> PaymentClassifier:
     """Learn from every payment whose outcome is known, and save the model in the store."""
-    return _fit_and_save(store, outcome, _examples(outcome, raw))
+    return _fit_and_save(store, outcome, materialize(_examples(outcome, raw).select(*PAYMENT_COLUMNS, "label")))
 
 
 def backtest(store: Store, outcome: Outcome, raw: DataFrame, split: date) -> DataFrame:
     """Learn from the payments before ``split``, save the model, and score the later ones."""
-    examples = _examples(outcome, raw)
+    examples = materialize(_examples(outcome, raw))
     earlier = F.col("transaction_timestamp") < moment(split)
     return _fit_and_save(store, outcome, examples.where(earlier)).score(examples.where(~earlier))
 
@@ -63,7 +63,7 @@ def threshold_report(scored: DataFrame, step_percent: int = 5) -> DataFrame:
 def _examples(outcome: Outcome, raw: DataFrame) -> DataFrame:
     label = outcome.label()
     known = payments(raw, *PAYMENT_COLUMNS, "transaction_timestamp", outcome.column, where=label.isNotNull())
-    return materialize(known.withColumn("label", label))
+    return known.withColumn("label", label)
 
 
 def _fit_and_save(store: Store, outcome: Outcome, examples: DataFrame) -> PaymentClassifier:

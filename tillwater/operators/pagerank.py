@@ -13,6 +13,7 @@ from tillwater.session import run_together
 from tillwater.sources.scratch import cached, materialize
 
 EDGES_PER_BLOCK = 20_000
+_LEAST_PARTITION_EDGES = 50_000
 
 _SCORES = ("score", "next_score")
 
@@ -32,7 +33,8 @@ def two_sided_pagerank(
     if iterations < 2 or iterations % 2:
         raise ValueError("The number of iterations must be even and at least 2.")
     edges = materialize(edges)
-    seed = F.sum("seed") / (edges.agg(F.sum("seed")).first()[0] or 1)
+    edge_count, all_seeds = edges.agg(F.count("*"), F.sum("seed")).first()
+    seed = F.sum("seed") / (all_seeds or 1)
     restart = seed * (1 - damping)
     blocks = F.ceil(F.count("*") / block_edges).alias("blocks")
 
@@ -47,8 +49,9 @@ def two_sided_pagerank(
     numbered = lookup(edges, left_nodes.select(left, F.struct("node", "blocks").alias("one")), [left], "inner")
     numbered = lookup(numbered, right_nodes.select(right, F.struct("node", "blocks").alias("other")), [right], "inner")
     numbered = materialize(numbered.drop(left, right))
+    forth, back = _outgoing(numbered, "one", "other", edge_count), _outgoing(numbered, "other", "one", edge_count)
 
-    with cached(_outgoing(numbered, "one", "other")) as forth, cached(_outgoing(numbered, "other", "one")) as back:
+    with cached(forth), cached(back):
         # The optimizer learns how a cached table is partitioned only once it has been computed.
         run_together(edges.sparkSession, forth.count, back.count)
         start = (F.sum("weight").alias("degree"), seed.alias("score"), restart.alias("next_score"))
@@ -68,9 +71,12 @@ def _number_nodes(edges: DataFrame, side: str, blocks: Column) -> DataFrame:
     return materialize(edges.groupBy(side).agg(blocks).withColumn("node", F.monotonically_increasing_id()))
 
 
-def _outgoing(numbered: DataFrame, sender: str, receiver: str) -> DataFrame:
+def _outgoing(numbered: DataFrame, sender: str, receiver: str, edge_count: int) -> DataFrame:
     """The edges in one direction, partitioned and sorted as their join with the senders' scores needs them."""
     neighbour = F.col(f"{receiver}.node")
     block = F.pmod(F.xxhash64(neighbour), f"{sender}.blocks")
     outgoing = numbered.select(f"{sender}.node", block.alias("block"), neighbour.alias("neighbour"), "weight", "seed")
-    return outgoing.repartition("node", "block").sortWithinPartitions("node", "block")
+    # Every pass runs one task per partition, so a small graph gets few.
+    most = int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(edge_count // _LEAST_PARTITION_EDGES + 1, most)
+    return outgoing.repartition(partitions, "node", "block").sortWithinPartitions("node", "block")

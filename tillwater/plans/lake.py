@@ -61,7 +61,8 @@ def replay(store: Store, messages: DataFrame, since: date | datetime, version: s
     Messages beyond the last one ingested are left to the live ingest, which would store them again.
     """
     partition, offset = ["kafka_partition"], F.col("kafka_offset")
-    starts = materialize(restart_offsets(messages, since))
+    # One row per topic partition, which bounds this broadcast and the next.
+    starts = F.broadcast(materialize(restart_offsets(messages, since)))
     due = lookup(messages, starts, partition, "inner").where(offset >= F.col("first_offset"))
     oldest = due.agg(F.min("kafka_timestamp")).first()[0]
     if oldest is None:
@@ -69,7 +70,7 @@ def replay(store: Store, messages: DataFrame, since: date | datetime, version: s
     # An old row may lie under any date, but its broker time is known, so Parquet skips older files.
     recent = F.col("kafka_timestamp") >= moment(oldest)
     ends = store.ingested().where(recent).groupBy(*partition).agg(F.max(offset).alias("last_offset"))
-    due = lookup(due, materialize(ends), partition, "inner").where(offset <= F.col("last_offset"))
+    due = lookup(due, F.broadcast(ends), partition, "inner").where(offset <= F.col("last_offset"))
     rows = materialize(stamp(decode(due.select(*messages.columns)), utc_now(), version=version))
     for table, part in ((store.lake, accepted), (store.dead_letters, rejected)):
         base = table.snapshot()

@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwater.functions.payments import all_present, merchant_key
 from tillwater.models.marts import merchant_dimension
 from tillwater.models.staging import payments
 from tillwater.plans.audit import audit_state
@@ -37,8 +38,10 @@ def orphan_merchant_facts(
 
     These are the rows that a report loses when it joins to a dimension that lags behind.
     """
-    raw = read_raw(spark, data_dir)
-    facts = payments(raw, "merchant_id", "merchant_name", "merchant_category", "ingestion_timestamp")
+    raw, merchant = read_raw(spark, data_dir), ("merchant_name", "merchant_category")
+    facts = payments(raw, *merchant, "ingestion_timestamp", where=all_present(*merchant)).select(
+        "transaction_id", merchant_key(*merchant).alias("merchant_id"), *merchant, "ingestion_timestamp"
+    )
     return constraints.orphans(facts, merchant_dimension(ingested_before(raw, dimension_refreshed)), "merchant_id")
 
 
