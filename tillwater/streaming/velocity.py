@@ -5,7 +5,7 @@ one entry, and only a watermark, which drops messages, could ever clear them. In
 logs payments by date, and recounts just the windows that a batch touches.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,7 +66,8 @@ def start_velocity_alerts(store: Store, messages: DataFrame, every: float | None
 
     # A window may straddle midnight, so a payment can share one with those of the day before or after.
     time, length = F.col("transaction_timestamp"), timedelta(minutes=WINDOW_MINUTES)
-    near_dates = F.explode(F.array(F.to_date(time - length), F.to_date(time + length))).alias("transaction_date")
+    day_before, day_after = F.to_date(time - length), F.least(F.to_date(time + length), F.lit(date.max))
+    near_dates = F.explode(F.array(day_before, day_after)).alias("transaction_date")
 
     def recount(batch: Batch) -> None:
         with cached(batch.rows) as new:
