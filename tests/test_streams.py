@@ -88,6 +88,12 @@ def test_a_window_across_midnight_alerts_on_its_fifth_distinct_payment(store):
     assert (alert.window_start.isoformat(), alert.transactions, alert.merchants) == ("2025-01-06T23:55:00", 5, 1)
 
 
+def test_a_payment_at_the_end_of_the_calendar_does_not_stop_the_alerts(store):
+    for name in ("first", "second"):
+        sentinel = message(timestamp="9999-12-31T23:59:59", transaction_id=name)
+        assert feed(store, velocity.VELOCITY_ALERTS, [sentinel]).count() == 0
+
+
 def test_a_pending_payment_falls_overdue_as_other_messages_advance_the_clock(store):
     def outcome_after(arrived, name, status):
         news = [message(f"2025-01-{arrived}", transaction_id=name, status=status)]

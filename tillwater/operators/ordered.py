@@ -6,6 +6,7 @@ runs the window within each slice, and completes the results from one summary ro
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwater.operators.joins import lookup
 from tillwater.sources.scratch import materialize
 
-# Unless this setting fixes their size, slices are as large as gives every core a few, within these limits.
+# Slices are sized to give every core a few, within these limits, unless the setting fixes their size.
 SLICE_ROWS_SETTING = "spark.tillwater.sliceRows"
 _SLICES_PER_CORE = 4
 _LEAST_SLICE_ROWS, _MOST_SLICE_ROWS = 5_000, 1_000_000
@@ -29,18 +30,18 @@ Scan = Callable[..., DataFrame]
 
 
 @dataclass(frozen=True)
-class Measure:
+class Measure(ABC):
     """A window function that can be computed slice by slice."""
 
     value: Column
 
+    @abstractmethod
     def over(self, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
         """The window function, as run over the rows of a slice and over the slices of a group."""
-        raise NotImplementedError
 
+    @abstractmethod
     def summary(self, position: Column) -> Column:
         """The aggregate that stands for a whole slice."""
-        raise NotImplementedError
 
     def combine(self, within: Column, across: Column) -> Column:
         """A row's result, from the results within its slice and across slices."""
