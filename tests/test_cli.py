@@ -44,6 +44,19 @@ def test_a_payment_and_a_repaired_one_travel_from_the_topic_to_the_reports(run,
     assert "14.50" in capsys.readouterr().out
 
 
+def test_live_scoring_needs_a_trained_model(run, store, topic):
+    scoring = f"stream fraud_scores --files {topic} --once"
+    store.raw.append(frame(store.spark, [ingested()]))
+    assert [run(line) for line in (scoring, "train fraud", scoring)] == [1, 0, 0]
+    assert rows_of(store.table("fraud_scores").read(), "transaction_id", "score") == [("paid", 0.0)]
+
+
+def test_a_replay_stamps_its_version_on_both_tables(run, store, topic):
+    assert run(f"ingest --files {topic} --once") == 0
+    assert run(f"replay --files {topic} --since 2025-01-06 --processing-version 2.0") == 0
+    assert rows_of(store.ingested(), "is_valid", "processing_version") == [(False, "2.0"), (True, "2.0")]
+
+
 def test_a_live_ingest_stops_cleanly_on_a_signal(run, store, topic):
     usual_handler = signal.getsignal(signal.SIGTERM)
 
