@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -16,6 +18,10 @@ class Folder:
     def _locate(self, name: str = ""):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The folder's full address, with the file system that Spark would pick for it."""
+        return self._system.makeQualified(self._locate()).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         """Whether a file or folder of that name exists."""
         return self._system.exists(self._locate(name))
@@ -60,3 +66,13 @@ class Folder:
         self._system.mkdirs(self._locate(name))
         self._system.deleteOnExit(self._locate(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def briefly(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        made = self.make_temporary(prefix)
+        try:
+            yield made
+        finally:
+            self._system.cancelDeleteOnExit(self._hadoop_path(made))
+            self._system.delete(self._hadoop_path(made), True)

@@ -1,16 +1,27 @@
 """Intermediate results that survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwater.session import settings
 from tillwater.sources.files import Folder
 
+# ``materialize``, or the function that a ``workspace`` offers in its place.
+Keep = Callable[[DataFrame], DataFrame]
+
+# Dense files, and shuffle files that go when their job ends instead of at the next garbage collection.
+FRUGAL = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -32,7 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and it gives the optimizer the true size when it picks a join strategy.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    return _written(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """A block for a job with large intermediate results, which gives their disk space back early.
+
+    It offers a function like ``materialize`` whose tables last only until the block ends.
+    """
+    with settings(spark, FRUGAL), Folder(spark, _shared_folder(spark)).briefly("tillwater") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
