@@ -1,0 +1,97 @@
+"""Sending columns of integers to shards as compressed packets.
+
+A corpus has about as many n-grams as words. As rows they would take several times the space of the
+text in a shuffle. Sorted, packed and compressed they take about four bytes each.
+"""
+
+from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from tillwater.llm.arrays import runs, scramble
+from tillwater.llm.batches import Results, map_tasks
+
+PACKETS = "shard long, packet binary"
+
+# The columns of one packet. They may differ in length.
+Columns = list[np.ndarray]
+
+_MERGE_ROWS = 1 << 20
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Integer columns, each less its minimum and split into byte planes, which compress far better apart."""
+    header, planes = [len(columns)], []
+    for column in columns:
+        least = int(column.min()) if len(column) else 0
+        above = (column.astype(np.int64) - least).astype("<u8")
+        width = (int(above.max(initial=0)).bit_length() + 7) // 8
+        header += [len(column), least, width]
+        planes += [above.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
+    blocks = [np.array(header, "<i8").tobytes(), *planes]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, blocks)))
+    body = [stream.compress(block) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for block in blocks]
+    return b"".join([*body, stream.flush()])
+
+
+def unpack(packet: bytes) -> Columns:
+    """The columns given to ``pack``, as 64-bit integers."""
+    raw = zstandard.decompress(packet)
+    header = np.frombuffer(raw, "<i8", 1 + 3 * int.from_bytes(raw[:8], "little"))
+    columns, position = [], header.nbytes
+    for length, least, width in header[1:].reshape(-1, 3).tolist():
+        above = np.zeros((length, 8), np.uint8)
+        above[:, :width] = np.frombuffer(raw, np.uint8, length * width, position).reshape(width, length).T
+        columns.append(above.view("<i8").ravel() + least)
+        position += length * width
+    return columns
+
+
+def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
+    """An evenly spread number below ``shards`` for each integer key."""
+    return (scramble(keys.astype(np.uint64)) >> 1).astype(np.int64) % shards
+
+
+def deal(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the rising numbers of the rows that go there."""
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
+    for start, length in zip(*runs(shards[order]), strict=True):
+        yield int(shards[order[start]]), order[start : start + length]
+
+
+def map_shards(packets: DataFrame, work: Callable[[int, Iterator[Columns]], Results], schema: str) -> DataFrame:
+    """Shuffle ``packets`` and stream those of each shard through ``work``, in the order of any further columns."""
+
+    def each_shard(batches: Iterator[pa.RecordBatch]) -> Results:
+        for shard, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+            yield from work(shard, (unpack(row["packet"]) for row in rows))
+
+    order = [name for name in packets.columns if name != "packet"]
+    return map_tasks(packets.repartition("shard").sortWithinPartitions(*order), each_shard, schema)
+
+
+def sum_by_key(tables: Iterator[Columns]) -> Columns:
+    """The distinct values of the first column in order, and for each the sums of the other columns.
+
+    Tables are merged as they come, so memory follows the number of keys and not that of rows.
+    """
+    pending, rows, limit = [], 0, _MERGE_ROWS
+    for table in tables:
+        pending.append(table)
+        rows += len(table[0])
+        if rows > limit:
+            pending, rows = [_summed(pending)], 0
+            limit = max(limit, len(pending[0][0]))
+    return _summed(pending)
+
+
+def _summed(tables: list[Columns]) -> Columns:
+    keys, *values = (np.concatenate(parts) for parts in zip(*tables, strict=True))
+    order = np.argsort(keys, kind="stable")
+    starts, _ = runs(keys[order])
+    return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)]
