@@ -157,6 +157,23 @@ def test_the_forecast_continues_trend_and_weekdays_and_ignores_stray_and_later_d
     assert [row[3] for row in week if row[0] == "UPI"] == pytest.approx([10 * (day + 1) for day in range(7)])
 
 
+@pytest.mark.parametrize("odd_week", [-21, -8, -1])
+def test_a_long_history_is_used_and_a_near_empty_week_does_not_bend_the_forecast(spark, odd_week):
+    monday, chance = date(2024, 12, 23), np.random.default_rng(0)
+    days = [day for day in range(-140, 7) if day // 7 != odd_week]
+    counts = {day: int(chance.poisson((500 + day) * (1 + day % 7 / 7))) for day in days}
+    counts |= {7 * odd_week + 2: 1, (date(2001, 1, 1) - monday).days: 1}
+
+    def week_from(counts):
+        rows = [("UPI", monday + timedelta(days=day), count) for day, count in counts.items()]
+        volumes = small_frame(spark, rows, schema_of(payment_method=TEXT, transaction_date=DATE, actual=LONG))
+        return forecast.forecast_week(volumes, monday).toPandas()
+
+    week = week_from(counts)
+    assert (week.forecast - week.actual).abs().sum() <= 0.08 * week.actual.sum()
+    assert week_from(counts | {-140: counts[-140] + 300}).forecast.sum() != pytest.approx(week.forecast.sum())
+
+
 def test_anomaly_scores_find_labelled_fraud_without_seeing_labels(spark, sample_dir):
     ranked = rank_anomalies(read_raw(spark, sample_dir).drop("is_fraud")).toPandas()
     labelled = ranked.merge(ask(sample_dir, "SELECT transaction_id, is_fraud FROM payments").to_pandas())

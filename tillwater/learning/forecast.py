@@ -1,11 +1,11 @@
 """A forecast of daily payments: the trend of weekly totals, shared out by weekday.
 
-The history is first reduced to daily counts, so the model itself works on a few hundred rows.
+The history is first reduced to daily counts, so the model itself works on one row per day and method.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwater.functions.payments import all_present
@@ -15,8 +15,11 @@ from tillwater.sources.scratch import small_frame
 
 _DAY = ["payment_method", "transaction_date"]
 
-# Fewer weeks than this say too little about a trend, so their mean is carried forward instead.
-_WEEKS_FOR_A_TREND = 3
+# Weights that amount to fewer weeks than this say too little about a trend, so the mean is carried forward.
+_WEEKS_FOR_A_TREND = 2.5
+
+# A week weighs this much less than the next, and a sixteenth if it has half or twice the usual total.
+_WEEKLY_DECAY, _OUTLIER_POWER = 0.9, 4
 
 
 def daily_volumes(raw: DataFrame) -> DataFrame:
@@ -24,27 +27,32 @@ def daily_volumes(raw: DataFrame) -> DataFrame:
     return payments(raw, *_DAY, where=all_present(*_DAY)).groupBy(*_DAY).agg(F.count("*").alias("actual"))
 
 
-def forecast_week(volumes: DataFrame, first_day: date, history_weeks: int = 8) -> DataFrame:
+def forecast_week(volumes: DataFrame, first_day: date) -> DataFrame:
     """Each main payment method's ``forecast`` for seven days from ``first_day``, beside its ``actual``.
 
-    Only the ``history_weeks`` before that day are learned from, which also shuts out stray old dates.
+    All earlier dates are learned from. A week weighs less the older it is, and the further its total
+    lies from the usual one, so stray old dates, an outage or a spike hardly bend the trend.
     """
-    week = F.floor(F.datediff("transaction_date", F.lit(first_day)) / 7)
+    week, weight = F.floor(F.datediff("transaction_date", F.lit(first_day)) / 7), F.col("weight")
     weekday = F.dayofweek("transaction_date").alias("weekday")
-    history = volumes.withColumn("week", week).where(F.col("week").between(-history_weeks, -1))
+    history = volumes.withColumn("week", week).where(F.col("week") < 0)
+    weeks = _weighted_weeks(history)
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(weight * value), F.sum(weight))
 
+    x, y = F.col("week"), F.col("weekly")
+    slope = F.try_divide(mean(x * y) - mean(x) * mean(y), mean(x * x) - mean(x) ** 2)
+    enough = F.try_divide(F.sum(weight), mean(weight)) >= _WEEKS_FOR_A_TREND
     # The forecast week is week 0, so the fitted line's intercept is its total.
-    enough = F.count("*") >= _WEEKS_FOR_A_TREND
-    totals = (
-        history.groupBy("payment_method", "week")
-        .agg(F.sum("actual").alias("weekly"))
-        .groupBy("payment_method")
-        .agg(
-            F.when(enough, F.regr_intercept("weekly", "week")).otherwise(F.avg("weekly")).alias("next_week"),
-            F.sum("weekly").alias("all_days"),
-        )
+    totals = weeks.groupBy("payment_method").agg(
+        (mean(y) - F.when(enough, slope).otherwise(0) * mean(x)).alias("next_week"), F.sum(weight * y).alias("all_days")
+    )
+    weekdays = (
+        history.join(weeks, ["payment_method", "week"])
+        .groupBy("payment_method", weekday)
+        .agg(F.sum(weight * F.col("actual")).alias("same_weekday"))
     )
-    weekdays = history.groupBy("payment_method", weekday).agg(F.sum("actual").alias("same_weekday"))
 
     days = [(method, first_day + timedelta(days=ahead)) for method in PAYMENT_METHODS for ahead in range(7)]
     wanted = small_frame(volumes.sparkSession, days, schema_of(payment_method=TEXT, transaction_date=DATE))
@@ -55,3 +63,14 @@ def forecast_week(volumes: DataFrame, first_day: date, history_weeks: int = 8) -
         .join(weekdays.join(totals, "payment_method"), ["payment_method", "weekday"], "left")
         .select(*_DAY, F.coalesce("actual", F.lit(0)).alias("actual"), forecast.alias("forecast"))
     )
+
+
+def _weighted_weeks(history: DataFrame) -> DataFrame:
+    """Each method's ``weekly`` totals with their ``weight``."""
+    weeks = history.groupBy("payment_method", "week").agg(F.sum("actual").alias("weekly"), F.count("*").alias("days"))
+    recency = F.pow(_WEEKLY_DECAY, -F.col("week"))
+    # The usual total is a median in which every day with payments votes for its week, recent days most.
+    votes = F.ceil(recency * F.col("days") * 1_000_000)
+    weeks = weeks.withColumn("usual", F.percentile("weekly", 0.5, votes).over(Window.partitionBy("payment_method")))
+    closeness = F.least("weekly", "usual") / F.greatest("weekly", "usual")
+    return weeks.withColumn("weight", recency * closeness**_OUTLIER_POWER)
