@@ -6,33 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.payments import all_present, fraudulent
+from tillwater.learning.features import PAYMENT_COLUMNS, customer_profiles, feature_names, with_features
 from tillwater.models.staging import payments
 from tillwater.operators.joins import lookup
 from tillwater.operators.quantiles import cumulative_share
 from tillwater.sources.scratch import materialize
 
-WATCHED_COLUMNS = (
-    "payment_method",
-    "merchant_category",
-    "device_type",
-    "state",
-    "currency",
-    "transaction_size",
-    "time_of_day",
-)
-
 
 def weekly_drift(raw: DataFrame, split: date) -> DataFrame:
-    """Per week from ``split`` on and watched ``feature``, its ``drift`` from the payments before ``split``.
+    """Per week from ``split`` on and ``feature`` of the models, its ``drift`` from the payments before ``split``.
 
     Drift is the total variation distance: the share of the week's payments, from 0 to 1, that would
-    need another value for the two periods to look alike. Null counts as a value.
+    need another value for the two periods to look alike. Null counts as a value. As in training,
+    customers' habits are those before ``split``.
     """
     day, period = F.col("transaction_date"), ["week_start", "feature"]
+    paid = materialize(payments(raw, "transaction_date", *PAYMENT_COLUMNS, where=all_present("transaction_date")))
+    featured = with_features(paid, customer_profiles(paid.where(day < split)))
     counts = materialize(
-        payments(raw, "transaction_date", *WATCHED_COLUMNS, where=all_present("transaction_date"))
-        .withColumn("week_start", F.when(day >= split, F.trunc(day, "week")))
-        .unpivot("week_start", list(WATCHED_COLUMNS), "feature", "value")
+        featured.withColumn("week_start", F.when(day >= split, F.trunc(day, "week")))
+        .unpivot("week_start", feature_names(featured), "feature", "value")
         .groupBy(*period, "value")
         .count()
     )
