@@ -6,10 +6,11 @@ and bare infinities.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from tillwater.schemas import EVENT, TEXT, TEXT_FIELDS, schema_of
 
@@ -19,6 +20,7 @@ _NUMERIC_TYPES = {"amount": ("BIGINT", "DECIMAL", "DOUBLE"), "is_fraud": ("BIGIN
 
 # A capital I outside of any string, which can only be the start of INF or Infinity.
 _BARE_INFINITY = r'\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
+_STRING_AFTER_ITS_QUOTE = r'"((?:[^"\\]++|\\.)*+"?)'
 
 
 def as_sent(fields: Sequence[str]) -> StructType:
@@ -27,18 +29,45 @@ def as_sent(fields: Sequence[str]) -> StructType:
 
 
 def parse_payloads(messages: DataFrame, shape: DataType) -> DataFrame:
-    """Add ``sent``: the payload as a struct or map, null unless it is exactly one JSON object."""
-    payload = F.col("payload")
-    # Inside an array, anything left over after the object is a syntax error or an extra element.
-    wrapped = F.concat(F.lit('{"items":['), payload, F.lit(",null]}"))
+    """Add ``sent``: the payload as a struct or map, null unless it is exactly one JSON object.
+
+    A struct ``shape`` must have the field ``amount``.
+    """
+    payload, seal = F.col("payload"), uuid4().hex
+    # Inside an array, anything left over after the object is a syntax error or an extra element. A
+    # payload cannot end that array or start another, because its sender does not know the seal at both ends.
+    wrapped = F.concat(F.lit(f'{{"items":[{{"amount":"{seal}"}},'), payload, F.lit(f',{{"amount":"{seal}"}}]}}'))
     envelope = schema_of(items=ArrayType(shape), broken=TEXT)
     parsed = F.from_json(wrapped, envelope, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"})
-    whole = F.isnull("_parsed.broken") & (F.size("_parsed.items") == 2) & F.get("_parsed.items", 1).isNull()
+    opens, closes = (F.get("_parsed.items", place)["amount"].cast("string") == seal for place in (0, 2))
+    whole = F.isnull("_parsed.broken") & opens & closes
     infinite = (payload.contains("INF") | payload.contains("Infinity")) & payload.rlike(_BARE_INFINITY)
-    sent = F.when(whole & ~infinite, F.get("_parsed.items", 0))
+    sent = F.when(whole & ~infinite, F.get("_parsed.items", 1))
     return messages.withColumn("_parsed", parsed).withColumn("sent", sent).drop("_parsed")
 
 
+def parse_outlines(messages: DataFrame) -> DataFrame:
+    """In place of the payload, its top-level ``keys`` and the ``types`` of their values; null if it is no object.
+
+    Values are read as text, since a variant refuses some that are well formed, such as an object with
+    a repeated key. Every string first gets a leading "s", which tells it from the text of other values.
+    """
+
+    def kind(value: Column) -> Column:
+        return (
+            F.when(value.isNull(), JSON_NULL)
+            .when(value.startswith("s"), JSON_STRING)
+            .when(value.rlike(r"\A-?\d+\z"), "BIGINT")
+            .when(value.rlike(r"\A(?:true|false|\{|\[)"), "OTHER")
+            .otherwise("DOUBLE")
+        )
+
+    marked = messages.withColumn("payload", F.regexp_replace("payload", _STRING_AFTER_ITS_QUOTE, '"s$1'))
+    keys = F.transform(F.map_keys("sent"), lambda key: F.substr(key, F.lit(2)))
+    outlines = {"keys": keys, "types": F.transform(F.map_values("sent"), kind)}
+    return parse_payloads(marked, MapType(TEXT, TEXT)).withColumns(outlines).drop("payload", "sent")
+
+
 def json_type(value: Column) -> Column:
     """The name of the type that a variant was sent as, such as STRING, BIGINT or DECIMAL."""
     return F.substring_index(F.substring_index(F.schema_of_variant(value), "<", 1), "(", 1)

@@ -2,9 +2,8 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
 
-from tillwater.functions.payloads import JSON_NULL, accepted_json_types, json_type, parse_payloads
+from tillwater.functions.payloads import JSON_NULL, accepted_json_types, parse_outlines
 from tillwater.functions.payments import event_fingerprint
 from tillwater.operators.joins import lookup
 from tillwater.schemas import EVENT_FIELDS, LONG, MESSAGE_KEY, TEXT, TEXT_FIELDS, schema_of
@@ -23,8 +22,8 @@ def schema_drift(messages: DataFrame) -> DataFrame:
 
     # Senders use few distinct shapes, so payloads are counted by shape before any shape is examined.
     shapes = (
-        parse_payloads(messages, MapType(TEXT, VariantType()))
-        .groupBy(F.map_keys("sent").alias("keys"), F.transform(F.map_values("sent"), json_type).alias("types"))
+        parse_outlines(messages)
+        .groupBy("keys", "types")
         .agg(
             F.count("*").alias("messages"),
             F.min("kafka_timestamp").alias("first_seen"),
