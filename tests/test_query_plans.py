@@ -78,14 +78,15 @@ def test_a_lookup_in_an_aggregate_splits_the_hot_key(plan_of, spark, one_hot_key
         assert "skew=true" in plan_of(joined)
 
 
-def test_history_is_narrowed_without_a_shuffle_unless_the_batch_is_too_large(plan_of, spark):
+def test_history_is_narrowed_without_a_shuffle_however_large_the_batch_is(plan_of, spark):
     batch = spark.range(3).selectExpr("int(nullif(id, 0)) AS key")
     history = spark.range(1000).selectExpr("nullif(ceil(id / 2), 0) AS key")
     with settings(spark, LIKE_A_CLUSTER):
         kept = narrowed(history, batch, ["key"])
         history_side, _ = plan_of(kept).split("BroadcastExchange")
     assert "Exchange" not in history_side and rows_of(kept, "key") == [None, 1, 1, 2, 2]
-    assert narrowed(history, batch, ["key"], most_keys=2) is history
+    crowded = set(rows_of(narrowed(history, spark.range(1, 101).toDF("key"), ["key"], most_rows=8), "key"))
+    assert crowded >= set(range(1, 101)) and len(crowded) < 250
 
 
 def test_no_task_of_a_scan_gets_the_whole_hot_key(spark, one_hot_key):

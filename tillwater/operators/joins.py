@@ -4,10 +4,10 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most key hashes that are ever broadcast. They take eight bytes each, however long the keys are.
+# The most rows that are ever broadcast to filter a scan. Each holds one or two 64-bit numbers.
 BROADCAST_KEYS = 5_000_000
 
 
@@ -25,17 +25,23 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
-def narrowed(history: DataFrame, batch: DataFrame, keys: Sequence[str], most_keys: int = BROADCAST_KEYS) -> DataFrame:
+def narrowed(history: DataFrame, batch: DataFrame, keys: Sequence[str], most_rows: int = BROADCAST_KEYS) -> DataFrame:
     """``history`` without the rows that cannot match a cached ``batch``, to be joined to it exactly afterwards.
 
-    Hashes of the batch's keys filter the history as it is scanned. A batch with more than
-    ``most_keys`` rows is not broadcast, and leaves all the work to the join.
+    The history is filtered as it is scanned, by a bitmap of the batch's keys that is broadcast as at
+    most ``most_rows`` words. The more distinct keys there are, the more stray rows get through: with
+    the default, 2% at five million keys and 27% at a hundred million.
     """
-    if batch.count() > most_keys:
-        return history
-    typed_alike = [F.col(key).try_cast(history.schema[key].dataType) for key in keys]
-    wanted = batch.select(F.xxhash64(*typed_alike).alias("_wanted")).distinct()
-    return history.join(F.broadcast(wanted), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+    def word_and_bit(*columns: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*columns)
+        place = F.shiftrightunsigned(hashed, 58).cast("int")
+        return F.pmod(hashed, most_rows), F.call_function("shiftleft", F.lit(1).cast("long"), place)
+
+    word, bit = word_and_bit(*[F.col(key).try_cast(history.schema[key].dataType) for key in keys])
+    bitmap = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = word_and_bit(*keys)
+    return history.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "semi")
 
 
 def matching(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
