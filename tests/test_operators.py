@@ -124,6 +124,13 @@ def test_the_least_of_the_nearest_sources_wins(spark):
     assert rows_of(found, "node", "hops", "source") == sorted((node, *best) for node, best in nearest.items())
 
 
+def test_a_chain_of_200_links_is_followed_to_its_end_with_a_plan_that_stays_small(spark):
+    chain = numbers(spark, [(link + end, link) for link in range(200) for end in (0, 1)], "node", "link")
+    found = nearest_sources(chain, numbers(spark, [(0,)], "node"))
+    assert rows_of(found, "node", "hops", "source") == [(node, node, 0) for node in range(201)]
+    assert found._jdf.queryExecution().executedPlan().toString().count("Scan") == 2
+
+
 def test_pagerank_equals_updating_every_node_in_turn_also_when_hubs_are_split(spark):
     chance = random.Random(5)
     pairs = {(chance.choice([0, chance.randrange(20)]), chance.choice([50, 50, 51, 52, 53, 54])) for _ in range(60)}

@@ -5,13 +5,13 @@ link are neighbours, but the pairs are never spelled out. Every iteration is wri
 storage, so plans stay short and a lost executor costs at most the current step.
 """
 
-from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import lookup
-from tillwater.sources.scratch import materialize
+from tillwater.sources.scratch import materialize, scratch_folder, workspace
 
 
 def connected_components(memberships: DataFrame) -> DataFrame:
@@ -29,22 +29,44 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return leaves.union(edges.select("low", "low").distinct())
 
 
-def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
+def nearest_sources(memberships: DataFrame, sources: DataFrame, hops_per_write: int = 5) -> DataFrame:
     """Each ``node`` that can reach one of ``sources``, with the ``hops`` to the nearest ``source``.
 
-    Of equally near sources the least wins. The search advances from all sources at once.
+    Of equally near sources the least wins. The search advances from all sources at once, several
+    hops at a time, and the nodes that it has passed then leave the graph.
     """
-    frontier = materialize(sources.select("node", F.col("node").alias("source")))
-    layers = [frontier]
-    while not frontier.isEmpty():
-        # With their true sizes known, a small frontier and its links are joined without moving the memberships.
-        links = materialize(memberships.join(frontier, "node").groupBy("link").agg(F.min("source").alias("source")))
-        reached = memberships.join(links, "link").groupBy("node").agg(F.min("source").alias("source"))
-        # Links run both ways, so a neighbour seen before lies in one of the last two layers.
-        seen = reduce(DataFrame.union, layers[-2:])
-        frontier = materialize(reached.join(seen, "node", "anti"))
-        layers.append(frontier)
-    return reduce(DataFrame.union, [layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers)])
+    spark, hops = memberships.sparkSession, F.col("hops")
+    frontier = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
+    starts, reader, folder = frontier, spark.read.schema(frontier.schema), scratch_folder(spark)
+    with workspace(spark) as keep:
+        for depth in count(0, hops_per_write):
+            layers = f"{folder}/beyond-{depth}"
+            _advance(memberships, frontier, hops_per_write).where(hops > depth).write.parquet(layers)
+            reached = reader.parquet(layers)
+            passed = frontier.union(reached).where(hops < depth + hops_per_write)
+            frontier = reached.where(hops == depth + hops_per_write)
+            if frontier.isEmpty():
+                return starts.union(reader.parquet(f"{folder}/beyond-*"))
+            memberships = keep(lookup(memberships, passed.select("node"), ["node"], "anti"))
+
+
+def _advance(memberships: DataFrame, frontier: DataFrame, steps: int) -> DataFrame:
+    """The nearest source of each node within so many ``steps`` of the frontier.
+
+    Every step uses the one before just once, so the plan grows in line with the steps, and all of them
+    share the shuffles of the memberships. For that, each node keeps its label through a free link of its own.
+    """
+    own = F.col("is_own")
+    ways = memberships.withColumn("is_own", F.explode(F.lit([False, True]))).select(
+        "node", F.when(~own, F.col("link")).alias("link"), F.when(own, F.col("node")).alias("owner")
+    )
+    labels, best = frontier.select("node", F.struct("hops", "source").alias("label")), F.min("label").alias("label")
+    for _ in range(steps):
+        at_links = lookup(ways, labels, ["node"], "inner").groupBy("link", "owner").agg(best)
+        farther = F.col("label").withField("hops", F.col("label.hops") + F.isnull("owner").cast("int"))
+        arriving = lookup(ways, at_links.withColumn("label", farther), ["link", "owner"], "inner")
+        labels = arriving.groupBy("node").agg(best)
+    return labels.select("node", "label.*")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
