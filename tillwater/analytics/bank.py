@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from tillwater.functions.money import total_or_zero
 from tillwater.functions.payments import all_present, succeeded
 from tillwater.models.staging import payments
+from tillwater.operators.joins import lookup
 from tillwater.operators.quantiles import cumulative_share
 from tillwater.schemas import MONEY_TOTAL
+from tillwater.sources.scratch import materialize
 from tillwater.sources.store import Store
 
+# The bank pays a payment out so many days after it was made.
+PAYOUT_DAYS = (1, 2, 3)
+
 _ID = ["transaction_id"]
 
 
@@ -91,22 +96,91 @@ def refunds_by_merchant(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
 
 
 def running_balance(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
-    """Per currency and day: the money booked, credited and refunded, and all booked so far less all credited."""
-    day = ["currency", "balance_date"]
-    sales = payments(raw, "currency", "transaction_date", "amount", where=succeeded())
-    booked = sales.select("currency", F.col("transaction_date").alias("balance_date"), F.col("amount").alias("booked"))
-    banked = bank_lines.select("currency", F.col("settled_date").alias("balance_date"), "amount")
-    # One row per day, so the window is small.
+    """Per currency and day: the money ``booked`` and ``paid_out``, and all that is ``outstanding`` by then.
+
+    A credit pays out the payment that it names, in that payment's currency and up to its amount, and
+    counts no earlier than the payment's own day. All other credits, and refunds, are shown apart.
+    """
+    is_sale = succeeded() & all_present("transaction_date") & (F.col("amount") > 0)
+    sales = materialize(payments(raw, "currency", "transaction_date", "amount", where=is_sale))
+    lines = bank_lines.groupBy(*_ID, "currency", "settled_date").agg(*_credited_and_refunded())
+    # This window and the last hold one row per day.
+    in_turn = Window.partitionBy(*_ID, "currency").orderBy("settled_date")
+    lines = lines.withColumn("earlier", F.sum("credited").over(in_turn) - F.col("credited"))
+
+    credit, is_known = F.col("credited"), F.col("sale").isNotNull()
+    same_currency = is_known & F.col("currency").eqNullSafe(F.col("sale.currency"))
+    paid_out = F.when(same_currency, F.least(credit, F.greatest(F.col("sale.amount") - F.col("earlier"), F.lit(0))))
+    apart = {
+        "excess_credits": credit - paid_out,
+        "other_currency_credits": F.when(is_known & ~same_currency, credit),
+        "unmatched_credits": F.when(~is_known, credit),
+        "refunded": F.col("refunded"),
+    }
+    columns = ["booked", "paid_out", *apart]
+
+    def movement(day: Column, **amounts: Column) -> Column:
+        money = [F.lit(amounts.get(name)).cast(MONEY_TOTAL).alias(name) for name in columns]
+        return F.struct("currency", day.alias("balance_date"), *money)
+
+    payout_day = F.when(paid_out > 0, F.greatest("settled_date", "sale.transaction_date"))
+    banked = lines.join(sales.select(*_ID, F.struct("*").alias("sale")), _ID, "left").select(
+        F.inline(F.array(movement(payout_day, paid_out=paid_out), movement(F.col("settled_date"), **apart)))
+    )
+    booked = sales.select(F.inline(F.array(movement(F.col("transaction_date"), booked=F.col("amount")))))
     so_far = Window.partitionBy("currency").orderBy("balance_date")
     return (
-        booked.unionByName(banked, allowMissingColumns=True)
+        booked.union(banked)
         .dropna(subset=["balance_date"])
-        .groupBy(*day)
-        .agg(total_or_zero("booked").alias("booked"), *_credited_and_refunded())
-        .withColumn("outstanding", F.sum(F.col("booked") - F.col("credited")).over(so_far).cast(MONEY_TOTAL))
+        .groupBy("currency", "balance_date")
+        .agg(*[total_or_zero(name).alias(name) for name in columns])
+        .withColumn("outstanding", F.sum(F.col("booked") - F.col("paid_out")).over(so_far).cast(MONEY_TOTAL))
+    )
+
+
+def match_stray_credits(raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
+    """Each credit that names no known payment, with the unsettled payments that it could be for.
+
+    A payment is a candidate if amount and currency agree and the credit came one to three days later.
+    A credit is 'matched' only if the two have no other choice, else 'ambiguous' or 'unmatched'. Both
+    sides are counted by amount and day first, so a popular price never multiplies into pairs.
+    """
+    known = materialize(payments(raw, "amount", "currency", "transaction_date", "is_successful"))
+    strays = materialize(lookup(bank_lines.where(F.col("amount") > 0), known.select(*_ID), _ID, "anti"))
+    unsettled = known.where("is_successful").join(bank_lines.select(*_ID).distinct(), _ID, "anti")
+
+    paid, credited = ["amount", "currency", "transaction_date"], ["amount", "currency", "settled_date"]
+    due_dates = F.array(*[F.date_add("transaction_date", days) for days in PAYOUT_DAYS])
+    choices = (
+        unsettled.groupBy(*paid)
+        .agg(F.count("*").alias("payments"), F.min("transaction_id").alias("least_id"))
+        .withColumn("settled_date", F.explode(due_dates))
+        .join(strays.groupBy(*credited).agg(F.count("*").alias("credits")), credited)
+        .withColumn("claims", F.sum("credits").over(Window.partitionBy(*paid)))
+        .groupBy(*credited)
+        .agg(
+            F.sum("payments").alias("candidates"), F.sum("claims").alias("claims"), F.min("least_id").alias("least_id")
+        )
+    )
+    is_certain = (F.col("candidates") == 1) & (F.col("claims") == 1)
+    return lookup(strays, choices, credited).select(
+        "settlement_id",
+        "settled_date",
+        "amount",
+        "currency",
+        F.coalesce("candidates", F.lit(0)).alias("candidates"),
+        F.when(is_certain, "matched").when(~is_certain, "ambiguous").otherwise("unmatched").alias("outcome"),
+        F.when(is_certain, F.col("least_id")).alias("matched_id"),
     )
 
 
+def publish_stray_credits(store: Store, raw: DataFrame, bank_lines: DataFrame) -> DataFrame:
+    """Publish the matches to propose and the credits left for review, and return both."""
+    credits, is_matched = materialize(match_stray_credits(raw, bank_lines)), F.col("outcome") == "matched"
+    proposed = store.publish("proposed_credit_matches", credits.where(is_matched))
+    return proposed.union(store.publish("credits_for_review", credits.where(~is_matched)))
+
+
 def _credited_and_refunded() -> tuple[Column, Column]:
     amount = F.col("amount")
     return (

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwater.analytics import bank, failures, revenue, settlement, sketches
+from tillwater.analytics import bank, failures, ledger, revenue, settlement, sketches
 from tillwater.sources.dataset import read_raw, read_table
 from tillwater.sources.store import Store
 
@@ -25,6 +25,14 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.trend(read_raw(spark, data_dir))
 
 
+def revenue_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each day's bookings and reversals of successful revenue, by the day that they concern.
+
+    Late settlements and corrections are posted when they arrive, so a day that was reported never changes.
+    """
+    return Store.temporary(spark).publish(ledger.LEDGER, ledger.postings(read_raw(spark, data_dir)))
+
+
 def top_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten merchants with the most successful revenue in each month, currency and category.
 
@@ -73,6 +81,14 @@ def bank_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return bank.publish_reconciliation(Store.temporary(spark), *_raw_and_bank_lines(spark, data_dir))
 
 
+def stray_credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the unsettled payment behind each bank credit without a known id, where there is no doubt.
+
+    One row per such credit. Those with no candidate or with several are left for a person to review.
+    """
+    return bank.publish_stray_credits(Store.temporary(spark), *_raw_and_bank_lines(spark, data_dir))
+
+
 def bank_settlement_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days the bank takes to pay out successful payments, by payment method.
 
@@ -84,7 +100,8 @@ def bank_settlement_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_settlement_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much booked money the bank has yet to pay out, by currency and day.
 
-    A balance that keeps rising means that payments go unsettled or are paid short.
+    A balance that keeps rising means that payments go unsettled or are paid short. Credits that pay
+    nothing booked do not lower it; they have columns of their own.
     """
     return bank.running_balance(*_raw_and_bank_lines(spark, data_dir))
 
