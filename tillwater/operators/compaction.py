@@ -1,6 +1,8 @@
 """Merging the small files that frequent appends leave behind."""
 
+from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from tillwater.sources.scratch import cached
 from tillwater.sources.tables import WRITE, Snapshot, Table
 
 FILE_BYTES = 128 * 2**20
+_BROADCAST_FOLDERS = 500_000
 
 
 def compact(table: Table, open_from: date, file_bytes: int = FILE_BYTES, undated: bool = False) -> Snapshot:
@@ -19,23 +22,30 @@ def compact(table: Table, open_from: date, file_bytes: int = FILE_BYTES, undated
     The new files take the place of exactly those that were read, in one commit, so a stream may
     keep appending to the same dates. Rows without a date are included only with ``undated``.
     """
-    base = table.snapshot()
+    return prepare_compaction(table, open_from, file_bytes, undated)()
+
+
+def prepare_compaction(
+    table: Table, open_from: date, file_bytes: int = FILE_BYTES, undated: bool = False
+) -> Callable[[], Snapshot]:
+    """Write the files of ``compact``, and return the step that publishes them."""
+    base = table.compactable()
     if not base.partition_by:
         raise ValueError(f"{table.path} is not partitioned by date.")
     eligible = F.coalesce(base.row_date() < open_from, F.lit(undated))
     with cached(_fragments(base, file_bytes).where(eligible)) as fragments:
         source = base.folders_of(fragments)
         if not source.folders:
-            return base
+            return table.snapshot
         files = fragments.dropDuplicates(list(base.partition_by)).agg(F.sum("_files")).first()[0]
         rows = source.read(WRITE, "_metadata.file_name AS _file", "_metadata.row_index AS _row")
         # Rows are dealt out by where they lie, not by their values: evenly, and alike on a retry.
         new_file = F.pmod(F.xxhash64("_file", "_row"), F.coalesce("_files", F.lit(files)))
-        # One short row per folder, so this broadcast is smaller than the table's manifest.
-        dealt = lookup(rows, F.broadcast(fragments), [WRITE, *base.partition_by])
+        is_small = len(source.folders) <= _BROADCAST_FOLDERS
+        dealt = lookup(rows, F.broadcast(fragments) if is_small else fragments, [WRITE, *base.partition_by])
         dealt = dealt.repartition(files, *base.partition_by, new_file)
         staged = table.stage(dealt.select(*base.schema.names), rebalance=False)
-    return table.commit(staged, replacing=source.folders)
+    return partial(table.commit, staged, replacing=source.folders)
 
 
 def _fragments(base: Snapshot, file_bytes: int) -> DataFrame:

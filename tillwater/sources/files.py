@@ -1,7 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -36,29 +37,50 @@ class Folder:
         found = self._system.globStatus(self._locate(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
-    def read_text(self, name: str) -> str:
-        """The contents of a small UTF-8 file."""
-        stream = self._system.open(self._locate(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file another name, in a folder that need not exist yet."""
+        self._system.mkdirs(self._locate(new_name).getParent())
+        if not self._system.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"{self.path}/{name} could not be renamed to {new_name}.")
 
     def claim(self, name: str, text: str) -> bool:
-        """Create a file together with its parent folder, unless another writer got there first.
+        """Make ``text`` what is ``claimed`` under that name for good, unless another writer's text wins.
 
-        The parent is renamed into place, so the file is never seen half written. Renaming onto a
-        folder that has contents never replaces them, which renaming onto a file can do.
+        Nothing is renamed or overwritten, so this holds on any storage that lists the files it has.
+        Writers vote with empty files (adopt-commit; Gafni, 1998). A text is chosen when a writer sees
+        only unopposed votes for it, and any rival then sees such a vote too and adopts that text.
         """
-        parent, file_name = name.rsplit("/", 1)
-        draft = f"{parent}.draft-{uuid4().hex}"
-        stream = self._system.create(self._locate(f"{draft}/{file_name}"), False)
-        try:
+        own = candidate = uuid4().hex
+        self._write(f"{name}/{own}.json", text)
+        for turn in count():
+            proposed = self._vote(f"{name}/{turn}.proposed", candidate, own)
+            seconded = self._vote(f"{name}/{turn}.seconded", candidate if proposed == {candidate} else "none", own)
+            candidate = min(seconded - {"none"} or proposed)
+            if "none" not in seconded:
+                self._write(f"{name}/chosen.{candidate}.{own}")
+                return candidate == own
+
+    def is_claimed(self, name: str) -> bool:
+        """Whether a ``claim`` of that name has been decided."""
+        return bool(self._votes(f"{name}/chosen"))
+
+    def claimed(self, name: str) -> str | None:
+        """The text that won the ``claim`` of that name, if any has."""
+        for winner in self._votes(f"{name}/chosen"):
+            with closing(self._system.open(self._locate(f"{name}/{winner}.json"))) as stream:
+                return bytes(stream.readAllBytes()).decode()
+        return None
+
+    def _vote(self, ballot: str, choice: str, voter: str) -> set[str]:
+        self._write(f"{ballot}.{choice}.{voter}")
+        return self._votes(ballot)
+
+    def _votes(self, ballot: str) -> set[str]:
+        return {name.split(".")[-2] for name in self.matching(f"{ballot}.*")}
+
+    def _write(self, name: str, text: str = "") -> None:
+        with closing(self._system.create(self._locate(name), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        self._system.rename(self._locate(draft), self._locate(parent))
-        return self.read_text(name) == text
 
     def make_temporary(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""

@@ -1,19 +1,21 @@
 """Parquet tables whose changes appear all at once.
 
 Overwriting a Parquet folder shows readers half a table, and loses it if the job dies. So Spark
-writes every change to a folder of its own, and a small manifest then names the folders in use::
+writes every change to a folder of its own, and a small manifest names what comes and goes::
 
-    lake/write=w3f2a.../year=2025/month=1/day=6/part-0000.parquet
-    lake/_versions/00000001/manifest.json
+    lake/_data/write=w3f2a.../year=2025/month=1/day=6/part-0000.parquet
+    lake/_versions/00000001/
 
 Files that no manifest names are invisible. Nothing is deleted, so earlier versions stay readable.
+Parquet readers skip names that begin with an underscore, so they cannot count old files by mistake.
 """
 
 import json
+from collections import UserList
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import reduce
+from functools import cached_property, partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,9 @@ from tillwater.sources.files import Folder
 # The folder level, and so the partition column, that tells which write a row came with.
 WRITE = "write"
 
+# One manifest in so many lists all folders, so that a reader never opens more manifests than this.
+FULL_LIST_EVERY = 50
+
 
 class MissingTableError(LookupError):
     """The table, or the wanted version of it, was never published."""
@@ -70,7 +75,8 @@ class Snapshot:
             scans.append(self._load("parquet", stored))
         if not scans:
             # The limit tells the optimizer that it can drop any join with a blank table.
-            scans.append(self.spark.range(0).select(F.lit(None).cast(stored).alias("row")).select("row.*").limit(0))
+            nothing = F.lit(None).cast(schema_of(stored, _metadata=schema_of(file_path=TEXT)))
+            scans.append(self.spark.range(0).select(nothing.alias("row")).select("row.*").limit(0))
         columns = [f"`{name}`" for name in self.schema.names] + list(file_columns)
         return reduce(DataFrame.union, [scan.selectExpr(columns) for scan in scans])
 
@@ -113,8 +119,8 @@ class Snapshot:
         return replace(self, folders=[name for name in self.folders if wanted(*_write_and_date(name))])
 
     def _load(self, file_format: str, schema: StructType | None = None) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in self.folders]
-        return self.spark.read.load(paths, file_format, schema, basePath=self.path)
+        paths = [_data_path(self.path, name) for name in self.folders]
+        return self.spark.read.load(paths, file_format, schema, basePath=_data_path(self.path))
 
 
 class Table:
@@ -133,10 +139,10 @@ class Table:
     def version(self) -> int:
         """The newest version, 0 if there is none. Versions are consecutive, so bisection finds it."""
         newest, step = 0, 1
-        while self.folder.exists(_manifest_name(newest + step)):
+        while self.folder.is_claimed(_manifest_name(newest + step)):
             newest, step = newest + step, step * 2
         while step := step // 2:
-            if self.folder.exists(_manifest_name(newest + step)):
+            if self.folder.is_claimed(_manifest_name(newest + step)):
                 newest += step
         return newest
 
@@ -147,25 +153,31 @@ class Table:
         return self
 
     def snapshot(self, version: int | None = None) -> Snapshot:
-        """The newest version, or the given one."""
+        """The newest version, or the given one. Its folders are looked up only when they are needed."""
         if version is None:
             version = self.version()
         if version == 0:
             return self._unwritten
-        if not self.folder.exists(_manifest_name(version)):
-            raise MissingTableError(f"{self.path} has no version {version}.")
-        manifest = json.loads(self.folder.read_text(_manifest_name(version)))
-        manifest["schema"] = StructType.fromJson(manifest["schema"])
-        del manifest["commit"]
-        return replace(self._unwritten, version=version, **manifest)
+        state = self._manifest(version)["state"]
+        state["schema"] = StructType.fromJson(state["schema"])
+        return replace(self._unwritten, version=version, folders=_Lazy(partial(self._folders, version)), **state)
+
+    def compactable(self) -> Snapshot:
+        """The part of the newest version whose files may be merged: not those that the table only reads."""
+        return replace(self.snapshot(), inherited=())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the newest version, or of the given one."""
         return self.snapshot(version).read()
 
-    def append(self, rows: DataFrame, notes: Mapping | None = None) -> Snapshot:
-        """Add ``rows``."""
-        return self.commit(self.stage(rows), notes=notes)
+    def differing(self, old_version: int, new_version: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """Those rows of two versions among which all their differences lie. Shared folders are not read."""
+        old, new = self.snapshot(old_version), self.snapshot(new_version)
+        return replace(old.without(new), schema=new.schema).read(), new.without(old).read()
+
+    def append(self, rows: DataFrame, notes: Mapping | None = None, once: bool = False) -> Snapshot:
+        """Add ``rows``. See ``commit`` for the other arguments."""
+        return self.commit(self.stage(rows), notes=notes, once=once)
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> Snapshot:
         """Refresh the table in full."""
@@ -175,15 +187,15 @@ class Table:
     def create(self, schema: StructType) -> "Table":
         """Publish the table empty unless it exists, so that it can be read before its first rows arrive."""
         if not self.version():
-            self._claim(replace(self._unwritten, version=1, schema=schema))
+            self._claim(replace(self._unwritten, version=1, schema=schema), folders=[])
         return self
 
     def inherit(self, path: str) -> Snapshot:
         """Start the table with the plain Parquet data at ``path``, which is read in place, not copied."""
         return self._publish(replace(self._unwritten, version=1, inherited=[path]))
 
-    def stage(self, rows: DataFrame, rebalance: bool = True) -> Snapshot:
-        """Write ``rows`` where no reader sees them until they are committed.
+    def stage(self, rows: DataFrame, rebalance: bool = True, kind: str = "w") -> Snapshot:
+        """Write ``rows`` where no reader sees them until they are committed. The write's name begins with ``kind``.
 
         Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         It needs adaptive execution, which Spark turns off in streams that keep state.
@@ -193,9 +205,10 @@ class Table:
             rows = rows.select(*self._unwritten.schema.names)
         if partition_by and rebalance and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *partition_by)
-        write = f"{WRITE}=w{uuid4().hex[:16]}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{write}")
-        folders = self.folder.matching("/".join([write, *[f"{name}=*" for name in partition_by]]))
+        write = f"{WRITE}={kind}{uuid4().hex[:16]}"
+        rows.write.partitionBy(*partition_by).parquet(_data_path(self.path, write))
+        pattern = "/".join([write, *[f"{name}=*" for name in partition_by]])
+        folders = Folder(rows.sparkSession, _data_path(self.path)).matching(pattern)
         return replace(self._unwritten, schema=rows.schema, partition_by=partition_by, folders=folders)
 
     def commit(
@@ -204,26 +217,32 @@ class Table:
         replacing: Collection[str] = (),
         notes: Mapping | None = None,
         based_on: Snapshot | None = None,
+        once: bool = False,
     ) -> Snapshot:
         """Add the staged folders and retire those in ``replacing``, in one step.
 
         ``notes`` are stored in the same step, so a job can tell on a retry whether its change got
-        in. Other jobs may add folders meanwhile, unless the change is ``based_on`` a whole version.
+        in; with ``once``, a table that has these notes already is left alone. Other jobs may add
+        folders meanwhile, unless the change is ``based_on`` a whole version.
         """
         retired = set(replacing)
         while True:
             current = self.snapshot()
-            if not retired <= set(current.folders) or (based_on and based_on.version != current.version):
+            if once and notes.items() <= current.notes.items():
+                return current
+            if (retired and not retired <= set(current.folders)) or (based_on and based_on.version != current.version):
                 raise ConcurrentChangeError(f"{self.path} was changed by another job.")
             added = staged or replace(current, folders=())
+            change = {"added": list(added.folders), "retired": sorted(retired)}
             successor = replace(
                 added,
                 version=current.version + 1,
-                folders=[name for name in current.folders if name not in retired] + list(added.folders),
+                folders=_Lazy(partial(_after, current.folders, [change])),
                 inherited=current.inherited,
                 notes={**current.notes, **(notes or {})},
             )
-            if self._claim(successor):
+            is_full = successor.version % FULL_LIST_EVERY == 1
+            if self._claim(successor, **({"folders": list(successor.folders)} if is_full else change)):
                 return successor
 
     def retired_folders(self, keep_versions: int) -> list[str]:
@@ -235,29 +254,63 @@ class Table:
             raise ValueError("The newest version must be kept.")
         # A folder that leaves the table never returns, so the oldest version kept speaks for the newer ones.
         oldest_kept = max(self.version() - keep_versions + 1, 0)
-        used = {name for version in range(1, oldest_kept) for name in self.snapshot(version).folders}
-        return [f"{self.path}/{name}" for name in sorted(used.difference(self.snapshot(oldest_kept).folders))]
+        manifests = map(self._manifest, range(1, oldest_kept))
+        used = {name for manifest in manifests for name in manifest.get("added", manifest.get("folders"))}
+        return [_data_path(self.path, name) for name in sorted(used.difference(self.snapshot(oldest_kept).folders))]
+
+    def _manifest(self, version: int) -> dict:
+        text = self.folder.claimed(_manifest_name(version))
+        if text is None:
+            raise MissingTableError(f"{self.path} has no version {version}.")
+        return json.loads(text)
+
+    def _folders(self, version: int) -> list[str]:
+        changes = []
+        while "folders" not in (manifest := self._manifest(version - len(changes))):
+            changes.insert(0, manifest)
+        return _after(manifest["folders"], changes)
 
     def _publish(self, snapshot: Snapshot) -> Snapshot:
-        if not self._claim(snapshot):
+        if not self._claim(snapshot, folders=snapshot.folders):
             raise ConcurrentChangeError(f"{self.path} already has a version {snapshot.version}.")
         return snapshot
 
-    def _claim(self, snapshot: Snapshot) -> bool:
-        manifest = {
-            # Two jobs that make the very same change must not both believe that they won.
-            "commit": uuid4().hex,
+    def _claim(self, snapshot: Snapshot, **listing: Sequence[str]) -> bool:
+        state = {
             "schema": snapshot.schema.jsonValue(),
             "partition_by": snapshot.partition_by,
-            "folders": snapshot.folders,
             "inherited": snapshot.inherited,
             "notes": snapshot.notes,
         }
-        return self.folder.claim(_manifest_name(snapshot.version), json.dumps(manifest))
+        return self.folder.claim(_manifest_name(snapshot.version), json.dumps({"state": state, **listing}))
+
+
+class _Lazy(UserList):
+    """A list that is made when it is first used."""
+
+    def __init__(self, make: Callable[[], list]):
+        self._make = make
+
+    @cached_property
+    def data(self) -> list:
+        return self._make()
+
+    def __getitem__(self, index):
+        return self.data[index]
+
+
+def _after(folders: Sequence[str], changes: Sequence[Mapping]) -> list[str]:
+    retired = {name for change in changes for name in change["retired"]}
+    added = [name for change in changes for name in change["added"]]
+    return [name for name in [*folders, *added] if name not in retired]
+
+
+def _data_path(table_path: str, folder: str = "") -> str:
+    return f"{table_path}/_data/{folder}"
 
 
 def _manifest_name(version: int) -> str:
-    return f"_versions/{version:08d}/manifest.json"
+    return f"_versions/{version:08d}"
 
 
 def _write_and_date(folder: str) -> tuple[str, date | None]:
