@@ -2,16 +2,19 @@
 
 import logging
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.faults import die_after, die_before, interrupted
-from tests.support import assert_same_table, message, rows_of, run_sql, side_by_side, write_parquet
+from tests.support import assert_same_table, message, rows_of, run_sql, side_by_side, write_export, write_parquet
 from tillwater import schemas
 from tillwater.catalog import named_queries, sql_definition
 from tillwater.commands import STREAMS
+from tillwater.learning import outcomes
+from tillwater.models.live import MERGE_RULES
 from tillwater.session import settings
 from tillwater.sources.dataset import export_path, working_copy
 from tillwater.sources.topic import FileTopic
@@ -57,6 +60,8 @@ def after_a_rough_ride(request, spark, awkward_dir):
         for fault, batches in ((die_before, [messages[1::3]]), (die_after, [])):
             with pytest.raises(StreamingQueryException, match="died"):
                 feed(interrupted(store, output, fault), output, *batches)
+        if output in MERGE_RULES:
+            store.table(output).fold()
         expected = run_sql(awkward_dir, sql_definition(named_queries()[name]))
         assert_same_table(feed(store, output, messages[2::3]).select(*expected.column_names), expected)
 
@@ -68,6 +73,41 @@ def test_shuffled_batches_with_crashes_give_the_defined_result(after_a_rough_rid
     after_a_rough_ride[name].result()
 
 
+def test_scoring_resumes_after_crashes_with_each_message_once_and_the_same_scores(spark, awkward_dir):
+    messages = pq.read_table(export_path(awkward_dir, "payment_messages")).to_pylist()
+    store = working_copy(spark, awkward_dir, "raw_transactions")
+    outcomes.train(store, outcomes.FRAUD, store.raw.read())
+    feed(store, risk.FRAUD_SCORES, messages[0::3])
+    for fault, batches in ((die_before, [messages[1::3]]), (die_after, [])):
+        with pytest.raises(StreamingQueryException, match="died"):
+            feed(interrupted(store, risk.FRAUD_SCORES, fault), risk.FRAUD_SCORES, *batches)
+    undisturbed = named_queries()["stream_fraud_scoring"](spark, awkward_dir)
+    assert_same_table(feed(store, risk.FRAUD_SCORES, messages[2::3]).drop("arrival_date"), undisturbed)
+
+
+@pytest.mark.parametrize("query", ["stream_customer_sessions", "stream_settlement_tracking"])
+def test_few_ids_scattered_over_time_and_batches_give_the_defined_result(store, tmp_path, query):
+    chance, start = random.Random(1), datetime(2025, 1, 20)
+    messages = [
+        message(
+            (start - timedelta(hours=12 * chance.randrange(24))).isoformat(),
+            timestamp=(start + timedelta(minutes=5 * chance.randrange(160))).isoformat(),
+            customer_id=(customer := chance.choice("ABCDEFGH")),
+            transaction_id=f"{customer}{chance.randrange(7)}",
+            status=chance.choice(["PENDING", "FAILED", "SUCCESS", None]),
+        )
+        for _ in range(360)
+    ]
+    output = OUTPUTS[query]
+    feed(store, output, messages[0::5], messages[1::5])
+    store.table(output).fold()
+    feed(store, output, messages[2::5], messages[3::5], messages[4::5])
+    expected = run_sql(write_export(tmp_path, payment_messages=messages), sql_definition(named_queries()[query]))
+    for _ in range(2):
+        assert_same_table(store.table(output).read().select(*expected.column_names), expected)
+        store.table(output).fold()
+
+
 def test_a_late_attempt_joins_two_sessions_across_midnight(store):
     def attempt(time, name, status):
         return message("2025-01-07T09:00:00", timestamp=f"2025-01-{time}:00", transaction_id=name, status=status)

@@ -1,20 +1,29 @@
 """Changes to stored tables appear whole or not at all, and rewrite no more than they must."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
-from unittest.mock import Mock
+from types import SimpleNamespace
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.faults import Crash, die_before, interrupted
 from tests.support import frame, ingested, rows_of
+from tillwater.models.live import MergeRule
 from tillwater.operators.compaction import compact
 from tillwater.operators.merge import insert_missing, upsert, upsert_within_dates
+from tillwater.operators.ranking import last_per_key
 from tillwater.schemas import DATE, LONG, TEXT, schema_of
 from tillwater.session import settings
-from tillwater.sources.scratch import materialize, scratch_folder, small_frame
+from tillwater.sources import tables
+from tillwater.sources.files import Folder
+from tillwater.sources.live_tables import LiveTable
+from tillwater.sources.scratch import materialize, scratch_folder, small_frame, workspace
 from tillwater.sources.tables import ConcurrentChangeError, MissingTableError
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2025, 1, day) for day in (6, 7, 8))
@@ -61,6 +70,47 @@ def test_commits_from_many_writers_all_get_in(table, rows):
     assert (table.version(), len(table.snapshot().notes)) == (19, 18)
 
 
+@pytest.mark.parametrize("files_written", range(5))
+def test_a_writer_that_dies_while_claiming_blocks_nobody_and_nothing_is_renamed(spark, tmp_path, files_written):
+    dying, survivor = Folder(spark, str(tmp_path)), Folder(spark, str(tmp_path))
+    system, allowed = dying._system, iter(range(files_written))
+
+    def create(*arguments):
+        if next(allowed, None) is None:
+            raise Crash("died between two files")
+        return system.create(*arguments)
+
+    dying._system = SimpleNamespace(create=create, globStatus=system.globStatus)
+    survivor._system = SimpleNamespace(create=system.create, globStatus=system.globStatus, open=system.open)
+    with suppress(Crash):
+        dying.claim("version", "first")
+    assert survivor.claimed("version") == ("first" if files_written == 4 else None)
+    won = survivor.claim("version", "second")
+    assert survivor.claimed("version") == ("second" if won else "first") and not (won and files_written > 2)
+
+
+def test_an_append_neither_reads_nor_writes_the_list_of_earlier_folders(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "FULL_LIST_EVERY", 5)
+    first = table.append(rows(("a", MONDAY, 1)))
+    # Folder names made up for the test, as a long history would leave them.
+    history = [f"write=w{number}/day={MONDAY}" for number in range(3000)]
+    table.commit(replace(first, folders=history))
+    for name in history[:7]:
+        table.commit(replacing=[name])
+    with patch.object(table, "_folders", side_effect=AssertionError):
+        table.append(rows(("b", MONDAY, 1)))
+    sizes = [file.stat().st_size for file in sorted(Path(table.path).glob("_versions/*/*.json"))]
+    assert [version for version, size in enumerate(sizes, 1) if size > 1000] == [2, 6]
+    assert table.snapshot().folders[:-1] == [*first.folders, *history[7:]]
+
+
+def test_a_plain_reader_fails_rather_than_count_old_files(spark, table, rows):
+    for _ in range(2):
+        table.replace(rows(("a", MONDAY, 1)))
+    with pytest.raises(Exception, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
 def test_a_change_based_on_an_outdated_version_is_refused(table, rows):
     outdated = table.append(rows(("a", MONDAY, 1)))
     table.replace(rows(("b", MONDAY, 2)))
@@ -83,8 +133,8 @@ def test_only_folders_of_old_versions_are_listed_as_retired(table, rows):
     upsert(table, rows(("a", MONDAY, 2)), ["key"])
     table.stage(rows(("c", MONDAY, 3)))
     assert table.retired_folders(keep_versions=2) == table.retired_folders(keep_versions=9) == []
-    assert table.retired_folders(keep_versions=1) == [f"{table.path}/{first.folders[0]}"]
-    assert Path(table.path, first.folders[0]).exists()
+    assert table.retired_folders(keep_versions=1) == [f"{table.path}/_data/{first.folders[0]}"]
+    assert Path(table.path, "_data", first.folders[0]).exists()
 
 
 def test_an_upsert_leaves_no_row_behind_when_a_key_moves(table, rows):
@@ -101,10 +151,14 @@ def test_an_upsert_rewrites_only_folders_that_hold_its_keys(table, rows):
     assert monday in merged.folders and tuesday not in merged.folders
 
 
-def test_a_newer_stored_row_survives_an_upsert(table, rows):
-    table.append(rows(("a", MONDAY, 5), ("b", MONDAY, 5), ("c", MONDAY, None)))
-    upsert(table, rows(("a", TUESDAY, 4), ("b", TUESDAY, 6), ("c", TUESDAY, 0)), ["key"], newest_by="value")
-    assert rows_of(table.read()) == [("a", MONDAY, 5), ("b", TUESDAY, 6), ("c", TUESDAY, 0)]
+def test_a_newer_stored_row_survives_changes_and_folding_rewrites_only_what_differs(spark, table, rows):
+    live = LiveTable(spark, table.path, MergeRule("day", ["key"], partial(last_per_key, keys=["key"], order=["value"])))
+    _, wednesday = live.replace(rows(("a", WEDNESDAY, 5), ("b", MONDAY, 5), ("c", MONDAY, None))).folders
+    live.append(rows(("a", TUESDAY, 4), ("b", TUESDAY, 6), ("c", TUESDAY, 0)))
+    expected = [("a", WEDNESDAY, 5), ("b", TUESDAY, 6), ("c", TUESDAY, 0)]
+    assert rows_of(live.read()) == expected
+    folded = live.fold()
+    assert rows_of(folded.read()) == rows_of(live.read()) == expected and wednesday in folded.folders
 
 
 def test_an_upsert_within_dates_keeps_one_folder_per_date(table, rows):
@@ -150,6 +204,16 @@ def test_undated_rows_are_compacted_only_on_request_and_impossible_dates_survive
     assert rows_of(after.read()) == rows_of(before.read()) and len(after.read().inputFiles()) == 2
 
 
+def test_compaction_leaves_rows_imported_in_place_alone(spark, store, tmp_path):
+    frame(spark, [ingested(transaction_id="imported")]).write.parquet(str(tmp_path / "plain"))
+    store.lake.inherit(str(tmp_path / "plain"))
+    for names in ("ab", "cd"):
+        for name in names:
+            store.lake.append(frame(spark, [ingested(transaction_id=name)]))
+        assert len(compact(store.lake, TUESDAY).folders) == 1
+    assert rows_of(store.lake.read(), "transaction_id") == [*"abcd", "imported"]
+
+
 def test_compaction_leaves_large_files_alone(table, rows):
     (large,) = table.append(rows(*[(f"key {number**3}", MONDAY, number) for number in range(3000)])).folders
     for key in "abc":
@@ -165,6 +229,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_workspace_removes_its_own_tables_and_no_others(spark, rows):
+    with workspace(spark) as keep:
+        brief = keep(rows(("a", MONDAY, 1)))
+        (file,), lasting = brief.inputFiles(), materialize(brief)
+    assert not Folder(spark, file).exists() and lasting.count() == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

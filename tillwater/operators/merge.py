@@ -3,35 +3,28 @@
 Only the folders that hold a replaced row are rewritten. Rows with new keys are simply added.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillwater.operators.joins import absent_from, lookup, narrowed
 from tillwater.sources.scratch import cached
 from tillwater.sources.tables import WRITE, Snapshot, Table
 
 
-def upsert(table: Table, updates: DataFrame, key: Sequence[str], newest_by: str | None = None) -> Snapshot:
+def upsert(table: Table, updates: DataFrame, key: Sequence[str]) -> Snapshot:
     """Insert ``updates``, which hold one row per key, in place of the stored rows of the same keys.
 
-    Stored rows are found under whichever date they lie, by a scan of the key columns alone. With
-    ``newest_by``, a stored row stays unless it is less than its update in that column, or null there.
+    Stored rows are found under whichever date they lie, by a scan of the key columns alone.
     """
     base = table.snapshot()
     if base.is_blank:
         return table.commit(table.stage(updates), based_on=base)
-    age = F.col(newest_by) if newest_by else F.lit(None)
-    stays = (age >= F.col("_update_age")).eqNullSafe(True).alias("_stays")
     with cached(updates):
-        stored = narrowed(base.read(WRITE), updates, key)
-        matched = lookup(stored, updates.select(*key, age.alias("_update_age")), key, "inner")
-        with cached(matched.select(*dict.fromkeys([*key, *base.partition_by, WRITE]), stays)) as found:
-            winners = lookup(updates, found.where("_stays").select(*key), key, "anti") if newest_by else updates
-            stale = found.where("NOT _stays")
+        stored = narrowed(base.read(WRITE), updates, key).select(*dict.fromkeys([*key, *base.partition_by, WRITE]))
+        with cached(lookup(stored, updates.select(*key), key, "semi")) as stale:
             touched = base.folders_of(stale)
-            staged = _rewrite(table, touched, stale.select(*key), winners)
+            staged = _rewrite(table, touched, stale.select(*key), updates)
     return table.commit(staged, replacing=touched.folders, based_on=base)
 
 
@@ -49,14 +42,15 @@ def upsert_within_dates(table: Table, updates: DataFrame, key: Sequence[str]) ->
 
 
 def swap_rows(
-    table: Table, base: Snapshot, stale: DataFrame, fresh: DataFrame, key: Sequence[str], notes: Mapping | None = None
+    table: Table, base: Snapshot, stale: DataFrame, fresh: DataFrame, key: Sequence[str], retiring: Sequence[str] = ()
 ) -> Snapshot:
     """Remove ``stale``, which were read from the version ``base`` with ``write``, and add ``fresh``.
 
     Unlike an upsert, this tolerates jobs that append other keys meanwhile, such as the live ingest.
+    The folders in ``retiring`` leave the table in the same commit.
     """
     touched = base.folders_of(stale)
-    return table.commit(_rewrite(table, touched, stale.select(*key), fresh), replacing=touched.folders, notes=notes)
+    return table.commit(_rewrite(table, touched, stale.select(*key), fresh), replacing=[*touched.folders, *retiring])
 
 
 def insert_missing(table: Table, rows: DataFrame, key: Sequence[str]) -> Snapshot:

@@ -91,6 +91,16 @@ LOAD_AUDIT = schema_of(
     duration_seconds=DOUBLE,
 )
 
+EXPORT_AUDIT = schema_of(
+    table_name=TEXT,
+    target=TEXT,
+    version_no=INT,
+    exported_at=TIME,
+    rows_exported=LONG,
+    status=TEXT,
+    error_message=TEXT,
+)
+
 CARD_HISTORY = schema_of(line_no=LONG, csv_line=TEXT)
 
 BANK_SETTLEMENT = schema_of(settlement_id=LONG, transaction_id=TEXT, settled_date=DATE, amount=MONEY, currency=TEXT)

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwater import schemas
+from tillwater.models.live import MERGE_RULES
 from tillwater.sources.files import Folder
+from tillwater.sources.live_tables import LiveTable
 from tillwater.sources.scratch import scratch_folder
 from tillwater.sources.tables import Table
 
@@ -18,6 +20,7 @@ _LAYOUTS = {
     "quarantine": (schemas.DATE_PARTS, schemas.REJECTED),
     "raw_transactions": (schemas.DATE_PARTS, schemas.INGESTED),
     "load_audit": ((), schemas.LOAD_AUDIT),
+    "export_audit": ((), schemas.EXPORT_AUDIT),
     "bank_settlements": ((), schemas.BANK_SETTLEMENT),
     "fact_transactions": (("transaction_date",), None),
 }
@@ -46,6 +49,8 @@ class Store:
 
     def table(self, name: str, partition_by: Sequence[str] = (), schema: StructType | None = None) -> Table:
         """The table ``name``. The job that writes it says how it is laid out; readers need not."""
+        if name in MERGE_RULES:
+            return LiveTable(self.spark, self.path(name), MERGE_RULES[name])
         return Table(self.spark, self.path(name), *_LAYOUTS.get(name, (partition_by, schema)))
 
     def table_names(self) -> list[str]:

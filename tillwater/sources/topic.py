@@ -3,8 +3,9 @@
 Every reader here returns the columns of ``schemas.MESSAGE``.
 """
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,11 @@ class KafkaTopic:
         options = self.reader_options(startingOffsets="earliest")
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
+    def starting_at(self, offsets: Mapping[str, int]) -> "KafkaTopic":
+        """The topic for a new stream that begins at these offsets by partition, or without any at the oldest."""
+        start = json.dumps({self.name: offsets}) if offsets else "earliest"
+        return replace(self, options={"startingOffsets": start, **self.options})
+
     def reader_options(self, **defaults: str) -> dict[str, str]:
         """The options for Spark's Kafka source. Those given to the topic win."""
         connection = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}

@@ -7,10 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwater.functions.payments import event_fingerprint
 from tillwater.functions.times import event_time
 from tillwater.operators.events import valid_events
-from tillwater.operators.merge import insert_missing
 from tillwater.schemas import EVENT_FIELDS
 from tillwater.sources.store import Store
-from tillwater.streaming.runtime import Batch, start_stream
+from tillwater.streaming.runtime import LARGE_STATE, Batch, start_stream
 
 DISTINCT_EVENTS = "distinct_events"
 
@@ -18,15 +17,16 @@ DISTINCT_EVENTS = "distinct_events"
 def start_dedup(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Append each distinct valid event once, however far apart its copies arrive.
 
-    A state store would have to remember every event for good. Here the output table is the memory:
-    copies share their event date, so a batch is checked against the fingerprints of its own dates.
+    The state store remembers the 32-byte fingerprint of every event for good, since a watermark would
+    drop late events. A batch looks up only its own fingerprints.
     """
     events = valid_events(messages).select(
         *EVENT_FIELDS, event_fingerprint().alias("fingerprint"), F.to_date(event_time()).alias("event_date")
     )
-    table = store.table(DISTINCT_EVENTS, ["event_date"]).create(events.schema)
+    distinct = events.dropDuplicates(["fingerprint"]).drop("fingerprint")
+    table = store.table(DISTINCT_EVENTS, ["event_date"]).create(distinct.schema)
 
     def add_new(batch: Batch) -> None:
-        insert_missing(table, batch.rows.distinct(), ["fingerprint"])
+        batch.append_once(table, batch.rows)
 
-    return start_stream(store, DISTINCT_EVENTS, events, add_new, every)
+    return start_stream(store, DISTINCT_EVENTS, distinct, add_new, every, state_settings=LARGE_STATE)

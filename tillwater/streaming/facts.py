@@ -4,24 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwater.models.marts import FACT_COLUMNS
+from tillwater.models.live import LIVE_FACTS
+from tillwater.models.marts import FACT_COLUMNS, transaction_facts
 from tillwater.models.staging import enrich
-from tillwater.operators.events import valid_events
-from tillwater.operators.merge import upsert
-from tillwater.operators.ranking import last_per_key
+from tillwater.operators.events import STREAM_SOURCE, valid_events
 from tillwater.schemas import TOPIC_ORDER, TOPIC_POSITION
 from tillwater.sources.store import Store
-from tillwater.sources.tables import Table
 from tillwater.streaming.runtime import Batch, start_stream
 
-LIVE_FACTS = "live_fact_transactions"
 
+def seed_live_facts(store: Store, lake: DataFrame) -> dict[str, int]:
+    """Give a new live table the facts of ``lake``, and return each topic partition's first offset beyond them.
 
-def seed_live_facts(store: Store, facts: DataFrame) -> None:
-    """Give a new live table its starting rows. They have no topic position, so any message beats them."""
-    table = _live_facts(store)
+    The starting rows have no topic position, so any message beats them.
+    """
+    table = store.table(LIVE_FACTS)
     if not table.version():
-        table.replace(facts.withColumn("topic_position", F.lit(None).cast(TOPIC_POSITION)))
+        streamed = lake.where(F.col("data_source") == STREAM_SOURCE)
+        ends = streamed.groupBy(F.col("kafka_partition").cast("string")).agg(F.max("kafka_offset") + 1)
+        facts = transaction_facts(lake).withColumn("topic_position", F.lit(None).cast(TOPIC_POSITION))
+        table.replace(facts, notes={"first_offsets": dict(ends.collect())})
+    return table.snapshot().notes.get("first_offsets", {})
 
 
 def start_fact_upsert(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
@@ -29,19 +32,14 @@ def start_fact_upsert(store: Store, messages: DataFrame, every: float | None = N
 
     Each row keeps its topic position, so a message that is read late cannot undo a newer one.
     """
-    key = ["transaction_id"]
     facts = (
         enrich(valid_events(messages))
         .withColumn("ingestion_timestamp", F.col("kafka_timestamp"))
         .select(*FACT_COLUMNS, F.struct(*TOPIC_ORDER).alias("topic_position"))
     )
-    table = _live_facts(store).create(facts.schema)
+    table = store.table(LIVE_FACTS).create(facts.schema)
 
     def merge(batch: Batch) -> None:
-        upsert(table, last_per_key(batch.rows, key, ["topic_position"]), key, newest_by="topic_position")
+        batch.append_once(table, batch.rows)
 
     return start_stream(store, LIVE_FACTS, facts, merge, every)
-
-
-def _live_facts(store: Store) -> Table:
-    return store.table(LIVE_FACTS, ["transaction_date"])

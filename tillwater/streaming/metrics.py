@@ -4,8 +4,6 @@ Their state has one row per period, however heavy the traffic, so Spark's state
 Each batch emits only the periods that changed.
 """
 
-import threading
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +12,6 @@ from tillwater.functions.money import to_money, total_or_zero
 from tillwater.functions.payments import fraud_alert, fraudulent, succeeded
 from tillwater.functions.times import floor_minutes, from_instant, to_instant
 from tillwater.operators.merge import upsert_within_dates
-from tillwater.session import settings
 from tillwater.sources.store import Store
 from tillwater.streaming.payments import timely_payments
 from tillwater.streaming.runtime import Batch, start_stream
@@ -23,8 +20,7 @@ MINUTE_METRICS = "minute_metrics"
 HOURLY_REVENUE = "hourly_revenue"
 
 # Every partition of the state writes checkpoint files in every batch, so a state this small gets few.
-_STATE_PARTITIONS = 4
-_STARTING = threading.Lock()
+STATE_PARTITIONS_SETTING, _STATE_PARTITIONS = "spark.tillwater.totalsPartitions", "4"
 
 
 def minute_metrics(stamped: DataFrame, horizon: str | None = None) -> DataFrame:
@@ -88,6 +84,5 @@ def _keep_current(
         if echo:
             current.read().drop("month_start").orderBy(F.desc(period)).show(truncate=False)
 
-    # A stream copies the session's settings as it starts, and keeps its number of partitions for good.
-    with _STARTING, settings(totals.sparkSession, {"spark.sql.shuffle.partitions": _STATE_PARTITIONS}):
-        return start_stream(store, name, totals, publish, every, "update")
+    partitions = store.spark.conf.get(STATE_PARTITIONS_SETTING, _STATE_PARTITIONS)
+    return start_stream(store, name, totals, publish, every, "update", {"spark.sql.shuffle.partitions": partitions})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.learning import outcomes
-from tillwater.models.marts import FACT_COLUMNS, transaction_facts
+from tillwater.models.marts import FACT_COLUMNS
 from tillwater.schemas import EVENT_FIELDS
 from tillwater.sources.dataset import read_raw, read_table
 from tillwater.sources.store import Store
@@ -32,7 +32,7 @@ def stream_minute_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per minute, for watching the ingest's health. Every message counts, and rates are fractions.
     """
     store = Store.temporary(spark)
-    stamped = ingest.IngestSettings(broker_clock=True).apply(_messages(spark, data_dir))
+    stamped = ingest.IngestSettings(broker_clock=True).apply(_messages(spark, data_dir), ["is_fraud"])
     drain(metrics.start_minute_metrics(store, stamped))
     return store.table(metrics.MINUTE_METRICS).read().drop("month_start")
 
@@ -61,7 +61,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per transaction. Unlike the nightly merge, this shows a settlement at once, however old the payment.
     """
     store = Store.temporary(spark)
-    facts.seed_live_facts(store, transaction_facts(read_table(spark, data_dir, "lake_transactions")))
+    facts.seed_live_facts(store, read_table(spark, data_dir, "lake_transactions"))
     return _caught_up(store, data_dir, facts.start_fact_upsert, facts.LIVE_FACTS).select(*FACT_COLUMNS)
 
 

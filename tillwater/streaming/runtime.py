@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwater.session import settings
 from tillwater.sources.store import Store
 from tillwater.sources.tables import ConcurrentChangeError, Table
 
@@ -23,7 +24,17 @@ log = logging.getLogger(__name__)
 SLOW_BATCH_SECONDS = 300
 LONG_BACKLOG = 10_000
 
+# State with an entry for each payment lies on the executors' disks, and a batch checkpoints only what it changed.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+}
+
 _POLL_SECONDS = 0.2
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,11 +45,14 @@ class Batch:
     stream_id: str
     number: int
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        """Append ``rows`` to the table, unless an earlier attempt at this batch already did."""
+    def append_once(self, table: Table, rows: DataFrame, **notes: object) -> None:
+        """Append ``rows`` and ``notes`` to the table, unless an earlier attempt at this batch already did."""
         mark = f"stream:{self.stream_id}"
         if table.snapshot().notes.get(mark, -1) < self.number:
-            table.append(rows, notes={mark: self.number})
+            table.append(rows, notes={mark: self.number, **notes}, once=True)
+        else:
+            # A stream's state advances only as its batch is computed.
+            self.rows.write.format("noop").mode("append").save()
 
 
 def start_stream(
@@ -48,6 +62,7 @@ def start_stream(
     commit: Callable[[Batch], object],
     every: float | None = None,
     output_mode: str = "append",
+    state_settings: Mapping[str, object] | None = None,
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint in the store.
 
@@ -66,14 +81,16 @@ def start_stream(
             commit(batch)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    return (
+    writer = (
         rows.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .queryName(store.checkpoint(name))
         .option("checkpointLocation", store.checkpoint(name))
         .trigger(**trigger)
-        .start()
     )
+    # A stream copies the session's settings as it starts, and keeps those about its state for good.
+    with _STARTING, settings(rows.sparkSession, state_settings or {}):
+        return writer.start()
 
 
 def drain(*streams: StreamingQuery) -> None:

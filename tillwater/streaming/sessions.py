@@ -1,115 +1,65 @@
 """Grouping each customer's live payment attempts into sessions.
 
 Spark's session windows can neither count distinct ids nor show a session that is still open, and
-they sort a customer in one task. Instead the stream logs attempts by date, and rebuilds only the
-sessions that a batch can reach, from their logged attempts and the new ones.
+they sort a customer in one task. Instead a batch adds parts of sessions to a live table, which joins
+them. The state store remembers in which half hours each transaction was seen, so a part counts only
+what is new, and a session is never recounted, however long it lasts.
 """
 
-from datetime import date, timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.payments import failed, succeeded
 from tillwater.functions.times import floor_minutes
-from tillwater.operators.joins import lookup, narrowed
-from tillwater.operators.merge import swap_rows
-from tillwater.schemas import DATE, FLAG, LONG, TEXT, TIME, schema_of
-from tillwater.sources.scratch import cached
+from tillwater.models.live import CUSTOMER_SESSIONS, SESSION_GAP_MINUTES, join_sessions
 from tillwater.sources.store import Store
-from tillwater.sources.tables import WRITE, Snapshot
 from tillwater.streaming.payments import timely_payments
-from tillwater.streaming.runtime import Batch, start_stream
-
-CUSTOMER_SESSIONS = "customer_sessions"
-ATTEMPT_LOG = "attempt_log"
-
-GAP_MINUTES = 30
-
-SESSION = schema_of(
-    customer_id=TEXT,
-    session_start=TIME,
-    session_end=TIME,
-    transactions=LONG,
-    failed_transactions=LONG,
-    has_success=FLAG,
-    end_date=DATE,
-)
-
-_GAP = timedelta(minutes=GAP_MINUTES)
-_CUSTOMER = ["customer_id"]
-_KEY = ["customer_id", "session_start"]
-
-
-def sessionize(attempts: DataFrame) -> DataFrame:
-    """One row for each run of a customer's attempts without a pause of more than 30 minutes.
-
-    No session can end within a half hour of the clock, so attempts are first reduced to such
-    slots. The window then sorts at most 48 rows a day, however busy the customer is.
-    """
-    slotted = attempts.withColumn("slot", floor_minutes("transaction_timestamp", GAP_MINUTES))
-    slots = slotted.groupBy("customer_id", "slot").agg(
-        F.min("transaction_timestamp").alias("opens"), F.max("transaction_timestamp").alias("closes")
-    )
-    in_order = Window.partitionBy("customer_id").orderBy("slot")
-    continues = F.col("opens") <= F.lag("closes").over(in_order) + _GAP
-    slots = slots.withColumn("fresh_start", F.when(~continues.eqNullSafe(True), F.col("opens")))
-    slots = slots.withColumn("session_start", F.max("fresh_start").over(in_order))
-    return (
-        lookup(slotted, slots, ["customer_id", "slot"], "inner")
-        .groupBy(*_KEY, "transaction_id")
-        .agg(
-            F.max("transaction_timestamp").alias("closes"),
-            F.bool_or(failed()).alias("failed"),
-            F.bool_or(succeeded()).alias("paid"),
-        )
-        .groupBy(*_KEY)
-        .agg(
-            F.max("closes").alias("session_end"),
-            F.count("*").alias("transactions"),
-            F.count_if("failed").alias("failed_transactions"),
-            F.bool_or("paid").alias("has_success"),
-            F.to_date(F.max("closes")).alias("end_date"),
-        )
-    )
+from tillwater.streaming.runtime import LARGE_STATE, Batch, start_stream
 
 
 def start_customer_sessions(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Keep the table of sessions current. A late message may extend a session or join two into one."""
     attempts = timely_payments(messages, "customer_id", "transaction_id", "status")
-    sessions = store.table(CUSTOMER_SESSIONS, ["end_date"]).create(SESSION)
-    attempt_log = store.table(ATTEMPT_LOG, ["transaction_date"], attempts.schema)
-
-    def rebuild(batch: Batch) -> None:
-        base, logged = sessions.snapshot(), attempt_log.snapshot()
-        with cached(batch.rows) as new:
-            batch.append_once(attempt_log, new)
-            if base.is_blank:
-                sessions.append(sessionize(new))
-                return
-            with cached(_within_reach(base, new)) as stale:
-                swap_rows(sessions, base, stale, sessionize(new.union(_attempts_of(stale, logged))), _KEY)
-
-    return start_stream(store, CUSTOMER_SESSIONS, attempts, rebuild, every)
-
-
-def _within_reach(sessions: Snapshot, new: DataFrame) -> DataFrame:
-    """The stored sessions that lie among their customer's new attempts, or within a gap of them."""
     time = F.col("transaction_timestamp")
-    reach = new.groupBy(*_CUSTOMER).agg(F.min(time - _GAP).alias("since"), F.max(time + _GAP).alias("until"))
-    recent = narrowed(sessions.read_since(_first_date(new, time - _GAP), WRITE), new, _CUSTOMER)
-    overlaps = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
-    return lookup(recent, reach, _CUSTOMER, "inner").where(overlaps).select(*recent.columns)
+    moments = attempts.select("customer_id", F.inline(F.array(_part(time, time, has_success=succeeded()))))
+    parts = moments.union(_count_changes(attempts))
+    sessions = store.table(CUSTOMER_SESSIONS).create(join_sessions(parts).schema)
+
+    def extend(batch: Batch) -> None:
+        batch.append_once(sessions, batch.rows)
+
+    return start_stream(store, CUSTOMER_SESSIONS, parts, extend, every, "update", LARGE_STATE)
+
+
+def _count_changes(attempts: DataFrame) -> DataFrame:
+    """For each transaction with a new sighting, parts that take back its earlier counts and add the present ones."""
+    transaction, time = ["customer_id", "transaction_id"], F.col("transaction_timestamp")
+    # In a stream this is the time of the batch, and a batch that is redone keeps it.
+    this_batch = F.current_timestamp()
+    sighted = (
+        attempts.withColumns({"slot": floor_minutes(time, SESSION_GAP_MINUTES), "failed": failed()})
+        .dropDuplicates([*transaction, "slot", "failed"])
+        .withColumn("batch", this_batch)
+        .groupBy(*transaction)
+        .agg(F.sort_array(F.collect_list(F.struct(time.alias("time"), "failed", "batch"))).alias("sightings"))
+    )
+    changes = []
+    for seen, sign in ((F.col("sightings"), 1), (F.filter("sightings", lambda each: each.batch != this_batch), -1)):
+        failures = F.filter(seen, lambda each: each.failed)
+        changes += [_counted(seen.time, "transactions", sign), _counted(failures.time, "failed_transactions", sign)]
+    return sighted.select("customer_id", F.inline(F.concat(*changes)))
 
 
-def _attempts_of(sessions: DataFrame, attempt_log: Snapshot) -> DataFrame:
-    """The logged attempts of ``sessions``, which are consecutive for each customer."""
-    spans = sessions.groupBy(*_CUSTOMER).agg(F.min("session_start").alias("since"), F.max("session_end").alias("until"))
-    recent = narrowed(attempt_log.read_since(_first_date(sessions, F.col("session_start"))), sessions, _CUSTOMER)
-    within = F.col("transaction_timestamp").between(F.col("since"), F.col("until"))
-    return lookup(recent, spans, _CUSTOMER, "inner").where(within).select(*recent.columns)
+def _counted(times: Column, count: str, sign: int) -> Column:
+    """Parts that add ``sign`` to the ``count`` of every session that holds any of the sorted ``times``."""
+    each = F.transform(times, lambda time: _part(time, time, **{count: sign}))
+    later = F.filter(times, lambda _, place: place > 0)
+    twice = F.zip_with(times, later, lambda start, end: _part(start, end, is_correction=True, **{count: -sign}))
+    return F.concat(each, F.slice(twice, 1, F.size(later)))
 
 
-def _first_date(rows: DataFrame, time: Column) -> date:
-    return rows.agg(F.to_date(F.min(time))).first()[0] or date.max
+def _part(start: Column, end: Column, **values: object) -> Column:
+    values = {"transactions": 0, "failed_transactions": 0, "has_success": False, "is_correction": False, **values}
+    columns = {"session_start": start, "session_end": end, **values}
+    return F.struct(*[F.lit(value).alias(name) for name, value in columns.items()])

@@ -1,110 +1,39 @@
-"""Matching pending payments with their settlements as both arrive.
+"""Matching pending payments with their settlements as both arrive, in whichever order they are read."""
 
-A settlement may be read before the payment that it settles, so settlements are logged by arrival
-date. Each batch revisits the transactions that it names and those whose time has just run out.
-"""
-
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.payments import pending, settled
-from tillwater.functions.times import moment
+from tillwater.models.live import SETTLEMENT_OUTCOMES, match_settlements
 from tillwater.operators.events import valid_events
-from tillwater.operators.joins import lookup, matching, narrowed
-from tillwater.operators.merge import swap_rows
-from tillwater.schemas import DATE, TEXT, TIME, TOPIC_ORDER, TOPIC_POSITION, schema_of
+from tillwater.schemas import TOPIC_ORDER
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
-from tillwater.sources.tables import WRITE, Snapshot
 from tillwater.streaming.runtime import Batch, start_stream
 
-SETTLEMENT_OUTCOMES = "settlement_outcomes"
-SETTLEMENT_LOG = "settlement_log"
-
-DEADLINE = timedelta(hours=72)
-
-OUTCOME = schema_of(
-    transaction_id=TEXT,
-    pending_at=TIME,
-    settlement=schema_of(TOPIC_POSITION, status=TEXT),
-    settled_at=TIME,
-    outcome=TEXT,
-    pending_date=DATE,
-)
-
-_KEY = ["transaction_id"]
-
-
-def match_settlements(openings: DataFrame, settlements: DataFrame, clock: datetime) -> DataFrame:
-    """Each transaction's outcome at ``clock``, from its ``pending_at`` times and ``settlement`` messages."""
-    opened = openings.groupBy(*_KEY).agg(F.min("pending_at").alias("pending_at"))
-    start, settled_at = F.col("pending_at"), F.col("settlement.kafka_timestamp")
-    first_in_time = (
-        lookup(settlements, opened, _KEY, "inner")
-        .where(settled_at.between(start, start + DEADLINE))
-        .groupBy(*_KEY)
-        .agg(F.min("settlement").alias("settlement"))
-    )
-    unsettled = F.when(moment(clock) > start + DEADLINE, "OVERDUE").otherwise("OPEN")
-    return opened.join(first_in_time, _KEY, "left").withColumns(
-        {
-            "settled_at": settled_at,
-            "outcome": F.coalesce("settlement.status", unsettled),
-            "pending_date": F.to_date(start),
-        }
-    )
-
 
 def start_settlement_tracking(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Keep one row per pending payment: settled within 72 hours, still OPEN, or OVERDUE.
 
     Time is told by the newest message seen, so a stream that is catching up raises no false alarm.
+    That clock is a note of the table, so payments fall overdue without their rows being rewritten.
     """
-    statuses = valid_events(messages, ["status"]).select(*_KEY, "status", *TOPIC_ORDER)
-    outcomes = store.table(SETTLEMENT_OUTCOMES, ["pending_date"]).create(OUTCOME)
-    settlement_log = store.table(SETTLEMENT_LOG, ["arrival_date"], _settlements(statuses).schema)
+    statuses = valid_events(messages, ["status"]).select(
+        "transaction_id",
+        "kafka_timestamp",
+        F.when(pending(), F.col("kafka_timestamp")).alias("pending_at"),
+        F.when(settled(), F.struct(*TOPIC_ORDER, "status")).alias("settlement"),
+    )
+    outcomes = store.table(SETTLEMENT_OUTCOMES).create(match_settlements(statuses).schema)
 
     def track(batch: Batch) -> None:
-        base, logged = outcomes.snapshot(), settlement_log.snapshot()
         with cached(batch.rows) as new:
-            earliest, latest = new.agg(F.min("kafka_timestamp"), F.max("kafka_timestamp")).first()
-            if latest is None:
-                return
-            batch.append_once(settlement_log, _settlements(new))
-            # Only this batch can bring an opening forward, so settlements from before it cannot newly match.
-            waiting = narrowed(logged.read_since(earliest.date()), new, _KEY)
-            candidates = _settlements(new).union(waiting).drop("arrival_date")
-            last_clock = datetime.fromisoformat(base.notes.get("clock", latest.isoformat()))
-            clock = max(last_clock, latest)
-            with cached(_to_revisit(base, new, last_clock, clock)) as stale:
-                openings = _openings(new).union(stale.select(*_KEY, "pending_at"))
-                fresh = match_settlements(openings, candidates.union(stale.select(*_KEY, "settlement")), clock)
-                swap_rows(outcomes, base, stale, fresh, _KEY, notes={"clock": clock.isoformat()})
+            if latest := new.agg(F.max("kafka_timestamp")).first()[0]:
+                clock = max(latest, datetime.fromisoformat(outcomes.snapshot().notes.get("clock", latest.isoformat())))
+                news = new.dropna("all", subset=["pending_at", "settlement"])
+                batch.append_once(outcomes, news, clock=clock.isoformat())
 
     return start_stream(store, SETTLEMENT_OUTCOMES, statuses, track, every)
-
-
-def _openings(statuses: DataFrame) -> DataFrame:
-    return statuses.where(pending()).select(*_KEY, F.col("kafka_timestamp").alias("pending_at"))
-
-
-def _settlements(statuses: DataFrame) -> DataFrame:
-    return statuses.where(settled()).select(
-        *_KEY,
-        F.struct(*TOPIC_ORDER, "status").alias("settlement"),
-        F.to_date("kafka_timestamp").alias("arrival_date"),
-    )
-
-
-def _to_revisit(outcomes: Snapshot, new: DataFrame, last_clock: datetime, clock: datetime) -> DataFrame:
-    """The stored outcomes that ``new`` messages name, and the open ones whose time ran out since ``last_clock``."""
-    stored = outcomes.read(WRITE)
-    expired = stored.where(
-        F.col("pending_date").between((last_clock - DEADLINE).date(), (clock - DEADLINE).date())
-        & (F.col("outcome") == "OPEN")
-        & (F.col("pending_at") < moment(clock - DEADLINE))
-    )
-    return matching(narrowed(stored, new, _KEY), new, _KEY).union(expired).distinct()

@@ -1,34 +1,25 @@
 """Live alerts on customers who pay in quick succession.
 
-Exact distinct counts would put every customer's ids into the state store, a busy customer's all in
-one entry, and only a watermark, which drops messages, could ever clear them. Instead the stream
-logs payments by date, and recounts just the windows that a batch touches.
+The state store holds one small entry for each id and merchant of a window, never a set of them, so
+a busy customer is spread over all tasks. It has no watermark, which would drop messages.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwater.functions.times import floor_minutes
-from tillwater.operators.joins import lookup, narrowed
-from tillwater.operators.merge import upsert_within_dates
-from tillwater.schemas import DATE, LONG, TEXT, TIME, schema_of
-from tillwater.sources.scratch import cached
+from tillwater.models.live import VELOCITY_ALERTS
 from tillwater.sources.store import Store
 from tillwater.streaming.payments import timely_payments
-from tillwater.streaming.runtime import Batch, start_stream
-
-VELOCITY_ALERTS = "velocity_alerts"
-VELOCITY_LOG = "velocity_log"
+from tillwater.streaming.runtime import LARGE_STATE, Batch, start_stream
 
 WINDOW_MINUTES = 10
 SLIDE_MINUTES = 5
 ALERT_PAYMENTS = 5
 
-ALERT = schema_of(customer_id=TEXT, window_start=TIME, transactions=LONG, merchants=LONG, window_date=DATE)
-
 _KEY = ["customer_id", "window_start"]
 
 
@@ -41,17 +32,15 @@ def in_windows(payments: DataFrame) -> DataFrame:
 
 
 def busy_windows(activity: DataFrame) -> DataFrame:
-    """The windows in which a customer made at least ``ALERT_PAYMENTS`` distinct payments.
-
-    Few windows hold even that many messages, and only their ids and merchants are shuffled.
-    """
-    crowded = activity.groupBy(*_KEY).count().where(F.col("count") >= ALERT_PAYMENTS)
+    """The windows in which a customer made at least ``ALERT_PAYMENTS`` distinct payments."""
     return (
-        lookup(activity, crowded, _KEY, "semi")
+        activity.unpivot(_KEY, ["transaction_id", "merchant_name"], "kind", "value")
+        .dropna(subset=["value"])
+        .dropDuplicates()
         .groupBy(*_KEY)
         .agg(
-            F.count_distinct("transaction_id").alias("transactions"),
-            F.count_distinct("merchant_name").alias("merchants"),
+            F.count_if(F.col("kind") == "transaction_id").alias("transactions"),
+            F.count_if(F.col("kind") == "merchant_name").alias("merchants"),
         )
         .where(F.col("transactions") >= ALERT_PAYMENTS)
         .withColumn("window_date", F.to_date("window_start"))
@@ -60,23 +49,10 @@ def busy_windows(activity: DataFrame) -> DataFrame:
 
 def start_velocity_alerts(store: Store, messages: DataFrame, every: float | None = None) -> StreamingQuery:
     """Keep one alert row per customer and busy window, and update it as late messages arrive."""
-    payments = timely_payments(messages, "customer_id", "transaction_id", "merchant_name")
-    alerts = store.table(VELOCITY_ALERTS, ["window_date"]).create(ALERT)
-    payment_log = store.table(VELOCITY_LOG, ["transaction_date"], payments.schema)
-
-    # A window may straddle midnight, so a payment can share one with those of the day before or after.
-    time, length = F.col("transaction_timestamp"), timedelta(minutes=WINDOW_MINUTES)
-    day_before, day_after = F.to_date(time - length), F.least(F.to_date(time + length), F.lit(date.max))
-    near_dates = F.explode(F.array(day_before, day_after)).alias("transaction_date")
+    alerts = busy_windows(in_windows(timely_payments(messages, "customer_id", "transaction_id", "merchant_name")))
+    table = store.table(VELOCITY_ALERTS).create(alerts.schema)
 
-    def recount(batch: Batch) -> None:
-        with cached(batch.rows) as new:
-            logged = payment_log.snapshot().dates_of(new.select(near_dates))
-            batch.append_once(payment_log, new)
-            activity = in_windows(new)
-            if not logged.is_blank:
-                earlier = narrowed(in_windows(logged.read()), activity, _KEY)
-                activity = activity.union(lookup(earlier, activity.select(*_KEY).distinct(), _KEY, "semi"))
-            upsert_within_dates(alerts, busy_windows(activity), _KEY)
+    def update(batch: Batch) -> None:
+        batch.append_once(table, batch.rows)
 
-    return start_stream(store, VELOCITY_ALERTS, payments, recount, every)
+    return start_stream(store, VELOCITY_ALERTS, alerts, update, every, "update", LARGE_STATE)
