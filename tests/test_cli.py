@@ -1,12 +1,12 @@
 """The command line, from a topic of made-up payments to published reports."""
 
+import json
 import signal
 import threading
 import time
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import CARD_LINES
@@ -15,6 +15,7 @@ from tillwater import schemas
 from tillwater.catalog import named_queries
 from tillwater.cli import main
 from tillwater.functions.times import to_instant
+from tillwater.sources.topic import KafkaTopic
 
 
 @pytest.fixture
@@ -147,15 +148,44 @@ def test_a_query_takes_arguments_and_can_be_published(run, store):
     assert run("query stuck_pending --set day=2025-01-16") == 1
 
 
-def test_an_export_appends_only_the_newer_rows_over_jdbc(run, store):
-    for name in ("old", "new"):
-        store.raw.append(frame(store.spark, [ingested(transaction_id=name)]))
-    with patch.object(DataFrameWriter, "jdbc", autospec=True) as jdbc:
-        assert run("export raw_transactions --url jdbc:made-up --into raw.payments --after-version 1") == 0
-    writer, *destination = jdbc.call_args.args
-    assert (*destination, jdbc.call_args.kwargs["mode"]) == ("jdbc:made-up", "raw.payments", "append")
-    writer.parquet(store.path("sent"))
-    assert rows_of(store.spark.read.parquet(store.path("sent")), "transaction_id") == ["new"]
+def test_on_a_store_a_query_takes_its_dates_from_the_clock(run, store):
+    store.lake.append(frame(store.spark, [ingested("2025-01-06T00:30:00")]))
+    assert run("query layer_freshness --publish") == 0
+    assert rows_of(store.table("reports/layer_freshness").read(), "is_stale") == [True] * 3
+
+
+def test_a_guarded_night_stops_on_a_stale_lake_and_only_warns_of_fraud(run, store, caplog):
+    unfinished = ingested("2025-01-07T01:00:00", transaction_id="today", timestamp="2025-01-07T00:59:00")
+    store.lake.append(frame(store.spark, [ingested(is_fraud=1), unfinished]))
+    assert run("nightly --guarded 2025-01-07T03:00:01") == 1
+    assert store.table_names() == ["lake_transactions", "nightly_runs"]
+    assert run("nightly --guarded 2025-01-07T03:00:00") == 0 and "Fraud alert: 1 of the 1 rows" in caplog.text
+    assert rows_of(store.table("load_metrics").read()) == [(1, 1, 1, True)]
+    assert rows_of(store.table("nightly_runs").read(), "outcome", "fact_rows") == [("loaded", 1), ("stale", None)]
+
+
+def test_exports_exit_with_0_also_when_there_is_nothing_to_send_and_with_1_on_failure(run, store, tmp_path):
+    store.lake.append(frame(store.spark, [ingested()]))
+    for line in (f"export lake_transactions --folder {tmp_path / 'sent'}", f"export-lake {tmp_path / 'plain'}"):
+        assert run(line) == run(line) == 0
+        assert store.spark.read.parquet(line.split()[-1]).count() == 1
+    assert run("export lake_transactions --url jdbc:made-up") == 1
+
+
+def test_live_facts_read_kafka_from_where_the_lake_ends(run, store):
+    places = [(0, 4), (0, 7), (1, 2)]
+    store.lake.append(frame(store.spark, [ingested(kafka_partition=part, kafka_offset=at) for part, at in places]))
+    store.lake.append(frame(store.spark, [ingested(kafka_partition=-5, data_source="card_history")]))
+    with patch.object(KafkaTopic, "stream", autospec=True, side_effect=ConnectionError) as stream:
+        assert run("stream live_fact_transactions --kafka made-up:9092") == 1
+    start = stream.call_args.args[0].reader_options(startingOffsets="latest")["startingOffsets"]
+    assert json.loads(start) == {"transactions": {"0": 8, "1": 3}}
+
+
+def test_compacting_a_live_table_folds_its_changes_in(run, store, topic):
+    store.lake.append(frame(store.spark, [ingested(transaction_id="paid", status="PENDING")]))
+    assert run(f"stream live_fact_transactions --files {topic} --once") == run("compact live_fact_transactions") == 0
+    assert rows_of(store.table("live_fact_transactions").snapshot().read(), "is_successful") == [True]
 
 
 def test_wrong_usage_exits_with_2(run):

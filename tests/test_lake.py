@@ -22,6 +22,7 @@ from tillwater.functions.payments import REJECTION_TEXT
 from tillwater.functions.times import wall_clock
 from tillwater.operators.events import decode
 from tillwater.plans import lake
+from tillwater.quality.profiling import schema_drift
 from tillwater.quality.queries import lake_inventory
 from tillwater.session import settings
 from tillwater.sources.card_history import card_events, read_lines
@@ -102,6 +103,25 @@ def test_randomly_damaged_payloads_decode_as_they_do_by_hand(spark):
     messages = frame(spark, [{"payload": payload} for payload in payloads], schemas.MESSAGE)
     expected = pa.Table.from_pylist([decode_by_hand(payload) for payload in payloads], to_arrow_schema(schemas.EVENT))
     assert_same_table(decode(messages).select(*schemas.EVENT_FIELDS), expected)
+    broken = sum(not any(row.values()) for row in expected.to_pylist())
+    assert rows_of(schema_drift(messages).where("issue = 'not_object'"), "messages") == [broken]
+
+
+@pytest.mark.parametrize(
+    ("ending", "issue"),
+    [
+        ("},null]} junk", ("not_object", None)),
+        ('},null],"x":[1', ("not_object", None)),
+        ('},{"amount":"guess"}]}', ("not_object", None)),
+        ('}],"items":[{"transaction_id":"smuggled"}', ("not_object", None)),
+        (',"meta":{"a":1,"a":2}}', ("unknown_key", "meta")),
+    ],
+)
+def test_the_ingest_and_the_drift_report_agree_on_what_an_object_is(spark, ending, issue):
+    # The endings are made up for the test, to break out of the wrapper that payloads are parsed in.
+    messages = frame(spark, [{"payload": json.dumps(event())[:-1] + ending}], schemas.MESSAGE)
+    assert rows_of(schema_drift(messages), "issue", "field_name") == [issue]
+    assert rows_of(decode(messages), "transaction_id") == [None if issue[0] == "not_object" else "T1"]
 
 
 @pytest.mark.parametrize(
@@ -155,6 +175,18 @@ def test_repairing_twice_adds_no_row(store, topic):
     assert rows_of(store.quarantine.read(), "amount", "payload") == expected
 
 
+def test_a_repaired_payment_survives_a_replay_and_others_are_not_repaired_by_it(store, topic):
+    send(topic, message(offset=0, amount="12.50"))
+    route(store, topic)
+    lake.repair_dead_letters(store)
+    send(topic, message(offset=1, amount="3"))
+    route(store, topic)
+    for _ in range(2):
+        lake.replay(store, topic.read(store.spark), date(2025, 1, 6), "1.1")
+        assert rows_of(store.lake.read(), "amount", "processing_version") == [(12.5, "1.1")]
+    assert rows_of(store.dead_letters.read(), "kafka_offset") == [0, 1]
+
+
 def test_csv_lines_are_numbered_in_file_order_however_files_are_split(spark, tmp_path):
     lines = [f"line {number}" for number in range(300)]
     (tmp_path / "b.csv").write_text("\n".join(lines[100:]))

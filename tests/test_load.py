@@ -50,6 +50,20 @@ def test_later_loads_take_only_newer_dates_and_an_empty_one_writes_nothing(store
     assert attempts(store) == [(1, "SUCCESS", 6, 2), (2, "SUCCESS", 7, 1)]
 
 
+def test_a_payment_from_2099_waits_in_the_lake_or_else_the_watermark_can_be_brought_back(store, caplog):
+    store.lake.append(frame(store.spark, [ingested(transaction_id="future", timestamp="2099-01-01T10:00:00")]))
+    add_to_lake(store, first=6, undated=None)
+    assert load_new_dates(store, through=date(2025, 1, 6)).watermark == date(2025, 1, 6)
+    assert loaded(store) == ["first", "undated"] and "future" not in caplog.text
+
+    load_new_dates(store)
+    assert "2099-01-01 lies in the future" in caplog.text
+    add_to_lake(store, second=7, third=8)
+    load_late_rows(store, through=date(2025, 1, 7))
+    load_new_dates(store, through=date(2025, 1, 8))
+    assert loaded(store) == ["first", "future", "second", "third", "undated"]
+
+
 def test_a_lake_of_undated_rows_leaves_no_watermark(store):
     add_to_lake(store, undated=None)
     load_new_dates(store)

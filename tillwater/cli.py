@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from tillwater import commands
 from tillwater.catalog import named_queries
 from tillwater.functions.payments import LOOKBACK_DAYS
+from tillwater.functions.times import wall_clock
 from tillwater.operators.events import PROCESSING_VERSION
 from tillwater.plans.nightly import RETRY_PAUSE_SECONDS
 from tillwater.session import open_session
@@ -91,10 +92,21 @@ def _add_warehouse_commands(command: Callable) -> None:
 
     nightly = command("nightly", commands.nightly)
     nightly.add_argument("--retry-pause", type=float, default=RETRY_PAUSE_SECONDS, metavar="SECONDS")
-
+    manner = nightly.add_mutually_exclusive_group()
+    manner.add_argument(
+        "--guarded",
+        nargs="?",
+        type=datetime.fromisoformat,
+        const=wall_clock(),
+        metavar="TIME",
+        help="stop on a stale lake, load only finished dates and alert on fraud, as of now or of TIME",
+    )
+
+    for sub in (load, nightly):
+        sub.add_argument("--through", type=date.fromisoformat, metavar="DATE", help="leave later dates in the lake")
     for sub in (load, build, nightly):
         sub.add_argument("--lookback-days", type=int, default=LOOKBACK_DAYS, metavar="DAYS")
-    for sub in (build, nightly):
+    for sub in (build, manner):
         sub.add_argument("--run-date", type=date.fromisoformat, metavar="DATE", help="default: today in UTC")
 
     for sub in (command("refresh-facts", commands.refresh_facts), command("refresh-summary", commands.refresh_summary)):
@@ -150,6 +162,8 @@ def _add_report_commands(command: Callable) -> None:
     active = command("active-customers", commands.active_customers)
     active.add_argument("--since", type=datetime.fromisoformat, default=datetime.min, metavar="TIME")
     command("reconcile", commands.reconcile)
+    close = command("close-ledger", commands.close_ledger)
+    close.add_argument("--through", type=date.fromisoformat, metavar="DATE", help="default: yesterday in UTC")
 
     for sub in (query, show, changes, sql, active):
         sub.add_argument("--rows", type=int, default=20, help="how many rows to print")
@@ -167,12 +181,17 @@ def _add_table_commands(command: Callable) -> None:
 
     export = command("export", commands.export_table)
     export.add_argument("table")
-    export.add_argument("--url", required=True, help="the database's JDBC URL")
+    target = export.add_mutually_exclusive_group(required=True)
+    target.add_argument("--url", help="the database's JDBC URL")
+    target.add_argument("--folder", help="a folder of Parquet files that stands in for the database")
     export.add_argument("--into", metavar="TABLE", help="default: the same name")
-    export.add_argument("--after-version", type=int, default=0, metavar="VERSION", help="default: export all rows")
     export.add_argument("--connections", type=int, default=8)
     _add_pairs(export, "--property", "a connection property")
 
+    plain = command("export-lake", commands.export_lake)
+    plain.add_argument("folder")
+    plain.add_argument("--run-date", type=date.fromisoformat, metavar="DATE", help="default: today in UTC")
+
 
 def _add_topic(sub: argparse.ArgumentParser) -> None:
     source = sub.add_mutually_exclusive_group(required=True)

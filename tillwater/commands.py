@@ -3,30 +3,31 @@
 import inspect
 import logging
 from argparse import Namespace
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwater.analytics import sketches
-from tillwater.analytics.bank import publish_reconciliation
+from tillwater.analytics import ledger, sketches
+from tillwater.analytics.bank import publish_reconciliation, publish_stray_credits
 from tillwater.catalog import named_queries
 from tillwater.functions.times import moment, wall_clock
 from tillwater.learning import outcomes
-from tillwater.models.marts import transaction_facts
 from tillwater.operators import compaction
 from tillwater.plans import lake
 from tillwater.plans.build import build_warehouse, changes_between, merge_arrivals, refresh_summary_days, register_views
+from tillwater.plans.export import export_changes, export_plain_lake
 from tillwater.plans.load import load_late_rows, load_new_dates
-from tillwater.plans.nightly import run_nightly
+from tillwater.plans.nightly import run_guarded, run_nightly
 from tillwater.quality import ingestion
 from tillwater.quality.constraints import check_store
 from tillwater.quality.queries import LAYERS
 from tillwater.schemas import DATE_PARTS
 from tillwater.sources.card_history import CELLS, read_header, read_lines
-from tillwater.sources.jdbc import append_to_database
+from tillwater.sources.live_tables import LiveTable
 from tillwater.sources.scratch import cached
 from tillwater.sources.store import Store
+from tillwater.sources.targets import DatabaseTarget, FolderTarget
 from tillwater.sources.topic import FileTopic, KafkaTopic
 from tillwater.streaming import dedup, facts, metrics, risk, sessions, settlements, velocity
 from tillwater.streaming.ingest import IngestSettings, start_ingest
@@ -51,17 +52,19 @@ def ingest(store: Store, options: Namespace) -> None:
 
 def stream(store: Store, options: Namespace) -> None:
     """Keep one of the live tables current."""
-    messages = _topic(options).stream(store.spark)
-    supervise([STREAMS[options.name](store, messages, None if options.once else options.every)])
+    topic = _topic(options)
+    if options.kafka and options.name == facts.LIVE_FACTS:
+        topic = topic.starting_at(facts.seed_live_facts(store, store.lake.read()))
+    supervise([STREAMS[options.name](store, topic.stream(store.spark), None if options.once else options.every)])
 
 
 def load(store: Store, options: Namespace) -> None:
     """Load the lake's new dates into the raw table, and audit the attempt."""
     store.lake.published()
     if options.late_rows:
-        load_late_rows(store, options.lookback_days)
+        load_late_rows(store, options.lookback_days, options.through)
     else:
-        load_new_dates(store)
+        load_new_dates(store, options.through)
 
 
 def build(store: Store, options: Namespace) -> None:
@@ -85,9 +88,15 @@ def refresh_risk(store: Store, options: Namespace) -> None:
 
 
 def reconcile(store: Store, options: Namespace) -> None:
-    """Publish how the payments compare with the bank's settlement lines, and count each outcome."""
-    report = publish_reconciliation(store, store.raw.read(), store.table("bank_settlements").read())
-    _print_all(report.groupBy("outcome").count().orderBy("outcome"))
+    """Publish how the payments compare with the bank's lines, propose payments for stray credits, and count both."""
+    for publish in (publish_reconciliation, publish_stray_credits):
+        report = publish(store, store.raw.read(), store.table("bank_settlements").read())
+        _print_all(report.groupBy("outcome").count().orderBy("outcome"))
+
+
+def close_ledger(store: Store, options: Namespace) -> None:
+    """Post the revenue that has changed since the ledger was last closed. Earlier days stay as reported."""
+    ledger.close_days(store.table(ledger.LEDGER), store.raw.read(), options.through or _days_ago(1))
 
 
 def active_customers(store: Store, options: Namespace) -> None:
@@ -112,9 +121,13 @@ def test(store: Store, options: Namespace) -> None:
 
 def nightly(store: Store, options: Namespace) -> None:
     """Check the lake, load, build and test, retrying a step that fails."""
-    run = run_nightly(store, options.run_date, options.lookback_days, options.retry_pause)
-    if not run.succeeded:
-        raise CheckFailed(f"Failed checks: {', '.join(run.failed_checks)}.")
+    if options.guarded:
+        failed_checks = run_guarded(store, options.guarded, options.lookback_days, options.retry_pause)
+    else:
+        run = run_nightly(store, options.run_date, options.lookback_days, options.retry_pause, options.through)
+        failed_checks = run.failed_checks
+    if failed_checks:
+        raise CheckFailed(f"Failed checks: {', '.join(failed_checks)}.")
 
 
 def train(store: Store, options: Namespace) -> None:
@@ -152,11 +165,14 @@ def repair(store: Store, options: Namespace) -> None:
 
 
 def compact(store: Store, options: Namespace) -> None:
-    """Merge the small files of past dates and of undated rows."""
+    """Merge the small files of past dates and of undated rows, and fold the changes of live tables in."""
     if "raw_transactions" in options.tables:
         raise ValueError("The raw table keeps each load's files apart, so that a load can be withdrawn.")
     for name in options.tables:
-        compaction.compact(store.table(name), options.open_from or wall_clock().date(), undated=True)
+        table = store.table(name)
+        if isinstance(table, LiveTable):
+            table.fold()
+        compaction.compact(table, options.open_from or _days_ago(0), undated=True)
 
 
 def retired(store: Store, options: Namespace) -> None:
@@ -169,6 +185,8 @@ def query(store: Store, options: Namespace) -> None:
     """Run a named query and print its result."""
     run = named_queries()[options.name]
     arguments = {name: parameter.default for name, parameter in list(inspect.signature(run).parameters.items())[2:]}
+    if not options.data:
+        arguments |= {name: value for name, value in _present_dates().items() if name in arguments}
     for name, text in options.set:
         if name not in arguments:
             raise ValueError(f"{options.name} takes no argument {name}; it takes {list(arguments)}.")
@@ -203,14 +221,22 @@ def import_table(store: Store, options: Namespace) -> None:
 
 
 def export_table(store: Store, options: Namespace) -> None:
-    """Append a stored table, or what was written to it after some version, to a database over JDBC."""
-    table = store.table(options.table)
-    rows = table.snapshot().without(table.snapshot(options.after_version)).read()
-    append_to_database(rows, options.url, options.into or options.table, options.connections, dict(options.property))
+    """Deliver a table's new and changed rows to a database or a folder, and audit the attempt."""
+    if options.url:
+        into = options.into or options.table
+        target = DatabaseTarget(options.url, into, options.connections, dict(options.property))
+    else:
+        target = FolderTarget(options.folder)
+    export_changes(store, options.table, target)
+
+
+def export_lake(store: Store, options: Namespace) -> None:
+    """Bring a plain Parquet copy of the lake's finished dates up to date."""
+    export_plain_lake(store.lake.published(), options.folder, options.run_date or _days_ago(0))
 
 
 def _start_live_facts(store: Store, messages: DataFrame, every: float | None) -> StreamingQuery:
-    facts.seed_live_facts(store, transaction_facts(store.lake.read()))
+    facts.seed_live_facts(store, store.lake.read())
     return facts.start_fact_upsert(store, messages, every)
 
 
@@ -238,6 +264,21 @@ def _topic(options: Namespace) -> KafkaTopic | FileTopic:
     return FileTopic(options.files, dict(options.source_option))
 
 
+def _days_ago(days: int) -> date:
+    return wall_clock().date() - timedelta(days=days)
+
+
+def _present_dates() -> dict[str, date | datetime | tuple[date, ...]]:
+    """What the date arguments of the named queries default to on a live store."""
+    return {
+        "checked_at": wall_clock(),
+        **dict.fromkeys(("run_date", "first_day"), _days_ago(0)),
+        **dict.fromkeys(("since", "last_build", "last_refresh", "dimension_refreshed"), _days_ago(1)),
+        "run_dates": (_days_ago(2), _days_ago(1), _days_ago(0)),
+        "split": _days_ago(14),
+    }
+
+
 def _parse_like(example: object, text: str) -> object:
     if isinstance(example, tuple):
         return tuple(_parse_like(example[0], part) for part in text.split(","))

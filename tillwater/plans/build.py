@@ -46,7 +46,7 @@ def build_warehouse(
     models = {name: define(raw) for name, define in VIEWS.items()}
 
     def publish_facts() -> DataFrame:
-        if full_refresh or store.facts.snapshot().is_blank:
+        if full_refresh or not store.facts.version():
             return store.facts.replace(marts.transaction_facts(raw)).read()
         today = run_date or wall_clock().date()
         recent = _partitions_from(raw, today - timedelta(days=lookback_days))
@@ -86,8 +86,7 @@ def merge_arrivals(facts: Table, raw: DataFrame, ingested_since: date | datetime
 
 def changes_between(facts: Table, old_version: int, new_version: int | None = None) -> DataFrame:
     """The transactions inserted or updated between two versions. Folders that both share are not read."""
-    old, new = facts.snapshot(old_version), facts.snapshot(new_version)
-    return history.fact_changes(old.without(new).read(), new.without(old).read())
+    return history.fact_changes(*facts.differing(old_version, new_version))
 
 
 def refresh_summary_days(

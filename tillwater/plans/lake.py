@@ -59,6 +59,7 @@ def replay(store: Store, messages: DataFrame, since: date | datetime, version: s
     """Process the topic again from ``since``. Each message replaces its old row, in whichever table.
 
     Messages beyond the last one ingested are left to the live ingest, which would store them again.
+    A message that had been repaired, and is rejected once more, is repaired once more.
     """
     partition, offset = ["kafka_partition"], F.col("kafka_offset")
     # One row per topic partition, which bounds this broadcast and the next.
@@ -72,11 +73,14 @@ def replay(store: Store, messages: DataFrame, since: date | datetime, version: s
     ends = store.ingested().where(recent).groupBy(*partition).agg(F.max(offset).alias("last_offset"))
     due = lookup(due, F.broadcast(ends), partition, "inner").where(offset <= F.col("last_offset"))
     rows = materialize(stamp(decode(due.select(*messages.columns)), utc_now(), version=version))
-    for table, part in ((store.lake, accepted), (store.dead_letters, rejected)):
+    rescued = store.lake.read().where(recent & (F.col("data_source") == REPAIR_SOURCE)).select(*MESSAGE_KEY)
+    mended = _with_amount_from_text(lookup(rejected(rows), rescued, MESSAGE_KEY, "semi"))
+    valid = accepted(rows).union(accepted(stamp(mended, utc_now(), REPAIR_SOURCE, version)))
+    for table, fresh in ((store.lake, valid), (store.dead_letters, rejected(rows))):
         base = table.snapshot()
         stored = base.read(WRITE).where(recent).select(*MESSAGE_KEY, *DATE_PARTS, WRITE)
         with cached(lookup(stored, rows.select(*MESSAGE_KEY), MESSAGE_KEY, "semi")) as stale:
-            swap_rows(table, base, stale, part(rows), MESSAGE_KEY)
+            swap_rows(table, base, stale, fresh, MESSAGE_KEY)
 
 
 def repair_dead_letters(store: Store, ingested_since: date | datetime | None = None) -> None:
@@ -84,13 +88,7 @@ def repair_dead_letters(store: Store, ingested_since: date | datetime | None = N
     letters = store.dead_letters.read()
     if ingested_since:
         letters = letters.where(F.col("ingestion_timestamp") >= moment(ingested_since))
-    letters = last_per_key(letters, MESSAGE_KEY, ["ingestion_timestamp"])
-
-    sent = F.col("sent.amount")
-    text = F.trim(sent.cast("string"))
-    amount = F.when((json_type(sent) == JSON_STRING) & text.rlike(_PLAIN_NUMBER), text.cast("double"))
-    parsed = parse_payloads(letters, as_sent(["amount"]))
-    with cached(parsed.withColumns({"rejected_amount": F.col("amount"), "amount": amount}).drop("sent")) as mended:
+    with cached(_with_amount_from_text(last_per_key(letters, MESSAGE_KEY, ["ingestion_timestamp"]))) as mended:
         insert_missing(store.lake, accepted(stamp(mended, utc_now(), REPAIR_SOURCE)), MESSAGE_KEY)
         hopeless = mended.where(~passes_validation()).withColumn("amount", F.col("rejected_amount"))
         insert_missing(store.quarantine, rejected(hopeless), MESSAGE_KEY)
@@ -121,3 +119,12 @@ def compact_closed_dates(lake: Table, open_from: date, file_bytes: int = FILE_BY
     for name, version in (("files_before", before), ("files_after", after)):
         report = lookup(report, version.files().groupBy(*DATE_PARTS).agg(F.count("*").alias(name)), DATE_PARTS)
     return report
+
+
+def _with_amount_from_text(letters: DataFrame) -> DataFrame:
+    """Dead letters with the plain number that was sent as text as ``amount``, beside their ``rejected_amount``."""
+    sent = F.col("sent.amount")
+    text = F.trim(sent.cast("string"))
+    amount = F.when((json_type(sent) == JSON_STRING) & text.rlike(_PLAIN_NUMBER), text.cast("double"))
+    parsed = parse_payloads(letters, as_sent(["amount"]))
+    return parsed.withColumns({"rejected_amount": F.col("amount"), "amount": amount}).drop("sent")

@@ -8,14 +8,14 @@ Each change names the version that it rests on, so of two loads that overlap, at
 import logging
 import time
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.functions.payments import LOOKBACK_DAYS
-from tillwater.functions.times import partition_date
+from tillwater.functions.times import partition_date, wall_clock
 from tillwater.models.staging import latest_copies
 from tillwater.operators.joins import absent_from
 from tillwater.plans import audit
@@ -27,57 +27,71 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Load:
-    """What a load appended, and the watermark that it started from."""
+    """What a load appended, the watermarks before and after it, and its id in the audit unless it was empty."""
 
     rows: DataFrame
     row_count: int
     previous_watermark: date | None
+    watermark: date | None
+    audit_id: int | None
 
 
-def load_new_dates(store: Store) -> Load:
+def load_new_dates(store: Store, through: date | None = None) -> Load:
     """Append the lake's dates after the watermark, keeping each transaction's latest copy.
 
     Only those partitions are read. Without a watermark the whole lake is loaded, undated rows too.
+    Dates after ``through`` wait for a later load. Without it, one payment dated in the future moves
+    the watermark there, and later loads find nothing.
     """
-    return _run(store, lambda watermark: latest_copies(_lake_after(store, watermark)))
+    return _run(store, lambda watermark: latest_copies(_lake_between(store, watermark, through)))
 
 
-def load_late_rows(store: Store, lookback_days: int = LOOKBACK_DAYS) -> Load:
+def load_late_rows(store: Store, lookback_days: int = LOOKBACK_DAYS, through: date | None = None) -> Load:
     """Append the transactions that the raw table lacks, from ``lookback_days`` before the watermark on.
 
-    This picks up rows that reached the lake after their date was loaded.
+    This picks up rows that reached the lake after their date was loaded. It can load nothing twice,
+    so with ``through`` it also brings a watermark that has run into the future back to that date.
     """
 
     def choose(watermark: date | None) -> DataFrame:
-        recent = _lake_after(store, watermark and watermark - timedelta(days=lookback_days + 1))
+        recent = _lake_between(store, watermark and watermark - timedelta(days=lookback_days + 1), through)
         return absent_from(latest_copies(recent), store.raw.read(), ["transaction_id"])
 
-    return _run(store, choose)
+    return _run(store, choose, rewind_to=through)
 
 
-def _lake_after(store: Store, day: date | None) -> DataFrame:
+def _lake_between(store: Store, after: date | None, through: date | None) -> DataFrame:
     lake = store.lake.snapshot()
-    return lake.read_since(day).where(partition_date() > day) if day else lake.read()
+    rows = lake.read_since(after).where(partition_date() > after) if after else lake.read()
+    return rows.where(partition_date().isNull() | (partition_date() <= through)) if through else rows
 
 
-def _run(store: Store, choose: Callable[[date | None], DataFrame]) -> Load:
+def _is_ahead(watermark: date | None) -> bool:
+    return watermark is not None and watermark > wall_clock().date()
+
+
+def _run(store: Store, choose: Callable[[date | None], DataFrame], rewind_to: date | None = None) -> Load:
     started = time.monotonic()
     try:
         raw, attempts, state = _starting_point(store)
+        if rewind_to and _is_ahead(state.watermark):
+            state = replace(state, watermark=rewind_to)
         staged = store.raw.stage(choose(state.watermark))
         rows = staged.read()
         row_count, newest = rows.agg(F.count("*"), F.max(partition_date())).first()
+        watermark = max(filter(None, (state.watermark, newest)), default=None)
         if row_count:
             note = {"follows": state.last_success_id, "folders": staged.folders}
             store.raw.commit(staged, notes={"last_load": note}, based_on=raw)
-            watermark = max(filter(None, (state.watermark, newest)), default=None)
             entry = audit.success_entry(store.spark, state, watermark, row_count, time.monotonic() - started)
             store.audit.commit(store.audit.stage(entry), based_on=attempts)
     except Exception as error:
         _audit_failure(store, error, time.monotonic() - started)
         raise
     log.info("Appended %d rows to the raw table; the watermark was %s.", row_count, state.watermark)
-    return Load(rows, row_count, state.watermark)
+    if _is_ahead(watermark):
+        log.warning("The watermark %s lies in the future; mend it with load --late-rows --through DATE.", watermark)
+    return Load(rows, row_count, state.watermark, watermark, state.last_id + 1 if row_count else None)
 
 
 def _starting_point(store: Store) -> tuple[Snapshot, Snapshot, audit.AuditState]:

@@ -4,15 +4,19 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tillwater import schemas
-from tillwater.functions.payments import LOOKBACK_DAYS
+from tillwater.functions.payments import LOOKBACK_DAYS, fraud_alert, fraudulent
+from tillwater.plans.audit import audit_state
 from tillwater.plans.build import MARTS, build_warehouse
-from tillwater.plans.load import load_new_dates
+from tillwater.plans.load import Load, load_new_dates
 from tillwater.quality.constraints import check_store
+from tillwater.quality.ingestion import freshness
+from tillwater.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of
+from tillwater.session import run_together
 from tillwater.sources.scratch import small_frame
 from tillwater.sources.store import Store
 
@@ -23,15 +27,24 @@ RETRIES = 2
 RETRY_PAUSE_SECONDS = 300
 EXPECTED_MINUTES = 60
 
-REPORT = schemas.schema_of(step=schemas.TEXT, item=schemas.TEXT, quantity=schemas.LONG)
+REPORT = schema_of(step=TEXT, item=TEXT, quantity=LONG)
+
+# The tables that guarded runs keep, with one row for each load and for each run.
+LOAD_METRICS, GUARDED_RUNS = "load_metrics", "nightly_runs"
+_FRAUD_SHARE = {"rows_loaded": LONG, "fraud_count": LONG, "fraud_alert": FLAG}
+LOAD_METRIC = schema_of(load_id=LONG, **_FRAUD_SHARE)
+GUARDED_RUN = schema_of(
+    run_date=DATE, outcome=TEXT, newest_ingestion=TIME, **_FRAUD_SHARE, watermark=DATE, fact_rows=LONG, failed_tests=INT
+)
 
 
 @dataclass(frozen=True)
 class NightlyRun:
-    """The quantities that a run's steps reported, and the names of those that failed it."""
+    """The quantities that a run's steps reported, the names of those that failed it, and its load if it got so far."""
 
     report: DataFrame
     failed_checks: list[str]
+    load: Load | None
 
     @property
     def succeeded(self) -> bool:
@@ -44,23 +57,31 @@ def run_nightly(
     run_date: date | None = None,
     lookback_days: int = LOOKBACK_DAYS,
     retry_pause: float = RETRY_PAUSE_SECONDS,
+    through: date | None = None,
+    watch_fraud: bool = False,
 ) -> NightlyRun:
     """Run the chain. Every step is safe to repeat; one that keeps failing raises its error.
 
     An empty lake ends the run before anything is written. Failing tests fail the run, but leave
-    the marts published.
+    the marts published. Dates after ``through`` are not loaded yet. With ``watch_fraud``, the load's
+    share of fraud is stored, and raises an alert in the log if it is too high.
     """
     started = time.monotonic()
-    report = []
+    report, loaded = [], None
 
     def step(name: str, action: Callable[[], dict[str, int]]) -> dict[str, int]:
         quantities = _with_retries(name, action, retry_pause)
         report.extend((name, item, quantity) for item, quantity in quantities.items())
         return quantities
 
+    def load() -> dict[str, int]:
+        nonlocal loaded
+        loaded = load_new_dates(store, through)
+        return {"rows_loaded": loaded.row_count}
+
     def build() -> dict[str, int]:
         models = build_warehouse(store, run_date, lookback_days)
-        return {name: models[name].count() for name in MARTS}
+        return dict(zip(MARTS, run_together(store.spark, *[models[name].count for name in MARTS]), strict=True))
 
     def test() -> dict[str, int]:
         results = check_store(store).collect()
@@ -69,12 +90,60 @@ def run_nightly(
     failed_checks = ["lake_rows"]
     try:
         if step("check", lambda: {"lake_rows": store.lake.read().count()})["lake_rows"]:
-            step("load", lambda: {"rows_loaded": load_new_dates(store).row_count})
+            step("load", load)
+            if watch_fraud:
+                step("watch", lambda: {"fraud_count": _watch_fraud(store, loaded)})
             step("build", build)
             failed_checks = [name for name, failures in step("test", test).items() if failures]
     finally:
         _log_summary(not failed_checks, report, (time.monotonic() - started) / 60)
-    return NightlyRun(small_frame(store.spark, report, REPORT), failed_checks)
+    return NightlyRun(small_frame(store.spark, report, REPORT), failed_checks, loaded)
+
+
+def run_guarded(
+    store: Store, run_at: datetime, lookback_days: int = LOOKBACK_DAYS, retry_pause: float = RETRY_PAUSE_SECONDS
+) -> list[str]:
+    """Run the chain with all its guards, add the outcome to the table of runs, and return the checks that failed.
+
+    A lake without a row from the last two hours stops the run before anything is loaded or built.
+    Otherwise only finished dates are loaded, and too much fraud raises an alert but stops nothing.
+    """
+    run_date = run_at.date()
+    lake = freshness({"lake": store.lake.read()}, run_at).first()
+    if lake.is_stale:
+        log.error("The nightly run stops, because the lake's newest row dates from %s.", lake.newest_ingestion)
+        failed_checks = ["lake_freshness"]
+        result = ("stale", lake.newest_ingestion, 0, 0, audit_state(store.audit.read()).watermark, None, None)
+    else:
+        run = run_nightly(store, run_date, lookback_days, retry_pause, run_date - timedelta(days=1), watch_fraud=True)
+        failed_checks, counts = run.failed_checks, dict(run.report.select("item", "quantity").collect())
+        result = (
+            "loaded" if run.load.row_count else "empty",
+            lake.newest_ingestion,
+            run.load.row_count,
+            counts["fraud_count"],
+            run.load.watermark,
+            counts["fact_transactions"],
+            len(failed_checks),
+        )
+    store.table(GUARDED_RUNS).append(_with_fraud_alert(store.spark, (run_date, *result), GUARDED_RUN))
+    return failed_checks
+
+
+def _watch_fraud(store: Store, load: Load) -> int:
+    frauds = load.rows.where(fraudulent()).count()
+    if load.row_count:
+        metrics = _with_fraud_alert(store.spark, (load.audit_id, load.row_count, frauds), LOAD_METRIC)
+        store.table(LOAD_METRICS).append(metrics, notes={"load_id": load.audit_id}, once=True)
+        if metrics.first().fraud_alert:
+            log.warning("Fraud alert: %d of the %d rows loaded are labelled as fraud.", frauds, load.row_count)
+    return frauds
+
+
+def _with_fraud_alert(spark: SparkSession, values: tuple, schema: StructType) -> DataFrame:
+    """One row of ``schema``, from the values of all its columns but ``fraud_alert``."""
+    row = small_frame(spark, [values], StructType([field for field in schema if field.name != "fraud_alert"]))
+    return row.withColumn("fraud_alert", fraud_alert(row.fraud_count, row.rows_loaded)).select(*schema.names)
 
 
 def _with_retries(name: str, action: Callable[[], dict[str, int]], pause: float) -> dict[str, int]:
