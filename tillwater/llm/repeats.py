@@ -10,7 +10,7 @@ number of copies. Hashes decide nothing but the route: the suffix arrays compare
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
@@ -24,12 +24,15 @@ from tillwater.llm.batches import Results, let_workers_import, map_batches, map_
 from tillwater.llm.documents import one_per_id, utf8
 from tillwater.llm.expressions import merged_spans, span
 from tillwater.llm.suffix_array import permuted_common_prefixes, suffix_array
-from tillwater.operators.joins import lookup
+from tillwater.operators.joins import lookup, narrowed
 from tillwater.sources.scratch import Keep, materialize, workspace
 
 LEAST_REPEAT_BYTES = 200
 SHARD_BYTES = 1 << 20
 
+# Up to so many spans in all are broadcast to the documents. Beyond that, the documents are shuffled to them.
+_BROADCAST_SPANS = 1_000_000
+
 # A text's anchors are found so many windows at a time, and a position within them takes so many bits.
 _SLAB_WINDOWS, _POSITION_BITS = 1 << 15, 24
 
@@ -53,7 +56,7 @@ def repeated_spans(docs: DataFrame, length: int = LEAST_REPEAT_BYTES, shard_byte
 def cut_repeats(docs: DataFrame, length: int = LEAST_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, its ``repeated_spans`` as ``spans``, and the rest as ``kept``."""
     docs = one_per_id(docs.select("doc_id", "text"))
-    found = docs.select("doc_id", utf8()).join(repeated_spans(docs, length, shard_bytes), "doc_id", "left")
+    found = _with_spans(docs.select("doc_id", utf8()), repeated_spans(docs, length, shard_bytes))
     return found.select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -69,7 +72,7 @@ def remove_repeats(docs: DataFrame, length: int = LEAST_REPEAT_BYTES) -> DataFra
     ``n_chars``, if present, is set anew where the text changed. Null and empty texts pass as they are.
     """
     docs = one_per_id(docs)
-    found = docs.select("doc_id", F.struct("*").alias("row")).join(repeated_spans(docs, length), "doc_id", "left")
+    found = _with_spans(docs.select("doc_id", F.struct("*").alias("row")), repeated_spans(docs, length))
     rest = _outside(found, F.col("row.text").cast("binary"), whole_characters=True).cast("string")
     changed = F.col("row").withField("text", rest)
     if "n_chars" in docs.columns:
@@ -79,6 +82,11 @@ def remove_repeats(docs: DataFrame, length: int = LEAST_REPEAT_BYTES) -> DataFra
     return found.select(outcome.alias("outcome")).select(F.inline("outcome"))
 
 
+def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    are_few = (spans.agg(F.sum(F.size("spans"))).first()[0] or 0) <= _BROADCAST_SPANS
+    return docs.join(F.broadcast(spans) if are_few else spans, "doc_id", "left")
+
+
 def _find_spans(texts: DataFrame, length: int, anchor_length: int, shard_bytes: int, keep: Keep) -> DataFrame:
     """``id`` and repeated ``spans`` of binary texts, each of which stands for a number of ``copies``."""
     texts = texts.where(F.length("text") >= length)
@@ -88,17 +96,19 @@ def _find_spans(texts: DataFrame, length: int, anchor_length: int, shard_bytes:
     # The anchor of a whole window has one distinct segment, and so cannot be crowded.
     is_crowded = (F.col("bytes") > shard_bytes) & F.lit(anchor_length < length)
     total, any_crowded = loads.agg(F.sum("bytes"), F.bool_or(is_crowded)).first()
-    crowded = loads.where(is_crowded).select("anchor")
 
-    shard = F.pmod(F.xxhash64("anchor"), math.ceil((total or 1) / shard_bytes))
-    sharded = (lookup(distinct, crowded, ["anchor"], "anti") if any_crowded else distinct).withColumn("shard", shard)
-    found = map_groups(sharded, "shard", partial(_search_shard, length), "digest binary, start long, end long")
+    found = []
     if any_crowded:
         # A common phrase in ever new surroundings would flood its shard, so there each window is routed by itself.
+        crowded = keep(loads.where(is_crowded).select("anchor"))
         crowd = lookup(distinct, crowded, ["anchor"], "semi").select(F.col("digest").alias("id"), "text", "copies")
-        found = found.union(_find_spans(keep(crowd), length, length, shard_bytes, keep).select("id", F.inline("spans")))
+        found.append(keep(_find_spans(keep(crowd), length, length, shard_bytes, keep).select("id", F.inline("spans"))))
+        distinct = lookup(distinct, crowded, ["anchor"], "anti")
+    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), math.ceil((total or 1) / shard_bytes)))
+    found.append(keep(map_groups(sharded, "shard", partial(_search_shard, length), "id binary, start long, end long")))
 
-    placed = lookup(segments.select("id", "offset", "digest"), keep(found), ["digest"], "inner")
+    in_segments = reduce(DataFrame.union, found).withColumnRenamed("id", "digest")
+    placed = lookup(segments.select("id", "offset", "digest"), in_segments, ["digest"], "inner")
     within_text = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
     return placed.groupBy("id").agg(merged_spans(F.collect_list(within_text)).alias("spans"))
 
@@ -111,9 +121,11 @@ def _candidates(texts: DataFrame, length: int, anchor_length: int, keep: Keep) -
         located = keep_briefly(map_batches(texts, locate, f"{key}, offset int, windows int, anchor long, hits long"))
         shared = located.groupBy("anchor").agg(F.sum("hits").alias("hits")).where(F.col("hits") > 1)
         wanted = lookup(located, keep_briefly(shared.select("anchor")), ["anchor"], "semi")
-        per_text = wanted.groupBy("id").agg(F.collect_list(F.struct("offset", "windows", "anchor")).alias("segments"))
+        segments = F.collect_list(F.struct("offset", "windows", "anchor")).alias("segments")
+        per_text = keep_briefly(wanted.groupBy("id").agg(segments))
+        involved = narrowed(texts, per_text, ["id"]).join(per_text, "id")
         schema = f"{key}, copies long, offset int, anchor long, text binary, digest binary"
-        return keep(map_batches(texts.join(keep_briefly(per_text), "id"), partial(_cut_segments, length), schema))
+        return keep(map_batches(involved, partial(_cut_segments, length), schema))
 
 
 def _locate_segments(length: int, anchor_length: int, batch: pa.RecordBatch) -> Results:
