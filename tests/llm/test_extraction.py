@@ -24,6 +24,8 @@ LAYOUTS = {
     "named boxes": f'<div id="cookieBar">{OTHER}</div><div class="post">{BODY}</div>'
     f'<div class="user-comments"><p>{OTHER}</p><p>{OTHER}</p><p>{OTHER}</p></div>',
     "nameless boxes": f"<div>{MENU}</div><div>{NOTICE}</div><div>{BODY}</div><div>{NOTICE}</div>",
+    "nameless paragraphs": f"<div><p>{NOTICE}</p></div><div>{BODY}</div><div><p>{NOTICE}</p></div>",
+    "nameless comments": f"<div>{BODY}</div><div>{f'<div><p>{OTHER}</p></div>' * 3}</div>",
     "no boxes": f"Welcome{MENU}{BODY}{MENU}Copyright",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<td>{NOTICE}</table>",
     "headline apart": f"<div><h1>Title</h1></div><div>{BODY.removeprefix('<h1>Title</h1>')}</div>",

@@ -5,8 +5,11 @@ menus and layout were. The text lengths are summed over a sliding window of line
 begins where that sum surges above a threshold, and ends where it dives to zero.
 """
 
+from collections import Counter
+from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, groupby
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,69 +43,92 @@ def extract_pages(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SUR
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
     """The blocks of a page's article, one on each line, with references decoded and white space collapsed."""
     column = _lay_out(_within_marked_part(strip_markup(html)), window)
-    stretches = _surging_stretches([line.length if line else 0 for line in column], window, surge)
-    if not stretches:
+    kept = _of_the_article(_surging_stretches(column, window, surge))
+    if not kept:
         return ""
-    heaviest = max(weight for weight, _, _ in stretches)
-    kept = [(start, stop) for weight, start, stop in stretches if weight >= _LEAST_STRETCH_SHARE * heaviest]
-    start, stop = kept[0][0], kept[-1][1]
-    article = [line for line in column[start:stop] if line]
-    if not any(line.block.name == "h1" for line in article):
+    article = [line for line in column[kept[0].start : kept[-1].stop] if line]
+    if not any(map(_is_headline, article)):
         # A headline is too short to surge, and often stands in a box of its own just above the text.
-        above = [line for line in column[:start] if line][-window:]
-        article = [line for line in above if line.block.name == "h1"][-1:] + article
+        above = [line for line in column[: kept[0].start] if line][-window:]
+        article = [*filter(_is_headline, above)][-1:] + article
     return "\n".join(line.text for line in article)
 
 
+@dataclass(frozen=True)
+class _Stretch:
+    """The ``lines`` of text between two dives, at ``start`` and ``stop`` in the column, and their total length."""
+
+    start: int
+    stop: int
+    lines: list[Line]
+    weight: int
+
+    @property
+    def shape(self) -> int:
+        return max(self.lines, key=attrgetter("length")).block.shape
+
+
+def _is_headline(line: Line) -> bool:
+    return line.block.name == "h1"
+
+
 def _within_marked_part(lines: list[Line]) -> list[Line]:
-    for is_marked in (lambda block: block.in_main, lambda block: block.article):
-        marked = [line for line in lines if is_marked(line.block)]
+    for mark in ("block.in_main", "block.article"):
+        marked = list(filter(attrgetter(mark), lines))
         share = sum(line.length for line in marked) / max(sum(line.length for line in lines), 1)
-        if share >= _LEAST_MARKED_SHARE or any(line.block.name == "h1" for line in marked):
+        if share >= _LEAST_MARKED_SHARE or any(map(_is_headline, marked)):
             lines = marked
     return lines
 
 
 def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
     """The column of lines, with an empty one for each line of a menu, and a window of them between unrelated boxes."""
-    column, previous = [], None
+    column, previous, box_sizes = [], None, Counter(line.block.box for line in lines)
     for line in lines:
         if (line.links > 1 or line.block.name == "li") and line.length < _LEAST_PLAIN_SHARE * len(line.text):
             column += [] if line.block.article else [None]
             continue
-        if previous and _are_apart(previous.block, line.block):
+        if previous and _are_apart(previous.block, line.block, box_sizes):
             column += [None] * window
         column.append(line)
         previous = line
     return column
 
 
-def _are_apart(one: Element, other: Element) -> bool:
+def _are_apart(one: Element, other: Element, box_sizes: Counter) -> bool:
     if one.article or other.article:
         return one.article is not other.article
-    if one.box is other.box or one.shape == other.shape:
+    # Like boxes with one line each are only a way of writing paragraphs.
+    if one.box is other.box or one.shape == other.shape and box_sizes[one.box] == box_sizes[other.box] == 1:
         return False
     return not (one.box and other.box and (one.box.holds(other) or other.box.holds(one)))
 
 
-def _surging_stretches(lengths: list[int], window: int, surge: int) -> list[tuple[int, int, int]]:
-    """The weight, first line and end of each stretch between two dives in which the window's sum surges.
-
-    On a page whose sums all stay below ``surge``, the highest one counts as the surge.
-    """
-    totals = [0, *accumulate(lengths)]
-    sums = [totals[line + 1] - totals[max(line + 1 - window, 0)] for line in range(len(lengths))]
+def _surging_stretches(column: list[Line | None], window: int, surge: int) -> list[_Stretch]:
+    """The stretches in which the window's sum surges. If no sum reaches ``surge``, the highest one counts."""
+    totals = [0, *accumulate(line.length if line else 0 for line in column)]
+    sums = [totals[place + 1] - totals[max(place + 1 - window, 0)] for place in range(len(column))]
     threshold = max(min(surge, max(sums, default=0)), 1)
     stretches, start = [], 0
     for _, run in groupby(sums, bool):
         run = list(run)
         stop = start + len(run)
         if max(run) >= threshold:
-            stretches.append((totals[stop] - totals[start], start, stop))
+            stretches.append(_Stretch(start, stop, [*filter(None, column[start:stop])], totals[stop] - totals[start]))
         start = stop
     return stretches
 
 
+def _of_the_article(stretches: list[_Stretch]) -> list[_Stretch]:
+    """The heavy stretches. If one has paragraphs under a headline, only it and those that are marked up like it."""
+    heaviest = max((stretch.weight for stretch in stretches), default=0)
+    for main in stretches:
+        if len(main.lines) > 2 and any(map(_is_headline, main.lines)) and main.weight >= _LEAST_MARKED_SHARE * heaviest:
+            stretches, heaviest = [stretch for stretch in stretches if stretch.shape == main.shape], main.weight
+            break
+    return [stretch for stretch in stretches if stretch.weight >= _LEAST_STRETCH_SHARE * heaviest]
+
+
 def _extract(window: int, surge: int, batch: pa.RecordBatch) -> Results:
     texts = [main_text(html, window, surge) for html in batch["html"].to_pylist()]
     yield batch["page_id"], batch["url"], texts, [len(text) for text in texts]
