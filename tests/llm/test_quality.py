@@ -71,14 +71,15 @@ class TextbookModel:
         return math.exp(-sum(logs) / len(logs))
 
 
-@pytest.mark.parametrize(("trained_on", "most_words"), [(60, 400), (2, 1000), (0, 1000)])
-def test_perplexities_are_those_of_the_textbook(spark, trained_on, most_words):
+@pytest.mark.parametrize(("trained_on", "most_words", "fan_out"), [(60, 400, 2), (2, 1000, 256), (0, 1000, 256)])
+def test_perplexities_are_those_of_the_textbook(spark, trained_on, most_words, fan_out):
     training = [*(prose(seed) for seed in range(trained_on)), *(ODD_TEXTS + ["no no no no way"] if trained_on else [])]
     scored = [*(prose(seed, 60) for seed in range(50, 130)), *ODD_TEXTS, "er er er er er", "zzz zzz zzz qqq"]
     expected = TextbookModel(training, most_words)
     assert sum(expected.probability(("er", ","), symbol) for symbol in expected.symbols) == pytest.approx(1)
 
-    found = by_id(kneser_ney.train(documents(spark, training), most_words).perplexities(documents(spark, scored), 2))
+    model = kneser_ney.train(documents(spark, training), most_words, fan_out)
+    found = by_id(model.perplexities(documents(spark, scored), passes=2))
     assert {doc_id: (row.n_tokens, row.perplexity) for doc_id, row in found.items()} == {
         doc_id: (len(tokens_of(text)), pytest.approx(expected.perplexity(text), rel=5e-4))
         for doc_id, text in enumerate(scored)

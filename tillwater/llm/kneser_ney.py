@@ -14,7 +14,7 @@ An n-gram is one integer with ``ID_BITS`` bits for each token id, so n-grams nev
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -23,12 +23,25 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import runs
+from tillwater.llm.arrays import offsets_of, runs
 from tillwater.llm.batches import Results, map_batches
 from tillwater.llm.documents import utf8
-from tillwater.llm.packets import PACKETS, Columns, deal, map_shards, pack, shard_of, sum_by_key, unpack
+from tillwater.llm.packets import (
+    FAN_OUT,
+    PACKETS,
+    Columns,
+    Route,
+    in_bulk,
+    map_shards,
+    pack,
+    shard_of,
+    sorted_rows,
+    sum_by_key,
+    unpack,
+)
 from tillwater.llm.vocabulary import EDGE, ID_BITS, MOST_WORDS, STUTTER, UNKNOWN, Vocabulary
-from tillwater.sources.scratch import materialize, workspace
+from tillwater.session import settings
+from tillwater.sources.scratch import FRUGAL, materialize, workspace
 
 # The ids for an unknown token and for stutter stand for any word, so this many share their probability.
 UNKNOWN_WORDS = 1_000_000
@@ -44,17 +57,18 @@ _STEPS_PER_NAT = 4096
 
 _BLOCK_BYTES, _BLOCK_ROW_BITS = 4 << 20, 15
 _TRAINING_BYTES_PER_SHARD = 6 << 20
+_LOOKUPS_PER_TASK = 25_000_000
 _LOAD_SAMPLE = 0.02
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Broadcast tables with one entry per word, and one packet of n-gram ``weights`` for each shard."""
+    """Broadcast tables with one entry per word, and one packet of n-gram ``weights`` for each shard of ``route``."""
 
     vocabulary: Broadcast
     word_tables: Broadcast
     weights: DataFrame
-    shards: int
+    route: Route
 
     def perplexities(self, docs: DataFrame, passes: int = 3) -> DataFrame:
         """``doc_id``, ``n_tokens`` and ``perplexity`` of each document that has a token. Ids must be unique.
@@ -63,44 +77,47 @@ class LanguageModel:
         one after the other, so the shuffle takes only that share of the disk at a time.
         """
         texts = docs.select(F.col("doc_id").cast("long"), utf8())
-        with workspace(docs.sparkSession):
-            replicas = docs.sparkSession.sparkContext.broadcast(self._replicas(texts))
+        with settings(docs.sparkSession, FRUGAL):
+            first_replicas = docs.sparkSession.sparkContext.broadcast(offsets_of(self._replicas(texts, passes)))
             turn = F.pmod(F.xxhash64("doc_id"), passes)
-            scored = [materialize(self._score(texts.where(turn == number), replicas)) for number in range(passes)]
+            scored = [materialize(self._score(texts.where(turn == each), first_replicas)) for each in range(passes)]
         return reduce(DataFrame.union, scored)
 
-    def _replicas(self, texts: DataFrame) -> np.ndarray:
-        """How many tasks share the lookups of each shard. The sample balances work, and changes no result."""
-        measure = partial(_shard_loads, self.vocabulary, self.shards)
+    def _replicas(self, texts: DataFrame, passes: int) -> np.ndarray:
+        """How many tasks share the lookups of each shard: more if it is busier than the others, or the corpus large.
+
+        The sample only balances work, and changes no result.
+        """
+        measure = partial(_shard_loads, self.vocabulary, self.route.shards)
         sampled = map_batches(texts.sample(_LOAD_SAMPLE, seed=0), measure, "cell long, value long", _BLOCK_BYTES)
-        loads = _vector_sum(sampled, self.shards)
-        return np.maximum(1, np.rint(loads / max(loads.mean(), 1))).astype(np.int64)
+        loads = _vector_sum(sampled, self.route.shards) / _LOAD_SAMPLE / passes
+        return np.maximum(1, np.rint(loads / np.clip(loads.mean(), 1, _LOOKUPS_PER_TASK))).astype(np.int64)
 
-    def _score(self, texts: DataFrame, replicas: Broadcast) -> DataFrame:
-        weights = map_batches(self.weights, partial(_replicate, replicas), PACKETS)
-        counts = map_batches(texts, partial(_document_counts, self.vocabulary, replicas), PACKETS, _BLOCK_BYTES)
-        weights_first = weights.withColumn("turn", F.lit(0)).union(counts.withColumn("turn", F.lit(1)))
-        sums = map_shards(weights_first, partial(_join_counts, self.word_tables, self.shards), PACKETS)
-        return map_shards(sums, _perplexities, "doc_id long, n_tokens long, perplexity double")
+    def _score(self, texts: DataFrame, first_replicas: Broadcast) -> DataFrame:
+        to_documents = replace(self.route, shards=int(first_replicas.value[-1]))
+        to_model = replace(to_documents, target=partial(_replica_of, first_replicas))
+        weights = map_batches(self.weights, partial(_replicate, first_replicas), PACKETS)
+        counts = map_batches(texts, partial(_document_counts, self.vocabulary, to_model), PACKETS, _BLOCK_BYTES)
+        weights_first = weights.withColumn("turn", F.lit(0)).union(to_model.finish(counts).withColumn("turn", F.lit(1)))
+        sums = map_shards(weights_first, partial(_join_counts, self.word_tables, to_documents), PACKETS)
+        return map_shards(to_documents.finish(sums), _perplexities, "doc_id long, n_tokens long, perplexity double")
 
 
-def train(docs: DataFrame, most_words: int = MOST_WORDS) -> LanguageModel:
+def train(docs: DataFrame, most_words: int = MOST_WORDS, fan_out: int = FAN_OUT) -> LanguageModel:
     """Estimate a model from the whole ``text`` of all ``docs``. Without any text, all tokens are equally likely."""
-    spark = docs.sparkSession
-    texts = docs.select(utf8())
-    with workspace(spark) as keep:
-        size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-        shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / _TRAINING_BYTES_PER_SHARD))
-        vocabulary = spark.sparkContext.broadcast(Vocabulary.learn(docs, most_words))
-
+    context, texts = docs.sparkSession.sparkContext, docs.select(utf8())
+    vocabulary = context.broadcast(Vocabulary.learn(docs, most_words))
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    route = Route(max(context.defaultParallelism, math.ceil(size / _TRAINING_BYTES_PER_SHARD)), fan_out)
+    with workspace(docs.sparkSession) as keep:
         # Trigrams first meet by their last two words, which gives the continuation counts, then by their first two.
-        seen = map_batches(texts, partial(_training_counts, vocabulary, shards), PACKETS, _BLOCK_BYTES)
-        counts = keep(map_shards(seen, _add_counts, PACKETS))
-        tables = spark.sparkContext.broadcast(_WordTables.estimate(counts, vocabulary.value.size))
-        by_context = map_batches(counts, partial(_by_context, shards), PACKETS)
-        every_shard = spark.range(shards).select("id", F.lit(pack(*np.zeros((4, 0), np.int64))))
+        seen = map_batches(texts, partial(_training_counts, vocabulary, route), PACKETS, _BLOCK_BYTES)
+        counts = keep(map_shards(route.finish(seen), _add_counts, PACKETS))
+        tables = context.broadcast(_WordTables.estimate(counts, vocabulary.value.size))
+        by_context = route.finish(map_batches(counts, partial(_by_context, route), PACKETS))
+        every_shard = docs.sparkSession.range(route.shards).select("id", F.lit(pack(*np.zeros((4, 0), np.int64))))
         weights = materialize(map_shards(by_context.union(every_shard), partial(_weigh, tables), PACKETS))
-    return LanguageModel(vocabulary, tables, weights, shards)
+    return LanguageModel(vocabulary, tables, weights, route)
 
 
 @dataclass(frozen=True)
@@ -164,30 +181,29 @@ def _trigrams(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return (padded[:-2] << ID_BITS | padded[1:-1]) << ID_BITS | padded[2:], np.repeat(rows[starts], lengths + 2)
 
 
-def _shrunk(trigrams: np.ndarray) -> Columns:
-    """Sorted trigrams as the steps between their leading pairs and their remaining ids, which are small numbers."""
-    return [np.diff(trigrams >> ID_BITS, prepend=0), trigrams & _ONE_ID]
+def _split(trigrams: np.ndarray) -> Columns:
+    """Trigrams as their leading pair, which decides their shard, and their remaining id."""
+    return [trigrams >> ID_BITS, trigrams & _ONE_ID]
 
 
-def _restored(columns: Columns) -> Columns:
-    """A packet's columns with the first two, which ``_shrunk`` made, turned back into trigrams."""
-    steps, last, *rest = columns
-    return [np.cumsum(steps) << ID_BITS | last, *rest]
+def _restored(table: Columns) -> Columns:
+    """The table with its first two columns, which ``_split`` made, turned back into trigrams."""
+    pairs, last, *rest = table
+    return [pairs << ID_BITS | last, *rest]
 
 
-def _training_counts(vocabulary: Broadcast, shards: int, batch: pa.RecordBatch) -> Results:
+def _training_counts(vocabulary: Broadcast, route: Route, batch: pa.RecordBatch) -> Results:
     """The counts of a block's trigrams ``u v w``, written as ``v w u``, for the shard of ``v w``."""
     ids, rows = vocabulary.value.encode(batch["text"])
     trigrams, _ = _trigrams(ids[ids != STUTTER], rows[ids != STUTTER])
     trigrams = trigrams[trigrams & _TWO_IDS != 0]
     rotated, counts = np.unique((trigrams & _TWO_IDS) << ID_BITS | trigrams >> 2 * ID_BITS, return_counts=True)
-    for shard, part in deal(shard_of(rotated >> ID_BITS, shards)):
-        yield [shard], [pack(*_shrunk(rotated[part]), counts[part])]
+    return route.start([*_split(rotated), counts])
 
 
 def _add_counts(shard: int, packets: Iterator[Columns]) -> Results:
     rotated, counts = sum_by_key(map(_restored, packets))
-    yield [shard], [pack(*_shrunk(rotated), counts)]
+    yield [shard], [pack(*_split(rotated), counts)]
 
 
 def _continuations(rotated: np.ndarray, counts: np.ndarray) -> Columns:
@@ -215,7 +231,7 @@ def _tally(size: int, batch: pa.RecordBatch) -> Results:
         yield _nonzero(np.concatenate(parts))
 
 
-def _by_context(shards: int, batch: pa.RecordBatch) -> Results:
+def _by_context(route: Route, batch: pa.RecordBatch) -> Results:
     """Trigrams with their count and that of their last pair, for the shard of their context.
 
     A bigram travels as a trigram of count zero that has the bigram as its context.
@@ -223,98 +239,82 @@ def _by_context(shards: int, batch: pa.RecordBatch) -> Results:
     for packet in batch["packet"].to_pylist():
         rotated, counts = _restored(unpack(packet))
         pairs, lengths, continuations = _continuations(rotated, counts)
-        grams = np.append((rotated & _ONE_ID) << 2 * ID_BITS | rotated >> ID_BITS, pairs << ID_BITS)
-        counts = np.append(counts, np.zeros_like(pairs))
-        continuations = np.append(np.repeat(continuations, lengths), continuations)
-        for shard, part in deal(shard_of(grams >> ID_BITS, shards)):
-            part = part[np.argsort(grams[part])]
-            yield [shard], [pack(*_shrunk(grams[part]), counts[part], continuations[part])]
+        trigrams = [(rotated & _ONE_ID) << 2 * ID_BITS | rotated >> ID_BITS, counts, np.repeat(continuations, lengths)]
+        grams, *rest = sorted_rows([trigrams, [pairs << ID_BITS, np.zeros_like(pairs), continuations]])
+        yield from route.start([*_split(grams), *rest])
 
 
 def _weigh(word_tables: Broadcast, shard: int, packets: Iterator[Columns]) -> Results:
     """A shard of the model: the gain of each trigram, and the gain plus log backoff of each pair."""
     tables = word_tables.value
-    grams, counts, continuations = (np.concatenate(parts) for parts in zip(*map(_restored, packets), strict=True))
+    grams, counts, continuations = sorted_rows(map(_restored, packets))
     pairs = grams[counts == 0] >> ID_BITS
     pair_gains = tables.bigram(pairs, continuations[counts == 0]) / tables.backed_off(pairs)
 
-    order = np.argsort(grams, kind="stable")
-    order = order[counts[order] > 0]
-    trigrams, counts = grams[order], counts[order]
+    trigrams, counts, continuations = grams[counts > 0], counts[counts > 0], continuations[counts > 0]
     discounts = tables.trigram_discounts[np.minimum(counts, _COUNT_CLASSES)]
     starts, lengths = runs(trigrams >> ID_BITS)
     set_aside = np.add.reduceat(discounts, starts)
-    backed_off = np.repeat(set_aside, lengths) * tables.bigram(trigrams & _TWO_IDS, continuations[order])
+    backed_off = np.repeat(set_aside, lengths) * tables.bigram(trigrams & _TWO_IDS, continuations)
     gains = 1 + (counts - discounts) / backed_off
 
     backoffs = [trigrams[starts] >> ID_BITS, _log_steps(set_aside / np.add.reduceat(counts, starts))]
-    pairs, pair_weights = sum_by_key(iter([backoffs, [pairs, _log_steps(pair_gains)]]))
-    yield [shard], [pack(*_shrunk(trigrams), _log_steps(gains), np.diff(pairs, prepend=0), pair_weights)]
-
-
-def _shard_loads(vocabulary: Broadcast, shards: int, batch: pa.RecordBatch) -> Results:
-    for _, trigrams, _, _ in _count_per_document(vocabulary.value, batch):
-        yield _nonzero(np.bincount(shard_of(trigrams >> ID_BITS, shards)))
-
-
-def _replicate(replicas: Broadcast, batch: pa.RecordBatch) -> Results:
-    for row in batch.to_pylist():
-        for replica in range(replicas.value[row["shard"]]):
-            yield [row["shard"] + replica * len(replicas.value)], [row["packet"]]
+    pairs, pair_weights = sum_by_key([backoffs, [pairs, _log_steps(pair_gains)]])
+    yield [shard], [pack(*_split(trigrams), _log_steps(gains), pairs, pair_weights)]
 
 
 def _count_per_document(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """For each block: its doc ids, and in order its distinct pairs of a trigram and a row, with their counts."""
+    """Tables of ``_split`` trigrams in order, each with its count in a document and that document's id."""
     for first in range(0, batch.num_rows, 2**_BLOCK_ROW_BITS):
         block = batch.slice(first, 2**_BLOCK_ROW_BITS)
         trigrams, rows = _trigrams(*vocabulary.encode(block["text"]))
         found, counts = np.unique(trigrams << _BLOCK_ROW_BITS | rows, return_counts=True)
-        yield [block["doc_id"].to_numpy(), found >> _BLOCK_ROW_BITS, found & (2**_BLOCK_ROW_BITS - 1), counts]
+        yield [*_split(found >> _BLOCK_ROW_BITS), counts, block["doc_id"].to_numpy()[found & (2**_BLOCK_ROW_BITS - 1)]]
 
 
-def _document_counts(vocabulary: Broadcast, replicas: Broadcast, batch: pa.RecordBatch) -> Results:
-    shards = len(replicas.value)
-    for doc_ids, trigrams, rows, counts in _count_per_document(vocabulary.value, batch):
-        home = shard_of(trigrams >> ID_BITS, shards)
-        for shard, part in deal(home + shards * shard_of(doc_ids[rows], replicas.value[home])):
-            present = np.bincount(rows[part], minlength=len(doc_ids)) > 0
-            places = (np.cumsum(present) - 1)[rows[part]]
-            yield [shard], [pack(*_shrunk(trigrams[part]), counts[part], places, np.diff(doc_ids[present], prepend=0))]
+def _document_counts(vocabulary: Broadcast, route: Route, batch: pa.RecordBatch) -> Results:
+    for table in _count_per_document(vocabulary.value, batch):
+        yield from route.start(table)
 
 
-def _join_counts(word_tables: Broadcast, shards: int, _: int, packets: Iterator[Columns]) -> Results:
+def _shard_loads(vocabulary: Broadcast, shards: int, batch: pa.RecordBatch) -> Results:
+    for pairs, *_ in _count_per_document(vocabulary.value, batch):
+        yield _nonzero(np.bincount(shard_of(pairs, shards)))
+
+
+def _replica_of(first_replicas: Broadcast, table: Columns) -> np.ndarray:
+    (pairs, *_, doc_ids), firsts = table, first_replicas.value
+    home = shard_of(pairs, len(firsts) - 1)
+    return firsts[home] + shard_of(doc_ids, firsts[home + 1] - firsts[home])
+
+
+def _replicate(first_replicas: Broadcast, batch: pa.RecordBatch) -> Results:
+    for row in batch.to_pylist():
+        for replica in range(*first_replicas.value[row["shard"] : row["shard"] + 2]):
+            yield [replica], [row["packet"]]
+
+
+def _join_counts(word_tables: Broadcast, route: Route, _: int, packets: Iterator[Columns]) -> Results:
     """Each document's log-likelihood and number of predictions within this shard, for the document's own shard."""
     weights = _restored(next(packets))
-    weights[2] = np.cumsum(weights[2])
-    pending, rows = [], 0
-    for packet in packets:
-        pending.append(_likelihoods(word_tables.value, weights, _restored(packet)))
-        rows += len(pending[-1][0])
-        if rows * 8 > _BLOCK_BYTES:
-            yield from _by_document(pending, shards)
-            pending, rows = [], 0
-    if pending:
-        yield from _by_document(pending, shards)
+    for some in in_bulk(_likelihoods(word_tables.value, weights, _restored(packet)) for packet in packets):
+        yield from route.start(sum_by_key(some))
 
 
 def _likelihoods(tables: _WordTables, weights: Columns, packet: Columns) -> Columns:
     seen, gains, pairs, pair_weights = weights
-    trigrams, counts, places, id_steps = packet
+    trigrams, counts, doc_ids = packet
     predicts = trigrams & _TWO_IDS != 0
     sharing = np.where(np.isin(trigrams & _ONE_ID, (UNKNOWN, STUTTER)), UNKNOWN_WORDS, 1)
     logs = _log_steps(tables.backed_off(trigrams & _TWO_IDS) / sharing) * predicts
     logs += _found(trigrams >> ID_BITS, pairs, pair_weights) + _found(trigrams, seen, gains)
-    return [np.cumsum(id_steps), *(np.bincount(places, counts * each).astype(np.int64) for each in (logs, predicts))]
-
-
-def _by_document(sums: list[Columns], shards: int) -> Results:
-    doc_ids, logs, predictions = sum_by_key(iter(sums))
-    for shard, part in deal(shard_of(doc_ids, shards)):
-        yield [shard], [pack(np.diff(doc_ids[part], prepend=0), logs[part], predictions[part])]
+    documents = pa.array(doc_ids).dictionary_encode()
+    sums = (np.bincount(documents.indices.to_numpy(), counts * each).astype(np.int64) for each in (logs, predicts))
+    return [documents.dictionary.to_numpy(), *sums]
 
 
 def _perplexities(_: int, packets: Iterator[Columns]) -> Results:
-    doc_ids, logs, predictions = sum_by_key([np.cumsum(steps), *sums] for steps, *sums in packets)
+    doc_ids, logs, predictions = sum_by_key(packets)
     yield doc_ids, predictions - 1, np.exp(-logs / _STEPS_PER_NAT / predictions)
 
 

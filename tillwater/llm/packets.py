@@ -1,11 +1,13 @@
-"""Sending columns of integers to shards as compressed packets.
+"""Sending tables of integers to shards as compressed packets.
 
 A corpus has about as many n-grams as words. As rows they would take several times the space of the
 text in a shuffle. Sorted, packed and compressed they take about four bytes each.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import count, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -18,22 +20,82 @@ from tillwater.llm.batches import Results, map_tasks
 
 PACKETS = "shard long, packet binary"
 
-# The columns of one packet. They may differ in length.
+# The most packets that one table is dealt into.
+FAN_OUT = 256
+
+# A table, as its columns.
 Columns = list[np.ndarray]
 
-_MERGE_ROWS = 1 << 20
+_ROWS_AT_ONCE = 1 << 19
+
+# How a column is stored: as it is, as the steps between rising values, or as places among its distinct values.
+_PLAIN, _STEPS, _PLACES = range(3)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of rows to one of ``shards``: by their ``target``, or else by the hash of their first column.
+
+    Dealt over very many shards at once, a table would fall into packets too small to be worth their
+    overhead. So rows then travel in legs, first to a range of shards, where they are pooled and dealt anew.
+    """
+
+    shards: int
+    fan_out: int = FAN_OUT
+    target: Callable[[Columns], np.ndarray] | None = None
+
+    def start(self, table: Columns) -> Results:
+        """Within a task: the packets of the first leg."""
+        return self._deal(self._strides()[0], table)
+
+    def finish(self, packets: DataFrame) -> DataFrame:
+        """Take the packets of ``start`` over any further legs, after which each names a single shard."""
+        for stride in self._strides()[1:]:
+            pooled = packets.hint("rebalance", "shard").sortWithinPartitions("shard")
+            packets = map_tasks(pooled, partial(_each_shard, partial(self._relay, stride)), PACKETS)
+        return packets
+
+    def _strides(self) -> list[int]:
+        """For each leg, how many shards a packet is bound for."""
+        legs = next(legs for legs in count(1) if self.fan_out**legs >= self.shards)
+        ways = next(ways for ways in count(1) if ways**legs >= self.shards)
+        return [ways**leg for leg in reversed(range(legs))]
+
+    def _relay(self, stride: int, _: int, tables: Iterator[Columns]) -> Results:
+        for some in in_bulk(tables):
+            yield from self._deal(stride, sorted_rows(some))
+
+    def _deal(self, stride: int, table: Columns) -> Results:
+        targets = (self.target(table) if self.target else shard_of(table[0], self.shards)) // stride
+        order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+        for start, length in zip(*runs(targets[order]), strict=True):
+            rows = order[start : start + length]
+            yield targets[rows[:1]], [pack(*(column[rows] for column in table))]
+
+
+def map_shards(packets: DataFrame, work: Callable[[int, Iterator[Columns]], Results], schema: str) -> DataFrame:
+    """Shuffle ``packets`` and stream those of each shard through ``work``, in the order of any further columns."""
+    order = [name for name in packets.columns if name != "packet"]
+    return map_tasks(packets.repartition("shard").sortWithinPartitions(*order), partial(_each_shard, work), schema)
+
+
+def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
+    """An evenly spread number below ``shards`` for each integer key."""
+    return (scramble(keys.astype(np.uint64)) >> 1).astype(np.int64) % shards
 
 
 def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns, each less its minimum and split into byte planes, which compress far better apart."""
-    header, planes = [len(columns)], []
+    """Integer columns of any lengths, reduced to small numbers and compressed one byte plane at a time."""
+    header, planes = [], []
     for column in columns:
-        least = int(column.min()) if len(column) else 0
-        above = (column.astype(np.int64) - least).astype("<u8")
-        width = (int(above.max(initial=0)).bit_length() + 7) // 8
-        header += [len(column), least, width]
-        planes += [above.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
-    blocks = [np.array(header, "<i8").tobytes(), *planes]
+        form, parts = _reduced(column.astype(np.int64, copy=False))
+        for part in parts:
+            least = int(part.min()) if len(part) else 0
+            above = (part.astype(np.int64, copy=False) - least).astype("<u8")
+            width = (int(above.max(initial=0)).bit_length() + 7) // 8
+            header += [form, len(part), least, width]
+            planes += [above.view(np.uint8)[byte::8].tobytes() for byte in range(width)]
+    blocks = [np.array([len(header), *header], "<i8").tobytes(), *planes]
     stream = zstandard.ZstdCompressor(level=1).compressobj(sum(map(len, blocks)))
     body = [stream.compress(block) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for block in blocks]
     return b"".join([*body, stream.flush()])
@@ -41,57 +103,67 @@ def pack(*columns: np.ndarray) -> bytes:
 
 def unpack(packet: bytes) -> Columns:
     """The columns given to ``pack``, as 64-bit integers."""
-    raw = zstandard.decompress(packet)
-    header = np.frombuffer(raw, "<i8", 1 + 3 * int.from_bytes(raw[:8], "little"))
-    columns, position = [], header.nbytes
-    for length, least, width in header[1:].reshape(-1, 3).tolist():
-        above = np.zeros((length, 8), np.uint8)
-        above[:, :width] = np.frombuffer(raw, np.uint8, length * width, position).reshape(width, length).T
-        columns.append(above.view("<i8").ravel() + least)
-        position += length * width
+    columns, parts = [], _parts(zstandard.decompress(packet))
+    for form, part in parts:
+        if form == _PLACES:
+            _, places = next(parts)
+            part = part[places]
+        columns.append(np.cumsum(part) if form == _STEPS else part)
     return columns
 
 
-def shard_of(keys: np.ndarray, shards: int | np.ndarray) -> np.ndarray:
-    """An evenly spread number below ``shards`` for each integer key."""
-    return (scramble(keys.astype(np.uint64)) >> 1).astype(np.int64) % shards
+def in_bulk(tables: Iterable[Columns]) -> Iterator[list[Columns]]:
+    """Consecutive tables in lists that hold enough rows to be worth merging, but fit in memory."""
+    pending, rows = [], 0
+    for table in tables:
+        pending.append(table)
+        rows += len(table[0])
+        if rows >= _ROWS_AT_ONCE:
+            yield pending
+            pending, rows = [], 0
+    if pending:
+        yield pending
 
 
-def deal(shards: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that occurs, with the rising numbers of the rows that go there."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    for start, length in zip(*runs(shards[order]), strict=True):
-        yield int(shards[order[start]]), order[start : start + length]
+def sorted_rows(tables: Iterable[Columns]) -> Columns:
+    """The rows of all ``tables``, in the order of their first column."""
+    columns = [np.concatenate(parts) for parts in zip(*tables, strict=True)]
+    order = np.argsort(columns[0], kind="stable")
+    return [column[order] for column in columns]
 
 
-def map_shards(packets: DataFrame, work: Callable[[int, Iterator[Columns]], Results], schema: str) -> DataFrame:
-    """Shuffle ``packets`` and stream those of each shard through ``work``, in the order of any further columns."""
+def sum_by_key(tables: Iterable[Columns]) -> Columns:
+    """The distinct values of the first column in order, and for each the sums of the other columns.
 
-    def each_shard(batches: Iterator[pa.RecordBatch]) -> Results:
-        for shard, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
-            yield from work(shard, (unpack(row["packet"]) for row in rows))
+    Tables are merged as they come, so memory follows the number of keys and not that of rows.
+    """
+    so_far = []
+    for some in in_bulk(tables):
+        keys, *values = sorted_rows(so_far + some)
+        starts, _ = runs(keys)
+        so_far = [[keys[starts], *(np.add.reduceat(column, starts) for column in values)]]
+    return so_far[0]
 
-    order = [name for name in packets.columns if name != "packet"]
-    return map_tasks(packets.repartition("shard").sortWithinPartitions(*order), each_shard, schema)
 
+def _each_shard(work: Callable[[int, Iterator[Columns]], Results], batches: Iterator[pa.RecordBatch]) -> Results:
+    for shard, rows in groupby((row for batch in batches for row in batch.to_pylist()), itemgetter("shard")):
+        yield from work(shard, (unpack(row["packet"]) for row in rows))
 
-def sum_by_key(tables: Iterator[Columns]) -> Columns:
-    """The distinct values of the first column in order, and for each the sums of the other columns.
 
-    Tables are merged as they come, so memory follows the number of keys and not that of rows.
-    """
-    pending, rows, limit = [], 0, _MERGE_ROWS
-    for table in tables:
-        pending.append(table)
-        rows += len(table[0])
-        if rows > limit:
-            pending, rows = [_summed(pending)], 0
-            limit = max(limit, len(pending[0][0]))
-    return _summed(pending)
+def _reduced(column: np.ndarray) -> tuple[int, Columns]:
+    if (column[1:] >= column[:-1]).all():
+        return _STEPS, [np.diff(column, prepend=0)]
+    if int(column.max()) - int(column.min()) < 2**16:
+        return _PLAIN, [column]
+    numbered = pa.array(column).dictionary_encode()
+    return _PLACES, [numbered.dictionary.to_numpy(), numbered.indices.to_numpy()]
 
 
-def _summed(tables: list[Columns]) -> Columns:
-    keys, *values = (np.concatenate(parts) for parts in zip(*tables, strict=True))
-    order = np.argsort(keys, kind="stable")
-    starts, _ = runs(keys[order])
-    return [keys[order[starts]], *(np.add.reduceat(column[order], starts) for column in values)]
+def _parts(raw: bytes) -> Iterator[tuple[int, np.ndarray]]:
+    header = np.frombuffer(raw, "<i8", 1 + int.from_bytes(raw[:8], "little"))
+    position = header.nbytes
+    for form, length, least, width in header[1:].reshape(-1, 4).tolist():
+        above = np.zeros((length, 8), np.uint8)
+        above[:, :width] = np.frombuffer(raw, np.uint8, length * width, position).reshape(width, length).T
+        position += length * width
+        yield form, above.view("<i8").ravel() + least
