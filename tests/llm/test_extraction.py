@@ -12,7 +12,7 @@ from tests.llm.support import by_id, prose, sample_texts
 from tillwater.llm.extraction import main_text
 from tillwater.llm.queries import page_texts
 
-FIRST, SECOND, OTHER = (" ".join(prose(seed, 70).split()) for seed in range(3))
+FIRST, SECOND, OTHER = (" ".join(prose(seed, words).split()) for seed, words in enumerate([120, 30, 70]))
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>End.</p>"
 ARTICLE = f"Title\n{FIRST}\nShort.\n{SECOND}\nEnd."
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(5)) + "</ul>"
@@ -31,6 +31,8 @@ LAYOUTS = {
     "headline apart": f"<div><h1>Title</h1></div><div>{BODY.removeprefix('<h1>Title</h1>')}</div>",
     "boxes as paragraphs": f"<div>{BODY.replace('p>', 'div>')}</div>",
     "advert inside": "<div>" + BODY.replace("<p>End", f'<div class="ad-slot">{OTHER}</div><p>End') + "</div>",
+    "links inside": "<div>" + BODY.replace(f"<p>{SECOND}", f"{MENU}<p>{SECOND}") + "</div>",
+    "text around the box": f"<div><p>{NOTICE}</p><div>{BODY}</div><p>Copyright</p></div>",
     "all in a form": f'<form><div class="page sidebar-left">{BODY}<div class="sidebar">{NOTICE}</div></div></form>',
     "comments as articles": f"<article>{BODY}<section><article>{OTHER}</article></section></article>",
     "teaser as article": f"<div>{BODY}</div><div><article>{NOTICE}</article></div>",

@@ -7,8 +7,8 @@ begins where that sum surges above a threshold, and ends where it dives to zero.
 
 from collections import Counter
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, groupby
+from functools import cached_property, partial
+from itertools import accumulate, groupby, permutations
 from operator import attrgetter
 
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwater.llm.batches import Results, map_batches
 from tillwater.llm.documents import text_or_empty
-from tillwater.llm.markup import Element, Line, strip_markup
+from tillwater.llm.markup import HEADINGS, Element, Line, strip_markup
 
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
@@ -43,11 +43,11 @@ def extract_pages(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SUR
 def main_text(html: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARACTERS) -> str:
     """The blocks of a page's article, one on each line, with references decoded and white space collapsed."""
     column = _lay_out(_within_marked_part(strip_markup(html)), window)
-    kept = _of_the_article(_surging_stretches(column, window, surge))
-    if not kept:
+    if not (stretches := _surging_stretches(column, window, surge)):
         return ""
+    kept = _of_the_article(stretches)
     article = [line for line in column[kept[0].start : kept[-1].stop] if line]
-    if not any(map(_is_headline, article)):
+    if article[0].block.name not in HEADINGS and not any(map(_is_headline, article)):
         # A headline is too short to surge, and often stands in a box of its own just above the text.
         above = [line for line in column[: kept[0].start] if line][-window:]
         article = [*filter(_is_headline, above)][-1:] + article
@@ -63,9 +63,9 @@ class _Stretch:
     lines: list[Line]
     weight: int
 
-    @property
-    def shape(self) -> int:
-        return max(self.lines, key=attrgetter("length")).block.shape
+    @cached_property
+    def longest_block(self) -> Element:
+        return max(self.lines, key=attrgetter("length")).block
 
 
 def _is_headline(line: Line) -> bool:
@@ -83,27 +83,31 @@ def _within_marked_part(lines: list[Line]) -> list[Line]:
 
 def _lay_out(lines: list[Line], window: int) -> list[Line | None]:
     """The column of lines, with an empty one for each line of a menu, and a window of them between unrelated boxes."""
-    column, previous, box_sizes = [], None, Counter(line.block.box for line in lines)
+    box_sizes = Counter(line.block.box for line in lines)
+    headed = {line.block.box for line in lines if _is_headline(line)}
+
+    def are_apart(one: Element, other: Element) -> bool:
+        if one.article or other.article:
+            return one.article is not other.article
+        # Like boxes with one line each are only a way of writing paragraphs.
+        if one.box is other.box or one.shape == other.shape and box_sizes[one.box] == box_sizes[other.box] == 1:
+            return False
+        # A box within another is an inset in its text, unless it has the headline.
+        nestings = permutations([one.box, other.box]) if one.box and other.box else []
+        return not any(outer.holds(inner) and inner not in headed for outer, inner in nestings)
+
+    column, previous = [], None
     for line in lines:
         if (line.links > 1 or line.block.name == "li") and line.length < _LEAST_PLAIN_SHARE * len(line.text):
             column += [] if line.block.article else [None]
             continue
-        if previous and _are_apart(previous.block, line.block, box_sizes):
+        if previous and are_apart(previous.block, line.block):
             column += [None] * window
         column.append(line)
         previous = line
     return column
 
 
-def _are_apart(one: Element, other: Element, box_sizes: Counter) -> bool:
-    if one.article or other.article:
-        return one.article is not other.article
-    # Like boxes with one line each are only a way of writing paragraphs.
-    if one.box is other.box or one.shape == other.shape and box_sizes[one.box] == box_sizes[other.box] == 1:
-        return False
-    return not (one.box and other.box and (one.box.holds(other) or other.box.holds(one)))
-
-
 def _surging_stretches(column: list[Line | None], window: int, surge: int) -> list[_Stretch]:
     """The stretches in which the window's sum surges. If no sum reaches ``surge``, the highest one counts."""
     totals = [0, *accumulate(line.length if line else 0 for line in column)]
@@ -120,13 +124,27 @@ def _surging_stretches(column: list[Line | None], window: int, surge: int) -> li
 
 
 def _of_the_article(stretches: list[_Stretch]) -> list[_Stretch]:
-    """The heavy stretches. If one has paragraphs under a headline, only it and those that are marked up like it."""
-    heaviest = max((stretch.weight for stretch in stretches), default=0)
-    for main in stretches:
-        if len(main.lines) > 2 and any(map(_is_headline, main.lines)) and main.weight >= _LEAST_MARKED_SHARE * heaviest:
-            stretches, heaviest = [stretch for stretch in stretches if stretch.shape == main.shape], main.weight
-            break
-    return [stretch for stretch in stretches if stretch.weight >= _LEAST_STRETCH_SHARE * heaviest]
+    """The main stretch, those that carry on in its box, and other heavy ones.
+
+    The main one is the first with paragraphs under a headline, or else the heaviest. Beside a headline,
+    heavy stretches count only if they are marked up alike, which readers' comments are not.
+    """
+    heaviest = max(stretches, key=attrgetter("weight"))
+    headed = [
+        each
+        for each in stretches
+        if len(each.lines) > 2 and any(map(_is_headline, each.lines))
+        if each.weight >= _LEAST_MARKED_SHARE * heaviest.weight
+    ]
+    main = headed[0] if headed else heaviest
+
+    def belongs(stretch: _Stretch) -> bool:
+        block, is_alike = stretch.longest_block, stretch.longest_block.shape == main.longest_block.shape
+        if is_alike and block.box and block.box is main.longest_block.box:
+            return True
+        return stretch.weight >= _LEAST_STRETCH_SHARE * main.weight and (is_alike or not headed)
+
+    return list(filter(belongs, stretches))
 
 
 def _extract(window: int, surge: int, batch: pa.RecordBatch) -> Results:

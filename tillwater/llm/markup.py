@@ -10,9 +10,9 @@ from html import unescape
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNPARSED = "iframe noembed noframes noscript script style textarea title".split()
 _BOXES = frozenset("article aside center div footer form header main nav section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-_BLOCKS = _BOXES | _HEADINGS | _ENDED_BY_SIBLING | frozenset(
+_BLOCKS = _BOXES | HEADINGS | _ENDED_BY_SIBLING | frozenset(
     "address blockquote body br caption details dialog dl fieldset figcaption figure hgroup hr html menu ol p pre "
     "summary table tbody tfoot thead ul".split()
 )
@@ -115,8 +115,10 @@ class _Page:
 
     def open(self, name: str, attributes: str) -> None:
         if name in _BLOCKS:
+            self._end_line()
             around = self._current.block.name
-            self.close(around if around == "p" or around == name in _ENDED_BY_SIBLING else "br")
+            if around == "p" or (around == name and name in _ENDED_BY_SIBLING):
+                self.close(around)
         if name in _VOID or name not in _BLOCKS and name != "a" and attributes.endswith("/"):
             return
         parent = self._current
@@ -134,8 +136,8 @@ class _Page:
 
     def close(self, name: str) -> None:
         """End the innermost open element of that name, if any, and all that were left open inside it."""
-        if name in _BLOCKS and self._blocks[-1]:
-            self._blocks.append([])
+        if name in _BLOCKS:
+            self._end_line()
         depth = self._open[name]
         while depth and self._open[name] == depth:
             self._open[self._current.name] -= 1
@@ -151,6 +153,10 @@ class _Page:
                 lines.append(Line(text, len(text) - sum(links), len(links), pieces[0][1].block))
         return lines
 
+    def _end_line(self) -> None:
+        if self._blocks[-1]:
+            self._blocks.append([])
+
     def _furniture(self) -> set[Element]:
         """The elements whose text is no part of the article. Of an article's own header, the headings are."""
         wrappers, dropped, in_header = self._wrappers(), set(), set()
@@ -164,7 +170,7 @@ class _Page:
                 dropped.add(element)
             elif hint in ("header", "title") or parent in in_header:
                 in_header.add(element)
-        return dropped | {element for element in in_header if element.block.name not in _HEADINGS}
+        return dropped | {element for element in in_header if element.block.name not in HEADINGS}
 
     def _wrappers(self) -> set[Element]:
         """The elements that hold a headline or the main part, and most of the text, whatever they are called."""
@@ -184,7 +190,7 @@ class _Page:
 def _read_attributes(name: str, attributes: str) -> tuple[str, str, bool]:
     """What a start tag says its element is for, its classes, and whether it is a link."""
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    labels = " ".join(values.get(key, "") for key in ("class", "role", "" if name in _HEADINGS else "id"))
+    labels = " ".join(values.get(key, "") for key in ("class", "role", "" if name in HEADINGS else "id"))
     words = {word.lower() for word in _WORD.findall(_DESCRIPTION.sub("", labels)) if name not in ("html", "body")}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     if name in _FURNITURE_TAGS or is_hidden:
@@ -194,7 +200,7 @@ def _read_attributes(name: str, attributes: str) -> tuple[str, str, bool]:
     elif name == "form" or words & _FURNITURE_WORDS:
         hint = "suspect"
     elif name == "header" or "header" in words:
-        hint = "title" if words & {"article", "entry", "post"} or name in _HEADINGS else "header"
+        hint = "title" if words & {"article", "entry", "post"} or name in HEADINGS else "header"
     elif name == "article" or values.get("itemprop") == "articleBody":
         hint = "article"
     else:
