@@ -54,6 +54,12 @@ def test_the_encoder_gives_the_tokenizers_ids(name, texts):
     assert [each.tolist() for each in np.split(ids, offsets[1:-1])] == [[*plain_ids(text, name), 7] for text in texts]
 
 
+def test_words_of_any_two_latin_characters_keep_their_ids():
+    pairs = [chr(one) + chr(other) for one in range(33, 256) for other in (*range(33, 256), 0x30C)]
+    text = " ".join(f"{pair} {pair}. {pair}," for pair in pairs) + " <|ENDOFTEXT|> End... it's, IT'S."
+    assert encoder(TOKENIZER).encode(pa.array([text]), 0)[0].tolist() == [*plain_ids(text), 0]
+
+
 def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "_MOST_REMEMBERED_BYTES", 2000)
     for text in map(prose, range(10)):

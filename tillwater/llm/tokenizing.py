@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -16,6 +18,10 @@ from tillwater.llm.arrays import offsets_of, portions, ranges
 # How much text an ``Encoder`` should be given at a time.
 BATCH_BYTES = 8 << 20
 
+# The ids of several texts in a row, and the offsets of the texts among them.
+Ragged = tuple[np.ndarray, np.ndarray]
+
+_LATIN_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _MOST_REMEMBERED_BYTES = 48 << 20
 _BYTES_PER_CALL = 1 << 12
 
@@ -61,48 +67,54 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self.largest_id = max(self._tokenizer.get_vocab().values())
-        self.is_wordwise = _is_wordwise(json.loads(definition))
+        self.is_wordwise, self._folds_plain_words = _shortcuts(json.loads(definition))
         self._words = pa.array([], pa.string())
         self._ids, self._offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all ``texts``, with ``end_id`` after each, and the offsets of the texts among them."""
+    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
+        """The ids of all ``texts``, with ``end_id`` after each."""
         ids, offsets = self._by_word(texts) if self.is_wordwise else self._by_text(texts)
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_text(self, texts: pa.Array) -> Ragged:
         encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
         ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(ids), offsets_of(np.array([len(each) for each in ids]))
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        numbers = self._remember(words.flatten())
-        starts = self._offsets[numbers]
-        lengths = self._offsets[numbers + 1] - starts
-        first_words = offsets_of(pc.list_value_length(words).to_numpy())
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[first_words]
+    def _by_word(self, texts: pa.Array) -> Ragged:
+        return _word_by_word(texts, lambda words: _word_by_word(self._simplified(words), self._recalled))
+
+    def _simplified(self, words: pa.Array) -> pa.Array:
+        """Plain words as the tokenizer will see them, so that "End." and "end" are not remembered apart."""
+        if not self._folds_plain_words:
+            return words
+        folded = pc.replace_substring(pc.replace_substring(pc.utf8_lower(words), ".", " ."), ",", " ,")
+        return pc.if_else(pc.match_substring_regex(words, f"^[{_LATIN_LETTERS}]+[.,]?$"), folded, words)
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode those ``words`` that are new, and return the place of each among all that are remembered."""
+    def _recalled(self, words: pa.Array) -> Ragged:
+        """The ids of distinct ``words``. Those that are not remembered yet are encoded now."""
         while self._words.nbytes + self._ids.nbytes + self._offsets.nbytes > _MOST_REMEMBERED_BYTES:
             # The words met first are mostly the common ones.
             kept = len(self._words) * 3 // 4
             self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
             self._ids = self._ids[: self._offsets[-1]]
 
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_words = numbered.dictionary[known:]
+        # Looking the many up among the few needs only a small hash table.
+        matches = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+
         ids, lengths = [self._ids], [np.diff(self._offsets)]
         for part in portions(pc.binary_length(new_words).to_numpy(), _BYTES_PER_CALL):
-            some = new_words[part].to_pylist()
+            some = new_words[part].to_numpy(zero_copy_only=False).tolist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.uint32))
             lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        self._words = numbered.dictionary
+        self._words = pa.concat_arrays([self._words, new_words])
         self._ids, self._offsets = np.concatenate(ids), offsets_of(np.concatenate(lengths))
-        return numbered.indices.to_numpy()[known:]
+        return _gathered((self._ids, self._offsets), places)
 
 
 def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -111,16 +123,34 @@ def id_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def _is_wordwise(definition: dict) -> bool:
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], Ragged]) -> Ragged:
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    numbered = words.flatten().dictionary_encode()
+    ids, offsets = _gathered(encode_distinct(numbered.dictionary), numbered.indices.to_numpy())
+    return ids, offsets[offsets_of(pc.list_value_length(words).to_numpy())]
+
+
+def _gathered(lists: Ragged, places: np.ndarray) -> Ragged:
+    ids, offsets = lists
+    lengths = np.diff(offsets)[places]
+    return ids[ranges(offsets[places], lengths)], offsets_of(lengths)
+
+
+def _shortcuts(definition: dict) -> tuple[bool, bool]:
+    """Whether the tokenizer treats each word on its own, and whether it also folds case and splits marks off."""
+
     def steps(name: str, members: str) -> list[dict]:
         step = definition.get(name)
         return step.get(members, [step]) if step else []
 
-    splitters = steps("pre_tokenizer", "pretokenizers")
-    return (
-        all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and splitters[:1] in ([_WORDWISE_SPLIT], [{"type": "Whitespace"}], [{"type": "WhitespaceSplit"}])
+    normalizers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    added = [token["content"] for token in definition["added_tokens"]]
+    is_wordwise = (
+        all(step in _WORDWISE_NORMALIZERS for step in normalizers)
+        and splitters[:1] in ([_WORDWISE_SPLIT], [{"type": "Whitespace"}])
         and all(step["type"] == "ByteLevel" for step in splitters[1:])
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        and all(token.split() == [token] for token in added)
         and not definition["model"].get("dropout")
     )
+    has_plain_token = any(re.fullmatch(f"[{_LATIN_LETTERS}.,]+", token) for token in added)
+    return is_wordwise, {"type": "Lowercase"} in normalizers and not has_plain_token
