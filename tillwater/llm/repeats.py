@@ -91,18 +91,17 @@ def _find_spans(texts: DataFrame, length: int, anchor_length: int, shard_bytes:
     """``id`` and repeated ``spans`` of binary texts, each of which stands for a number of ``copies``."""
     texts = texts.where(F.length("text") >= length)
     segments = _candidates(texts, length, anchor_length, keep)
-    distinct = keep(segments.groupBy("digest", "anchor", "text").agg(F.sum("copies").alias("copies")))
-    loads = keep(distinct.groupBy("anchor").agg(F.sum(F.length("text")).alias("bytes")))
-    # The anchor of a whole window has one distinct segment, and so cannot be crowded.
-    is_crowded = (F.col("bytes") > shard_bytes) & F.lit(anchor_length < length)
-    total, any_crowded = loads.agg(F.sum("bytes"), F.bool_or(is_crowded)).first()
+    distinct = segments.groupBy("digest", "anchor", "text").agg(F.sum("copies").alias("copies"))
+    distinct = keep(distinct.withColumn("bytes", F.length("text")))
+    loads = distinct.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
+    total, heaviest = loads.agg(F.sum("bytes"), F.max("bytes")).first()
 
     found = []
-    if any_crowded:
-        # A common phrase in ever new surroundings would flood its shard, so there each window is routed by itself.
-        crowded = keep(loads.where(is_crowded).select("anchor"))
+    if total and heaviest > shard_bytes and anchor_length < length:
+        # A common phrase in ever new surroundings would flood its shard, so there each window is its own anchor.
+        crowded = keep(loads.where(F.col("bytes") > shard_bytes).select("anchor"))
         crowd = lookup(distinct, crowded, ["anchor"], "semi").select(F.col("digest").alias("id"), "text", "copies")
-        found.append(keep(_find_spans(keep(crowd), length, length, shard_bytes, keep).select("id", F.inline("spans"))))
+        found.append(keep(_find_spans(crowd, length, length, shard_bytes, keep).select("id", F.inline("spans"))))
         distinct = lookup(distinct, crowded, ["anchor"], "anti")
     sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), math.ceil((total or 1) / shard_bytes)))
     found.append(keep(map_groups(sharded, "shard", partial(_search_shard, length), "id binary, start long, end long")))
@@ -120,7 +119,7 @@ def _candidates(texts: DataFrame, length: int, anchor_length: int, keep: Keep) -
         locate = partial(_locate_segments, length, anchor_length)
         located = keep_briefly(map_batches(texts, locate, f"{key}, offset int, windows int, anchor long, hits long"))
         shared = located.groupBy("anchor").agg(F.sum("hits").alias("hits")).where(F.col("hits") > 1)
-        wanted = lookup(located, keep_briefly(shared.select("anchor")), ["anchor"], "semi")
+        wanted = lookup(located, shared.select("anchor"), ["anchor"], "semi")
         segments = F.collect_list(F.struct("offset", "windows", "anchor")).alias("segments")
         per_text = keep_briefly(wanted.groupBy("id").agg(segments))
         involved = narrowed(texts, per_text, ["id"]).join(per_text, "id")
