@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwater.llm.arrays import joined_bytes, offsets_of, owners
 from tillwater.llm.batches import Results, map_batches
 from tillwater.llm.documents import utf8
+from tillwater.sources.scratch import cached
 
 ID_BITS = 16
 
@@ -40,8 +42,12 @@ class Vocabulary:
         if not 0 <= most_words <= MOST_WORDS:
             raise ValueError(f"A vocabulary holds at most {MOST_WORDS} words.")
         counts = map_batches(docs.select(utf8()), _count_tokens, "word binary, count long", 8 << 20)
-        totals = counts.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-        commonest = totals.orderBy(F.desc("count"), "word").limit(most_words).collect()
+        with cached(counts.groupBy("word").agg(F.sum("count").alias("uses")).where("uses > 1")) as totals:
+            # Without a floor, every task would send the application its own commonest words.
+            levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).take(most_words)
+            reached = zip(levels, accumulate(level["count"] for level in levels), strict=True)
+            floor = next((level.uses for level, words in reached if words >= most_words), 0)
+            commonest = totals.where(F.col("uses") >= floor).orderBy(F.desc("uses"), "word").take(most_words)
         return cls(pa.array([bytes(row.word) for row in commonest], pa.large_binary()))
 
     @property
