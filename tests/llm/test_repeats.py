@@ -68,8 +68,9 @@ def test_cleaned_documents_hold_whole_characters_and_lose_emptied_ones(spark):
     shared, copied = prose(1, 80), prose(2, 80)
     # Both pairs of letters around the passage differ only in one of their two bytes.
     docs = documents(spark, [f"first é{shared}é end", f"second ĩ{shared}è", copied, copied, "clean", None, ""])
-    cleaned = by_id(remove_repeats(docs))
-    assert {doc_id: (row.text, row.n_chars) for doc_id, row in cleaned.items()} == {
+    cleaned = remove_repeats(docs)
+    assert cleaned._jdf.queryExecution().executedPlan().toString().count("outside(") == 1
+    assert {doc_id: (row.text, row.n_chars) for doc_id, row in by_id(cleaned).items()} == {
         0: ("first  end", 10),
         1: ("second ", 7),
         4: ("clean", 5),

@@ -16,6 +16,9 @@ from tillwater.llm.arrays import portions
 # What the functions given to this module yield: result rows, as one array or list per column.
 Results = Iterable[Sequence]
 
+# No slice is larger than this, so Spark's far larger batches would only take memory in the JVM and in Python.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[pa.RecordBatch], Results], schema: str, batch_bytes: int = 1 << 20
@@ -51,15 +54,16 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Results], s
     return rows.groupBy(key).applyInArrow(each_group, schema)
 
 
-def let_workers_import(spark: SparkSession) -> None:
-    """Let Python workers find this package where the application did, in case it is not installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers find this package even if it is not installed, and get small batches unless told otherwise."""
+    spark.conf.set(_TRANSFER_SETTING, spark.conf.get(_TRANSFER_SETTING, str(_TRANSFER_BYTES)))
     environment = spark.sparkContext.environment
     paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
     environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
 
 
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
-    let_workers_import(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
@@ -70,7 +74,8 @@ def _slices(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
         elif pa.types.is_list(column.type):
             sizes += 8 * pc.list_value_length(column).fill_null(0).to_numpy()
-    return (batch[part] for part in portions(sizes, batch_bytes))
+    yield from (batch[part] for part in portions(sizes, batch_bytes))
+    pa.default_memory_pool().release_unused()
 
 
 def _as_batches(results: Results, fields: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.llm.arrays import gram_hashes, offsets_of, owners, ranges, runs, stretches, window_minima
-from tillwater.llm.batches import Results, let_workers_import, map_batches, map_groups
+from tillwater.llm.batches import Results, map_batches, map_groups, prepare_workers
 from tillwater.llm.documents import one_per_id, utf8
 from tillwater.llm.expressions import merged_spans, span
 from tillwater.llm.suffix_array import permuted_common_prefixes, suffix_array
@@ -79,7 +79,7 @@ def remove_repeats(docs: DataFrame, length: int = LEAST_REPEAT_BYTES) -> DataFra
         changed = changed.withField("n_chars", F.length(rest).cast(docs.schema["n_chars"].dataType))
     # Unlike a filter, a generator drops the emptied documents without cutting every text a second time.
     outcome = F.when(F.col("spans").isNull(), F.array("row")).when(rest != "", F.array(changed))
-    return found.select(outcome.alias("outcome")).select(F.inline("outcome"))
+    return found.select(F.inline(outcome))
 
 
 def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
@@ -184,7 +184,7 @@ def _search_shard(length: int, shard: pa.Table) -> Results:
 
 def _outside(found: DataFrame, text: Column, whole_characters: bool) -> Column:
     """The bytes of ``text`` that lie outside the ``spans`` of ``found``."""
-    let_workers_import(found.sparkSession)
+    prepare_workers(found.sparkSession)
 
     def rest(data: bytes | None, spans: list[dict] | None) -> bytes | None:
         if not spans:

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from tillwater.llm.arrays import offsets_of, portions, ranges
 
 # How much text an ``Encoder`` should be given at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 # The ids of several texts in a row, and the offsets of the texts among them.
 Ragged = tuple[np.ndarray, np.ndarray]
