@@ -74,7 +74,7 @@ def export_plain_lake(lake: Table, path: str, run_date: date) -> None:
     open_from = max(run_date, was_open_from)
     missing = _gained(lake.snapshot(last.notes.get("lake_version", 0)), current, was_open_from)
     missing = missing.union(current.read_since(was_open_from).where(partition_date() < open_from))
-    if missing.isEmpty():
+    if last.notes and open_from == was_open_from and missing.isEmpty():
         return
     aside = f"_staging/{uuid4().hex}"
     missing.hint("rebalance", *DATE_PARTS).write.partitionBy(*DATE_PARTS).parquet(f"{folder.path}/{aside}")

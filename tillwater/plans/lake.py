@@ -40,7 +40,7 @@ def backfill_card_history(store: Store, lines: DataFrame, run_epoch: int, cells:
 
     def add_once(table: Table, rows: DataFrame) -> None:
         if mark not in table.snapshot().notes:
-            table.append(rows, notes={mark: True})
+            table.append(rows, notes={mark: True}, once=True)
 
     run_together(
         store.spark,
