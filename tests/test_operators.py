@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -131,6 +132,17 @@ def test_a_chain_of_200_links_is_followed_to_its_end_with_a_plan_that_stays_smal
     assert found._jdf.queryExecution().executedPlan().toString().count("Scan") == 2
 
 
+def test_settings_come_back_when_overlapping_blocks_end_out_of_order(spark):
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    with ExitStack() as first:
+        first.enter_context(settings(spark, {name: "1"}))
+        with settings(spark, {name: "2"}):
+            first.close()
+            assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name) == usual
+
+
 def test_pagerank_equals_updating_every_node_in_turn_also_when_hubs_are_split(spark):
     chance = random.Random(5)
     pairs = {(chance.choice([0, chance.randrange(20)]), chance.choice([50, 50, 51, 52, 53, 54])) for _ in range(60)}

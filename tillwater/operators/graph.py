@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import lookup
+from tillwater.session import settings
 from tillwater.sources.scratch import materialize, scratch_folder, workspace
 
+_LEAST_PARTITION_ROWS = 50_000
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is the least node that it can reach.
@@ -22,9 +25,11 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     """
     hubs = memberships.groupBy("link").agg(F.min("node").alias("low"))
     edges = lookup(memberships, hubs, ["link"], "inner").select(F.col("node").alias("high"), "low")
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    with workspace(memberships.sparkSession) as keep:
+        edges = keep(edges.where(F.col("high") != F.col("low")).distinct())
+        while not _only_stars(edges):
+            edges = keep(_small_star(_large_star(edges)))
+        edges = materialize(edges)
     leaves = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return leaves.union(edges.select("low", "low").distinct())
 
@@ -41,7 +46,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame, hops_per_write:
     with workspace(spark) as keep:
         for depth in count(0, hops_per_write):
             layers = f"{folder}/beyond-{depth}"
-            _advance(memberships, frontier, hops_per_write).where(hops > depth).write.parquet(layers)
+            with settings(spark, _fixed_plan(memberships)):
+                _advance(memberships, frontier, hops_per_write).where(hops > depth).write.parquet(layers)
             reached = reader.parquet(layers)
             passed = frontier.union(reached).where(hops < depth + hops_per_write)
             frontier = reached.where(hops == depth + hops_per_write)
@@ -57,18 +63,23 @@ def _advance(memberships: DataFrame, frontier: DataFrame, steps: int) -> DataFra
     share the shuffles of the memberships. For that, each node keeps its label through a free link of its own.
     """
     own = F.col("is_own")
-    ways = memberships.withColumn("is_own", F.explode(F.lit([False, True]))).select(
-        "node", F.when(~own, F.col("link")).alias("link"), F.when(own, F.col("node")).alias("owner")
-    )
+    way = F.struct(F.when(~own, F.col("link")).alias("link"), F.when(own, F.col("node")).alias("owner"))
+    ways = memberships.withColumn("is_own", F.explode(F.lit([False, True]))).select("node", way.alias("way"))
+    farther = F.col("label").withField("hops", F.col("label.hops") + F.isnull("way.owner").cast("int"))
     labels, best = frontier.select("node", F.struct("hops", "source").alias("label")), F.min("label").alias("label")
     for _ in range(steps):
-        at_links = lookup(ways, labels, ["node"], "inner").groupBy("link", "owner").agg(best)
-        farther = F.col("label").withField("hops", F.col("label.hops") + F.isnull("owner").cast("int"))
-        arriving = lookup(ways, at_links.withColumn("label", farther), ["link", "owner"], "inner")
-        labels = arriving.groupBy("node").agg(best)
+        onward = ways.join(labels, "node").groupBy("way").agg(best).withColumn("label", farther)
+        labels = ways.join(onward, "way").groupBy("node").agg(best)
     return labels.select("node", "label.*")
 
 
+def _fixed_plan(memberships: DataFrame) -> dict[str, object]:
+    """Settings that fit the size of stored memberships. Planning anew after each stage would cost more than a hop."""
+    most = int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = min(memberships.count() // _LEAST_PARTITION_ROWS + 1, most)
+    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": partitions}
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's own least neighbour."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent")).withColumnRenamed("high", "low")

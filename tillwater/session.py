@@ -1,5 +1,6 @@
 """Starting a Spark session, and keeping it busy."""
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each setting that ``settings`` has changed: its value before, then that of each block still open.
+_LAYERS: dict[tuple[SparkSession, str], dict] = {}
+_CHANGING = threading.Lock()
+
 
 def open_session(
     name: str = "tillwater", master: str | None = None, overrides: Mapping[str, str] | None = None
@@ -30,18 +35,18 @@ def open_session(
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings within a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+    """Change session settings within a block. Blocks of different threads may end in any order."""
+    block = object()
+    with _CHANGING:
+        for name, value in values.items():
+            _LAYERS.setdefault((spark, name), {None: spark.conf.get(name, None)})[block] = value
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        with _CHANGING:
+            for name in values:
+                _withdraw(spark, name, block)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -52,3 +57,15 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _withdraw(spark: SparkSession, name: str, block: object) -> None:
+    layers = _LAYERS[spark, name]
+    del layers[block]
+    *beneath, value = layers.values()
+    if not beneath:
+        del _LAYERS[spark, name]
+    if value is None:
+        spark.conf.unset(name)
+    else:
+        spark.conf.set(name, value)
