@@ -5,7 +5,7 @@ shard, so a window's shard follows from its content: from its *anchor*, the leas
 string inside it. Neighbouring windows mostly share their anchor and travel together as a *segment*.
 
 Only segments whose anchor occurs twice are sent, and equal segments are sent once, with their
-number of copies. Hashes decide nothing but the route: the suffix arrays compare the bytes.
+number of copies. Anchors decide nothing but the route: the suffix arrays compare the bytes.
 """
 
 import math
@@ -36,6 +36,9 @@ _BROADCAST_SPANS = 1_000_000
 # A text's anchors are found so many windows at a time, and a position within them takes so many bits.
 _SLAB_WINDOWS, _POSITION_BITS = 1 << 15, 24
 
+# Spans within segments, which are known by a digest of their bytes.
+_SPANS = "digest binary, start long, end long"
+
 
 def repeated_spans(docs: DataFrame, length: int = LEAST_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_id`` and ``spans`` of each document that holds a repeat.
@@ -47,10 +50,8 @@ def repeated_spans(docs: DataFrame, length: int = LEAST_REPEAT_BYTES, shard_byte
     if not 1 <= length <= 2**_POSITION_BITS - _SLAB_WINDOWS:
         raise ValueError(f"A repeat cannot be defined by {length} bytes.")
     docs = one_per_id(docs.select("doc_id", "text"))
-    texts = docs.select(F.col("doc_id").alias("id"), utf8(), F.lit(1).cast("long").alias("copies"))
     with workspace(docs.sparkSession) as keep:
-        spans = _find_spans(texts, length, math.ceil(length / 3), shard_bytes, keep)
-        return materialize(spans.withColumnRenamed("id", "doc_id"))
+        return materialize(_find_spans(docs.select(F.col("doc_id").cast("long"), utf8()), length, shard_bytes, keep))
 
 
 def cut_repeats(docs: DataFrame, length: int = LEAST_REPEAT_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -87,60 +88,67 @@ def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
     return docs.join(F.broadcast(spans) if are_few else spans, "doc_id", "left")
 
 
-def _find_spans(texts: DataFrame, length: int, anchor_length: int, shard_bytes: int, keep: Keep) -> DataFrame:
-    """``id`` and repeated ``spans`` of binary texts, each of which stands for a number of ``copies``."""
-    texts = texts.where(F.length("text") >= length)
-    segments = _candidates(texts, length, anchor_length, keep)
-    distinct = segments.groupBy("digest", "anchor", "text").agg(F.sum("copies").alias("copies"))
+def _find_spans(texts: DataFrame, length: int, shard_bytes: int, keep: Keep) -> DataFrame:
+    segments = _candidates(texts.where(F.length("text") >= length), length, keep)
+    distinct = segments.groupBy("digest", "anchor", "text").agg(F.count("*").alias("copies"))
     distinct = keep(distinct.withColumn("bytes", F.length("text")))
-    loads = distinct.groupBy("anchor").agg(F.sum("bytes").alias("bytes"))
-    total, heaviest = loads.agg(F.sum("bytes"), F.max("bytes")).first()
+    loads = distinct.groupBy("anchor").agg((F.sum("bytes") / shard_bytes).alias("shards"))
+    shards, heaviest = loads.agg(F.ceil(F.sum("shards")), F.max("shards")).first()
 
     found = []
-    if total and heaviest > shard_bytes and anchor_length < length:
-        # A common phrase in ever new surroundings would flood its shard, so there each window is its own anchor.
-        crowded = keep(loads.where(F.col("bytes") > shard_bytes).select("anchor"))
-        crowd = lookup(distinct, crowded, ["anchor"], "semi").select(F.col("digest").alias("id"), "text", "copies")
-        found.append(keep(_find_spans(crowd, length, length, shard_bytes, keep).select("id", F.inline("spans"))))
+    if shards and heaviest > 1:
+        crowded = keep(loads.where(F.col("shards") > 1))
+        found.append(_search_crowds(lookup(distinct, crowded, ["anchor"], "inner"), length, keep))
         distinct = lookup(distinct, crowded, ["anchor"], "anti")
-    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), math.ceil((total or 1) / shard_bytes)))
-    found.append(keep(map_groups(sharded, "shard", partial(_search_shard, length), "id binary, start long, end long")))
+    sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards or 1))
+    found.append(keep(map_groups(sharded, "shard", lambda shard: [_Shard(shard, length).spans()], _SPANS)))
 
-    in_segments = reduce(DataFrame.union, found).withColumnRenamed("id", "digest")
-    placed = lookup(segments.select("id", "offset", "digest"), in_segments, ["digest"], "inner")
+    placed = lookup(segments.select("doc_id", "offset", "digest"), reduce(DataFrame.union, found), ["digest"], "inner")
     within_text = span(F.col("offset") + F.col("start"), F.col("offset") + F.col("end"))
-    return placed.groupBy("id").agg(merged_spans(F.collect_list(within_text)).alias("spans"))
+    return placed.groupBy("doc_id").agg(merged_spans(F.collect_list(within_text)).alias("spans"))
+
+
+def _search_crowds(segments: DataFrame, length: int, keep: Keep) -> DataFrame:
+    """The spans in segments whose anchor fills several ``shards``, as a common phrase in ever new surroundings does.
+
+    Each shard settles the windows that repeat within it. It also reports a digest of each of its distinct
+    windows, by which one that is alone there finds an equal in another shard.
+    """
+    dealt = segments.withColumn("shard", F.xxhash64("anchor", F.pmod(F.xxhash64("digest"), F.ceil("shards"))))
+    reports = keep(map_groups(dealt, "shard", partial(_report_windows, length), f"{_SPANS}, window binary"))
+    # A shard reports a window once, so these lists are no longer than the number of shards.
+    alone = F.collect_list(F.when(F.col("digest").isNotNull(), F.struct("digest", "start", "end"))).alias("alone")
+    windows = reports.where(F.col("window").isNotNull()).groupBy("window").agg(F.count("*").alias("shards"), alone)
+    across = keep(windows.where(F.col("shards") > 1).select(F.inline("alone")))
+    return reports.where(F.col("window").isNull()).drop("window").union(across)
 
 
-def _candidates(texts: DataFrame, length: int, anchor_length: int, keep: Keep) -> DataFrame:
+def _candidates(texts: DataFrame, length: int, keep: Keep) -> DataFrame:
     """The segments whose anchor occurs more than once, with their bytes and a digest of those."""
-    key = f"id {texts.schema['id'].dataType.simpleString()}"
     with workspace(texts.sparkSession) as keep_briefly:
-        locate = partial(_locate_segments, length, anchor_length)
-        located = keep_briefly(map_batches(texts, locate, f"{key}, offset int, windows int, anchor long, hits long"))
+        schema = "doc_id long, offset int, windows int, anchor long, hits int"
+        located = keep_briefly(map_batches(texts, partial(_locate_segments, length), schema))
         shared = located.groupBy("anchor").agg(F.sum("hits").alias("hits")).where(F.col("hits") > 1)
         wanted = lookup(located, shared.select("anchor"), ["anchor"], "semi")
         segments = F.collect_list(F.struct("offset", "windows", "anchor")).alias("segments")
-        per_text = keep_briefly(wanted.groupBy("id").agg(segments))
-        involved = narrowed(texts, per_text, ["id"]).join(per_text, "id")
-        schema = f"{key}, copies long, offset int, anchor long, text binary, digest binary"
+        per_text = keep_briefly(wanted.groupBy("doc_id").agg(segments))
+        involved = narrowed(texts, per_text, ["doc_id"]).join(per_text, "doc_id")
+        schema = "doc_id long, offset int, anchor long, text binary, digest binary"
         return keep(map_batches(involved, partial(_cut_segments, length), schema))
 
 
-def _locate_segments(length: int, anchor_length: int, batch: pa.RecordBatch) -> Results:
-    found = [np.hstack(list(_segments(text, length, anchor_length))) for text in batch["text"].to_pylist()]
-    rows = owners(np.array([each.shape[1] for each in found]))
-    offsets, windows, anchors, hits = np.hstack(found)
-    yield batch["id"].take(rows), offsets, windows, anchors, hits * batch["copies"].to_numpy()[rows]
+def _locate_segments(length: int, batch: pa.RecordBatch) -> Results:
+    found = [np.hstack(list(_segments(text, length))) for text in batch["text"].to_pylist()]
+    yield batch["doc_id"].take(owners(np.array([each.shape[1] for each in found]))), *np.hstack(found)
 
 
-def _segments(text: bytes, length: int, anchor_length: int) -> Iterator[np.ndarray]:
+def _segments(text: bytes, length: int) -> Iterator[np.ndarray]:
     """For each segment: its offset, its number of windows, its anchor, and at how many places it has that anchor."""
-    choices = length - anchor_length + 1
+    anchor_length = math.ceil(length / 3)
     for first in range(0, len(text) - length + 1, _SLAB_WINDOWS):
         hashes = gram_hashes(np.frombuffer(text[first : first + _SLAB_WINDOWS + length - 1], np.uint8), anchor_length)
         placed = hashes << _POSITION_BITS | np.arange(len(hashes), dtype=np.uint64)
-        chosen = window_minima(placed, choices)
+        chosen = window_minima(placed, length - anchor_length + 1)
         changes, windows = runs(chosen)
         anchors = hashes.view(np.int64)[chosen[changes] & (2**_POSITION_BITS - 1)]
         starts, hits = runs(anchors)
@@ -155,31 +163,54 @@ def _cut_segments(length: int, batch: pa.RecordBatch) -> Results:
         part = slice(first, first + _SLAB_WINDOWS)
         places = zip(rows[part].tolist(), offsets[part].tolist(), windows[part].tolist(), strict=True)
         pieces = [texts[row][offset : offset + count + length - 1] for row, offset, count in places]
-        digests = [sha256(piece).digest()[:16] for piece in pieces]
-        origins = batch.select(["id", "copies"]).take(rows[part])
-        yield *origins.columns, offsets[part], anchors[part], pieces, digests
-
-
-def _search_shard(length: int, shard: pa.Table) -> Results:
-    """The spans of each segment that are covered by windows which occur twice in the shard, copies included."""
-    data = b"".join(shard["text"].to_pylist())
-    sizes = pc.binary_length(shard["text"]).to_numpy()
-    offsets, windows = offsets_of(sizes)[:-1], sizes - length + 1
-    starts = ranges(offsets, windows)
-    # Suffixes that run into the next segment within a window's length count for nothing.
-    copies = np.zeros(len(data), np.int8)
-    copies[starts] = np.repeat(np.minimum(shard["copies"].to_numpy(), 2), windows)
-
-    order = suffix_array(data)
-    classes = np.cumsum((permuted_common_prefixes(data, order) < length)[order])
-    repeated = np.empty(len(data), bool)
-    repeated[order] = (np.bincount(classes, copies[order]) > 1)[classes]
-
-    # A gap after each segment's windows keeps a stretch from running on into the next.
-    firsts, stops = stretches(np.insert(repeated[starts], np.cumsum(windows), False))
-    bases = offsets_of(windows + 1)
-    rows = np.searchsorted(bases, firsts, "right") - 1
-    yield shard["digest"].combine_chunks().take(rows), firsts - bases[rows], stops - bases[rows] + length - 1
+        yield batch["doc_id"].take(rows[part]), offsets[part], anchors[part], pieces, list(map(_digest, pieces))
+
+
+def _digest(data: bytes) -> bytes:
+    return sha256(data).digest()[:16]
+
+
+class _Shard:
+    """Distinct segments in a row, whose windows a suffix array has sorted into classes of equal ones."""
+
+    def __init__(self, segments: pa.Table, length: int):
+        self._length, self._digests = length, segments["digest"].combine_chunks()
+        self._data = b"".join(segments["text"].to_pylist())
+        sizes = pc.binary_length(segments["text"]).to_numpy()
+        self._offsets, self._windows = offsets_of(sizes)[:-1], sizes - length + 1
+        # Suffixes that run into the next segment within a window's length are no windows.
+        self._starts = ranges(self._offsets, self._windows)
+
+        order = suffix_array(self._data)
+        classes = np.empty(len(order), np.int32)
+        classes[order] = np.cumsum((permuted_common_prefixes(self._data, order) < length)[order])
+        self._classes = classes[self._starts]
+        occurrences = np.bincount(self._classes, np.repeat(segments["copies"].to_numpy(), self._windows))
+        self._is_repeated = (occurrences > 1)[self._classes]
+
+    def spans(self) -> tuple:
+        """The ``_SPANS`` covered by windows that occur twice in the shard, copies of a segment included."""
+        # A gap after each segment's windows keeps a stretch from running on into the next.
+        firsts, stops = stretches(np.insert(self._is_repeated, np.cumsum(self._windows), False))
+        bases = offsets_of(self._windows + 1)
+        rows = np.searchsorted(bases, firsts, "right") - 1
+        return self._digests.take(rows), firsts - bases[rows], stops - bases[rows] + self._length - 1
+
+    def distinct_windows(self) -> tuple:
+        """One window of each class as ``_SPANS``, without its segment if it is repeated, and its own digest."""
+        _, chosen = np.unique(self._classes, return_index=True)
+        starts = self._starts[chosen]
+        rows = np.searchsorted(self._offsets, starts, "right") - 1
+        segments = self._digests.take(pa.array(rows, mask=self._is_repeated[chosen]))
+        within = starts - self._offsets[rows]
+        digests = [_digest(self._data[start : start + self._length]) for start in starts.tolist()]
+        return segments, within, within + self._length, digests
+
+
+def _report_windows(length: int, segments: pa.Table) -> Results:
+    shard = _Shard(segments, length)
+    spans = shard.spans()
+    return [(*spans, [None] * len(spans[0])), shard.distinct_windows()]
 
 
 def _outside(found: DataFrame, text: Column, whole_characters: bool) -> Column:
