@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwater.learning import outcomes
 from tillwater.models.marts import FACT_COLUMNS
 from tillwater.schemas import EVENT_FIELDS
+from tillwater.session import settings
 from tillwater.sources.dataset import read_raw, read_table
 from tillwater.sources.store import Store
 from tillwater.sources.topic import exported_topic
@@ -120,5 +121,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def _caught_up(
     store: Store, data_dir: str, start: Callable[[Store, DataFrame], StreamingQuery], output: str
 ) -> DataFrame:
-    drain(start(store, _messages(store.spark, data_dir)))
+    # This state ends with the run, so it needs no more partitions than there are cores.
+    with settings(store.spark, {"spark.sql.shuffle.partitions": store.spark.sparkContext.defaultParallelism}):
+        stream = start(store, _messages(store.spark, data_dir))
+    drain(stream)
     return store.table(output).read()
