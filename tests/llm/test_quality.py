@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table
 from tillwater.llm import kneser_ney
 from tillwater.llm.packets import pack, unpack
-from tillwater.llm.quality import judge_quality, trusted_by_label
+from tillwater.llm.quality import TOLERANCE, judge_quality, trusted_by_label
 from tillwater.llm.queries import read_table
 
 MARKS = r"!-/:-@\[-`{-~"
@@ -27,7 +27,7 @@ class TextbookModel:
     def __init__(self, texts, most_words):
         words = Counter(token for text in texts for token in tokens_of(text) if len(token.encode()) <= 64)
         ranked = sorted((word for word in words if words[word] > 1), key=lambda word: (-words[word], word.encode()))
-        self.symbols = {*ranked[:most_words], "<edge>", "<unknown>", "<stutter>"}
+        self.symbols = {*ranked[:most_words], "<edge>", "<rare>", "<stutter>"}
         learned = ([symbol for symbol in self.encode(text) if symbol != "<stutter>"] for text in texts)
         trigrams = Counter(gram for symbols in learned for gram in self.trigrams(symbols))
         bigrams = Counter()
@@ -39,6 +39,9 @@ class TextbookModel:
         for order in orders:
             for gram, count in order.items():
                 self.followers[gram[:-1]][gram[-1]] = count
+        self.rare = Counter(word for text in texts for word in self.rare_words(text))
+        discounts = self.estimate(Counter(self.rare.values()))
+        self.taken = Counter({word: discounts[min(count, 3)] for word, count in self.rare.items()})
 
     @staticmethod
     def estimate(n):
@@ -53,9 +56,18 @@ class TextbookModel:
 
     def encode(self, text):
         tokens = tokens_of(text)
-        known = [token if token in self.symbols else "<unknown>" for token in tokens]
+        known = [token if token in self.symbols else "<rare>" for token in tokens]
         return ["<stutter>" if i > 1 and len({*tokens[i - 2 : i + 1]}) == 1 else each for i, each in enumerate(known)]
 
+    def rare_words(self, text):
+        return [word for word, symbol in zip(tokens_of(text), self.encode(text), strict=True) if symbol == "<rare>"]
+
+    def share(self, word):
+        even = 1 / (len(self.rare) + kneser_ney.UNKNOWN_WORDS)
+        if not self.rare:
+            return even
+        return (self.rare[word] - self.taken[word] + self.taken.total() * even) / self.rare.total()
+
     def probability(self, context, word):
         lower = self.probability(context[1:], word) if context else 1 / len(self.symbols)
         counts = self.followers.get(context)
@@ -66,9 +78,10 @@ class TextbookModel:
 
     def perplexity(self, text):
         grams = self.trigrams(self.encode(text))
-        sharing = dict.fromkeys(["<unknown>", "<stutter>"], kneser_ney.UNKNOWN_WORDS)
+        sharing = {"<stutter>": kneser_ney.UNKNOWN_WORDS}
         logs = [math.log(self.probability((u, v), w) / sharing.get(w, 1)) for u, v, w in grams]
-        return math.exp(-sum(logs) / len(logs))
+        logs += [math.log(self.share(word)) for word in self.rare_words(text)]
+        return math.exp(-sum(logs) / len(grams))
 
 
 @pytest.mark.parametrize(("trained_on", "most_words", "fan_out"), [(60, 400, 2), (2, 1000, 256), (0, 1000, 256)])
@@ -77,6 +90,8 @@ def test_perplexities_are_those_of_the_textbook(spark, trained_on, most_words, f
     scored = [*(prose(seed, 60) for seed in range(50, 130)), *ODD_TEXTS, "er er er er er", "zzz zzz zzz qqq"]
     expected = TextbookModel(training, most_words)
     assert sum(expected.probability(("er", ","), symbol) for symbol in expected.symbols) == pytest.approx(1)
+    unseen = kneser_ney.UNKNOWN_WORDS * expected.share("unseen")
+    assert sum(map(expected.share, expected.rare)) + unseen == pytest.approx(1)
 
     model = kneser_ney.train(documents(spark, training), most_words, fan_out)
     found = by_id(model.perplexities(documents(spark, scored), passes=2))
@@ -87,6 +102,19 @@ def test_perplexities_are_those_of_the_textbook(spark, trained_on, most_words, f
     }
 
 
+def test_a_language_outside_the_vocabulary_is_still_told_from_gibberish(spark):
+    training = [prose(seed) for seed in range(200)] + [prose(seed, lang="ru") for seed in range(5)]
+    model = kneser_ney.train(documents(spark, training), most_words=10)
+    assert all(word.isascii() for word in model.vocabulary.value.words.to_pylist())
+
+    text = prose("new", lang="ru")
+    texts = [text, re.sub(r"\w+", r"\g<0>ъ", text)]
+    scored = model.perplexities(documents(spark, texts), passes=1)
+    real, gibberish = (row.perplexity for row in sorted(scored.collect()))
+    assert [real, gibberish] == pytest.approx(list(map(TextbookModel(training, 10).perplexity, texts)), rel=5e-4)
+    assert gibberish > TOLERANCE * real
+
+
 def test_labels_that_it_was_not_given_are_predicted(spark, sample_dir):
     labels = read_table(spark, sample_dir, "labels")
     is_given = F.col("doc_id") % 2 == 0

@@ -10,6 +10,8 @@ an unseen one. In a document every pair ``v w`` is also the context of the next
 of a context ``u v`` can add ``gain(u v)`` instead, and each trigram needs to visit one shard only.
 
 An n-gram is one integer with ``ID_BITS`` bits for each token id, so n-grams never collide.
+Within n-grams, the words outside the vocabulary are one class (Brown et al., 1992). Each of them is
+still counted in the shards, however many there are, and gains its own share of the class's probability.
 """
 
 import math
@@ -39,11 +41,11 @@ from tillwater.llm.packets import (
     sum_by_key,
     unpack,
 )
-from tillwater.llm.vocabulary import EDGE, ID_BITS, MOST_WORDS, STUTTER, UNKNOWN, Vocabulary
+from tillwater.llm.vocabulary import EDGE, ID_BITS, MOST_WORDS, RARE, STUTTER, Vocabulary
 from tillwater.session import settings
 from tillwater.sources.scratch import FRUGAL, materialize, workspace
 
-# The ids for an unknown token and for stutter stand for any word, so this many share their probability.
+# How many words are assumed beyond those seen in training. As many share the probability of stutter.
 UNKNOWN_WORDS = 1_000_000
 
 # The discounts for counts of one, two and more, where the text is too small to estimate them.
@@ -63,7 +65,7 @@ _LOAD_SAMPLE = 0.02
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Broadcast tables with one entry per word, and one packet of n-gram ``weights`` for each shard of ``route``."""
+    """Broadcast tables with one entry per word, and one packet of all other ``weights`` for each shard of ``route``."""
 
     vocabulary: Broadcast
     word_tables: Broadcast
@@ -120,6 +122,25 @@ def train(docs: DataFrame, most_words: int = MOST_WORDS, fan_out: int = FAN_OUT)
     return LanguageModel(vocabulary, tables, weights, route)
 
 
+@dataclass(frozen=True)
+class _RareWords:
+    """A rare word's share of its class is its discounted count, plus an even ``floor``, over the ``total``."""
+
+    discounts: np.ndarray
+    floor: float
+    total: int
+
+    @classmethod
+    def estimate(cls, class_sizes: np.ndarray, total: int) -> "_RareWords":
+        discounts = _discounts(class_sizes)
+        set_aside = class_sizes @ discounts[1:] if total else 1.0
+        return cls(discounts, set_aside / (class_sizes.sum() + UNKNOWN_WORDS), max(total, 1))
+
+    def gains(self, counts: np.ndarray) -> np.ndarray:
+        """How much likelier words with these counts are than one that was never seen."""
+        return 1 + (counts - self.discounts[np.minimum(counts, _COUNT_CLASSES)]) / self.floor
+
+
 @dataclass(frozen=True)
 class _WordTables:
     """The discounts by count, and per word its probability, and its total and backoff as a context."""
@@ -129,12 +150,13 @@ class _WordTables:
     probability: np.ndarray
     total: np.ndarray
     backoff: np.ndarray
+    rare: _RareWords
 
     @classmethod
     def estimate(cls, counts: DataFrame, size: int) -> "_WordTables":
         cells = map_batches(counts, partial(_tally, size), "cell long, value long")
-        tallies = _vector_sum(cells, (2 + _COUNT_CLASSES) * size + _COUNT_CLASSES)
-        preceders, total, classes, trigram_classes = np.split(tallies, [size, 2 * size, -_COUNT_CLASSES])
+        *cuts, length = np.cumsum([size, size, size * _COUNT_CLASSES, _COUNT_CLASSES, _COUNT_CLASSES, 1])
+        preceders, total, classes, trigram_classes, rare_classes, rare_uses = np.split(_vector_sum(cells, length), cuts)
         classes = classes.reshape(size, _COUNT_CLASSES)
 
         kept = preceders - _discounts(_class_sizes(preceders))[np.minimum(preceders, _COUNT_CLASSES)]
@@ -142,7 +164,12 @@ class _WordTables:
         probability += (1 - probability.sum()) / size
         discounts = _discounts(classes.sum(axis=0))
         backoff = np.where(total > 0, classes @ discounts[1:] / np.maximum(total, 1), 1.0)
-        return cls(discounts, _discounts(trigram_classes), probability, total, backoff)
+        rare = _RareWords.estimate(rare_classes, rare_uses.item())
+        return cls(discounts, _discounts(trigram_classes), probability, total, backoff, rare)
+
+    def share(self, ids: np.ndarray) -> np.ndarray:
+        """How much of each id's probability goes to one token, before any gain of a rare word."""
+        return np.select([ids == RARE, ids == STUTTER], [self.rare.floor / self.rare.total, 1 / UNKNOWN_WORDS], 1.0)
 
     def backed_off(self, pairs: np.ndarray) -> np.ndarray:
         """P(w | v) as it would be if the pairs ``v w`` had not been seen."""
@@ -192,18 +219,25 @@ def _restored(table: Columns) -> Columns:
     return [pairs << ID_BITS | last, *rest]
 
 
+def _parted(table: Columns) -> tuple[Columns, Columns]:
+    """The rows of rare words, and those of n-grams, of a table that is sorted by its first column."""
+    cut = np.searchsorted(table[0], 0)
+    return [column[:cut] for column in table], [column[cut:] for column in table]
+
+
 def _training_counts(vocabulary: Broadcast, route: Route, batch: pa.RecordBatch) -> Results:
-    """The counts of a block's trigrams ``u v w``, written as ``v w u``, for the shard of ``v w``."""
-    ids, rows = vocabulary.value.encode(batch["text"])
+    """The counts of a block's rare words, and of its trigrams ``u v w`` as ``v w u``, for the shard of ``v w``."""
+    ids, rows, rare = vocabulary.value.encode(batch["text"])
     trigrams, _ = _trigrams(ids[ids != STUTTER], rows[ids != STUTTER])
     trigrams = trigrams[trigrams & _TWO_IDS != 0]
-    rotated, counts = np.unique((trigrams & _TWO_IDS) << ID_BITS | trigrams >> 2 * ID_BITS, return_counts=True)
-    return route.start([*_split(rotated), counts])
+    rotated = (trigrams & _TWO_IDS) << ID_BITS | trigrams >> 2 * ID_BITS
+    keys, counts = np.unique(np.append(rare, rotated), return_counts=True)
+    return route.start([*_split(keys), counts])
 
 
 def _add_counts(shard: int, packets: Iterator[Columns]) -> Results:
-    rotated, counts = sum_by_key(map(_restored, packets))
-    yield [shard], [pack(*_split(rotated), counts)]
+    keys, counts = sum_by_key(map(_restored, packets))
+    yield [shard], [pack(*_split(keys), counts)]
 
 
 def _continuations(rotated: np.ndarray, counts: np.ndarray) -> Columns:
@@ -219,7 +253,7 @@ def _continuations(rotated: np.ndarray, counts: np.ndarray) -> Columns:
 def _tally(size: int, batch: pa.RecordBatch) -> Results:
     """Each shard's share of the vector that ``_WordTables.estimate`` takes apart."""
     for packet in batch["packet"].to_pylist():
-        rotated, counts = _restored(unpack(packet))
+        (_, uses), (rotated, counts) = _parted(_restored(unpack(packet)))
         pairs, _, continuations = _continuations(rotated, counts)
         classes = (pairs >> ID_BITS) * _COUNT_CLASSES + np.minimum(continuations, _COUNT_CLASSES) - 1
         parts = [
@@ -227,6 +261,8 @@ def _tally(size: int, batch: pa.RecordBatch) -> Results:
             np.bincount(pairs >> ID_BITS, continuations, size).astype(np.int64),
             np.bincount(classes, minlength=size * _COUNT_CLASSES),
             _class_sizes(counts),
+            _class_sizes(uses),
+            [uses.sum()],
         ]
         yield _nonzero(np.concatenate(parts))
 
@@ -234,20 +270,21 @@ def _tally(size: int, batch: pa.RecordBatch) -> Results:
 def _by_context(route: Route, batch: pa.RecordBatch) -> Results:
     """Trigrams with their count and that of their last pair, for the shard of their context.
 
-    A bigram travels as a trigram of count zero that has the bigram as its context.
+    A bigram travels as a trigram of count zero that has the bigram as its context. Rare words keep their shard.
     """
     for packet in batch["packet"].to_pylist():
-        rotated, counts = _restored(unpack(packet))
+        (rare, uses), (rotated, counts) = _parted(_restored(unpack(packet)))
         pairs, lengths, continuations = _continuations(rotated, counts)
         trigrams = [(rotated & _ONE_ID) << 2 * ID_BITS | rotated >> ID_BITS, counts, np.repeat(continuations, lengths)]
-        grams, *rest = sorted_rows([trigrams, [pairs << ID_BITS, np.zeros_like(pairs), continuations]])
-        yield from route.start([*_split(grams), *rest])
+        bigrams = [pairs << ID_BITS, np.zeros_like(pairs), continuations]
+        keys, *rest = sorted_rows([[rare, uses, np.zeros_like(rare)], trigrams, bigrams])
+        yield from route.start([*_split(keys), *rest])
 
 
 def _weigh(word_tables: Broadcast, shard: int, packets: Iterator[Columns]) -> Results:
-    """A shard of the model: the gain of each trigram, and the gain plus log backoff of each pair."""
+    """A shard of the model: the gain of each rare word and trigram, and the gain plus log backoff of each pair."""
     tables = word_tables.value
-    grams, counts, continuations = sorted_rows(map(_restored, packets))
+    (rare, uses, _), (grams, counts, continuations) = _parted(sorted_rows(map(_restored, packets)))
     pairs = grams[counts == 0] >> ID_BITS
     pair_gains = tables.bigram(pairs, continuations[counts == 0]) / tables.backed_off(pairs)
 
@@ -260,15 +297,22 @@ def _weigh(word_tables: Broadcast, shard: int, packets: Iterator[Columns]) -> Re
 
     backoffs = [trigrams[starts] >> ID_BITS, _log_steps(set_aside / np.add.reduceat(counts, starts))]
     pairs, pair_weights = sum_by_key([backoffs, [pairs, _log_steps(pair_gains)]])
-    yield [shard], [pack(*_split(trigrams), _log_steps(gains), pairs, pair_weights)]
+    keys, gains = np.append(rare, trigrams), np.append(tables.rare.gains(uses), gains)
+    yield [shard], [pack(*_split(keys), _log_steps(gains), pairs, pair_weights)]
+
+
+def _occurrences(vocabulary: Vocabulary, texts: pa.Array) -> np.ndarray:
+    """Every rare word and trigram of a block, with its row in the lowest bits."""
+    ids, rows, rare = vocabulary.encode(texts)
+    trigrams, trigram_rows = _trigrams(ids, rows)
+    return np.append(rare << _BLOCK_ROW_BITS | rows[ids == RARE], trigrams << _BLOCK_ROW_BITS | trigram_rows)
 
 
 def _count_per_document(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Tables of ``_split`` trigrams in order, each with its count in a document and that document's id."""
+    """Sorted tables of ``_split`` rare words and trigrams, each with its count in a document and that document's id."""
     for first in range(0, batch.num_rows, 2**_BLOCK_ROW_BITS):
         block = batch.slice(first, 2**_BLOCK_ROW_BITS)
-        trigrams, rows = _trigrams(*vocabulary.encode(block["text"]))
-        found, counts = np.unique(trigrams << _BLOCK_ROW_BITS | rows, return_counts=True)
+        found, counts = np.unique(_occurrences(vocabulary, block["text"]), return_counts=True)
         yield [*_split(found >> _BLOCK_ROW_BITS), counts, block["doc_id"].to_numpy()[found & (2**_BLOCK_ROW_BITS - 1)]]
 
 
@@ -303,11 +347,12 @@ def _join_counts(word_tables: Broadcast, route: Route, _: int, packets: Iterator
 
 def _likelihoods(tables: _WordTables, weights: Columns, packet: Columns) -> Columns:
     seen, gains, pairs, pair_weights = weights
-    trigrams, counts, doc_ids = packet
-    predicts = trigrams & _TWO_IDS != 0
-    sharing = np.where(np.isin(trigrams & _ONE_ID, (UNKNOWN, STUTTER)), UNKNOWN_WORDS, 1)
-    logs = _log_steps(tables.backed_off(trigrams & _TWO_IDS) / sharing) * predicts
-    logs += _found(trigrams >> ID_BITS, pairs, pair_weights) + _found(trigrams, seen, gains)
+    keys, counts, doc_ids = packet
+    # A rare word is predicted by its trigram, so its own row adds nothing but its gain.
+    endings = np.maximum(keys, 0) & _TWO_IDS
+    predicts = endings != 0
+    logs = _log_steps(tables.backed_off(endings) * tables.share(endings & _ONE_ID)) * predicts
+    logs += _found(keys >> ID_BITS, pairs, pair_weights) + _found(keys, seen, gains)
     documents = pa.array(doc_ids).dictionary_encode()
     sums = (np.bincount(documents.indices.to_numpy(), counts * each).astype(np.int64) for each in (logs, predicts))
     return [documents.dictionary.to_numpy(), *sums]

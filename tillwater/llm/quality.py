@@ -14,12 +14,19 @@ from tillwater.sources.scratch import materialize
 # One trusted text in so many is kept from the model, to show what good text scores when it is new.
 HOLD_OUT_EVERY = 5
 
+# A document goes if its perplexity is so many times what this share of the held-out texts stay below.
+TOLERANCE, QUANTILE = 3.0, 0.95
+
 # Quantiles are read from a histogram of all held-out perplexities, whose steps are about one percent wide.
 _STEPS_PER_NAT = 100
 
 
 def judge_quality(
-    docs: DataFrame, trusted_ids: DataFrame, quantile: float = 0.95, tolerance: float = 3.0, least_examples: int = 20
+    docs: DataFrame,
+    trusted_ids: DataFrame,
+    quantile: float = QUANTILE,
+    tolerance: float = TOLERANCE,
+    least_examples: int = 20,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``keep``.
 

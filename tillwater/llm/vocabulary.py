@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tillwater.llm.arrays import joined_bytes, offsets_of, owners
 from tillwater.llm.batches import Results, map_batches
@@ -17,9 +18,9 @@ from tillwater.sources.scratch import cached
 
 ID_BITS = 16
 
-# The ids that stand for no word: a document's edge, a token outside the vocabulary, and the third
+# The ids that stand for no one word: a document's edge, a token outside the vocabulary, and the third
 # or later copy of a token in a row. Stutter is never learned, so it scores badly even in common words.
-EDGE, UNKNOWN, STUTTER = range(3)
+EDGE, RARE, STUTTER = range(3)
 FIRST_WORD = 3
 MOST_WORDS = 2**ID_BITS - FIRST_WORD
 _LONGEST_WORD_BYTES = 64
@@ -32,7 +33,7 @@ _BYTE_CLASSES = bytes(
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """At most ``MOST_WORDS`` tokens of at most 64 bytes each, so always small enough to broadcast."""
+    """The tokens with an id of their own: at most ``MOST_WORDS`` of 64 bytes, so always few enough to broadcast."""
 
     words: pa.Array
 
@@ -55,14 +56,18 @@ class Vocabulary:
         """The number of ids in use."""
         return FIRST_WORD + len(self.words)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The id of each token of the binary ``texts``, and the row it comes from."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id of each token of the binary ``texts``, the row it comes from, and a key for each ``RARE`` one.
+
+        A key is a hash as wide as three ids. It is negative, so it is never taken for a trigram.
+        """
         tokens, rows = _split(texts)
-        ids = pc.index_in(tokens, self.words).fill_null(UNKNOWN - FIRST_WORD).to_numpy() + FIRST_WORD
+        ids = pc.index_in(tokens, self.words).fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
         if len(tokens) > 2:
             again = pc.equal(tokens[1:], tokens[:-1]).to_numpy(zero_copy_only=False) & (rows[1:] == rows[:-1])
             ids[2:][again[1:] & again[:-1]] = STUTTER
-        return ids, rows
+        hashes = np.fromiter(map(xxh64_intdigest, tokens.filter(ids == RARE).to_numpy(zero_copy_only=False)), np.uint64)
+        return ids, rows, ~(hashes >> 64 - 3 * ID_BITS).astype(np.int64)
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
