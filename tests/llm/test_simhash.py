@@ -5,11 +5,15 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, sample_texts, table, write_tables
 from tillwater.llm.queries import near_duplicates
-from tillwater.llm.simhash import drop_near_duplicates, link_fingerprints
+from tillwater.llm.simhash import PART_SIZE, candidate_tiles, drop_near_duplicates, link_fingerprints
+
+# Fingerprints that differ only in these bits share a bucket at the default radius.
+CROWD_BITS = [bit for bit in range(64) if bit % 4 < 2]
 
 
 def plain_fingerprint(text):
@@ -53,6 +57,24 @@ def test_clouds_and_chains_of_fingerprints(spark, radius, part_size):
     assert {doc_id: row.component_id for doc_id, row in found.items()} == plain_groups(prints, radius)
 
 
+def test_a_bucket_that_is_split_by_its_remaining_bits_loses_no_link(spark):
+    chance, values = random.Random(0), [0]
+    for _ in range(2500):
+        values.append(chance.choice(values) ^ sum(1 << bit for bit in chance.sample(CROWD_BITS, chance.randint(2, 3))))
+    prints = dict(enumerate(values))
+    found = by_id(link_fingerprints(table(spark, list(prints.items()), "doc_id long, fingerprint long"), part_size=16))
+    assert {doc_id: row.component_id for doc_id, row in found.items()} == plain_groups(prints, 2)
+
+
+def test_a_crowded_bucket_takes_linear_work(spark):
+    # Dealt into parts, this bucket alone would copy each fingerprint 22 times.
+    count = 22 * PART_SIZE
+    crowded = F.xxhash64("id").bitwiseAND(sum(1 << bit for bit in CROWD_BITS))
+    nodes = spark.range(count).groupBy(crowded.alias("fingerprint")).agg(F.min("id").alias("node"))
+    copies, largest = candidate_tiles(nodes).agg(F.sum(F.size("members")), F.max(F.size("members"))).first()
+    assert copies <= 20 * count and largest <= 2 * PART_SIZE
+
+
 def test_the_least_document_of_each_group_stays(spark):
     long = prose(1, 5000)
     docs = documents(spark, {7: long, 3: f"{long} postscript", 9: long.upper(), 5: prose(2), 8: None, 6: ""})

@@ -5,6 +5,7 @@ share a pair of blocks are compared (Manku, Jain and Das Sarma, 2007). They are
 in which one machine word holds the same bit of 64 fingerprints, and 64 distances grow at once.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -12,7 +13,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
@@ -25,9 +26,10 @@ from tillwater.sources.scratch import materialize, workspace
 
 SHINGLE_WORDS, RADIUS, SEED = 3, 2, 42
 
-# A larger bucket is dealt into parts of about this size, and every two parts meet in a tile of their own.
+# A larger bucket is cut into tiles, which hold up to about twice as many fingerprints.
 PART_SIZE = 2048
 
+_MOST_FINER_MASKS = 128
 _SHINGLES_AT_ONCE = 2**16 - 1
 _WORDS_AT_ONCE = 1 << 15
 _ALL_LANES = np.uint64(2**64 - 1)
@@ -69,13 +71,35 @@ def link_fingerprints(prints: DataFrame, radius: int = RADIUS, part_size: int =
     prints = materialize(prints)
     with workspace(prints.sparkSession) as keep:
         nodes = keep(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-        tiles = _tiles(nodes, radius, part_size)
+        tiles = candidate_tiles(nodes, radius, part_size)
         components = connected_components(keep(map_batches(tiles, partial(_link, radius), "node long, link long")))
         least = F.coalesce("component", "node").alias("component_id")
         labels = materialize(nodes.join(components, "node", "left").select("fingerprint", least))
     return lookup(prints, labels, ["fingerprint"], "inner")
 
 
+def candidate_tiles(nodes: DataFrame, radius: int = RADIUS, part_size: int = PART_SIZE) -> DataFrame:
+    """Bounded lists of ``members``, such that any two distinct fingerprints within ``radius`` share a list.
+
+    A large bucket is dealt into parts, of which every two meet. Where it takes fewer copies, the bucket
+    is split by its remaining bits instead. So by default no bucket, however crowded, copies a
+    fingerprint more than 15 times. From a radius of 4 on there are only parts, whose work is quadratic.
+    """
+    masks = _masks(0, radius + 2, radius).tolist()
+    entries = nodes.select("*", F.posexplode(F.array(*(_key(F.lit(mask)) for mask in masks))).alias("mask", "bucket"))
+    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+
+    parts = F.ceil(F.col("count") / part_size)
+    own = F.pmod(F.xxhash64("fingerprint"), parts)
+    keys = F.transform(F.sequence(F.lit(0), parts - 1), lambda part: F.least(own, part) * parts + F.greatest(own, part))
+    if finer := _finer_masks(masks, radius, part_size):
+        by_bits = F.transform(F.array(*map(F.lit, finer))[F.col("mask")], _key)
+        keys = F.when(parts > len(finer[0]), by_bits).otherwise(keys)
+    placed = lookup(entries, sizes, ["bucket"], "inner").withColumn("tile", F.explode(keys))
+    tiles = placed.groupBy("bucket", "tile").agg(F.collect_list(F.struct("node", "fingerprint")).alias("members"))
+    return tiles.where(F.size("members") > 1).select("members")
+
+
 def _fingerprint_batch(shingle_words: int, batch: pa.RecordBatch) -> Results:
     digests = b"".join(_fingerprint(text, shingle_words) for text in batch["text"].to_pylist())
     yield batch["doc_id"], np.frombuffer(digests, ">i8").astype(np.int64)
@@ -92,20 +116,25 @@ def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     return np.packbits(2 * votes > voters).tobytes()
 
 
-def _tiles(nodes: DataFrame, radius: int, part_size: int) -> DataFrame:
-    """Bounded lists of ``members``, such that any two fingerprints within ``radius`` share a list."""
-    count = radius + 2
-    blocks = [sum(1 << bit for bit in range(block, 64, count)) for block in range(count)]
-    masks = np.array([one | other for one, other in combinations(blocks, 2)], np.uint64).view(np.int64).tolist()
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(F.lit(mask))) for mask in masks]
-    entries = nodes.withColumn("bucket", F.explode(F.array(*keys)))
-    sizes = entries.groupBy("bucket").count().where(F.col("count") > 1)
+def _masks(fixed: int, blocks: int, radius: int) -> np.ndarray:
+    """Every way to ignore ``radius`` of so many ``blocks``, into which the bits outside ``fixed`` are dealt."""
+    free = [bit for bit in range(64) if not fixed >> bit & 1]
+    dealt = [sum(1 << bit for bit in free[block::blocks]) for block in range(blocks)]
+    return ~np.array([sum(ignored) for ignored in combinations(dealt, radius)], np.uint64).view(np.int64)
 
-    parts = F.ceil(F.col("count") / part_size)
-    own = F.pmod(F.xxhash64("fingerprint"), parts)
-    paired = lookup(entries, sizes, ["bucket"], "inner").withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    tiles = paired.groupBy("bucket", F.least(own, "other"), F.greatest(own, "other"))
-    return tiles.agg(F.collect_list(F.struct("node", "fingerprint")).alias("members")).select("members")
+
+def _finer_masks(masks: list[int], radius: int, part_size: int) -> list[np.ndarray]:
+    """For each mask, ones that ignore so few bits that all their values fit a tile. Nothing if that takes too many."""
+    block_bits = radius and part_size.bit_length() // radius
+    if not block_bits:
+        return []
+    free_bits = max((~mask % 2**64).bit_count() for mask in masks)
+    blocks = max(math.ceil(free_bits / block_bits), radius + 1)
+    return [_masks(mask, blocks, radius) for mask in masks] if math.comb(blocks, radius) <= _MOST_FINER_MASKS else []
+
+
+def _key(mask: Column) -> Column:
+    return F.xxhash64(mask, F.col("fingerprint").bitwiseAND(mask))
 
 
 def _link(radius: int, batch: pa.RecordBatch) -> Results:
