@@ -24,10 +24,7 @@ def tokens_of(text):
 
 
 class TextbookModel:
-    def __init__(self, texts, most_words):
-        words = Counter(token for text in texts for token in tokens_of(text) if len(token.encode()) <= 64)
-        ranked = sorted((word for word in words if words[word] > 1), key=lambda word: (-words[word], word.encode()))
-        self.symbols = {*ranked[:most_words], "<edge>", "<rare>", "<stutter>"}
+    def __init__(self, texts):
         learned = ([symbol for symbol in self.encode(text) if symbol != "<stutter>"] for text in texts)
         trigrams = Counter(gram for symbols in learned for gram in self.trigrams(symbols))
         bigrams = Counter()
@@ -39,9 +36,7 @@ class TextbookModel:
         for order in orders:
             for gram, count in order.items():
                 self.followers[gram[:-1]][gram[-1]] = count
-        self.rare = Counter(word for text in texts for word in self.rare_words(text))
-        discounts = self.estimate(Counter(self.rare.values()))
-        self.taken = Counter({word: discounts[min(count, 3)] for word, count in self.rare.items()})
+        self.words = {word for (word,) in orders[0]}
 
     @staticmethod
     def estimate(n):
@@ -56,20 +51,14 @@ class TextbookModel:
 
     def encode(self, text):
         tokens = tokens_of(text)
-        known = [token if token in self.symbols else "<rare>" for token in tokens]
-        return ["<stutter>" if i > 1 and len({*tokens[i - 2 : i + 1]}) == 1 else each for i, each in enumerate(known)]
+        return ["<stutter>" if i > 1 and len({*tokens[i - 2 : i + 1]}) == 1 else each for i, each in enumerate(tokens)]
 
-    def rare_words(self, text):
-        return [word for word, symbol in zip(tokens_of(text), self.encode(text), strict=True) if symbol == "<rare>"]
-
-    def share(self, word):
-        even = 1 / (len(self.rare) + kneser_ney.UNKNOWN_WORDS)
-        if not self.rare:
-            return even
-        return (self.rare[word] - self.taken[word] + self.taken.total() * even) / self.rare.total()
+    def even_share(self, word):
+        stutter = 1 / (len(self.words) + 2)
+        return stutter if word == "<stutter>" else (1 - stutter) / (len(self.words) + kneser_ney.UNKNOWN_WORDS)
 
     def probability(self, context, word):
-        lower = self.probability(context[1:], word) if context else 1 / len(self.symbols)
+        lower = self.probability(context[1:], word) if context else self.even_share(word)
         counts = self.followers.get(context)
         if not counts:
             return lower
@@ -80,20 +69,18 @@ class TextbookModel:
         grams = self.trigrams(self.encode(text))
         sharing = {"<stutter>": kneser_ney.UNKNOWN_WORDS}
         logs = [math.log(self.probability((u, v), w) / sharing.get(w, 1)) for u, v, w in grams]
-        logs += [math.log(self.share(word)) for word in self.rare_words(text)]
         return math.exp(-sum(logs) / len(grams))
 
 
-@pytest.mark.parametrize(("trained_on", "most_words", "fan_out"), [(60, 400, 2), (2, 1000, 256), (0, 1000, 256)])
-def test_perplexities_are_those_of_the_textbook(spark, trained_on, most_words, fan_out):
+@pytest.mark.parametrize("trained_on", [60, 2, 0])
+def test_perplexities_are_those_of_the_textbook(spark, trained_on):
     training = [*(prose(seed) for seed in range(trained_on)), *(ODD_TEXTS + ["no no no no way"] if trained_on else [])]
     scored = [*(prose(seed, 60) for seed in range(50, 130)), *ODD_TEXTS, "er er er er er", "zzz zzz zzz qqq"]
-    expected = TextbookModel(training, most_words)
-    assert sum(expected.probability(("er", ","), symbol) for symbol in expected.symbols) == pytest.approx(1)
-    unseen = kneser_ney.UNKNOWN_WORDS * expected.share("unseen")
-    assert sum(map(expected.share, expected.rare)) + unseen == pytest.approx(1)
+    expected = TextbookModel(training)
+    seen = sum(expected.probability(("er", ","), symbol) for symbol in [*expected.words, "<stutter>"])
+    assert seen + kneser_ney.UNKNOWN_WORDS * expected.probability(("er", ","), "unseen") == pytest.approx(1)
 
-    model = kneser_ney.train(documents(spark, training), most_words, fan_out)
+    model = kneser_ney.train(documents(spark, training))
     found = by_id(model.perplexities(documents(spark, scored), passes=2))
     assert {doc_id: (row.n_tokens, row.perplexity) for doc_id, row in found.items()} == {
         doc_id: (len(tokens_of(text)), pytest.approx(expected.perplexity(text), rel=5e-4))
@@ -102,16 +89,28 @@ def test_perplexities_are_those_of_the_textbook(spark, trained_on, most_words, f
     }
 
 
-def test_a_language_outside_the_vocabulary_is_still_told_from_gibberish(spark):
+def test_the_order_of_rare_words_counts_however_many_words_are_commoner(spark):
+    # Made-up words: 70,000 common ones, and phrases of words that are rarer, seen once, or very long.
+    common = [" ".join(f"w{number}" for number in range(first, first + 100)) for first in range(0, 70_000, 100)]
+    twice, once, long = ([f"{stem}{number}" for number in range(8)] for stem in ("twice", "once", "long" * 20))
+    training = [*common * 3, *map(" ".join, [twice, twice, once, *[long] * 4])]
+    texts = [" ".join(words[::step]) for words in (twice, once, long) for step in (1, -1)]
+
+    scored = kneser_ney.train(documents(spark, training)).perplexities(documents(spark, texts), passes=1)
+    found = [row.perplexity for row in sorted(scored.collect())]
+    assert all(backward > TOLERANCE * forward for forward, backward in zip(found[::2], found[1::2], strict=True))
+    assert found == pytest.approx(list(map(TextbookModel(training).perplexity, texts)), rel=5e-4)
+
+
+def test_a_rare_language_is_still_told_from_gibberish(spark):
     training = [prose(seed) for seed in range(200)] + [prose(seed, lang="ru") for seed in range(5)]
-    model = kneser_ney.train(documents(spark, training), most_words=10)
-    assert all(word.isascii() for word in model.vocabulary.value.words.to_pylist())
+    model = kneser_ney.train(documents(spark, training))
 
     text = prose("new", lang="ru")
     texts = [text, re.sub(r"\w+", r"\g<0>ъ", text)]
     scored = model.perplexities(documents(spark, texts), passes=1)
     real, gibberish = (row.perplexity for row in sorted(scored.collect()))
-    assert [real, gibberish] == pytest.approx(list(map(TextbookModel(training, 10).perplexity, texts)), rel=5e-4)
+    assert [real, gibberish] == pytest.approx(list(map(TextbookModel(training).perplexity, texts)), rel=5e-4)
     assert gibberish > TOLERANCE * real
 
 

@@ -1,49 +1,32 @@
 """A trigram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The model grows with its training text, so it is never held in one place. It lies in shards, and
-documents send their trigram counts there. For that, a log-probability is written as a sum::
+The model and its vocabulary grow with the training text, so neither is ever held in one place. The model
+is a table of weights, to which the n-grams of documents are joined. For that, a log-probability is a sum::
 
-    log P(w | u v) = log P(w) + log backoff(v) + gain(v w) + log backoff(u v) + gain(u v w)
+    log P(w | u v) = log floor + gain(w) + log backoff(v) + gain(v w) + log backoff(u v) + gain(u v w)
 
-A gain is the log of how much likelier a seen n-gram is than backing off would make it, and zero for
-an unseen one. In a document every pair ``v w`` is also the context of the next trigram, so the shard
-of a context ``u v`` can add ``gain(u v)`` instead, and each trigram needs to visit one shard only.
+The floor is the probability of an unseen word. A gain is the log of how much likelier a seen n-gram is
+than backing off would make it. Unseen n-grams have neither a gain nor a backoff, and add nothing.
 
-An n-gram is one integer with ``ID_BITS`` bits for each token id, so n-grams never collide.
-Within n-grams, the words outside the vocabulary are one class (Brown et al., 1992). Each of them is
-still counted in the shards, however many there are, and gains its own share of the class's probability.
+Every word takes part in n-grams as itself, however rare it is. Words and n-grams go by 64-bit hashes.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import offsets_of, runs
+from tillwater.llm.arrays import gram_hashes, offsets_of, runs
 from tillwater.llm.batches import Results, map_batches
 from tillwater.llm.documents import utf8
-from tillwater.llm.packets import (
-    FAN_OUT,
-    PACKETS,
-    Columns,
-    Route,
-    in_bulk,
-    map_shards,
-    pack,
-    shard_of,
-    sorted_rows,
-    sum_by_key,
-    unpack,
-)
-from tillwater.llm.vocabulary import EDGE, ID_BITS, MOST_WORDS, RARE, STUTTER, Vocabulary
+from tillwater.llm.vocabulary import EDGE, STUTTER, encode
 from tillwater.session import settings
-from tillwater.sources.scratch import FRUGAL, materialize, workspace
+from tillwater.sources.scratch import FRUGAL, Keep, materialize, workspace
 
 # How many words are assumed beyond those seen in training. As many share the probability of stutter.
 UNKNOWN_WORDS = 1_000_000
@@ -51,338 +34,198 @@ UNKNOWN_WORDS = 1_000_000
 # The discounts for counts of one, two and more, where the text is too small to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_ONE_ID, _TWO_IDS = 2**ID_BITS - 1, 2 ** (2 * ID_BITS) - 1
-_COUNT_CLASSES = 5
+# Logarithms and discounts are whole multiples of a power of two, so their sums do not depend on the order of adding.
+_STEPS_PER_NAT, _STEPS_PER_COUNT = 4096, 2**20
 
-# Logarithms travel as whole multiples of 1/4096, so their sums do not depend on the order of adding.
-_STEPS_PER_NAT = 4096
-
-_BLOCK_BYTES, _BLOCK_ROW_BITS = 4 << 20, 15
-_TRAINING_BYTES_PER_SHARD = 6 << 20
-_LOOKUPS_PER_TASK = 25_000_000
-_LOAD_SAMPLE = 0.02
+_BLOCK_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Broadcast tables with one entry per word, and one packet of all other ``weights`` for each shard of ``route``."""
+    """The gains and log backoffs as rows of ``gram`` and ``weight``, and the probability of an unseen word."""
 
-    vocabulary: Broadcast
-    word_tables: Broadcast
     weights: DataFrame
-    route: Route
+    floor: float
 
     def perplexities(self, docs: DataFrame, passes: int = 3) -> DataFrame:
         """``doc_id``, ``n_tokens`` and ``perplexity`` of each document that has a token. Ids must be unique.
 
         The end of a document is predicted too. Documents are dealt over ``passes`` joins that run
-        one after the other, so the shuffle takes only that share of the disk at a time.
+        one after the other, so their shuffle takes only that share of the disk at a time.
         """
         texts = docs.select(F.col("doc_id").cast("long"), utf8())
         with settings(docs.sparkSession, FRUGAL):
-            first_replicas = docs.sparkSession.sparkContext.broadcast(offsets_of(self._replicas(texts, passes)))
             turn = F.pmod(F.xxhash64("doc_id"), passes)
-            scored = [materialize(self._score(texts.where(turn == each), first_replicas)) for each in range(passes)]
+            scored = [materialize(self._score(texts.where(turn == each))) for each in range(passes)]
         return reduce(DataFrame.union, scored)
 
-    def _replicas(self, texts: DataFrame, passes: int) -> np.ndarray:
-        """How many tasks share the lookups of each shard: more if it is busier than the others, or the corpus large.
-
-        The sample only balances work, and changes no result.
-        """
-        measure = partial(_shard_loads, self.vocabulary, self.route.shards)
-        sampled = map_batches(texts.sample(_LOAD_SAMPLE, seed=0), measure, "cell long, value long", _BLOCK_BYTES)
-        loads = _vector_sum(sampled, self.route.shards) / _LOAD_SAMPLE / passes
-        return np.maximum(1, np.rint(loads / np.clip(loads.mean(), 1, _LOOKUPS_PER_TASK))).astype(np.int64)
-
-    def _score(self, texts: DataFrame, first_replicas: Broadcast) -> DataFrame:
-        to_documents = replace(self.route, shards=int(first_replicas.value[-1]))
-        to_model = replace(to_documents, target=partial(_replica_of, first_replicas))
-        weights = map_batches(self.weights, partial(_replicate, first_replicas), PACKETS)
-        counts = map_batches(texts, partial(_document_counts, self.vocabulary, to_model), PACKETS, _BLOCK_BYTES)
-        weights_first = weights.withColumn("turn", F.lit(0)).union(to_model.finish(counts).withColumn("turn", F.lit(1)))
-        sums = map_shards(weights_first, partial(_join_counts, self.word_tables, to_documents), PACKETS)
-        return map_shards(to_documents.finish(sums), _perplexities, "doc_id long, n_tokens long, perplexity double")
-
-
-def train(docs: DataFrame, most_words: int = MOST_WORDS, fan_out: int = FAN_OUT) -> LanguageModel:
+    def _score(self, texts: DataFrame) -> DataFrame:
+        found = map_batches(texts, _occurrences, "n byte, u long, v long, w long, doc_ids array<long>", _BLOCK_BYTES)
+        context, pair, is_word = F.xxhash64("u", "v"), F.xxhash64("v", "w"), F.col("n") == 1
+        gram = F.when(is_word, F.col("w")).when(F.col("n") == 2, pair).otherwise(F.xxhash64(context, pair))
+        # Both sides come straight from a shuffle, so Spark can split the partition of a very common n-gram.
+        sums = (
+            found.select(gram.alias("gram"), is_word.alias("is_word"), "doc_ids")
+            .join(self.weights, "gram", "left")
+            .where(F.col("is_word") | F.col("weight").isNotNull())
+            .select(F.explode("doc_ids").alias("doc_id"), "is_word", "weight")
+            .groupBy("doc_id")
+            .agg(F.count_if("is_word").alias("predictions"), F.sum(F.coalesce("weight", F.lit(0))).alias("steps"))
+        )
+        perplexity = F.exp(-F.col("steps") / _STEPS_PER_NAT / F.col("predictions")) / self.floor
+        return sums.select("doc_id", (F.col("predictions") - 1).alias("n_tokens"), perplexity.alias("perplexity"))
+
+
+def train(docs: DataFrame) -> LanguageModel:
     """Estimate a model from the whole ``text`` of all ``docs``. Without any text, all tokens are equally likely."""
-    context, texts = docs.sparkSession.sparkContext, docs.select(utf8())
-    vocabulary = context.broadcast(Vocabulary.learn(docs, most_words))
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    route = Route(max(context.defaultParallelism, math.ceil(size / _TRAINING_BYTES_PER_SHARD)), fan_out)
     with workspace(docs.sparkSession) as keep:
-        # Trigrams first meet by their last two words, which gives the continuation counts, then by their first two.
-        seen = map_batches(texts, partial(_training_counts, vocabulary, route), PACKETS, _BLOCK_BYTES)
-        counts = keep(map_shards(route.finish(seen), _add_counts, PACKETS))
-        tables = context.broadcast(_WordTables.estimate(counts, vocabulary.value.size))
-        by_context = route.finish(map_batches(counts, partial(_by_context, route), PACKETS))
-        every_shard = docs.sparkSession.range(route.shards).select("id", F.lit(pack(*np.zeros((4, 0), np.int64))))
-        weights = materialize(map_shards(by_context.union(every_shard), partial(_weigh, tables), PACKETS))
-    return LanguageModel(vocabulary, tables, weights, route)
+        (counts,) = _count(docs.select(utf8(), F.lit(0).alias("part")), [F.lit(True)], keep)
+        return _estimate(*counts, materialize)
 
 
 @dataclass(frozen=True)
-class _RareWords:
-    """A rare word's share of its class is its discounted count, plus an even ``floor``, over the ``total``."""
+class _Counts:
+    """The n-grams of one length with their ``count``, how many they are, and the sums of counts and discounts."""
 
-    discounts: np.ndarray
-    floor: float
+    rows: DataFrame
+    size: int
     total: int
+    set_aside: float
+    discounts: Sequence[float]
 
     @classmethod
-    def estimate(cls, class_sizes: np.ndarray, total: int) -> "_RareWords":
-        discounts = _discounts(class_sizes)
-        set_aside = class_sizes @ discounts[1:] if total else 1.0
-        return cls(discounts, set_aside / (class_sizes.sum() + UNKNOWN_WORDS), max(total, 1))
-
-    def gains(self, counts: np.ndarray) -> np.ndarray:
-        """How much likelier words with these counts are than one that was never seen."""
-        return 1 + (counts - self.discounts[np.minimum(counts, _COUNT_CLASSES)]) / self.floor
-
-
-@dataclass(frozen=True)
-class _WordTables:
-    """The discounts by count, and per word its probability, and its total and backoff as a context."""
-
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
-    probability: np.ndarray
-    total: np.ndarray
-    backoff: np.ndarray
-    rare: _RareWords
-
-    @classmethod
-    def estimate(cls, counts: DataFrame, size: int) -> "_WordTables":
-        cells = map_batches(counts, partial(_tally, size), "cell long, value long")
-        *cuts, length = np.cumsum([size, size, size * _COUNT_CLASSES, _COUNT_CLASSES, _COUNT_CLASSES, 1])
-        preceders, total, classes, trigram_classes, rare_classes, rare_uses = np.split(_vector_sum(cells, length), cuts)
-        classes = classes.reshape(size, _COUNT_CLASSES)
-
-        kept = preceders - _discounts(_class_sizes(preceders))[np.minimum(preceders, _COUNT_CLASSES)]
-        probability = kept / max(preceders.sum(), 1)
-        probability += (1 - probability.sum()) / size
-        discounts = _discounts(classes.sum(axis=0))
-        backoff = np.where(total > 0, classes @ discounts[1:] / np.maximum(total, 1), 1.0)
-        rare = _RareWords.estimate(rare_classes, rare_uses.item())
-        return cls(discounts, _discounts(trigram_classes), probability, total, backoff, rare)
-
-    def share(self, ids: np.ndarray) -> np.ndarray:
-        """How much of each id's probability goes to one token, before any gain of a rare word."""
-        return np.select([ids == RARE, ids == STUTTER], [self.rare.floor / self.rare.total, 1 / UNKNOWN_WORDS], 1.0)
-
-    def backed_off(self, pairs: np.ndarray) -> np.ndarray:
-        """P(w | v) as it would be if the pairs ``v w`` had not been seen."""
-        return self.backoff[pairs >> ID_BITS] * self.probability[pairs & _ONE_ID]
-
-    def bigram(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """P(w | v) for seen pairs ``v w`` with these continuation counts."""
-        kept = counts - self.bigram_discounts[np.minimum(counts, _COUNT_CLASSES)]
-        return kept / self.total[pairs >> ID_BITS] + self.backed_off(pairs)
-
-
-def _class_sizes(counts: np.ndarray) -> np.ndarray:
-    """How many of the counts are 1, 2, 3, 4, and more."""
-    return np.bincount(np.minimum(counts, _COUNT_CLASSES), minlength=_COUNT_CLASSES + 1)[1:]
-
-
-def _discounts(class_sizes: np.ndarray) -> np.ndarray:
-    """What to take from counts of 0, 1, 2, 3, 4, and more."""
-    one, two, more = FALLBACK_DISCOUNTS
-    if class_sizes[:4].all():
-        count = np.arange(1, 4)
-        ratio = class_sizes[0] / (class_sizes[0] + 2 * class_sizes[1])
-        estimates = count - (count + 1) * ratio * class_sizes[1:4] / class_sizes[:3]
-        if (estimates > 0).all():
-            one, two, more = estimates
-    return np.array([0, one, two, more, more, more])
-
-
-def _trigrams(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of every row's ids with two edges on either side, and the row of each.
-
-    A row's last trigram ends in two edges and predicts nothing: it only brings the last pair to its shard.
-    """
-    starts, lengths = runs(rows)
-    padded = np.insert(ids.astype(np.int64), np.repeat(np.append(starts, len(ids)), 2), EDGE)
-    return (padded[:-2] << ID_BITS | padded[1:-1]) << ID_BITS | padded[2:], np.repeat(rows[starts], lengths + 2)
-
-
-def _split(trigrams: np.ndarray) -> Columns:
-    """Trigrams as their leading pair, which decides their shard, and their remaining id."""
-    return [trigrams >> ID_BITS, trigrams & _ONE_ID]
-
-
-def _restored(table: Columns) -> Columns:
-    """The table with its first two columns, which ``_split`` made, turned back into trigrams."""
-    pairs, last, *rest = table
-    return [pairs << ID_BITS | last, *rest]
-
-
-def _parted(table: Columns) -> tuple[Columns, Columns]:
-    """The rows of rare words, and those of n-grams, of a table that is sorted by its first column."""
-    cut = np.searchsorted(table[0], 0)
-    return [column[:cut] for column in table], [column[cut:] for column in table]
-
-
-def _training_counts(vocabulary: Broadcast, route: Route, batch: pa.RecordBatch) -> Results:
-    """The counts of a block's rare words, and of its trigrams ``u v w`` as ``v w u``, for the shard of ``v w``."""
-    ids, rows, rare = vocabulary.value.encode(batch["text"])
-    trigrams, _ = _trigrams(ids[ids != STUTTER], rows[ids != STUTTER])
-    trigrams = trigrams[trigrams & _TWO_IDS != 0]
-    rotated = (trigrams & _TWO_IDS) << ID_BITS | trigrams >> 2 * ID_BITS
-    keys, counts = np.unique(np.append(rare, rotated), return_counts=True)
-    return route.start([*_split(keys), counts])
-
-
-def _add_counts(shard: int, packets: Iterator[Columns]) -> Results:
-    keys, counts = sum_by_key(map(_restored, packets))
-    yield [shard], [pack(*_split(keys), counts)]
-
-
-def _continuations(rotated: np.ndarray, counts: np.ndarray) -> Columns:
-    """Each pair ``v w``, the number of its trigrams, and its continuation count.
+    def each_of(cls, table: DataFrame, names: Sequence[str]) -> list["_Counts"]:
+        """The counts in each of the named columns, which are all tallied in one scan."""
+        tallies = (
+            F.array(F.count_if(count > 0), F.sum(count), *(F.count_if(count == each) for each in range(1, 5)))
+            for count in map(F.col, names)
+        )
+        found = []
+        for name, (size, total, ones, twos, *others) in zip(names, table.agg(*tallies).first(), strict=True):
+            rows = table.withColumnRenamed(name, "count").where("count > 0").drop(*names)
+            discounts = _discounts([ones, twos, *others])
+            set_aside = float(np.dot([ones, twos, size - ones - twos], discounts))
+            found.append(cls(rows, size, total or 0, set_aside, discounts))
+        return found
+
+    def discount(self) -> Column:
+        """What is taken from a row's count."""
+        one, two, more = self.discounts
+        return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
+
+    def kept(self) -> Column:
+        """What is left of a row's count."""
+        return F.col("count") - self.discount()
+
+
+def _count(texts: DataFrame, selections: Sequence[Column], keep: Keep) -> list[tuple[_Counts, _Counts, _Counts]]:
+    """For each selection of texts by their ``part``: the continuation counts of words and pairs, and trigram counts.
 
     Nothing can precede the start of a document, so a pair that begins there keeps its plain count.
     """
-    starts, lengths = runs(rotated >> ID_BITS)
-    pairs = rotated[starts] >> ID_BITS
-    return [pairs, lengths, np.where(pairs >> ID_BITS == EDGE, np.add.reduceat(counts, starts), lengths)]
-
-
-def _tally(size: int, batch: pa.RecordBatch) -> Results:
-    """Each shard's share of the vector that ``_WordTables.estimate`` takes apart."""
-    for packet in batch["packet"].to_pylist():
-        (_, uses), (rotated, counts) = _parted(_restored(unpack(packet)))
-        pairs, _, continuations = _continuations(rotated, counts)
-        classes = (pairs >> ID_BITS) * _COUNT_CLASSES + np.minimum(continuations, _COUNT_CLASSES) - 1
-        parts = [
-            np.bincount(pairs & _ONE_ID, minlength=size),
-            np.bincount(pairs >> ID_BITS, continuations, size).astype(np.int64),
-            np.bincount(classes, minlength=size * _COUNT_CLASSES),
-            _class_sizes(counts),
-            _class_sizes(uses),
-            [uses.sum()],
+    names = [f"count_{number}" for number in range(len(selections))]
+
+    def summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[Column]) -> DataFrame:
+        return keep(rows.groupBy(*keys).agg(*map(F.sum, counts)).toDF(*keys, *names))
+
+    seen = map_batches(texts, _training_counts, "u long, v long, w long, part long, count long", _BLOCK_BYTES)
+    trigrams = summed(seen, ["u", "v", "w"], [F.when(each, F.col("count")).otherwise(0) for each in selections])
+    once = {name: F.least(name, F.lit(1)) for name in names}
+    continuations = [F.when(F.col("v") == EDGE, F.col(name)).otherwise(once[name]) for name in names]
+    pairs = summed(trigrams, ["v", "w"], continuations)
+    words = summed(pairs, ["w"], list(once.values()))
+    return list(zip(*(_Counts.each_of(table, names) for table in (words, pairs, trigrams)), strict=True))
+
+
+def _estimate(words: _Counts, pairs: _Counts, trigrams: _Counts, store: Keep) -> LanguageModel:
+    spark = words.rows.sparkSession
+    set_aside = words.set_aside / words.total if words.total else 1.0
+    # Stutter has an even share beside the seen words and the unseen ones as a whole. All words share the rest.
+    stutter = set_aside / (words.size + 2)
+    floor = (set_aside - stutter) / (words.size + UNKNOWN_WORDS)
+    unigrams = words.rows.select("w", (words.kept() / max(words.total, 1) + floor).alias("unigram"))
+    with workspace(spark) as keep:
+        backoff = F.sum(pairs.discount()) / F.sum("count")
+        contexts = keep(pairs.rows.groupBy("v").agg(F.sum("count").alias("total"), backoff.alias("backoff")))
+        backed_off = F.col("backoff") * F.col("unigram")
+        bigram = pairs.kept() / F.col("total") + backed_off
+        bigrams = keep(
+            pairs.rows.join(contexts, "v")
+            .join(unigrams, "w")
+            .select("v", "w", bigram.cast("float").alias("bigram"), _log_steps(bigram / backed_off))
+        )
+        weights = [
+            _trigram_weights(trigrams, bigrams),
+            bigrams.select(F.xxhash64("v", "w"), "weight"),
+            # Every seen word is also a context. It has a single row, since predictions are counted on the join.
+            unigrams.join(contexts, F.col("w") == F.col("v")).select("w", _log_steps(backed_off / floor)),
+            spark.range(0, 1, 1, 1).select(F.lit(STUTTER), _log_steps(F.lit(stutter / UNKNOWN_WORDS / floor))),
         ]
-        yield _nonzero(np.concatenate(parts))
-
-
-def _by_context(route: Route, batch: pa.RecordBatch) -> Results:
-    """Trigrams with their count and that of their last pair, for the shard of their context.
-
-    A bigram travels as a trigram of count zero that has the bigram as its context. Rare words keep their shard.
-    """
-    for packet in batch["packet"].to_pylist():
-        (rare, uses), (rotated, counts) = _parted(_restored(unpack(packet)))
-        pairs, lengths, continuations = _continuations(rotated, counts)
-        trigrams = [(rotated & _ONE_ID) << 2 * ID_BITS | rotated >> ID_BITS, counts, np.repeat(continuations, lengths)]
-        bigrams = [pairs << ID_BITS, np.zeros_like(pairs), continuations]
-        keys, *rest = sorted_rows([[rare, uses, np.zeros_like(rare)], trigrams, bigrams])
-        yield from route.start([*_split(keys), *rest])
-
-
-def _weigh(word_tables: Broadcast, shard: int, packets: Iterator[Columns]) -> Results:
-    """A shard of the model: the gain of each rare word and trigram, and the gain plus log backoff of each pair."""
-    tables = word_tables.value
-    (rare, uses, _), (grams, counts, continuations) = _parted(sorted_rows(map(_restored, packets)))
-    pairs = grams[counts == 0] >> ID_BITS
-    pair_gains = tables.bigram(pairs, continuations[counts == 0]) / tables.backed_off(pairs)
-
-    trigrams, counts, continuations = grams[counts > 0], counts[counts > 0], continuations[counts > 0]
-    discounts = tables.trigram_discounts[np.minimum(counts, _COUNT_CLASSES)]
-    starts, lengths = runs(trigrams >> ID_BITS)
-    set_aside = np.add.reduceat(discounts, starts)
-    backed_off = np.repeat(set_aside, lengths) * tables.bigram(trigrams & _TWO_IDS, continuations)
-    gains = 1 + (counts - discounts) / backed_off
-
-    backoffs = [trigrams[starts] >> ID_BITS, _log_steps(set_aside / np.add.reduceat(counts, starts))]
-    pairs, pair_weights = sum_by_key([backoffs, [pairs, _log_steps(pair_gains)]])
-    keys, gains = np.append(rare, trigrams), np.append(tables.rare.gains(uses), gains)
-    yield [shard], [pack(*_split(keys), _log_steps(gains), pairs, pair_weights)]
-
-
-def _occurrences(vocabulary: Vocabulary, texts: pa.Array) -> np.ndarray:
-    """Every rare word and trigram of a block, with its row in the lowest bits."""
-    ids, rows, rare = vocabulary.encode(texts)
-    trigrams, trigram_rows = _trigrams(ids, rows)
-    return np.append(rare << _BLOCK_ROW_BITS | rows[ids == RARE], trigrams << _BLOCK_ROW_BITS | trigram_rows)
-
-
-def _count_per_document(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Sorted tables of ``_split`` rare words and trigrams, each with its count in a document and that document's id."""
-    for first in range(0, batch.num_rows, 2**_BLOCK_ROW_BITS):
-        block = batch.slice(first, 2**_BLOCK_ROW_BITS)
-        found, counts = np.unique(_occurrences(vocabulary, block["text"]), return_counts=True)
-        yield [*_split(found >> _BLOCK_ROW_BITS), counts, block["doc_id"].to_numpy()[found & (2**_BLOCK_ROW_BITS - 1)]]
-
-
-def _document_counts(vocabulary: Broadcast, route: Route, batch: pa.RecordBatch) -> Results:
-    for table in _count_per_document(vocabulary.value, batch):
-        yield from route.start(table)
-
-
-def _shard_loads(vocabulary: Broadcast, shards: int, batch: pa.RecordBatch) -> Results:
-    for pairs, *_ in _count_per_document(vocabulary.value, batch):
-        yield _nonzero(np.bincount(shard_of(pairs, shards)))
-
-
-def _replica_of(first_replicas: Broadcast, table: Columns) -> np.ndarray:
-    (pairs, *_, doc_ids), firsts = table, first_replicas.value
-    home = shard_of(pairs, len(firsts) - 1)
-    return firsts[home] + shard_of(doc_ids, firsts[home + 1] - firsts[home])
-
-
-def _replicate(first_replicas: Broadcast, batch: pa.RecordBatch) -> Results:
-    for row in batch.to_pylist():
-        for replica in range(*first_replicas.value[row["shard"] : row["shard"] + 2]):
-            yield [replica], [row["packet"]]
-
-
-def _join_counts(word_tables: Broadcast, route: Route, _: int, packets: Iterator[Columns]) -> Results:
-    """Each document's log-likelihood and number of predictions within this shard, for the document's own shard."""
-    weights = _restored(next(packets))
-    for some in in_bulk(_likelihoods(word_tables.value, weights, _restored(packet)) for packet in packets):
-        yield from route.start(sum_by_key(some))
-
-
-def _likelihoods(tables: _WordTables, weights: Columns, packet: Columns) -> Columns:
-    seen, gains, pairs, pair_weights = weights
-    keys, counts, doc_ids = packet
-    # A rare word is predicted by its trigram, so its own row adds nothing but its gain.
-    endings = np.maximum(keys, 0) & _TWO_IDS
-    predicts = endings != 0
-    logs = _log_steps(tables.backed_off(endings) * tables.share(endings & _ONE_ID)) * predicts
-    logs += _found(keys >> ID_BITS, pairs, pair_weights) + _found(keys, seen, gains)
-    documents = pa.array(doc_ids).dictionary_encode()
-    sums = (np.bincount(documents.indices.to_numpy(), counts * each).astype(np.int64) for each in (logs, predicts))
-    return [documents.dictionary.to_numpy(), *sums]
-
-
-def _perplexities(_: int, packets: Iterator[Columns]) -> Results:
-    doc_ids, logs, predictions = sum_by_key(packets)
-    yield doc_ids, predictions - 1, np.exp(-logs / _STEPS_PER_NAT / predictions)
-
-
-def _found(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The value of each wanted key among the sorted ``keys``, or zero."""
-    if not len(keys):
-        return np.zeros_like(wanted)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], 0)
-
+        return LanguageModel(store(reduce(DataFrame.union, weights)), floor)
+
+
+def _trigram_weights(trigrams: _Counts, bigrams: DataFrame) -> DataFrame:
+    """The gain of each trigram, and the log backoff of each context. A context has at most one row per word."""
+    pair, followers = F.xxhash64("v", "w").alias("pair"), Window.partitionBy("context")
+    rows = trigrams.rows.select(F.xxhash64("u", "v").alias("context"), pair, "count")
+    rows = rows.join(bigrams.select(pair, "bigram"), "pair").select(
+        "*",
+        F.sum(trigrams.discount()).over(followers).alias("set_aside"),
+        F.sum("count").over(followers).alias("total"),
+        F.min("pair").over(followers).alias("first_pair"),
+    )
+    gain = 1 + trigrams.kept() / (F.col("set_aside") * F.col("bigram"))
+    backoff = F.when(F.col("pair") == F.col("first_pair"), F.col("set_aside") / F.col("total"))
+    both = F.stack(F.lit(2), F.xxhash64("context", "pair"), _log_steps(gain), F.col("context"), _log_steps(backoff))
+    return rows.select(both.alias("gram", "weight")).where(F.col("weight").isNotNull())
+
+
+def _discounts(class_sizes: Sequence[int]) -> Sequence[float]:
+    """What to take from counts of one, two and more, given how many of the counts are 1, 2, 3 and 4."""
+    if all(class_sizes):
+        ratio = class_sizes[0] / (class_sizes[0] + 2 * class_sizes[1])
+        estimates = [count - (count + 1) * ratio * class_sizes[count] / class_sizes[count - 1] for count in (1, 2, 3)]
+        if min(estimates) > 0:
+            return [math.ceil(each * _STEPS_PER_COUNT) / _STEPS_PER_COUNT for each in estimates]
+    return FALLBACK_DISCOUNTS
 
-def _log_steps(values: np.ndarray) -> np.ndarray:
-    return np.rint(np.log(values) * _STEPS_PER_NAT).astype(np.int64)
 
+def _log_steps(value: Column) -> Column:
+    return F.rint(F.log(value) * _STEPS_PER_NAT).cast("int").alias("weight")
 
-def _nonzero(vector: np.ndarray) -> Columns:
-    cells = np.flatnonzero(vector)
-    return [cells, vector[cells]]
 
+def _padded(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids with two edges on either side of each row, the row of each trigram, and the places of those that predict.
 
-def _vector_sum(cells: DataFrame, size: int) -> np.ndarray:
-    """The sum of sparse vectors of a known ``size``, given as rows of ``cell`` and ``value``."""
-    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    vector = np.zeros(size, np.int64)
-    vector[sums["cell"].to_numpy()] = sums["value"].to_numpy()
-    return vector
+    A row's last trigram ends in two edges and predicts nothing: it only brings the pair that a document starts from.
+    """
+    starts, lengths = runs(rows)
+    padded = np.insert(ids, np.repeat(np.append(starts, len(ids)), 2), EDGE)
+    predicting = np.flatnonzero((padded[1:-1] != EDGE) | (padded[2:] != EDGE))
+    return padded, np.repeat(rows[starts], lengths + 2), predicting
+
+
+def _grouped(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``places`` in the order of their keys, one of them for each distinct key, and how many each key has."""
+    places = places[np.argsort(keys[places])]
+    starts, lengths = runs(keys[places])
+    return places, places[starts], lengths
+
+
+def _training_counts(batch: pa.RecordBatch) -> Results:
+    """The count of each trigram ``u v w`` in each part of a block."""
+    ids, rows = encode(batch["text"])
+    padded, rows, predicting = _padded(ids[ids != STUTTER], rows[ids != STUTTER])
+    parts = batch["part"].to_numpy().astype(np.int64)[rows]
+    _, firsts, counts = _grouped(predicting, gram_hashes(padded, 3).view(np.int64) ^ parts)
+    yield padded[firsts], padded[firsts + 1], padded[firsts + 2], parts[firsts], counts
+
+
+def _occurrences(batch: pa.RecordBatch) -> Results:
+    """Each distinct n-gram of a block, as the last ``n`` of ``u v w``, with the document of each occurrence."""
+    padded, rows, predicting = _padded(*encode(batch["text"]))
+    doc_ids = batch["doc_id"].to_numpy()[rows]
+    for n, wanted in enumerate([predicting, np.arange(len(rows)), predicting], 1):
+        places, firsts, counts = _grouped(wanted, gram_hashes(padded[3 - n :], n))
+        documents = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), doc_ids[places])
+        yield np.full(len(firsts), n, np.int8), padded[firsts], padded[firsts + 1], padded[firsts + 2], documents

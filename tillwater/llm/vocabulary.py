@@ -1,29 +1,16 @@
 """The tokens of the n-gram language model: words, with their case, and single punctuation marks."""
 
 import string
-from dataclasses import dataclass
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tillwater.llm.arrays import joined_bytes, offsets_of, owners
-from tillwater.llm.batches import Results, map_batches
-from tillwater.llm.documents import utf8
-from tillwater.sources.scratch import cached
 
-ID_BITS = 16
-
-# The ids that stand for no one word: a document's edge, a token outside the vocabulary, and the third
-# or later copy of a token in a row. Stutter is never learned, so it scores badly even in common words.
-EDGE, RARE, STUTTER = range(3)
-FIRST_WORD = 3
-MOST_WORDS = 2**ID_BITS - FIRST_WORD
-_LONGEST_WORD_BYTES = 64
+# The ids that stand for no one word: a document's edge, and the third or later copy of a token in a row.
+# Stutter is never learned, so it scores badly even in common words.
+EDGE, STUTTER = range(2)
 
 _SPACE, _MARK, _LETTER = range(3)
 _BYTE_CLASSES = bytes(
@@ -31,43 +18,18 @@ _BYTE_CLASSES = bytes(
 )
 
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """The tokens with an id of their own: at most ``MOST_WORDS`` of 64 bytes, so always few enough to broadcast."""
-
-    words: pa.Array
-
-    @classmethod
-    def learn(cls, docs: DataFrame, most_words: int = MOST_WORDS) -> "Vocabulary":
-        """The commonest tokens among those that occur at least twice in ``text``, the commonest first."""
-        if not 0 <= most_words <= MOST_WORDS:
-            raise ValueError(f"A vocabulary holds at most {MOST_WORDS} words.")
-        counts = map_batches(docs.select(utf8()), _count_tokens, "word binary, count long", 8 << 20)
-        with cached(counts.groupBy("word").agg(F.sum("count").alias("uses")).where("uses > 1")) as totals:
-            # Without a floor, every task would send the application its own commonest words.
-            levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).take(most_words)
-            reached = zip(levels, accumulate(level["count"] for level in levels), strict=True)
-            floor = next((level.uses for level, words in reached if words >= most_words), 0)
-            commonest = totals.where(F.col("uses") >= floor).orderBy(F.desc("uses"), "word").take(most_words)
-        return cls(pa.array([bytes(row.word) for row in commonest], pa.large_binary()))
-
-    @property
-    def size(self) -> int:
-        """The number of ids in use."""
-        return FIRST_WORD + len(self.words)
+def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The id of each token of the binary ``texts``, and the row it comes from.
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The id of each token of the binary ``texts``, the row it comes from, and a key for each ``RARE`` one.
-
-        A key is a hash as wide as three ids. It is negative, so it is never taken for a trigram.
-        """
-        tokens, rows = _split(texts)
-        ids = pc.index_in(tokens, self.words).fill_null(RARE - FIRST_WORD).to_numpy() + FIRST_WORD
-        if len(tokens) > 2:
-            again = pc.equal(tokens[1:], tokens[:-1]).to_numpy(zero_copy_only=False) & (rows[1:] == rows[:-1])
-            ids[2:][again[1:] & again[:-1]] = STUTTER
-        hashes = np.fromiter(map(xxh64_intdigest, tokens.filter(ids == RARE).to_numpy(zero_copy_only=False)), np.uint64)
-        return ids, rows, ~(hashes >> 64 - 3 * ID_BITS).astype(np.int64)
+    An id is a 64-bit hash of the whole token, so tasks agree on it without sharing a list of words.
+    """
+    tokens, rows = _split(texts)
+    numbered = tokens.dictionary_encode()
+    hashes = np.fromiter(map(xxh64_intdigest, numbered.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+    ids = hashes.view(np.int64)[numbered.indices.to_numpy()]
+    again = (ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1])
+    ids[2:][again[1:] & again[:-1]] = STUTTER
+    return ids, rows
 
 
 def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -78,8 +40,3 @@ def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     buffers = [offsets_of(lasts + 1 - starts), np.frombuffer(data, np.uint8)[classes != _SPACE]]
     tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
     return tokens, owners(np.diff(np.searchsorted(starts, offsets)))
-
-
-def _count_tokens(batch: pa.RecordBatch) -> Results:
-    tokens, _ = _split(batch["text"])
-    yield pc.value_counts(tokens.filter(pc.less_equal(pc.binary_length(tokens), _LONGEST_WORD_BYTES))).flatten()
