@@ -4,15 +4,11 @@ import math
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table
 from tillwater.llm import kneser_ney
-from tillwater.llm.packets import pack, unpack
 from tillwater.llm.quality import TOLERANCE, judge_quality, trusted_by_label
 from tillwater.llm.queries import read_table
 
@@ -134,7 +130,12 @@ def test_each_language_has_its_own_threshold_if_it_has_the_examples(spark):
     assert {doc_id for doc_id, row in verdicts.items() if not row.keep} == {301, 303, 304, 305, 306}
 
 
-@settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1))))
-def test_packets_return_any_integers(columns):
-    assert [each.tolist() for each in unpack(pack(*(np.array(each, np.int64) for each in columns)))] == columns
+def test_weights_are_plain_columns_that_serve_documents_of_any_id(spark):
+    training = [prose(seed) for seed in range(3)]
+    model = kneser_ney.train(documents(spark, training))
+    assert model.weights.dtypes == [("gram", "bigint"), ("weight", "int")]
+
+    texts = dict.fromkeys([-(2**63), -1, 0, 2**63 - 1], prose("new"))
+    found = by_id(model.perplexities(documents(spark, texts).repartition(3), passes=1))
+    (perplexity,) = {found[doc_id].perplexity for doc_id in texts}
+    assert perplexity == pytest.approx(TextbookModel(training).perplexity(prose("new")), rel=5e-4)
