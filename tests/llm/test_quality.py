@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table
 from tillwater.llm import kneser_ney
-from tillwater.llm.quality import TOLERANCE, judge_quality, trusted_by_label
+from tillwater.llm.quality import HOLD_OUT_EVERY, QUANTILE, TOLERANCE, judge_quality, trusted_by_label
 from tillwater.llm.queries import read_table
 
 MARKS = r"!-/:-@\[-`{-~"
@@ -130,6 +130,24 @@ def test_each_language_has_its_own_threshold_if_it_has_the_examples(spark):
     assert {doc_id for doc_id, row in verdicts.items() if not row.keep} == {301, 303, 304, 305, 306}
 
 
+def test_a_threshold_comes_from_all_trusted_documents_each_scored_as_new(spark):
+    sizes = {"en": 60, "de": 25, "ru": 4}
+    texts = [(prose(seed, 80, lang), lang) for lang, size in sizes.items() for seed in range(size)]
+    docs = table(spark, [(doc_id, *row, None, None) for doc_id, row in enumerate(texts)], DOCUMENTS)
+    rows = docs.withColumn("fold", F.pmod(F.xxhash64("text"), HOLD_OUT_EVERY)).collect()
+    models = [TextbookModel([row.text for row in rows if row.fold != fold]) for fold in range(HOLD_OUT_EVERY)]
+    expected = {row.doc_id: models[row.fold].perplexity(row.text) for row in rows}
+
+    def threshold(*langs):
+        ordered = sorted(expected[row.doc_id] for row in rows if row.lang in langs)
+        return pytest.approx(TOLERANCE * ordered[math.ceil(QUANTILE * len(ordered)) - 1], rel=0.011)
+
+    verdicts = judge_quality(docs, docs).collect()
+    assert {row.doc_id: row.perplexity for row in verdicts} == pytest.approx(expected, rel=5e-4)
+    thresholds = {row.lang: row.threshold for row in verdicts}
+    assert thresholds == {"en": threshold("en"), "de": threshold("de"), "ru": threshold(*sizes)}
+
+
 def test_weights_are_plain_columns_that_serve_documents_of_any_id(spark):
     training = [prose(seed) for seed in range(3)]
     model = kneser_ney.train(documents(spark, training))

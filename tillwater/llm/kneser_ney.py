@@ -83,6 +83,23 @@ def train(docs: DataFrame) -> LanguageModel:
         return _estimate(*counts, materialize)
 
 
+def held_out_perplexities(training: DataFrame, docs: DataFrame, folds: int) -> DataFrame:
+    """Like ``LanguageModel.perplexities``, with each document under a model that has not seen its text.
+
+    Texts are dealt into ``folds``, and each fold is scored by a model of the ``training`` texts of all others.
+    The n-grams are counted once for all models, of which only one is on disk at a time.
+    """
+    # Going by the text keeps all copies of a document in the same fold.
+    spark, fold = docs.sparkSession, F.pmod(F.xxhash64("text"), folds)
+    texts, scored = docs.select(F.col("doc_id").cast("long"), utf8()), []
+    with workspace(spark) as keep:
+        others = [F.col("part") != each for each in range(folds)]
+        for each, counts in enumerate(_count(training.select(utf8()).withColumn("part", fold), others, keep)):
+            with workspace(spark) as keep_model:
+                scored.append(materialize(_estimate(*counts, keep_model)._score(texts.where(fold == each))))
+    return reduce(DataFrame.union, scored)
+
+
 @dataclass(frozen=True)
 class _Counts:
     """The n-grams of one length with their ``count``, how many they are, and the sums of counts and discounts."""

@@ -11,7 +11,7 @@ from tillwater.operators.joins import lookup
 from tillwater.operators.quantiles import cumulative_share
 from tillwater.sources.scratch import materialize
 
-# One trusted text in so many is kept from the model, to show what good text scores when it is new.
+# One trusted text in so many is kept from each of as many models, to show what good text scores when it is new.
 HOLD_OUT_EVERY = 5
 
 # A document goes if its perplexity is so many times what this share of the held-out texts stay below.
@@ -30,22 +30,21 @@ def judge_quality(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``lang``, ``n_tokens``, ``perplexity``, ``threshold`` and ``keep``.
 
-    The model learns from the documents named in ``trusted_ids``, less those held out. A language's
-    threshold is ``tolerance`` times the ``quantile`` of its held-out perplexities, so a clean corpus
-    loses next to nothing. A language with fewer than ``least_examples`` held-out documents takes the
-    quantile of all languages. Without any, the threshold is null and nothing is too surprising.
+    The models learn from the documents named in ``trusted_ids``, and every document is scored by one
+    that has not seen its text. A language's threshold is ``tolerance`` times the ``quantile`` of the
+    perplexities of all its trusted documents, so a clean corpus loses next to nothing. A language with
+    fewer than ``least_examples`` of them takes the quantile of all languages. Without any, the
+    threshold is null and nothing is too surprising.
 
     A null, empty or blank text has no perplexity and is not kept. Null is a language of its own.
     Missing and repeated ids are treated as ``one_per_id`` says, and other columns are ignored.
     """
     docs = one_per_id(docs.select("doc_id", "text", "lang"))
     trusted = with_ids(docs, trusted_ids)
-    # Going by the text keeps all copies of a document on the same side.
-    is_held_out = F.pmod(F.xxhash64("text"), HOLD_OUT_EVERY) == 0
-    model = kneser_ney.train(trusted.where(~is_held_out))
-    scores = materialize(docs.select("doc_id", "lang").join(model.perplexities(docs), "doc_id", "left"))
+    perplexities = kneser_ney.held_out_perplexities(trusted, docs, HOLD_OUT_EVERY)
+    scores = materialize(docs.select("doc_id", "lang").join(perplexities, "doc_id", "left"))
 
-    examples = scores.where(F.col("perplexity").isNotNull()).join(trusted.where(is_held_out), "doc_id", "semi")
+    examples = scores.where(F.col("perplexity").isNotNull()).join(trusted, "doc_id", "semi")
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
     histogram = materialize(examples.groupBy("lang", step).count())
     overall = _quantiles(histogram.withColumn("all", F.lit(True)), ["all"], quantile).first()
