@@ -57,6 +57,23 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize("short_part", ["opening", "closing"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><section>{}</section><section>{}</section></main>",
+        '<div role="main"><div class="one">{}</div><div class="two">{}</div></div>',
+        "<section>{}</section><section>{}</section>",
+        "<section><div>{}</div></section><section><section>{}</section></section>",
+    ],
+)
+def test_uneven_parts_of_an_article_are_all_kept(layout, short_part):
+    step = -1 if short_part == "opening" else 1
+    parts, texts = [BODY, f"<h2>More</h2><p>{SECOND}</p>"][::step], [ARTICLE, f"More\n{SECOND}"][::step]
+    html = f'<div><p>{NOTICE}</p></div>{layout.format(*parts)}<section class="other"><p>{NOTICE}</p></section>'
+    assert main_text(html) == "\n".join(texts)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [

@@ -6,6 +6,7 @@ begins where that sum surges above a threshold, and ends where it dives to zero.
 """
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, groupby, permutations
@@ -22,7 +23,7 @@ from tillwater.llm.markup import HEADINGS, Element, Line, strip_markup
 WINDOW_LINES = 3
 SURGE_CHARACTERS = 80
 
-# A further stretch belongs to the article if it holds this share of the text of the heaviest one.
+# A stretch that no markup ties to the article belongs to it if it holds this share of the text of the main one.
 _LEAST_STRETCH_SHARE = 0.5
 # A part that a page marks as its article is believed if it holds the headline, or this share of the text.
 _LEAST_MARKED_SHARE = 0.25
@@ -124,7 +125,7 @@ def _surging_stretches(column: list[Line | None], window: int, surge: int) -> li
 
 
 def _of_the_article(stretches: list[_Stretch]) -> list[_Stretch]:
-    """The main stretch, those that carry on in its box, and other heavy ones.
+    """The main stretch, those in its box, in ``<main>`` or in a like section beside it, and other heavy ones.
 
     The main one is the first with paragraphs under a headline, or else the heaviest. Beside a headline,
     heavy stretches count only if they are marked up alike, which readers' comments are not.
@@ -137,9 +138,12 @@ def _of_the_article(stretches: list[_Stretch]) -> list[_Stretch]:
         if each.weight >= _LEAST_MARKED_SHARE * heaviest.weight
     ]
     main = headed[0] if headed else heaviest
+    is_in_like_section = _sections_beside(main.longest_block)
 
     def belongs(stretch: _Stretch) -> bool:
         block, is_alike = stretch.longest_block, stretch.longest_block.shape == main.longest_block.shape
+        if block.in_main or is_in_like_section(block):
+            return True
         if is_alike and block.box and block.box is main.longest_block.box:
             return True
         return stretch.weight >= _LEAST_STRETCH_SHARE * main.weight and (is_alike or not headed)
@@ -147,6 +151,27 @@ def _of_the_article(stretches: list[_Stretch]) -> list[_Stretch]:
     return list(filter(belongs, stretches))
 
 
+def _sections_beside(block: Element) -> Callable[[Element], bool]:
+    """A test for lying within a like-shaped sibling of a ``<section>`` around ``block``. It visits no element twice."""
+    known, places = {None: False}, set()
+    while block:
+        known[block] = False
+        if block.name == "section":
+            places.add((block.parent, block.shape))
+        block = block.parent
+
+    def is_within(element: Element) -> bool:
+        path = []
+        while element not in known and (element.parent, element.shape) not in places:
+            path.append(element)
+            element = element.parent
+        found = known.get(element, True)
+        known.update(dict.fromkeys(path, found))
+        return found
+
+    return is_within
+
+
 def _extract(window: int, surge: int, batch: pa.RecordBatch) -> Results:
     texts = [main_text(html, window, surge) for html in batch["html"].to_pylist()]
     yield batch["page_id"], batch["url"], texts, [len(text) for text in texts]
