@@ -1,16 +1,20 @@
 """The language model against the textbook recursion, and the filter on junk that it has never seen."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table
 from tillwater.llm import kneser_ney
+from tillwater.llm.held_out import held_out_perplexities
 from tillwater.llm.quality import HOLD_OUT_EVERY, QUANTILE, TOLERANCE, judge_quality, trusted_by_label
 from tillwater.llm.queries import read_table
+from tillwater.llm.vocabulary import EDGE, STUTTER, encode
 
 MARKS = r"!-/:-@\[-`{-~"
 
@@ -148,6 +152,42 @@ def test_a_threshold_comes_from_all_trusted_documents_each_scored_as_new(spark):
     assert thresholds == {"en": threshold("en"), "de": threshold("de"), "ru": threshold(*sizes)}
 
 
+def test_held_out_scores_are_those_of_the_textbook_when_common_phrases_span_shards(spark):
+    # Made-up texts: prose, a phrase that fills several shards, many copies, and stutter.
+    phrases = [" ".join(f"of the {word}" for word in prose(seed, 30).split()) for seed in range(30)]
+    texts = [*(prose(seed, 60) for seed in range(40)), *phrases, *["of the end"] * 40, *ODD_TEXTS]
+    texts += [f"no no no no way {prose(seed, 9)}" for seed in range(9)]
+    docs = documents(spark, texts).withColumn("fold", F.pmod(F.xxhash64("text"), 3))
+    rows = docs.collect()
+    models = [TextbookModel([row.text for row in rows if row.doc_id % 4 and row.fold != fold]) for fold in range(3)]
+
+    size = sum(len((text or "").encode()) for text in texts)
+    found = by_id(held_out_perplexities(docs, F.col("doc_id") % 4 > 0, 3, shard_bytes=size // 8))
+    assert {doc_id: (row.n_tokens, row.perplexity) for doc_id, row in found.items()} == {
+        row.doc_id: (len(tokens_of(row.text)), pytest.approx(models[row.fold].perplexity(row.text), rel=5e-4))
+        for row in rows
+        if tokens_of(row.text)
+    }
+
+
+def test_judging_stores_less_than_the_texts_themselves_take(spark):
+    def bytes_written():
+        return sum(each.getBytesWritten() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    # Made-up texts of few words, in which nearly every trigram is new.
+    words = [f"word{number}" for number in range(500)]
+    texts = [" ".join(random.Random(seed).choices(words, k=1000)) for seed in range(100)]
+    docs, before = documents(spark, texts), bytes_written()
+    assert judge_quality(docs, docs).where("keep").count() == len(texts)
+    assert bytes_written() - before < sum(map(len, texts))
+
+
+def test_words_that_differ_anywhere_have_ids_of_their_own():
+    words = ["a" * size for size in range(1, 40)] + [f"{'a' * place}b{'a' * (39 - place)}" for place in range(40)]
+    ids, rows = encode(pa.array([" ".join(words).encode(), b"", "\n".join(words).encode()]))
+    assert len({*ids, EDGE, STUTTER}) == len(words) + 2 and list(ids[rows == 0]) == list(ids[rows == 2])
+
+
 def test_weights_are_plain_columns_that_serve_documents_of_any_id(spark):
     training = [prose(seed) for seed in range(3)]
     model = kneser_ney.train(documents(spark, training))

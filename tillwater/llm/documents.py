@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwater.operators.joins import BROADCAST_KEYS
+from tillwater.sources.scratch import materialize
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
@@ -30,6 +31,12 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _filtered(docs, ids, "anti")
 
 
+def marking_ids(docs: DataFrame, ids: DataFrame, name: str) -> DataFrame:
+    """All documents, with a column ``name`` that tells whether their ``doc_id`` occurs in ``ids``."""
+    marks = _broadcast_if_few(materialize(ids.select(F.col("doc_id").alias(name)).distinct()))
+    return docs.join(marks, F.col("doc_id") == F.col(name), "left").withColumn(name, F.isnotnull(name))
+
+
 def text_or_empty(name: str = "text") -> Column:
     """The column under its own name, with null read as the empty text."""
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
@@ -40,8 +47,10 @@ def utf8(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary").alias(name)
 
 
+def _broadcast_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= BROADCAST_KEYS else ids
+
+
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    ids = ids.select("doc_id")
-    if ids.count() <= BROADCAST_KEYS:
-        ids = F.broadcast(ids)
+    ids = _broadcast_if_few(ids.select("doc_id"))
     return docs.alias("docs").join(ids.alias("ids"), F.col("docs.doc_id") == F.col("ids.doc_id"), how)

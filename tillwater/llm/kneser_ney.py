@@ -8,7 +8,7 @@ is a table of weights, to which the n-grams of documents are joined. For that, a
 The floor is the probability of an unseen word. A gain is the log of how much likelier a seen n-gram is
 than backing off would make it. Unseen n-grams have neither a gain nor a backoff, and add nothing.
 
-Every word takes part in n-grams as itself, however rare it is. Words and n-grams go by 64-bit hashes.
+Every word takes part in n-grams as itself, however rare it is. Words and n-grams go by 64-bit keys.
 """
 
 import math
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillwater.llm.arrays import gram_hashes, offsets_of, runs
 from tillwater.llm.batches import Results, map_batches
 from tillwater.llm.documents import utf8
-from tillwater.llm.vocabulary import EDGE, STUTTER, encode
+from tillwater.llm.vocabulary import EDGE, STUTTER, encode, with_edges
 from tillwater.session import settings
 from tillwater.sources.scratch import FRUGAL, Keep, materialize, workspace
 
@@ -35,7 +35,7 @@ UNKNOWN_WORDS = 1_000_000
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 # Logarithms and discounts are whole multiples of a power of two, so their sums do not depend on the order of adding.
-_STEPS_PER_NAT, _STEPS_PER_COUNT = 4096, 2**20
+STEPS_PER_NAT, _STEPS_PER_COUNT = 4096, 2**20
 
 _BLOCK_BYTES = 4 << 20
 
@@ -72,32 +72,14 @@ class LanguageModel:
             .groupBy("doc_id")
             .agg(F.count_if("is_word").alias("predictions"), F.sum(F.coalesce("weight", F.lit(0))).alias("steps"))
         )
-        perplexity = F.exp(-F.col("steps") / _STEPS_PER_NAT / F.col("predictions")) / self.floor
+        perplexity = F.exp(-F.col("steps") / STEPS_PER_NAT / F.col("predictions")) / self.floor
         return sums.select("doc_id", (F.col("predictions") - 1).alias("n_tokens"), perplexity.alias("perplexity"))
 
 
 def train(docs: DataFrame) -> LanguageModel:
     """Estimate a model from the whole ``text`` of all ``docs``. Without any text, all tokens are equally likely."""
     with workspace(docs.sparkSession) as keep:
-        (counts,) = _count(docs.select(utf8(), F.lit(0).alias("part")), [F.lit(True)], keep)
-        return _estimate(*counts, materialize)
-
-
-def held_out_perplexities(training: DataFrame, docs: DataFrame, folds: int) -> DataFrame:
-    """Like ``LanguageModel.perplexities``, with each document under a model that has not seen its text.
-
-    Texts are dealt into ``folds``, and each fold is scored by a model of the ``training`` texts of all others.
-    The n-grams are counted once for all models, of which only one is on disk at a time.
-    """
-    # Going by the text keeps all copies of a document in the same fold.
-    spark, fold = docs.sparkSession, F.pmod(F.xxhash64("text"), folds)
-    texts, scored = docs.select(F.col("doc_id").cast("long"), utf8()), []
-    with workspace(spark) as keep:
-        others = [F.col("part") != each for each in range(folds)]
-        for each, counts in enumerate(_count(training.select(utf8()).withColumn("part", fold), others, keep)):
-            with workspace(spark) as keep_model:
-                scored.append(materialize(_estimate(*counts, keep_model)._score(texts.where(fold == each))))
-    return reduce(DataFrame.union, scored)
+        return _estimate(*_count(docs.select(utf8()), keep))
 
 
 @dataclass(frozen=True)
@@ -111,55 +93,40 @@ class _Counts:
     discounts: Sequence[float]
 
     @classmethod
-    def each_of(cls, table: DataFrame, names: Sequence[str]) -> list["_Counts"]:
-        """The counts in each of the named columns, which are all tallied in one scan."""
-        tallies = (
-            F.array(F.count_if(count > 0), F.sum(count), *(F.count_if(count == each) for each in range(1, 5)))
-            for count in map(F.col, names)
-        )
-        found = []
-        for name, (size, total, ones, twos, *others) in zip(names, table.agg(*tallies).first(), strict=True):
-            rows = table.withColumnRenamed(name, "count").where("count > 0").drop(*names)
-            discounts = _discounts([ones, twos, *others])
-            set_aside = float(np.dot([ones, twos, size - ones - twos], discounts))
-            found.append(cls(rows, size, total or 0, set_aside, discounts))
-        return found
+    def of(cls, rows: DataFrame) -> "_Counts":
+        """The counts in ``rows``, tallied in one scan."""
+        classes = (F.count_if(F.col("count") == each) for each in range(1, 5))
+        size, total, ones, twos, *others = rows.agg(F.count("*"), F.sum("count"), *classes).first()
+        discounts = estimate_discounts([ones, twos, *others])
+        return cls(rows, size, total or 0, float(np.dot([ones, twos, size - ones - twos], discounts)), discounts)
 
     def discount(self) -> Column:
         """What is taken from a row's count."""
-        one, two, more = self.discounts
-        return F.when(F.col("count") == 1, one).when(F.col("count") == 2, two).otherwise(more)
+        return discount_of(F.col("count"), self.discounts)
 
     def kept(self) -> Column:
         """What is left of a row's count."""
         return F.col("count") - self.discount()
 
 
-def _count(texts: DataFrame, selections: Sequence[Column], keep: Keep) -> list[tuple[_Counts, _Counts, _Counts]]:
-    """For each selection of texts by their ``part``: the continuation counts of words and pairs, and trigram counts.
+def _count(texts: DataFrame, keep: Keep) -> list[_Counts]:
+    """The continuation counts of words and pairs, and the counts of trigrams.
 
     Nothing can precede the start of a document, so a pair that begins there keeps its plain count.
     """
-    names = [f"count_{number}" for number in range(len(selections))]
 
-    def summed(rows: DataFrame, keys: Sequence[str], counts: Sequence[Column]) -> DataFrame:
-        return keep(rows.groupBy(*keys).agg(*map(F.sum, counts)).toDF(*keys, *names))
+    def summed(rows: DataFrame, keys: Sequence[str], count: Column) -> DataFrame:
+        return keep(rows.groupBy(*keys).agg(F.sum(count).alias("count")))
 
-    seen = map_batches(texts, _training_counts, "u long, v long, w long, part long, count long", _BLOCK_BYTES)
-    trigrams = summed(seen, ["u", "v", "w"], [F.when(each, F.col("count")).otherwise(0) for each in selections])
-    once = {name: F.least(name, F.lit(1)) for name in names}
-    continuations = [F.when(F.col("v") == EDGE, F.col(name)).otherwise(once[name]) for name in names]
-    pairs = summed(trigrams, ["v", "w"], continuations)
-    words = summed(pairs, ["w"], list(once.values()))
-    return list(zip(*(_Counts.each_of(table, names) for table in (words, pairs, trigrams)), strict=True))
+    seen = map_batches(texts, _training_counts, "u long, v long, w long, count long", _BLOCK_BYTES)
+    trigrams = summed(seen, ["u", "v", "w"], F.col("count"))
+    pairs = summed(trigrams, ["v", "w"], F.when(F.col("v") == EDGE, F.col("count")).otherwise(1))
+    return [_Counts.of(table) for table in (summed(pairs, ["w"], F.lit(1)), pairs, trigrams)]
 
 
-def _estimate(words: _Counts, pairs: _Counts, trigrams: _Counts, store: Keep) -> LanguageModel:
+def _estimate(words: _Counts, pairs: _Counts, trigrams: _Counts) -> LanguageModel:
     spark = words.rows.sparkSession
-    set_aside = words.set_aside / words.total if words.total else 1.0
-    # Stutter has an even share beside the seen words and the unseen ones as a whole. All words share the rest.
-    stutter = set_aside / (words.size + 2)
-    floor = (set_aside - stutter) / (words.size + UNKNOWN_WORDS)
+    floor, stutter = even_shares(words.size, words.total, words.set_aside)
     unigrams = words.rows.select("w", (words.kept() / max(words.total, 1) + floor).alias("unigram"))
     with workspace(spark) as keep:
         backoff = F.sum(pairs.discount()) / F.sum("count")
@@ -178,7 +145,7 @@ def _estimate(words: _Counts, pairs: _Counts, trigrams: _Counts, store: Keep) ->
             unigrams.join(contexts, F.col("w") == F.col("v")).select("w", _log_steps(backed_off / floor)),
             spark.range(0, 1, 1, 1).select(F.lit(STUTTER), _log_steps(F.lit(stutter / UNKNOWN_WORDS / floor))),
         ]
-        return LanguageModel(store(reduce(DataFrame.union, weights)), floor)
+        return LanguageModel(materialize(reduce(DataFrame.union, weights)), floor)
 
 
 def _trigram_weights(trigrams: _Counts, bigrams: DataFrame) -> DataFrame:
@@ -197,7 +164,7 @@ def _trigram_weights(trigrams: _Counts, bigrams: DataFrame) -> DataFrame:
     return rows.select(both.alias("gram", "weight")).where(F.col("weight").isNotNull())
 
 
-def _discounts(class_sizes: Sequence[int]) -> Sequence[float]:
+def estimate_discounts(class_sizes: Sequence[int]) -> Sequence[float]:
     """What to take from counts of one, two and more, given how many of the counts are 1, 2, 3 and 4."""
     if all(class_sizes):
         ratio = class_sizes[0] / (class_sizes[0] + 2 * class_sizes[1])
@@ -207,19 +174,22 @@ def _discounts(class_sizes: Sequence[int]) -> Sequence[float]:
     return FALLBACK_DISCOUNTS
 
 
-def _log_steps(value: Column) -> Column:
-    return F.rint(F.log(value) * _STEPS_PER_NAT).cast("int").alias("weight")
+def discount_of(count: Column, discounts: Sequence[float]) -> Column:
+    """What is taken from a ``count``."""
+    one, two, more = discounts
+    return F.when(count == 0, 0.0).when(count == 1, one).when(count == 2, two).otherwise(more)
+
 
+def even_shares(words: int, total: int, set_aside: float) -> tuple[float, float]:
+    """The probabilities of an unseen word and of stutter, given the seen words' total count and discount."""
+    share = set_aside / total if total else 1.0
+    # Stutter has an even share beside the seen words and the unseen ones as a whole. All words share the rest.
+    stutter = share / (words + 2)
+    return (share - stutter) / (words + UNKNOWN_WORDS), stutter
 
-def _padded(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ids with two edges on either side of each row, the row of each trigram, and the places of those that predict.
 
-    A row's last trigram ends in two edges and predicts nothing: it only brings the pair that a document starts from.
-    """
-    starts, lengths = runs(rows)
-    padded = np.insert(ids, np.repeat(np.append(starts, len(ids)), 2), EDGE)
-    predicting = np.flatnonzero((padded[1:-1] != EDGE) | (padded[2:] != EDGE))
-    return padded, np.repeat(rows[starts], lengths + 2), predicting
+def _log_steps(value: Column) -> Column:
+    return F.rint(F.log(value) * STEPS_PER_NAT).cast("int").alias("weight")
 
 
 def _grouped(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -230,17 +200,16 @@ def _grouped(places: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _training_counts(batch: pa.RecordBatch) -> Results:
-    """The count of each trigram ``u v w`` in each part of a block."""
+    """The count of each trigram ``u v w`` in a block."""
     ids, rows = encode(batch["text"])
-    padded, rows, predicting = _padded(ids[ids != STUTTER], rows[ids != STUTTER])
-    parts = batch["part"].to_numpy().astype(np.int64)[rows]
-    _, firsts, counts = _grouped(predicting, gram_hashes(padded, 3).view(np.int64) ^ parts)
-    yield padded[firsts], padded[firsts + 1], padded[firsts + 2], parts[firsts], counts
+    padded, _, predicting = with_edges(ids[ids != STUTTER], rows[ids != STUTTER])
+    _, firsts, counts = _grouped(predicting, gram_hashes(padded, 3))
+    yield padded[firsts], padded[firsts + 1], padded[firsts + 2], counts
 
 
 def _occurrences(batch: pa.RecordBatch) -> Results:
     """Each distinct n-gram of a block, as the last ``n`` of ``u v w``, with the document of each occurrence."""
-    padded, rows, predicting = _padded(*encode(batch["text"]))
+    padded, rows, predicting = with_edges(*encode(batch["text"]))
     doc_ids = batch["doc_id"].to_numpy()[rows]
     for n, wanted in enumerate([predicting, np.arange(len(rows)), predicting], 1):
         places, firsts, counts = _grouped(wanted, gram_hashes(padded[3 - n :], n))

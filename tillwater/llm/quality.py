@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm import kneser_ney
-from tillwater.llm.documents import one_per_id, with_ids, without_ids
+from tillwater.llm.documents import marking_ids, one_per_id, without_ids
+from tillwater.llm.held_out import held_out_perplexities
 from tillwater.operators.joins import lookup
 from tillwater.operators.quantiles import cumulative_share
 from tillwater.sources.scratch import materialize
@@ -39,12 +39,11 @@ def judge_quality(
     A null, empty or blank text has no perplexity and is not kept. Null is a language of its own.
     Missing and repeated ids are treated as ``one_per_id`` says, and other columns are ignored.
     """
-    docs = one_per_id(docs.select("doc_id", "text", "lang"))
-    trusted = with_ids(docs, trusted_ids)
-    perplexities = kneser_ney.held_out_perplexities(trusted, docs, HOLD_OUT_EVERY)
-    scores = materialize(docs.select("doc_id", "lang").join(perplexities, "doc_id", "left"))
+    docs = marking_ids(one_per_id(docs.select("doc_id", "text", "lang")), trusted_ids, "trusted")
+    perplexities = held_out_perplexities(docs, F.col("trusted"), HOLD_OUT_EVERY)
+    scores = materialize(docs.drop("text").join(perplexities, "doc_id", "left"))
 
-    examples = scores.where(F.col("perplexity").isNotNull()).join(trusted, "doc_id", "semi")
+    examples = scores.where(F.col("trusted") & F.col("perplexity").isNotNull())
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT).alias("step")
     histogram = materialize(examples.groupBy("lang", step).count())
     overall = _quantiles(histogram.withColumn("all", F.lit(True)), ["all"], quantile).first()

@@ -4,9 +4,8 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from xxhash import xxh64_intdigest
 
-from tillwater.llm.arrays import joined_bytes, offsets_of, owners
+from tillwater.llm.arrays import SPREAD, joined_bytes, owners, ranges, runs, scramble
 
 # The ids that stand for no one word: a document's edge, and the third or later copy of a token in a row.
 # Stutter is never learned, so it scores badly even in common words.
@@ -16,27 +15,49 @@ _SPACE, _MARK, _LETTER = range(3)
 _BYTE_CLASSES = bytes(
     _SPACE if byte <= 32 else _MARK if chr(byte) in string.punctuation else _LETTER for byte in range(256)
 )
+_FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The id of each token of the binary ``texts``, and the row it comes from.
 
-    An id is a 64-bit hash of the whole token, so tasks agree on it without sharing a list of words.
+    An id is the token's own bytes, or a 64-bit hash of them all if they are over eight. So tasks agree on it
+    without sharing a list of words.
     """
-    tokens, rows = _split(texts)
-    numbered = tokens.dictionary_encode()
-    hashes = np.fromiter(map(xxh64_intdigest, numbered.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    ids = hashes.view(np.int64)[numbered.indices.to_numpy()]
+    data, offsets = joined_bytes(texts)
+    starts, lengths = _split(data)
+    ids, rows = _ids(data, starts, lengths), owners(np.diff(np.searchsorted(starts, offsets)))
     again = (ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1])
     ids[2:][again[1:] & again[:-1]] = STUTTER
     return ids, rows
 
 
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = joined_bytes(texts)
+def with_edges(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ids with two edges on either side of each row, the row of each trigram, and the places of those that predict.
+
+    A row's last trigram ends in two edges and predicts nothing: it only brings the pair that a document starts from.
+    """
+    starts, lengths = runs(rows)
+    padded = np.insert(ids, np.repeat(np.append(starts, len(ids)), 2), EDGE)
+    predicting = np.flatnonzero((padded[1:-1] != EDGE) | (padded[2:] != EDGE))
+    return padded, np.repeat(rows[starts], lengths + 2), predicting
+
+
+def _split(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each token."""
     classes = np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
-    starts = np.flatnonzero((classes == _MARK) | ((classes == _LETTER) & (np.roll(classes, 1) != _LETTER)))
-    lasts = np.flatnonzero((classes == _MARK) | ((classes == _LETTER) & (np.roll(classes, -1) != _LETTER)))
-    buffers = [offsets_of(lasts + 1 - starts), np.frombuffer(data, np.uint8)[classes != _SPACE]]
-    tokens = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, *map(pa.py_buffer, buffers)])
-    return tokens, owners(np.diff(np.searchsorted(starts, offsets)))
+    is_letter, is_token = classes == _LETTER, classes != _SPACE
+    continues = is_letter & np.roll(is_letter, 1)
+    starts = np.flatnonzero(is_token ^ continues)
+    return starts, np.flatnonzero(np.roll(is_token, 1) ^ continues) - starts
+
+
+def _ids(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+    ids = eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
+    long = np.flatnonzero(lengths > 8)
+    further = (lengths[long] - 1) >> 3
+    tokens, skipped = np.repeat(long, further), ranges(np.ones_like(long), further) << 3
+    pieces = eights[starts[tokens] + skipped] & _FIRST_BYTES.take(lengths[tokens] - skipped, mode="clip")
+    np.add.at(ids, tokens, scramble(pieces + skipped.view(np.uint64) * SPREAD))
+    return ids.view(np.int64)
