@@ -1,6 +1,7 @@
 """Exports deliver each change once, also after failures. The payments and the password are made up for the tests."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
@@ -79,6 +80,36 @@ def test_a_broken_delivery_is_completed_even_if_the_table_has_moved_on(store):
     assert attempts(store) == [(1, "FAILED", 0), (1, "SUCCESS", 2), (2, "SUCCESS", 1)]
 
 
+def test_unchanged_rows_of_a_refreshed_table_are_not_compared_whole(store):
+    table, target = store.table("notes"), FolderTarget(store.path("sent"))
+    rows, compared = store.spark.range(1000), []
+    except_all = type(rows).exceptAll
+
+    def counting(new, old):
+        compared.append(new.count() + old.count())
+        return except_all(new, old)
+
+    with patch.object(type(rows), "exceptAll", counting):
+        for note in ("'old'", "if(id = 7, 'new', 'old')"):
+            table.replace(rows.selectExpr("id", f"{note} AS note"))
+            export_changes(store, "notes", target)
+    assert rows_of(store.spark.read.parquet(target.name).where("version_no = 2"), "id", "note") == [(7, "new")]
+    assert sum(compared) == 1
+
+
+def test_the_least_change_to_a_row_and_every_further_copy_is_delivered(store):
+    time, table, target = datetime(2025, 1, 1), store.table("notes"), FolderTarget(store.path("sent"))
+    copy, zero, unknown = ("c", "", time, 1.0), ("z", "", time, 0.0), (None, None, None, float("nan"))
+    old = [("a", None, time, 1.0), ("ab", "c", time, 1.0), ("e", "", time, 1.0), ("t", "", time, 1.0)]
+    new = [(None, "a", time, 1.0), ("a", "bc", time, 1.0), ("e", None, time, 1.0), copy, copy]
+    new.append(("t", "", time.replace(microsecond=1), 1.0))
+    for rows in ([*old, copy, zero, unknown], [*new, copy, ("z", "", time, -0.0), unknown]):
+        table.replace(store.spark.createDataFrame(rows, "a string, b string, time timestamp_ntz, hash double"))
+        export_changes(store, "notes", target)
+    sent = store.spark.read.parquet(target.name).where("version_no = 2").drop("version_no")
+    assert Counter(map(tuple, sent.collect())) == Counter(new)
+
+
 def test_a_delivery_that_could_not_be_audited_is_not_repeated(store):
     merge(store, a=1)
     with pytest.raises(Crash):

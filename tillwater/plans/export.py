@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwater.functions.times import partition_date, wall_clock
+from tillwater.operators.differences import surplus_rows
 from tillwater.operators.joins import lookup
 from tillwater.schemas import DATE_PARTS, EXPORT_AUDIT, INGESTED
 from tillwater.sources.files import Folder
@@ -45,7 +46,7 @@ def export_changes(store: Store, name: str, target: DatabaseTarget | FolderTarge
             version = begun.version_no if begun else newest
             old, new = table.differing(position, version)
             with workspace(store.spark) as keep:
-                changes = keep(_numbered(new.exceptAll(old) if position else new, version))
+                changes = _numbered(keep(surplus_rows(new, old, keep)) if position else new, version)
                 if count := changes.count():
                     target.append(keep(changes.exceptAll(unaudited)) if begun else changes)
                     record(count, "SUCCESS")
