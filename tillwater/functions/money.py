@@ -1,7 +1,10 @@
-"""Amounts and rates. Money is summed as decimals, so totals do not depend on row order."""
+"""Amounts and rates. Money is summed as decimals or whole cents, so totals do not depend on row order."""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillwater.schemas import MONEY, MONEY_TOTAL
 
@@ -14,6 +17,21 @@ def to_money(amount: Column) -> Column:
     return amount.try_cast(MONEY)
 
 
+def to_cents(amount: Column) -> Column:
+    """``to_money`` in whole cents, which Spark adds up far faster than decimals.
+
+    Only an amount near half a cent, or out of range, takes the slow way through its decimal digits.
+    """
+    cents = F.rint(amount * 100)
+    is_clear = (F.abs(amount * 100 - cents) < 0.49) & (F.abs(cents) < 10**MONEY.precision)
+    return F.when(is_clear, cents.cast("long")).otherwise((to_money(amount) * 100).cast("long"))
+
+
+def from_cents(cents: Column, kind: DecimalType = MONEY_TOTAL) -> Column:
+    """Whole cents as an amount of money."""
+    return (cents.cast("decimal(20,0)") * Decimal("0.01")).cast(kind)
+
+
 def size_class(amount: Column) -> Column:
     """'small', 'medium' or 'large' by the unrounded amount. Unknown amounts count as large."""
     return F.when(amount < MEDIUM_FROM, "small").when(amount <= MEDIUM_TO, "medium").otherwise("large")

@@ -7,9 +7,9 @@ copy, and add up amounts whatever their status or currency.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.money import exact_mean, percentage
+from tillwater.functions.money import from_cents, percentage, to_cents
 from tillwater.functions.payments import fraudulent, merchant_key, merchant_text
-from tillwater.models.staging import CALENDAR_COLUMNS, enriched_transactions, payments, with_calendar
+from tillwater.models.staging import CALENDAR_COLUMNS, enrich, payments, with_calendar
 from tillwater.schemas import MONEY, PAYMENT_METHODS
 
 FACT_COLUMNS = (
@@ -43,13 +43,13 @@ def customer_dimension(raw: DataFrame) -> DataFrame:
     """Spending, success and fraud history for each combination of customer id, name and e-mail."""
     frauds, successes = F.count_if(fraudulent()), F.count_if("is_successful")
     return (
-        enriched_transactions(raw)
+        _valid_copies(raw)
         .groupBy("customer_id", "customer_name", "customer_email")
         .agg(
             F.count("*").alias("total_transactions"),
-            F.sum("amount").alias("total_spent"),
-            exact_mean("amount").alias("avg_transaction_amount"),
-            F.max("amount").alias("max_transaction_amount"),
+            from_cents(F.sum("cents")).alias("total_spent"),
+            _mean_amount().alias("avg_transaction_amount"),
+            from_cents(F.max("cents"), MONEY).alias("max_transaction_amount"),
             frauds.alias("fraud_count"),
             successes.alias("successful_count"),
             F.min("transaction_timestamp").alias("first_transaction_date"),
@@ -64,12 +64,12 @@ def merchant_dimension(raw: DataFrame) -> DataFrame:
     """Revenue, success rate and fraud rate for each combination of merchant name and category."""
     frauds, successes = F.count_if(fraudulent()), F.count_if("is_successful")
     return (
-        enriched_transactions(raw)
+        _valid_copies(raw)
         .groupBy("merchant_name", "merchant_category")
         .agg(
             F.count("*").alias("total_transactions"),
-            F.sum("amount").alias("total_revenue"),
-            exact_mean("amount").alias("avg_transaction_amount"),
+            from_cents(F.sum("cents")).alias("total_revenue"),
+            _mean_amount().alias("avg_transaction_amount"),
             frauds.alias("fraud_count"),
             successes.alias("successful_count"),
             _percent_of_rows(successes).alias("success_rate"),
@@ -82,29 +82,37 @@ def merchant_dimension(raw: DataFrame) -> DataFrame:
 def daily_summary(raw: DataFrame) -> DataFrame:
     """Volume, revenue, success, fraud and payment methods by day. Pending payments count as failed."""
     frauds, successes = F.count_if(fraudulent()), F.count_if("is_successful")
-    fraud_amount = F.when(fraudulent(), F.col("amount")).otherwise(F.lit(0).cast(MONEY))
+    fraud_cents = F.when(fraudulent(), F.col("cents")).otherwise(0)
     method = F.col("payment_method")
     return (
-        enriched_transactions(raw)
+        _valid_copies(raw)
         .groupBy("transaction_date")
         .agg(
             F.count("*").alias("total_transactions"),
             F.count_distinct("customer_id").alias("unique_customers"),
             F.count_distinct(merchant_text("merchant_name", "merchant_category")).alias("unique_merchants"),
-            F.sum("amount").alias("total_revenue"),
-            exact_mean("amount").alias("avg_transaction_amount"),
-            F.min("amount").alias("min_transaction_amount"),
-            F.max("amount").alias("max_transaction_amount"),
+            from_cents(F.sum("cents")).alias("total_revenue"),
+            _mean_amount().alias("avg_transaction_amount"),
+            from_cents(F.min("cents"), MONEY).alias("min_transaction_amount"),
+            from_cents(F.max("cents"), MONEY).alias("max_transaction_amount"),
             successes.alias("successful_transactions"),
             (F.count("*") - successes).alias("failed_transactions"),
             _percent_of_rows(successes).alias("success_rate"),
             frauds.alias("fraud_transactions"),
-            F.sum(fraud_amount).alias("fraud_amount"),
+            from_cents(F.sum(fraud_cents)).alias("fraud_amount"),
             _percent_of_rows(frauds).alias("fraud_rate"),
             *[F.count_if(method == name).alias(f"{name.lower()}_count") for name in PAYMENT_METHODS],
         )
     )
 
 
+def _valid_copies(raw: DataFrame) -> DataFrame:
+    return enrich(raw.where("is_valid").withColumn("cents", to_cents(F.col("amount"))))
+
+
+def _mean_amount() -> Column:
+    return F.try_divide(from_cents(F.sum("cents")).cast("double"), F.count("cents"))
+
+
 def _percent_of_rows(count: Column) -> Column:
     return percentage(count, F.count("*"))
