@@ -4,9 +4,11 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, table
@@ -182,6 +184,19 @@ def test_judging_stores_less_than_the_texts_themselves_take(spark):
     assert bytes_written() - before < sum(map(len, texts))
 
 
+def test_shards_hand_on_fewer_rows_than_there_are_documents(spark):
+    docs, handed_on, apply = documents(spark, list(map(prose, range(200)))), [], PandasCogroupedOps.applyInArrow
+
+    def counting(*arguments):
+        rows = apply(*arguments)
+        handed_on.append(rows.count())
+        return rows
+
+    with patch.object(PandasCogroupedOps, "applyInArrow", counting):
+        assert held_out_perplexities(docs, F.lit(True), 2).count() == 200
+    assert 0 < sum(handed_on) < 200
+
+
 def test_words_that_differ_anywhere_have_ids_of_their_own():
     words = ["a" * size for size in range(1, 40)] + [f"{'a' * place}b{'a' * (39 - place)}" for place in range(40)]
     ids, rows = encode(pa.array([" ".join(words).encode(), b"", "\n".join(words).encode()]))

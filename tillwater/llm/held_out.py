@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.llm.arrays import offsets_of, runs, scramble
 from tillwater.llm.batches import Results, map_groups
 from tillwater.llm.documents import text_or_empty, utf8
 from tillwater.llm.kneser_ney import STEPS_PER_NAT, UNKNOWN_WORDS, discount_of, estimate_discounts, even_shares
@@ -27,6 +28,7 @@ from tillwater.sources.scratch import Keep, materialize, workspace
 _MIDDLE, _CONTEXT = 4, 5
 _KEYS = {"w": WORD, "pair": PAIR, "v": _MIDDLE, "trigram": TRIGRAM, "context": _CONTEXT}
 _KEYS_OF = {WORD: ["w"], PAIR: ["pair", "v", "w"], TRIGRAM: ["trigram", "context", "pair", "v", "w"]}
+_SCORES = {"doc_id": "long", "fold": "byte", "predictions": "long", "steps": "long"}
 
 
 @dataclass(frozen=True)
@@ -120,15 +122,37 @@ def _smoothings(shared: DataFrame, within_shards: DataFrame, folds: int) -> list
 
 def _scores(trigrams: DataFrame, layout: Layout, shared: DataFrame, models: Sequence[_Smoothing]) -> DataFrame:
     """Each document's predictions among the ``trigrams``, and the sum of their weights."""
+    groups = layout.shards // layout.passes
 
     def score(rows, answers):
-        return _score_shard(_Shard(rows), answers, models)
+        return _in_groups(_score_shard(_Shard(rows), answers, models), groups)
 
     # A shard asks for each key once, so no key is heavy in this join.
     wanted = map_groups(trigrams, "shard", _wanted_keys, "shard long, kind int, key long")
     found = layout.by_shard(wanted.join(shared.hint("shuffle_hash"), ["kind", "key"]))
     both = trigrams.groupBy("shard").cogroup(found.groupBy("shard"))
-    return _per_document(both.applyInArrow(score, "doc_id long, fold byte, predictions long, steps long"))
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in _SCORES.items())
+    parts = both.applyInArrow(score, f"group long, {lists}")
+    return map_groups(parts, "group", _sum_group, ", ".join(map(" ".join, _SCORES.items())))
+
+
+def _in_groups(scores: pa.Table, groups: int) -> pa.Table:
+    """A shard's scores as lists, by group of documents. As rows, a large corpus would have nearly one per token."""
+    group = (scramble(scores["doc_id"].to_numpy().view(np.uint64)) % groups).view(np.int64)
+    order = np.argsort(group)
+    starts, lengths = runs(group[order])
+    offsets = offsets_of(lengths).astype(np.int32)
+    lists = {name: pa.ListArray.from_arrays(offsets, scores[name].to_numpy()[order]) for name in _SCORES}
+    return pa.table({"group": group[order[starts]], **lists})
+
+
+def _sum_group(parts: pa.Table) -> Results:
+    """The scores of a group's documents, added up over the shards."""
+    owners, doc_ids = pd.factorize(_column(parts, "doc_id"))
+    folds = np.empty(len(doc_ids), np.int8)
+    folds[owners] = _column(parts, "fold")
+    sums = (np.bincount(owners, _column(parts, name)).astype(np.int64) for name in ("predictions", "steps"))
+    yield doc_ids, folds, *sums
 
 
 def _per_document(scores: DataFrame) -> DataFrame:
