@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from unittest.mock import patch
 
@@ -197,6 +198,31 @@ def test_shards_hand_on_fewer_rows_than_there_are_documents(spark):
     assert 0 < sum(handed_on) < 200
 
 
+def test_scoring_a_shard_takes_under_three_times_the_memory_of_its_trigrams(spark):
+    peaks, apply = spark.sparkContext.accumulator(0), PandasCogroupedOps.applyInArrow
+
+    def measuring(groups, score, schema):
+        def traced(rows, answers):
+            tracemalloc.start()
+            try:
+                return score(rows, answers)
+            finally:
+                peaks.add(tracemalloc.get_traced_memory()[1])
+                tracemalloc.stop()
+
+        return apply(groups, traced, schema)
+
+    # Made-up texts in which nearly every trigram is new. The last ten repeat the first ten, a few slices later.
+    words = [f"word{number}" for number in range(2000)]
+    texts = [" ".join(random.Random(seed % 290).choices(words, k=1000)) for seed in range(300)]
+    with patch.object(PandasCogroupedOps, "applyInArrow", measuring):
+        found = by_id(held_out_perplexities(documents(spark, texts).coalesce(1), F.col("doc_id") % 10 == 0, 5))
+    assert [row.n_tokens for row in found.values()] == [1000] * 300
+    assert all(found[doc_id].perplexity == found[doc_id + 290].perplexity for doc_id in range(10))
+    # The ids of a trigram's three words take 24 bytes.
+    assert 0 < peaks.value / 300_000 < 3 * 24
+
+
 def test_words_that_differ_anywhere_have_ids_of_their_own():
     words = ["a" * size for size in range(1, 40)] + [f"{'a' * place}b{'a' * (39 - place)}" for place in range(40)]
     ids, rows = encode(pa.array([" ".join(words).encode(), b"", "\n".join(words).encode()]))

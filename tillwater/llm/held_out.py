@@ -3,9 +3,11 @@
 The models are those of ``kneser_ney``, one for each fold of the texts. Stored, they would take several times the
 room of the corpus. So each shard of trigrams is counted and scored in one go, for all folds. Only the counts that
 span shards are summed into a table, which is joined to the shards that need them.
+
+A shard keeps tables only of the n-grams that some model has seen, and looks its trigrams up in them a slice at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -16,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import offsets_of, runs, scramble
+from tillwater.llm.arrays import offsets_of, portions, ranges, runs, scramble
 from tillwater.llm.batches import Results, map_groups
 from tillwater.llm.documents import text_or_empty, utf8
 from tillwater.llm.kneser_ney import STEPS_PER_NAT, UNKNOWN_WORDS, discount_of, estimate_discounts, even_shares
@@ -30,6 +32,8 @@ _KEYS = {"w": WORD, "pair": PAIR, "v": _MIDDLE, "trigram": TRIGRAM, "context": _
 _KEYS_OF = {WORD: ["w"], PAIR: ["pair", "v", "w"], TRIGRAM: ["trigram", "context", "pair", "v", "w"]}
 _SCORES = {"doc_id": "long", "fold": "byte", "predictions": "long", "steps": "long"}
 
+_SLICE_TRIGRAMS = 1 << 15
+
 
 @dataclass(frozen=True)
 class _Smoothing:
@@ -42,7 +46,7 @@ class _Smoothing:
 
     def taken(self, length: int, counts: np.ndarray) -> np.ndarray:
         """What is taken from each of the ``counts``."""
-        return np.array([0, *self.discounts[length]])[np.minimum(counts, 3)]
+        return np.array([0, *self.discounts[length]])[np.minimum(counts, 3).astype(np.intp, copy=False)]
 
 
 def held_out_perplexities(docs: DataFrame, trusted: Column, folds: int, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -71,7 +75,8 @@ def held_out_perplexities(docs: DataFrame, trusted: Column, folds: int, shard_by
 def _shared_counts(passes: Sequence[DataFrame], folds: int, store: Keep) -> tuple[DataFrame, list[_Smoothing]]:
     """The counts that span shards, as ``kind``, ``key`` and ``values``, and the smoothing of each fold.
 
-    An n-gram's values are its count in each fold's model. A context's are its total counts, then its total discounts.
+    An n-gram's values are its count in each fold's model, and a pair's go on with those of its last word.
+    A context's are its total counts, then its total discounts.
     """
     names = [f"count_{fold}" for fold in range(folds)]
     schema = ", ".join(f"{name} long" for name in ["kind", "times", *_KEYS, *names])
@@ -91,8 +96,12 @@ def _shared_counts(passes: Sequence[DataFrame], folds: int, store: Keep) -> tupl
             columns = F.lit(_KEYS[key]), key, F.array(*values).cast("array<double>")
             return rows.select(*columns).toDF("kind", "key", "values")
 
-        shared = reduce(DataFrame.union, [entries(rows, _KEYS_OF[length][0], names) for length, rows in tables.items()])
-        models = _smoothings(shared, found.where("times > 0").groupBy("kind", "times").sum(*names), folds)
+        grams = {length: entries(rows, _KEYS_OF[length][0], names) for length, rows in tables.items()}
+        within_shards = found.where("times > 0").groupBy("kind", "times").sum(*names)
+        models = _smoothings(reduce(DataFrame.union, grams.values()), within_shards, folds)
+        words = tables[WORD].toDF("w", *(f"word_{name}" for name in names))
+        pairs = entries(tables[PAIR].join(words, "w"), "pair", [*names, *words.columns[1:]])
+        shared = grams[WORD].union(pairs).union(grams[TRIGRAM])
         for length, context in ((PAIR, "v"), (TRIGRAM, "context")):
             taken = [discount_of(F.col(name), models[fold].discounts[length]) for fold, name in enumerate(names)]
             sums = [F.sum(value).alias(f"sum_{number}") for number, value in enumerate([*names, *taken])]
@@ -139,7 +148,7 @@ def _scores(trigrams: DataFrame, layout: Layout, shared: DataFrame, models: Sequ
 def _in_groups(scores: pa.Table, groups: int) -> pa.Table:
     """A shard's scores as lists, by group of documents. As rows, a large corpus would have nearly one per token."""
     group = (scramble(scores["doc_id"].to_numpy().view(np.uint64)) % groups).view(np.int64)
-    order = np.argsort(group)
+    order = np.argsort(group.astype(np.min_scalar_type(groups)), kind="stable")
     starts, lengths = runs(group[order])
     offsets = offsets_of(lengths).astype(np.int32)
     lists = {name: pa.ListArray.from_arrays(offsets, scores[name].to_numpy()[order]) for name in _SCORES}
@@ -163,114 +172,129 @@ def _column(rows: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(rows[name]).to_numpy()
 
 
-def _keys(rows: pa.Table) -> dict[int, np.ndarray]:
-    """Each trigram's key of each kind."""
-    u, v, w = (_column(rows, name) for name in "uvw")
-    context = gram_key(u, v)
-    return {WORD: w, PAIR: gram_key(v, w), TRIGRAM: gram_key(context, w), _MIDDLE: v, _CONTEXT: context}
-
-
 class _Shard:
-    """A shard's distinct ``keys`` of each kind, their ``numbers`` in its trigrams, and a trigram ``at`` each n-gram."""
+    """A shard's trigrams ``u v w``, with the ``split`` and ``fold`` of each, and whether it is ``learned``."""
 
     def __init__(self, rows: pa.Table):
-        self.rows, self.numbers, self.keys, self.at = rows, {}, {}, {}
-        self.split, self.fold, self.learned = (_column(rows, name) for name in ("split", "fold", "learned"))
-        for kind, keys in _keys(rows).items():
-            self.numbers[kind], self.keys[kind] = pd.factorize(keys, size_hint=1 if kind in (WORD, _MIDDLE) else None)
-        for length in (WORD, PAIR, TRIGRAM):
-            self.at[length] = np.empty(len(self.keys[length]), np.int64)
-            self.at[length][self.numbers[length]] = np.arange(len(self.fold))
-
-    def summed(self, kind: int, places: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
-        """For each key of a kind, the sum of the ``values`` of its trigrams at ``places``, or how many they are."""
-        return np.bincount(self.numbers[kind][places], values, len(self.keys[kind]))
-
-    def whole(self, length: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """A place and the count of each seen n-gram that no other shard has."""
-        seen = np.flatnonzero(counts > 0)
-        seen = seen[self.split[self.at[length][seen]] < length]
-        return self.at[length][seen], counts[seen]
+        self.rows, self.lengths = rows, _column(rows, "length")
+        self.u, self.v, self.w = (_column(rows, name) for name in "uvw")
+        self.split = np.repeat(rows["split"].to_numpy(), pc.list_value_length(rows["w"]).to_numpy())
+        self.fold, self.learned = (np.repeat(_column(rows, name), self.lengths) for name in ("fold", "learned"))
+
+    def keys(self, kind: int, places: np.ndarray) -> np.ndarray:
+        """The key of a kind of each trigram at ``places``."""
+        if kind in (WORD, _MIDDLE):
+            return (self.w if kind == WORD else self.v)[places]
+        if kind == _CONTEXT:
+            return gram_key(self.u[places], self.v[places])
+        return gram_key(self.keys(_MIDDLE if kind == PAIR else _CONTEXT, places), self.w[places])
+
+
+class _Learned:
+    """The distinct n-grams that a shard learns: a trigram ``at`` each, and whether its count ``is_whole`` there."""
+
+    def __init__(self, shard: _Shard):
+        places = np.flatnonzero(shard.learned)
+        self._fold, self._numbers, self.at = shard.fold[places], {}, {}
+        # Each length is numbered from the distinct n-grams of the next longer one.
+        for length in (TRIGRAM, PAIR, WORD):
+            self._numbers[length], distinct = pd.factorize(shard.keys(length, places))
+            self.at[length] = np.empty(len(distinct), np.int64)
+            self.at[length][self._numbers[length]] = places
+            places = self.at[length]
+        self.is_whole = {length: shard.split[places] < length for length, places in self.at.items()}
+        self._starts = np.flatnonzero(shard.v[self.at[TRIGRAM]] == EDGE)
 
     def counts(self, fold: int) -> dict[int, np.ndarray]:
         """This shard's part of the trigram counts outside ``fold``, and of the continuation counts.
 
         Nothing can precede the start of a document, so a pair that begins there keeps its plain count.
         """
-        trigrams = self.summed(TRIGRAM, np.flatnonzero(self.learned & (self.fold != fold)))
-        places, counts = self.whole(TRIGRAM, trigrams)
-        starts = (self.keys[_MIDDLE] == EDGE)[self.numbers[_MIDDLE][places]]
-        pairs = self.summed(PAIR, np.repeat(places, np.where(starts, counts, 1)))
-        return {TRIGRAM: trigrams, PAIR: pairs, WORD: self.summed(WORD, self.whole(PAIR, pairs)[0])}
+        trigrams = self._summed(TRIGRAM, self._fold != fold)
+        continuations = np.minimum(trigrams, 1)
+        continuations[self._starts] = trigrams[self._starts]
+        pairs = self._summed(PAIR, continuations * self.is_whole[TRIGRAM])
+        return {TRIGRAM: trigrams, PAIR: pairs, WORD: self._summed(WORD, (pairs > 0) & self.is_whole[PAIR])}
+
+    def _summed(self, length: int, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._numbers[length], values, len(self.at[length]))
+
+
+class _Seen:
+    """The keys of one kind among a shard's ``own`` and its ``answers``. Every other key has the last number, -1."""
+
+    def __init__(self, own: np.ndarray, answers: pa.Table, folds: int):
+        numbers, self.keys = pd.factorize(np.append(own, answers["key"].to_numpy()))
+        self.own, self._answered = np.split(numbers, [len(own)])
+        self.numbers = pd.Index(self.keys).get_indexer
+        self._values, self._folds = _column(answers, "values"), folds
+
+    def values(self, fold: int, *own: np.ndarray) -> list[np.ndarray]:
+        """Each number's values in a fold's model: those in the answers, or else the sums of the ``own`` ones."""
+        columns = [np.bincount(self.own, each, len(self.keys) + 1).astype(np.float64, copy=False) for each in own]
+        for column, answered in zip(columns, self._values.reshape(-1, len(own), self._folds).T[fold], strict=True):
+            column[self._answered] = answered
+        return columns
 
 
 def _count_shard(folds: int, rows: pa.Table) -> Results:
     """A shard's part of the counts that span shards, and how many of its other n-grams occur one to four ``times``."""
     shard = _Shard(rows)
-    spanning = {length: np.flatnonzero(shard.split[places] >= length) for length, places in shard.at.items()}
+    learned = _Learned(shard)
+    spanning = {length: np.flatnonzero(~is_whole) for length, is_whole in learned.is_whole.items()}
     parts = {length: np.zeros((folds, len(numbers)), np.int64) for length, numbers in spanning.items()}
     sizes = {length: np.zeros((folds, 4), np.int64) for length in spanning}
     for fold in range(folds):
-        for length, counts in shard.counts(fold).items():
+        for length, counts in learned.counts(fold).items():
             parts[length][fold] = counts[spanning[length]]
             counts[spanning[length]] = 0
             sizes[length][fold] = [np.count_nonzero(counts == times) for times in range(1, 5)]
     for length, counts in parts.items():
         yield [length] * 4, range(1, 5), *([0] * 4 for _ in _KEYS), *sizes[length]
         seen = counts.any(axis=0)
-        places = shard.at[length][spanning[length][seen]]
+        places = learned.at[length][spanning[length][seen]]
         unused = np.zeros_like(places)
-        keys = {name: shard.keys[_KEYS[name]][shard.numbers[_KEYS[name]][places]] for name in _KEYS_OF[length]}
+        keys = {name: shard.keys(_KEYS[name], places) for name in _KEYS_OF[length]}
         yield unused + length, unused, *(keys.get(name, unused) for name in _KEYS), *counts[:, seen]
 
 
 def _wanted_keys(rows: pa.Table) -> Results:
-    """The distinct keys of a shard whose counts it does not have by itself."""
-    keys, split = _keys(rows), _column(rows, "split")
-    wanted = {WORD: np.append(keys[WORD], pd.unique(keys[_MIDDLE]))}
+    """The distinct keys of a shard whose counts it needs and does not have by itself.
+
+    A last word's count matters only in a pair that was seen, and a pair that spans shards brings it along.
+    """
+    shard = _Shard(rows)
+    own, wanted = np.flatnonzero(shard.learned & (shard.split == WORD)), {}
     for length, context in ((PAIR, _MIDDLE), (TRIGRAM, _CONTEXT)):
-        wanted |= {kind: keys[kind][split >= length] for kind in (length, context)}
-    for kind, each in wanted.items():
-        distinct = pc.unique(each)
+        places = np.flatnonzero(shard.split >= length)
+        wanted |= {kind: pd.unique(shard.keys(kind, places)) for kind in (length, context)}
+    wanted[WORD] = pd.unique(np.concatenate([shard.w[own], pd.unique(shard.v[own]), wanted[_MIDDLE]]))
+    for kind, distinct in wanted.items():
         yield np.full(len(distinct), rows["shard"][0].as_py()), np.full(len(distinct), kind, np.int32), distinct
 
 
 def _score_shard(shard: _Shard, answers: pa.Table, models: Sequence[_Smoothing]) -> pa.Table:
-    """Per document, its predictions in this shard and the sum of their weights."""
-    folds = len(models)
+    """For each run of a document's trigrams in this shard, its predictions and the sum of their weights."""
+    learned = _Learned(shard)
+    seen = {
+        kind: _Seen(shard.keys(kind, learned.at[length]), answers.filter(pc.equal(answers["kind"], kind)), len(models))
+        for kind, length in {TRIGRAM: TRIGRAM, _CONTEXT: TRIGRAM, PAIR: PAIR, _MIDDLE: PAIR, WORD: PAIR}.items()
+    }
+    doc_ids, folds, scored = (_column(shard.rows, name) for name in ("doc_id", "fold", "scored"))
+    starts, steps = offsets_of(shard.lengths), np.zeros(len(doc_ids), np.int64)
+    for fold, model in enumerate(models):
+        weights, of_fold = _weights(shard, learned, seen, fold, model), np.flatnonzero(scored & (folds == fold))
+        for part in portions(shard.lengths[of_fold], _SLICE_TRIGRAMS):
+            some = of_fold[part]
+            lengths = shard.lengths[some]
+            steps[some] = np.add.reduceat(weights(ranges(starts[some], lengths)), offsets_of(lengths)[:-1])
+        # This fold's tables go before those of the next are made.
+        del weights
+    return pa.table([doc_ids, folds, shard.lengths.astype(np.int64), steps], names=list(_SCORES)).filter(scored)
 
-    def answered(kind: int, keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        rows = answers.filter(pc.field("kind") == kind)
-        found = pd.Index(rows["key"].to_numpy()).get_indexer(keys)
-        return np.flatnonzero(found >= 0), _column(rows, "values").reshape(-1, width, folds)[found[found >= 0]].T
 
-    shared = {kind: answered(kind, keys, 1 if kind <= TRIGRAM else 2) for kind, keys in shard.keys.items()}
-    middles, middle_counts = answered(WORD, shard.keys[_MIDDLE], 1)
-    doc_ids, scored, results = _column(shard.rows, "doc_id"), _column(shard.rows, "scored"), []
-    for fold, model in enumerate(models):
-        counts, sums = shard.counts(fold), {}
-        for length, context in ((PAIR, _MIDDLE), (TRIGRAM, _CONTEXT)):
-            places, whole = shard.whole(length, counts[length])
-            both = [shard.summed(context, places, each) for each in (whole, model.taken(length, whole))]
-            sums[context] = np.array(both, np.float64)
-        for kind, (numbers, values) in shared.items():
-            (counts | sums)[kind][..., numbers] = values[fold]
-        counts[_MIDDLE] = np.zeros(len(shard.keys[_MIDDLE]), np.int64)
-        counts[_MIDDLE][middles] = middle_counts[fold]
-
-        places = np.flatnonzero(scored & (shard.fold == fold))
-        steps = _weights({kind: numbers[places] for kind, numbers in shard.numbers.items()}, counts, sums, model)
-        is_stutter = (shard.keys[_MIDDLE] == STUTTER)[shard.numbers[_MIDDLE][places]]
-        steps[is_stutter] += _log_steps(model.stutter / UNKNOWN_WORDS / model.floor)
-        owners, ids = pd.factorize(doc_ids[places])
-        totals = [np.bincount(owners, values).astype(np.int64) for values in (None, steps)]
-        columns = [ids, np.full(len(ids), fold, np.int8), *totals]
-        results.append(pa.table(columns, names=["doc_id", "fold", "predictions", "steps"]))
-    return pa.concat_tables(results)
-
-
-def _weights(numbers: dict, counts: dict, sums: dict, model: _Smoothing) -> np.ndarray:
-    """The gains and log backoffs of the trigrams with these key ``numbers``, added up for each.
+def _weights(shard: _Shard, learned: _Learned, seen: dict[int, _Seen], fold: int, model: _Smoothing) -> Callable:
+    """A function from places in the shard to the gains and log backoffs of their trigrams, added up for each.
 
     A document's middle words are the same as its predicted words, so a word's gain is added where it is in the middle.
     """
@@ -281,18 +305,36 @@ def _weights(numbers: dict, counts: dict, sums: dict, model: _Smoothing) -> np.n
     def unigram(count: np.ndarray) -> np.ndarray:
         return kept(WORD, count) / max(model.word_total, 1) + model.floor
 
-    def or_one(totals: np.ndarray) -> np.ndarray:
-        """After an unseen context, everything is left to the shorter one."""
-        return totals + (totals == 0)
-
-    total, set_aside = or_one(sums[_MIDDLE])
-    backoff, middle = set_aside / total, numbers[_MIDDLE]
-    words = _log_steps(backoff * unigram(counts[_MIDDLE]) / model.floor)
-    backed_off = backoff[middle] * unigram(counts[WORD])[numbers[WORD]]
-    bigram = kept(PAIR, counts[PAIR][numbers[PAIR]]) / total[middle] + backed_off
-    total, set_aside = or_one(sums[_CONTEXT].take(numbers[_CONTEXT], axis=1))
-    gain = 1 + kept(TRIGRAM, counts[TRIGRAM][numbers[TRIGRAM]]) / (set_aside * bigram.astype(np.float32))
-    return words[middle] + _log_steps(bigram / backed_off) + _log_steps(set_aside / total) + _log_steps(gain)
+    def sums(context: int, length: int) -> list[np.ndarray]:
+        """The total counts and discounts. After an unseen context, everything is left to the shorter one."""
+        both = seen[context].values(fold, counts[length], model.taken(length, counts[length]))
+        return [totals + (totals == 0) for totals in both]
+
+    counts = learned.counts(fold)
+    (words,) = seen[WORD].values(fold, np.zeros_like(counts[PAIR]))
+    pairs, last_words = seen[PAIR].values(fold, counts[PAIR], words[seen[WORD].own])
+    (trigrams,) = seen[TRIGRAM].values(fold, counts[TRIGRAM])
+    (middle_total, middle_set_aside), (total, set_aside) = sums(_MIDDLE, PAIR), sums(_CONTEXT, TRIGRAM)
+    middle_words = np.append(words[seen[WORD].numbers(seen[_MIDDLE].keys)], 0)
+    backoff = middle_set_aside / middle_total
+    middle_steps = _log_steps(backoff * unigram(middle_words) / model.floor)
+    context_steps = _log_steps(set_aside / total)
+
+    def weights(places: np.ndarray) -> np.ndarray:
+        middle, pair, context = (seen[kind].numbers(shard.keys(kind, places)) for kind in (_MIDDLE, PAIR, _CONTEXT))
+        steps = middle_steps[middle] + context_steps[context]
+        steps[shard.v[places] == STUTTER] += _log_steps(model.stutter / UNKNOWN_WORDS / model.floor)
+
+        known = np.flatnonzero(pairs[pair] > 0)
+        middle, pair, context = middle[known], pair[known], context[known]
+        trigram = seen[TRIGRAM].numbers(shard.keys(TRIGRAM, places[known]))
+        backed_off = backoff[middle] * unigram(last_words[pair])
+        bigram = kept(PAIR, pairs[pair]) / middle_total[middle] + backed_off
+        gain = 1 + kept(TRIGRAM, trigrams[trigram]) / (set_aside[context] * bigram.astype(np.float32))
+        steps[known] += _log_steps(bigram / backed_off) + _log_steps(gain)
+        return steps
+
+    return weights
 
 
 def _log_steps(value: np.ndarray | float) -> np.ndarray:

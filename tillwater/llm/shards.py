@@ -5,19 +5,20 @@ A middle word too common for one shard is split by ``u``, and a context ``u v``
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import SPREAD, offsets_of, runs, scramble
+from tillwater.llm.arrays import SPREAD, offsets_of, portions, ranges, runs, scramble
 from tillwater.llm.batches import Results, map_batches
-from tillwater.llm.vocabulary import STUTTER, encode, with_edges
+from tillwater.llm.vocabulary import EDGE, STUTTER, encode, encode_between_edges, with_edges
 from tillwater.sources.scratch import workspace
 
 # The lengths of n-grams. A trigram's ``split`` is that of its longest ending whose count is spread over shards.
@@ -32,10 +33,13 @@ _MOST_PASSES, _LEAST_SHARDS_A_PASS = 7, 3
 # Shards are balanced on a sample of this share of the texts, or of so many bytes if that is more.
 _SAMPLE_SHARE, _SAMPLE_BYTES = 0.01, 1 << 20
 
-_BLOCK_BYTES = 4 << 20
+# A block of text gives a few rows to each shard. It is encoded in slices, so that the arrays of all tokens stay small.
+_BLOCK_BYTES, _SLICE_BYTES = 4 << 20, 1 << 20
+
+# The first three lists have an entry for each trigram, the others for each run of ``length`` trigrams of one document.
 _TRIGRAMS = (
-    "shard long, u array<long>, v array<long>, w array<long>, split array<byte>, "
-    "doc_id array<long>, fold array<byte>, learned array<boolean>, scored array<boolean>"
+    "shard long, split byte, u array<long>, v array<long>, w array<long>, "
+    "length array<int>, doc_id array<long>, fold array<byte>, learned array<boolean>, scored array<boolean>"
 )
 
 
@@ -79,7 +83,7 @@ class Layout:
         return cls(shards, passes, first.astype(np.int64), pieces.astype(np.int64), crowded)
 
     def deal(self, texts: DataFrame, share: float = 1.0, without: tuple[str, ...] = ()) -> Iterator[DataFrame]:
-        """For each pass, rows of a ``shard`` and lists that describe some of its trigrams.
+        """For each pass, rows of a ``shard``, a ``split`` and lists that describe some of the trigrams with both.
 
         ``texts`` have ``doc_id``, ``text``, ``fold`` and ``trusted``, and are a ``share`` of those laid out.
         """
@@ -93,40 +97,69 @@ class Layout:
         return rows.repartition(2 * self.shards // self.passes, "shard")
 
     def _trigrams(self, turn: int, passes: int, batch: pa.RecordBatch) -> Results:
-        ids, rows = encode(batch["text"])
-        size, trusted = batch.num_rows, batch["trusted"].to_numpy(zero_copy_only=False)
-        # Stutter is never learned, so a trusted text that has some is learned from a second copy without it.
-        stutters = np.bincount(rows[ids == STUTTER], minlength=size) > 0
-        again = (trusted & stutters)[rows] & (ids != STUTTER)
-        padded, rows, places = with_edges(np.append(ids, ids[again]), np.append(rows, rows[again] + size))
-
-        doc_ids, bounds = np.tile(batch["doc_id"], 2), self.shards * np.array([turn, turn + 1]) // passes
-        places, shard, split = self._route(padded, places, lambda at: doc_ids[rows[at]], *bounds)
-        starts, lengths = runs(shard)
-        is_copy, row = rows[places] >= size, rows[places] % size
-        columns = [
-            *(padded[places + ahead] for ahead in range(3)),
-            split,
-            *(batch[name].to_numpy()[row] for name in ("doc_id", "fold")),
-            is_copy | (trusted & ~stutters)[row],
-            ~is_copy,
-        ]
-        offsets = offsets_of(lengths).astype(np.int32)
-        yield shard[starts], *(pa.ListArray.from_arrays(offsets, column) for column in columns)
-
-    def _route(self, words: np.ndarray, places: np.ndarray, doc_ids: Callable, start: int, end: int) -> list:
-        """The place, shard and ``split`` of each trigram that lies in the shards ``start .. end - 1``, by shard."""
-        slots = _slots(words[1:], len(self.first))
-        places = places[((self.first < end) & (self.first + self.pieces > start)).take(slots).take(places)]
-        shard, pieces = self.first[slots[places]], self.pieces[slots[places]]
-        common, split = np.flatnonzero(pieces > 1), np.full(len(places), WORD, np.int8)
-        contexts = gram_key(words[places[common]], words[places[common] + 1])
-        spread = np.append(self.crowded.to_numpy(), 1)[self.crowded.index.get_indexer(contexts)]
-        shard[common] += ((contexts >> 32) + gram_key(doc_ids(places[common]), contexts) % spread) % pieces[common]
-        split[common] = np.where(spread > 1, TRIGRAM, PAIR)
+        start, end = self.shards * turn // passes, self.shards * (turn + 1) // passes
+        is_due = (self.first < end) & (self.first + self.pieces > start)
+        slices = portions(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES)
+        parts = [_due_trigrams(batch[part], is_due) for part in slices]
+        u, v, w, doc_ids, *flags = map(np.concatenate, zip(*parts, strict=True))
+
+        shard, split = self._route(u, v, doc_ids)
         inside = np.flatnonzero((start <= shard) & (shard < end))
-        order = inside[np.argsort(shard[inside].astype(np.min_scalar_type(self.shards)), kind="stable")]
-        return [places[order], shard[order], split[order]]
+        row = ((shard - start) * TRIGRAM + split)[inside].astype(np.min_scalar_type((end - start) * TRIGRAM))
+        order = np.argsort(row, kind="stable")
+        row, order = row[order], inside[order]
+        documents = [column[order] for column in (doc_ids, *flags)]
+        starts, sizes = runs(row)
+        firsts, lengths = runs(row, *documents)
+
+        def lists(offsets: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+            return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
+
+        offsets, by_run = offsets_of(sizes), (column[firsts] for column in documents)
+        yield (
+            shard[order[starts]],
+            split[order[starts]],
+            *lists(offsets, u[order], v[order], w[order]),
+            *lists(np.searchsorted(firsts, offsets), lengths.astype(np.int32), *by_run),
+        )
+
+    def _route(self, u: np.ndarray, v: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard and the ``split`` of the trigrams with these contexts."""
+        slots = _slots(v, len(self.first))
+        shard, pieces = self.first[slots], self.pieces[slots]
+        common, split = np.flatnonzero(pieces > 1), np.full(len(v), WORD, np.int8)
+        contexts = gram_key(u[common], v[common])
+        piece, numbers = contexts >> 32, self.crowded.index.get_indexer(contexts)
+        crowded = np.flatnonzero(numbers >= 0)
+        spread = self.crowded.to_numpy()[numbers[crowded]]
+        piece[crowded] += gram_key(doc_ids[common[crowded]], contexts[crowded]) % spread
+        shard[common] += piece % pieces[common]
+        split[common], split[common[crowded]] = PAIR, TRIGRAM
+        return shard, split
+
+
+def _due_trigrams(batch: pa.RecordBatch, is_due: np.ndarray) -> list[np.ndarray]:
+    """The words, ``doc_id``, ``fold``, ``learned`` and ``scored`` of each trigram whose middle word's slot is due."""
+    words, edges = encode_between_edges(batch["text"])
+    doc_ids, folds, trusted = (batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "fold", "trusted"))
+    stutters = np.diff(np.searchsorted(np.flatnonzero(words == STUTTER), edges)) > 0
+    # Stutter is never learned, so a trusted text that has some is learned from a second copy without it.
+    again = np.flatnonzero(trusted & stutters)
+    if len(again):
+        sizes = np.diff(edges)[again]
+        copies = words[ranges(edges[again] + 2, sizes)]
+        edges = np.append(edges, edges[-1] + np.cumsum(copies != STUTTER)[np.cumsum(sizes) - 1])
+        words = np.append(words, copies[copies != STUTTER])
+    rows = np.append(np.arange(batch.num_rows), again)
+    is_copy = np.arange(len(rows)) >= batch.num_rows
+
+    wanted = is_due.take(_slots(words[1:-1], len(is_due)))
+    # A trigram that ends in two edges predicts nothing.
+    wanted[edges[1:] - 1] = wanted[edges[:-1][words[edges[:-1] + 2] == EDGE]] = False
+    places = np.flatnonzero(wanted)
+    counts = np.diff(np.searchsorted(places, edges))
+    documents = doc_ids[rows], folds[rows], is_copy | (trusted & ~stutters)[rows], ~is_copy
+    return [*(words[ahead:][places] for ahead in range(3)), *(np.repeat(column, counts) for column in documents)]
 
 
 def _slots(words: np.ndarray, slots: int) -> np.ndarray:

@@ -5,7 +5,7 @@ import string
 import numpy as np
 import pyarrow as pa
 
-from tillwater.llm.arrays import SPREAD, joined_bytes, owners, ranges, runs, scramble
+from tillwater.llm.arrays import SPREAD, offsets_of, owners, ranges, runs, scramble
 
 # The ids that stand for no one word: a document's edge, and the third or later copy of a token in a row.
 # Stutter is never learned, so it scores badly even in common words.
@@ -24,12 +24,23 @@ def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     An id is the token's own bytes, or a 64-bit hash of them all if they are over eight. So tasks agree on it
     without sharing a list of words.
     """
-    data, offsets = joined_bytes(texts)
+    ids, edges = encode_between_edges(texts)
+    return ids[ids != EDGE], owners(np.diff(edges) - 2)
+
+
+def encode_between_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``encode`` with two edges before each row and after the last, and where each such pair starts."""
+    pieces = texts.to_pylist()
+    # Two marks hold the places of the edges, so that no id has to be moved for them.
+    data = b"..".join([b"", *pieces, b" "])
     starts, lengths = _split(data)
-    ids, rows = _ids(data, starts, lengths), owners(np.diff(np.searchsorted(starts, offsets)))
-    again = (ids[1:] == ids[:-1]) & (rows[1:] == rows[:-1])
-    ids[2:][again[1:] & again[:-1]] = STUTTER
-    return ids, rows
+    ids = _ids(data, starts, lengths)
+    edges = np.searchsorted(starts, offsets_of(np.array([len(piece) + 2 for piece in pieces])))
+    ids[edges] = ids[edges + 1] = EDGE
+    again = ids[1:] == ids[:-1]
+    thirds = np.flatnonzero(again[1:] & again[:-1]) + 2
+    ids[thirds[ids[thirds] != EDGE]] = STUTTER
+    return ids, edges
 
 
 def with_edges(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
