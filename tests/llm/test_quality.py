@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from unittest.mock import patch
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
@@ -223,6 +224,31 @@ def test_scoring_a_shard_takes_under_three_times_the_memory_of_its_trigrams(spar
     assert 0 < peaks.value / 300_000 < 3 * 24
 
 
+def test_spark_copies_a_few_values_a_document_to_a_shard_however_long_the_texts(spark):
+    values, apply = spark.sparkContext.accumulator(0), PandasCogroupedOps.applyInArrow
+
+    def counting(groups, score, schema):
+        def counted(rows, answers):
+            values.add(sum(len(pc.list_flatten(each) if pa.types.is_list(each.type) else each) for each in rows))
+            return score(rows, answers)
+
+        return apply(groups, counted, schema)
+
+    # Each text comes twice, and only its first copy is trusted.
+    texts = [prose(seed % 10, 2000) for seed in range(20)]
+    with patch.object(PandasCogroupedOps, "applyInArrow", counting):
+        found = by_id(held_out_perplexities(documents(spark, texts).coalesce(1), F.col("doc_id") < 10, 3))
+    assert [found[doc_id].n_tokens for doc_id in range(20)] == [len(tokens_of(text)) for text in texts]
+    assert all(found[doc_id].perplexity == found[doc_id + 10].perplexity for doc_id in range(10))
+    assert 0 < values.value < 20 * len(texts)
+
+
+def test_every_character_is_a_space_a_mark_or_part_of_a_word():
+    texts = [f"a{chr(code)}b" for code in range(0x800)]
+    _, rows = encode(pa.array([text.encode() for text in texts]))
+    assert Counter(rows.tolist()) == {row: len(tokens_of(text)) for row, text in enumerate(texts)}
+
+
 def test_words_that_differ_anywhere_have_ids_of_their_own():
     words = ["a" * size for size in range(1, 40)] + [f"{'a' * place}b{'a' * (39 - place)}" for place in range(40)]
     ids, rows = encode(pa.array([" ".join(words).encode(), b"", "\n".join(words).encode()]))

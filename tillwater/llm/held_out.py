@@ -22,7 +22,7 @@ from tillwater.llm.arrays import offsets_of, portions, ranges, runs, scramble
 from tillwater.llm.batches import Results, map_groups
 from tillwater.llm.documents import text_or_empty, utf8
 from tillwater.llm.kneser_ney import STEPS_PER_NAT, UNKNOWN_WORDS, discount_of, estimate_discounts, even_shares
-from tillwater.llm.shards import PAIR, SHARD_BYTES, TRIGRAM, WORD, Layout, gram_key
+from tillwater.llm.shards import PAIR, SHARD_BYTES, TRIGRAM, WORD, Layout, gram_key, word_ids
 from tillwater.llm.vocabulary import EDGE, STUTTER
 from tillwater.sources.scratch import Keep, materialize, workspace
 
@@ -177,8 +177,8 @@ class _Shard:
 
     def __init__(self, rows: pa.Table):
         self.rows, self.lengths = rows, _column(rows, "length")
-        self.u, self.v, self.w = (_column(rows, name) for name in "uvw")
-        self.split = np.repeat(rows["split"].to_numpy(), pc.list_value_length(rows["w"]).to_numpy())
+        self.u, self.v, self.w = (word_ids(rows[name]) for name in "uvw")
+        self.split = np.repeat(rows["split"].to_numpy(), pc.binary_length(rows["w"]).to_numpy() // self.w.itemsize)
         self.fold, self.learned = (np.repeat(_column(rows, name), self.lengths) for name in ("fold", "learned"))
 
     def keys(self, kind: int, places: np.ndarray) -> np.ndarray:
@@ -191,16 +191,18 @@ class _Shard:
 
 
 class _Learned:
-    """The distinct n-grams that a shard learns: a trigram ``at`` each, and whether its count ``is_whole`` there."""
+    """The distinct n-grams that a shard learns: a trigram ``at`` each, and whether its count ``is_whole`` there.
+
+    ``numbers`` has the number of each trigram that is learned, and of the ending of each distinct longer n-gram.
+    """
 
     def __init__(self, shard: _Shard):
         places = np.flatnonzero(shard.learned)
-        self._fold, self._numbers, self.at = shard.fold[places], {}, {}
-        # Each length is numbered from the distinct n-grams of the next longer one.
+        self._fold, self.numbers, self.keys, self.at = shard.fold[places], {}, {}, {}
         for length in (TRIGRAM, PAIR, WORD):
-            self._numbers[length], distinct = pd.factorize(shard.keys(length, places))
-            self.at[length] = np.empty(len(distinct), np.int64)
-            self.at[length][self._numbers[length]] = places
+            self.numbers[length], self.keys[length] = pd.factorize(shard.keys(length, places))
+            self.at[length] = np.empty(len(self.keys[length]), np.int64)
+            self.at[length][self.numbers[length]] = places
             places = self.at[length]
         self.is_whole = {length: shard.split[places] < length for length, places in self.at.items()}
         self._starts = np.flatnonzero(shard.v[self.at[TRIGRAM]] == EDGE)
@@ -217,26 +219,58 @@ class _Learned:
         return {TRIGRAM: trigrams, PAIR: pairs, WORD: self._summed(WORD, (pairs > 0) & self.is_whole[PAIR])}
 
     def _summed(self, length: int, values: np.ndarray) -> np.ndarray:
-        return np.bincount(self._numbers[length], values, len(self.at[length]))
+        return np.bincount(self.numbers[length], values, len(self.at[length]))
 
 
 class _Seen:
-    """The keys of one kind among a shard's ``own`` and its ``answers``. Every other key has the last number, -1."""
+    """A shard's ``own`` distinct keys of one kind, then those in its ``answers``. Others have the last number, -1."""
 
     def __init__(self, own: np.ndarray, answers: pa.Table, folds: int):
-        numbers, self.keys = pd.factorize(np.append(own, answers["key"].to_numpy()))
-        self.own, self._answered = np.split(numbers, [len(own)])
-        self.numbers = pd.Index(self.keys).get_indexer
+        answered, self.keys = answers["key"].to_numpy(), pd.Index(own)
+        self._answered = self.keys.get_indexer(answered)
+        new = np.flatnonzero(self._answered < 0)
+        if len(new):
+            numbers, others = pd.factorize(answered[new])
+            self._answered[new], self.keys = len(own) + numbers, pd.Index(np.append(own, others))
+        self.numbers = self.keys.get_indexer
         self._values, self._folds = _column(answers, "values"), folds
 
-    def values(self, fold: int, *own: np.ndarray) -> list[np.ndarray]:
-        """Each number's values in a fold's model: those in the answers, or else the sums of the ``own`` ones."""
-        columns = [np.bincount(self.own, each, len(self.keys) + 1).astype(np.float64, copy=False) for each in own]
-        for column, answered in zip(columns, self._values.reshape(-1, len(own), self._folds).T[fold], strict=True):
-            column[self._answered] = answered
+    def values(self, fold: int, *own: np.ndarray) -> np.ndarray:
+        """Each number's values in a fold's model: those in the answers, or else the ``own`` ones."""
+        columns = np.zeros((len(own), len(self.keys) + 1))
+        for column, each in zip(columns, own, strict=True):
+            column[: len(each)] = each
+        columns[:, self._answered] = self._values.reshape(-1, len(own), self._folds).T[fold]
         return columns
 
 
+class _Tables:
+    """The keys of each kind that a shard has ``seen``, and the numbers of the ``contexts`` of the n-grams it learns."""
+
+    def __init__(self, shard: _Shard, answers: pa.Table, folds: int):
+        self.shard, self.learned, self.contexts = shard, _Learned(shard), {}
+        keys = dict(self.learned.keys)
+        for kind, length in ((_CONTEXT, TRIGRAM), (_MIDDLE, PAIR)):
+            self.contexts[length], keys[kind] = pd.factorize(shard.keys(kind, self.learned.at[length]))
+        kinds = answers["kind"]
+        self.seen = {kind: _Seen(own, answers.filter(pc.equal(kinds, kind)), folds) for kind, own in keys.items()}
+
+    def recall(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Like ``look_up``, for ``places`` among the learned trigrams, which were numbered when they were counted."""
+        trigram = self.learned.numbers[TRIGRAM][places]
+        pair = self.learned.numbers[PAIR][trigram]
+        return self.contexts[PAIR][pair], pair, self.contexts[TRIGRAM][trigram], trigram
+
+    def look_up(self, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The numbers of the middle word, the pair, the context and the whole of each trigram at ``places``."""
+        u, v, w = self.shard.u[places], self.shard.v[places], self.shard.w[places]
+        context_keys, trigram = gram_key(u, v), np.full(len(places), -1)
+        pair, context = self.seen[PAIR].numbers(gram_key(v, w)), self.seen[_CONTEXT].numbers(context_keys)
+        possible = np.flatnonzero((pair >= 0) & (context >= 0))
+        trigram[possible] = self.seen[TRIGRAM].numbers(gram_key(context_keys[possible], w[possible]))
+        return self.seen[_MIDDLE].numbers(v), pair, context, trigram
+
+
 def _count_shard(folds: int, rows: pa.Table) -> Results:
     """A shard's part of the counts that span shards, and how many of its other n-grams occur one to four ``times``."""
     shard = _Shard(rows)
@@ -275,26 +309,29 @@ def _wanted_keys(rows: pa.Table) -> Results:
 
 def _score_shard(shard: _Shard, answers: pa.Table, models: Sequence[_Smoothing]) -> pa.Table:
     """For each run of a document's trigrams in this shard, its predictions and the sum of their weights."""
-    learned = _Learned(shard)
-    seen = {
-        kind: _Seen(shard.keys(kind, learned.at[length]), answers.filter(pc.equal(answers["kind"], kind)), len(models))
-        for kind, length in {TRIGRAM: TRIGRAM, _CONTEXT: TRIGRAM, PAIR: PAIR, _MIDDLE: PAIR, WORD: PAIR}.items()
-    }
-    doc_ids, folds, scored = (_column(shard.rows, name) for name in ("doc_id", "fold", "scored"))
+    tables = _Tables(shard, answers, len(models))
+    doc_ids, folds, learned, scored = (_column(shard.rows, name) for name in ("doc_id", "fold", "learned", "scored"))
     starts, steps = offsets_of(shard.lengths), np.zeros(len(doc_ids), np.int64)
+    ways = (learned, offsets_of(shard.lengths * learned), tables.recall), (~learned, starts, tables.look_up)
+    stutters = np.searchsorted(starts, np.flatnonzero(shard.v == STUTTER), side="right") - 1
+    stutter_steps = np.array([_log_steps(model.stutter / UNKNOWN_WORDS / model.floor) for model in models], np.int64)
+    np.add.at(steps, stutters, stutter_steps[folds[stutters]])
     for fold, model in enumerate(models):
-        weights, of_fold = _weights(shard, learned, seen, fold, model), np.flatnonzero(scored & (folds == fold))
-        for part in portions(shard.lengths[of_fold], _SLICE_TRIGRAMS):
-            some = of_fold[part]
-            lengths = shard.lengths[some]
-            steps[some] = np.add.reduceat(weights(ranges(starts[some], lengths)), offsets_of(lengths)[:-1])
+        weights = _weights(tables, fold, model)
+        for chosen, firsts, numbers in ways:
+            of_fold = np.flatnonzero(chosen & scored & (folds == fold))
+            for part in portions(shard.lengths[of_fold], _SLICE_TRIGRAMS):
+                some = of_fold[part]
+                lengths = shard.lengths[some]
+                each = weights(*numbers(ranges(firsts[some], lengths)))
+                steps[some] += np.add.reduceat(each, offsets_of(lengths)[:-1]).astype(np.int64)
         # This fold's tables go before those of the next are made.
         del weights
     return pa.table([doc_ids, folds, shard.lengths.astype(np.int64), steps], names=list(_SCORES)).filter(scored)
 
 
-def _weights(shard: _Shard, learned: _Learned, seen: dict[int, _Seen], fold: int, model: _Smoothing) -> Callable:
-    """A function from places in the shard to the gains and log backoffs of their trigrams, added up for each.
+def _weights(tables: _Tables, fold: int, model: _Smoothing) -> Callable:
+    """A function from the numbers of trigrams in the ``tables`` to their gains and log backoffs, added up for each.
 
     A document's middle words are the same as its predicted words, so a word's gain is added where it is in the middle.
     """
@@ -307,32 +344,27 @@ def _weights(shard: _Shard, learned: _Learned, seen: dict[int, _Seen], fold: int
 
     def sums(context: int, length: int) -> list[np.ndarray]:
         """The total counts and discounts. After an unseen context, everything is left to the shorter one."""
-        both = seen[context].values(fold, counts[length], model.taken(length, counts[length]))
-        return [totals + (totals == 0) for totals in both]
+        both = counts[length], model.taken(length, counts[length])
+        own = (np.bincount(tables.contexts[length], each) for each in both)
+        return [totals + (totals == 0) for totals in seen[context].values(fold, *own)]
 
-    counts = learned.counts(fold)
-    (words,) = seen[WORD].values(fold, np.zeros_like(counts[PAIR]))
-    pairs, last_words = seen[PAIR].values(fold, counts[PAIR], words[seen[WORD].own])
+    seen, counts = tables.seen, tables.learned.counts(fold)
+    (words,) = seen[WORD].values(fold, np.zeros(0))
+    pairs, last_words = seen[PAIR].values(fold, counts[PAIR], words[tables.learned.numbers[WORD]])
     (trigrams,) = seen[TRIGRAM].values(fold, counts[TRIGRAM])
     (middle_total, middle_set_aside), (total, set_aside) = sums(_MIDDLE, PAIR), sums(_CONTEXT, TRIGRAM)
     middle_words = np.append(words[seen[WORD].numbers(seen[_MIDDLE].keys)], 0)
     backoff = middle_set_aside / middle_total
     middle_steps = _log_steps(backoff * unigram(middle_words) / model.floor)
     context_steps = _log_steps(set_aside / total)
+    pairs, last_words = kept(PAIR, pairs), unigram(last_words)
 
-    def weights(places: np.ndarray) -> np.ndarray:
-        middle, pair, context = (seen[kind].numbers(shard.keys(kind, places)) for kind in (_MIDDLE, PAIR, _CONTEXT))
-        steps = middle_steps[middle] + context_steps[context]
-        steps[shard.v[places] == STUTTER] += _log_steps(model.stutter / UNKNOWN_WORDS / model.floor)
-
-        known = np.flatnonzero(pairs[pair] > 0)
-        middle, pair, context = middle[known], pair[known], context[known]
-        trigram = seen[TRIGRAM].numbers(shard.keys(TRIGRAM, places[known]))
-        backed_off = backoff[middle] * unigram(last_words[pair])
-        bigram = kept(PAIR, pairs[pair]) / middle_total[middle] + backed_off
+    def weights(middle: np.ndarray, pair: np.ndarray, context: np.ndarray, trigram: np.ndarray) -> np.ndarray:
+        # Nothing is kept of an unseen n-gram's count, so its gain comes out as nothing.
+        backed_off = backoff[middle] * last_words[pair]
+        bigram = pairs[pair] / middle_total[middle] + backed_off
         gain = 1 + kept(TRIGRAM, trigrams[trigram]) / (set_aside[context] * bigram.astype(np.float32))
-        steps[known] += _log_steps(bigram / backed_off) + _log_steps(gain)
-        return steps
+        return middle_steps[middle] + context_steps[context] + _log_steps(bigram / backed_off) + _log_steps(gain)
 
     return weights
 

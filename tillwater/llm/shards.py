@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.llm.arrays import SPREAD, offsets_of, portions, ranges, runs, scramble
+from tillwater.llm.arrays import SPREAD, offsets_of, owners, portions, ranges, runs, scramble
 from tillwater.llm.batches import Results, map_batches
 from tillwater.llm.vocabulary import EDGE, STUTTER, encode, encode_between_edges, with_edges
 from tillwater.sources.scratch import workspace
@@ -36,9 +36,10 @@ _SAMPLE_SHARE, _SAMPLE_BYTES = 0.01, 1 << 20
 # A block of text gives a few rows to each shard. It is encoded in slices, so that the arrays of all tokens stay small.
 _BLOCK_BYTES, _SLICE_BYTES = 4 << 20, 1 << 20
 
-# The first three lists have an entry for each trigram, the others for each run of ``length`` trigrams of one document.
+# ``u``, ``v`` and ``w`` hold the eight bytes of an id for each trigram: Spark copies bytes to and from Python at once,
+# but lists an entry at a time. The lists have an entry for each run of ``length`` trigrams of one document.
 _TRIGRAMS = (
-    "shard long, split byte, u array<long>, v array<long>, w array<long>, "
+    "shard long, split byte, u binary, v binary, w binary, "
     "length array<int>, doc_id array<long>, fold array<byte>, learned array<boolean>, scored array<boolean>"
 )
 
@@ -48,6 +49,12 @@ def gram_key(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return scramble(first.view(np.uint64) + np.uint64(1)).view(np.int64) + last
 
 
+def word_ids(words: pa.ChunkedArray) -> np.ndarray:
+    """The ids in the column ``u``, ``v`` or ``w`` of a shard's rows."""
+    joined = pa.concat_arrays(words.chunks)
+    return np.frombuffer(joined.buffers()[2], np.int64, joined.total_values_length // 8)
+
+
 @dataclass(frozen=True)
 class Layout:
     """The number of shards and passes, the ``first`` shard of each slot of middle words, and its number of ``pieces``.
@@ -99,27 +106,29 @@ class Layout:
     def _trigrams(self, turn: int, passes: int, batch: pa.RecordBatch) -> Results:
         start, end = self.shards * turn // passes, self.shards * (turn + 1) // passes
         is_due = (self.first < end) & (self.first + self.pieces > start)
+        # Shards score one fold at a time, which is faster if its trigrams lie together.
+        batch = batch.sort_by("fold")
         slices = portions(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES)
         parts = [_due_trigrams(batch[part], is_due) for part in slices]
-        u, v, w, doc_ids, *flags = map(np.concatenate, zip(*parts, strict=True))
+        u, v, w, counts, doc_ids, *flags = map(np.concatenate, zip(*parts, strict=True))
 
-        shard, split = self._route(u, v, doc_ids)
+        shard, split = self._route(u, v, np.repeat(doc_ids, counts))
         inside = np.flatnonzero((start <= shard) & (shard < end))
         row = ((shard - start) * TRIGRAM + split)[inside].astype(np.min_scalar_type((end - start) * TRIGRAM))
         order = np.argsort(row, kind="stable")
         row, order = row[order], inside[order]
-        documents = [column[order] for column in (doc_ids, *flags)]
+        documents = owners(counts)[order]
         starts, sizes = runs(row)
-        firsts, lengths = runs(row, *documents)
+        firsts, lengths = runs(row, documents)
 
         def lists(offsets: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
             return [pa.ListArray.from_arrays(offsets.astype(np.int32), column) for column in columns]
 
-        offsets, by_run = offsets_of(sizes), (column[firsts] for column in documents)
+        offsets, by_run = offsets_of(sizes), (column[documents[firsts]] for column in (doc_ids, *flags))
         yield (
             shard[order[starts]],
             split[order[starts]],
-            *lists(offsets, u[order], v[order], w[order]),
+            *(_as_bytes(words[order], offsets) for words in (u, v, w)),
             *lists(np.searchsorted(firsts, offsets), lengths.astype(np.int32), *by_run),
         )
 
@@ -138,8 +147,17 @@ class Layout:
         return shard, split
 
 
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of the ``ids`` from each of the ``offsets`` to the next."""
+    buffers = [None, pa.py_buffer(8 * offsets), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def _due_trigrams(batch: pa.RecordBatch, is_due: np.ndarray) -> list[np.ndarray]:
-    """The words, ``doc_id``, ``fold``, ``learned`` and ``scored`` of each trigram whose middle word's slot is due."""
+    """The words of each trigram whose middle word's slot is due.
+
+    After them comes each document's number of these trigrams, ``doc_id``, ``fold``, ``learned`` and ``scored``.
+    """
     words, edges = encode_between_edges(batch["text"])
     doc_ids, folds, trusted = (batch[name].to_numpy(zero_copy_only=False) for name in ("doc_id", "fold", "trusted"))
     stutters = np.diff(np.searchsorted(np.flatnonzero(words == STUTTER), edges)) > 0
@@ -159,7 +177,7 @@ def _due_trigrams(batch: pa.RecordBatch, is_due: np.ndarray) -> list[np.ndarray]
     places = np.flatnonzero(wanted)
     counts = np.diff(np.searchsorted(places, edges))
     documents = doc_ids[rows], folds[rows], is_copy | (trusted & ~stutters)[rows], ~is_copy
-    return [*(words[ahead:][places] for ahead in range(3)), *(np.repeat(column, counts) for column in documents)]
+    return [*(words[ahead:][places] for ahead in range(3)), counts, *documents]
 
 
 def _slots(words: np.ndarray, slots: int) -> np.ndarray:

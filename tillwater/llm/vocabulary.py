@@ -1,7 +1,5 @@
 """The tokens of the n-gram language model: words, with their case, and single punctuation marks."""
 
-import string
-
 import numpy as np
 import pyarrow as pa
 
@@ -11,10 +9,6 @@ from tillwater.llm.arrays import SPREAD, offsets_of, owners, ranges, runs, scram
 # Stutter is never learned, so it scores badly even in common words.
 EDGE, STUTTER = range(2)
 
-_SPACE, _MARK, _LETTER = range(3)
-_BYTE_CLASSES = bytes(
-    _SPACE if byte <= 32 else _MARK if chr(byte) in string.punctuation else _LETTER for byte in range(256)
-)
 _FIRST_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -30,7 +24,7 @@ def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def encode_between_edges(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of ``encode`` with two edges before each row and after the last, and where each such pair starts."""
-    pieces = texts.to_pylist()
+    pieces = texts.to_numpy(zero_copy_only=False)
     # Two marks hold the places of the edges, so that no id has to be moved for them.
     data = b"..".join([b"", *pieces, b" "])
     starts, lengths = _split(data)
@@ -56,8 +50,10 @@ def with_edges(ids: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def _split(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each token."""
-    classes = np.frombuffer(data.translate(_BYTE_CLASSES), np.uint8)
-    is_letter, is_token = classes == _LETTER, classes != _SPACE
+    codes = np.frombuffer(data, np.uint8)
+    # Bytes wrap around below zero, so one comparison finds the letters of either case, and one the digits.
+    is_letter = ((codes | 32) - ord("a") < 26) | (codes - ord("0") < 10) | (codes > ord("~"))
+    is_token = codes > ord(" ")
     continues = is_letter & np.roll(is_letter, 1)
     starts = np.flatnonzero(is_token ^ continues)
     return starts, np.flatnonzero(np.roll(is_token, 1) ^ continues) - starts
@@ -65,10 +61,17 @@ def _split(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def _ids(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     eights = np.ndarray(len(data), "<u8", data + bytes(8), strides=1)
+
+    def hashed(tokens: np.ndarray, skipped: np.ndarray) -> np.ndarray:
+        pieces = eights[starts[tokens] + skipped] & _FIRST_BYTES.take(lengths[tokens] - skipped, mode="clip")
+        return scramble(pieces + skipped.view(np.uint64) * SPREAD)
+
     ids = eights[starts] & _FIRST_BYTES.take(lengths, mode="clip")
     long = np.flatnonzero(lengths > 8)
-    further = (lengths[long] - 1) >> 3
-    tokens, skipped = np.repeat(long, further), ranges(np.ones_like(long), further) << 3
-    pieces = eights[starts[tokens] + skipped] & _FIRST_BYTES.take(lengths[tokens] - skipped, mode="clip")
-    np.add.at(ids, tokens, scramble(pieces + skipped.view(np.uint64) * SPREAD))
+    ids[long] += hashed(long, np.array([8]))
+    # Few tokens have over two pieces, and only they need a list of them.
+    longer = long[lengths[long] > 16]
+    further = (lengths[longer] - 9) >> 3
+    tokens = np.repeat(longer, further)
+    np.add.at(ids, tokens, hashed(tokens, ranges(np.full_like(longer, 2), further) << 3))
     return ids.view(np.int64)
