@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -98,6 +99,21 @@ def rows_of(result, *columns):
     return [row[0] for row in rows] if len(columns) == 1 else rows
 
 
+def rows_read(spark, action):
+    """How many rows Spark's tasks read while ``action`` runs."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine = context._jsc.sc()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB statement over a data folder, as an Arrow table."""
     with duckdb.connect() as connection:

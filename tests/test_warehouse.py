@@ -1,15 +1,15 @@
 """Building and testing the warehouse night after night."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests.faults import Crash, die_before, interrupted
-from tests.support import assert_same_table, frame, ingested, rows_of
+from tests.support import assert_same_table, frame, ingested, rows_of, rows_read
 from tillwater.models import marts
 from tillwater.models.queries import daily_revenue_summary
 from tillwater.plans.build import build_warehouse, merge_arrivals, refresh_summary_days
-from tillwater.plans.nightly import run_nightly
+from tillwater.plans.nightly import GUARDED_RUNS, run_guarded, run_nightly
 from tillwater.quality.constraints import Constraint, check
 from tillwater.quality.profiling import merchant_spellings
 
@@ -81,6 +81,40 @@ def test_every_kind_of_quality_test_counts_its_failures(spark):
     assert rows_of(report, "test_name", "failures") == [("not_null", 2), ("relationships", 4), ("unique", 2)]
 
 
+@pytest.mark.parametrize("parent_cities", [("b", "b", None), ("b",), ()])
+@pytest.mark.parametrize("copies", [0, 1, 2])
+def test_tests_that_share_a_scan_count_null_and_repeated_rows(spark, parent_cities, copies):
+    places = [("a", None), ("", "x"), ("b", None), ("b", "x"), (None, None), (None, "x")]
+    children = frame(spark, [{"city": city, "state": state} for city, state in places] * copies)
+    parents = frame(spark, [{"city": city} for city in parent_cities])
+    tests = [Constraint("children", "city", "relationships", parent="parents")]
+    tests += [Constraint("children", column, "not_null") for column in ("city", "state")]
+    report = check({"children": children, "parents": parents}, tests, count_rows=True)
+    assert rows_of(report, "column_name", "test_name", "failures", "row_count") == [
+        ("city", "not_null", 2 * copies, 6 * copies),
+        ("city", "relationships", (2 if parent_cities else 4) * copies, 6 * copies),
+        ("state", "not_null", 3 * copies, 6 * copies),
+    ]
+
+
+def test_not_null_tests_skip_files_without_a_null(store):
+    add(store.raw, store, payment("a", 1, 1), payment("b", 1, 1), payment("c", 2, 2, amount=None))
+    tests = [Constraint("raw", column, "not_null") for column in ("amount", "city")]
+    report = check({"raw": store.raw.read()}, tests)
+    assert rows_read(store.spark, report.collect) == 1
+    assert rows_of(report, "column_name", "failures") == [("amount", 1), ("city", 0)]
+
+
+def test_a_guarded_night_reads_neither_lake_nor_facts_just_to_count_them(store):
+    size = 500
+    add(store.raw, store, *[payment(f"old {number}", 1, 1, amount=None) for number in range(size)])
+    add(store.lake, store, *[payment(f"unfinished {number}", 9, 9) for number in range(size)])
+    read = rows_read(store.spark, lambda: run_guarded(store, datetime(2025, 1, 9, 12), retry_pause=0))
+    scans = {"lake": 1, "marts": 4, "raw tests": 2, "fact tests": 2}
+    assert read // size == sum(scans.values())
+    assert rows_of(store.table(GUARDED_RUNS).read(), "outcome", "fact_rows", "failed_tests") == [("empty", size, 2)]
+
+
 @pytest.mark.parametrize(("kind", "parent"), [("sorted", None), ("relationships", None), ("unique", "parents")])
 def test_a_quality_test_must_be_well_declared(kind, parent):
     with pytest.raises(ValueError):

@@ -14,7 +14,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwater.functions.payments import LOOKBACK_DAYS
+from tillwater.functions.payments import LOOKBACK_DAYS, fraudulent
 from tillwater.functions.times import partition_date, wall_clock
 from tillwater.models.staging import latest_copies
 from tillwater.operators.joins import absent_from
@@ -34,6 +34,7 @@ class Load:
     previous_watermark: date | None
     watermark: date | None
     audit_id: int | None
+    fraud_count: int
 
 
 def load_new_dates(store: Store, through: date | None = None) -> Load:
@@ -78,7 +79,7 @@ def _run(store: Store, choose: Callable[[date | None], DataFrame], rewind_to: da
             state = replace(state, watermark=rewind_to)
         staged = store.raw.stage(choose(state.watermark))
         rows = staged.read()
-        row_count, newest = rows.agg(F.count("*"), F.max(partition_date())).first()
+        row_count, frauds, newest = rows.agg(F.count("*"), F.count_if(fraudulent()), F.max(partition_date())).first()
         watermark = max(filter(None, (state.watermark, newest)), default=None)
         if row_count:
             note = {"follows": state.last_success_id, "folders": staged.folders}
@@ -91,7 +92,7 @@ def _run(store: Store, choose: Callable[[date | None], DataFrame], rewind_to: da
     log.info("Appended %d rows to the raw table; the watermark was %s.", row_count, state.watermark)
     if _is_ahead(watermark):
         log.warning("The watermark %s lies in the future; mend it with load --late-rows --through DATE.", watermark)
-    return Load(rows, row_count, state.watermark, watermark, state.last_id + 1 if row_count else None)
+    return Load(rows, row_count, state.watermark, watermark, state.last_id + 1 if row_count else None, frauds)
 
 
 def _starting_point(store: Store) -> tuple[Snapshot, Snapshot, audit.AuditState]:

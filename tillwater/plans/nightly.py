@@ -2,21 +2,22 @@
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwater.functions.payments import LOOKBACK_DAYS, fraud_alert, fraudulent
+from tillwater.functions.payments import LOOKBACK_DAYS, fraud_alert
 from tillwater.plans.audit import audit_state
-from tillwater.plans.build import MARTS, build_warehouse
+from tillwater.plans.build import REFRESHED_TABLES, build_warehouse
 from tillwater.plans.load import Load, load_new_dates
 from tillwater.quality.constraints import check_store
 from tillwater.quality.ingestion import freshness
 from tillwater.schemas import DATE, FLAG, INT, LONG, TEXT, TIME, schema_of
-from tillwater.session import run_together
 from tillwater.sources.scratch import small_frame
 from tillwater.sources.store import Store
 
@@ -59,37 +60,45 @@ def run_nightly(
     retry_pause: float = RETRY_PAUSE_SECONDS,
     through: date | None = None,
     watch_fraud: bool = False,
+    lake_rows: int | None = None,
 ) -> NightlyRun:
     """Run the chain. Every step is safe to repeat; one that keeps failing raises its error.
 
     An empty lake ends the run before anything is written. Failing tests fail the run, but leave
     the marts published. Dates after ``through`` are not loaded yet. With ``watch_fraud``, the load's
-    share of fraud is stored, and raises an alert in the log if it is too high.
+    share of fraud is stored, and raises an alert in the log if it is too high. A caller that has just
+    counted the lake passes its ``lake_rows``, so that it is not read again.
     """
     started = time.monotonic()
-    report, loaded = [], None
+    report, loaded, models = [], None, {}
 
     def step(name: str, action: Callable[[], dict[str, int]]) -> dict[str, int]:
         quantities = _with_retries(name, action, retry_pause)
         report.extend((name, item, quantity) for item, quantity in quantities.items())
         return quantities
 
+    def check() -> dict[str, int]:
+        return {"lake_rows": store.lake.read().count() if lake_rows is None else lake_rows}
+
     def load() -> dict[str, int]:
         nonlocal loaded
         loaded = load_new_dates(store, through)
         return {"rows_loaded": loaded.row_count}
 
     def build() -> dict[str, int]:
-        models = build_warehouse(store, run_date, lookback_days)
-        return dict(zip(MARTS, run_together(store.spark, *[models[name].count for name in MARTS]), strict=True))
+        models.update(build_warehouse(store, run_date, lookback_days))
+        return _row_counts({name: models[name] for name in REFRESHED_TABLES})
 
     def test() -> dict[str, int]:
-        results = check_store(store).collect()
+        results = check_store(store, opened=models, count_rows=True).collect()
+        # The tests read every fact row anyway, so they count that table for the build.
+        facts, sizes = "fact_transactions", {row.relation: row.row_count for row in results if row.row_count}
+        report.append(("build", facts, sizes.get(facts) or models[facts].count()))
         return {f"{row.relation}.{row.column_name}.{row.test_name}": row.failures for row in results}
 
     failed_checks = ["lake_rows"]
     try:
-        if step("check", lambda: {"lake_rows": store.lake.read().count()})["lake_rows"]:
+        if step("check", check)["lake_rows"]:
             step("load", load)
             if watch_fraud:
                 step("watch", lambda: {"fraud_count": _watch_fraud(store, loaded)})
@@ -115,7 +124,10 @@ def run_guarded(
         failed_checks = ["lake_freshness"]
         result = ("stale", lake.newest_ingestion, 0, 0, audit_state(store.audit.read()).watermark, None, None)
     else:
-        run = run_nightly(store, run_date, lookback_days, retry_pause, run_date - timedelta(days=1), watch_fraud=True)
+        through = run_date - timedelta(days=1)
+        run = run_nightly(
+            store, run_date, lookback_days, retry_pause, through, watch_fraud=True, lake_rows=lake.row_count
+        )
         failed_checks, counts = run.failed_checks, dict(run.report.select("item", "quantity").collect())
         result = (
             "loaded" if run.load.row_count else "empty",
@@ -130,8 +142,14 @@ def run_guarded(
     return failed_checks
 
 
+def _row_counts(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The rows of each table, counted in one job."""
+    rows = reduce(DataFrame.union, [table.select(F.lit(name).alias("source")) for name, table in tables.items()])
+    return rows.agg(*[F.count_if(F.col("source") == name).alias(name) for name in tables]).first().asDict()
+
+
 def _watch_fraud(store: Store, load: Load) -> int:
-    frauds = load.rows.where(fraudulent()).count()
+    frauds = load.fraud_count
     if load.row_count:
         metrics = _with_fraud_alert(store.spark, (load.audit_id, load.row_count, frauds), LOAD_METRIC)
         store.table(LOAD_METRICS).append(metrics, notes={"load_id": load.audit_id}, once=True)

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwater.functions.payments import all_present
 from tillwater.operators.joins import lookup
 from tillwater.sources.store import Store
 
@@ -44,28 +45,44 @@ CONSTRAINTS = (
 )
 
 
-def check(tables: Mapping[str, DataFrame], constraints: Sequence[Constraint] = CONSTRAINTS) -> DataFrame:
-    """One row for each test, with its number of failures. A table's not-null tests share one scan."""
+def check(
+    tables: Mapping[str, DataFrame], constraints: Sequence[Constraint] = CONSTRAINTS, count_rows: bool = False
+) -> DataFrame:
+    """One row for each test, with its number of failures.
+
+    A table's not-null tests share the scan of its relationships test, or else one of their own. A uniqueness
+    test holds every key in memory, so it carries no further counts. With ``count_rows``, the tests that
+    share a relationships scan also give their table's ``row_count``.
+    """
     results = []
     null_counts: dict[str, dict[Constraint, Column]] = {}
     for test in constraints:
-        rows = tables[test.relation]
         if test.kind == "not_null":
             null_counts.setdefault(test.relation, {})[test] = F.count_if(F.col(test.column).isNull())
-        elif test.kind == "unique":
+    for test in constraints:
+        rows = tables[test.relation]
+        if test.kind == "unique":
             results.append(_report(repeated_values(rows, test.column), {test: F.count("*")}))
-        else:
-            uses = rows.groupBy(test.column).agg(F.count("*").alias("rows"))
-            unmatched = orphans(uses, tables[test.parent], test.column)
-            results.append(_report(unmatched, {test: F.coalesce(F.sum("rows"), F.lit(0))}))
-    results += [_report(tables[relation], counts) for relation, counts in null_counts.items()]
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
-
-
-def check_store(store: Store, constraints: Sequence[Constraint] = CONSTRAINTS) -> DataFrame:
-    """``check`` the store's published tables."""
-    names = {name for test in constraints for name in (test.relation, test.parent) if name}
-    return check({name: store.table(name).read() for name in names}, constraints)
+        elif test.kind == "relationships":
+            results.append(_relationships_report(rows, tables[test.parent], test, null_counts.pop(test.relation, {})))
+    for relation, counts in null_counts.items():
+        # Parquet's statistics tell which row groups hold no null, and those are not read.
+        incomplete = tables[relation].where(~all_present(*[test.column for test in counts]))
+        results.append(_report(incomplete, counts))
+    report = reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
+    return report if count_rows else report.drop("row_count")
+
+
+def check_store(
+    store: Store,
+    constraints: Sequence[Constraint] = CONSTRAINTS,
+    opened: Mapping[str, DataFrame] | None = None,
+    count_rows: bool = False,
+) -> DataFrame:
+    """``check`` the store's published tables. The files of those already ``opened`` are not listed again."""
+    opened = dict(opened or {})
+    names = {name for test in constraints for name in (test.relation, test.parent) if name and name not in opened}
+    return check(opened | {name: store.table(name).read() for name in names}, constraints, count_rows)
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -73,18 +90,39 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).count().where(F.col("count") > 1)
 
 
-def orphans(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
-    """The ``children`` whose non-null ``column`` no parent has."""
-    return lookup(children.where(F.col(column).isNotNull()), parents.select(column).distinct(), [column], "anti")
+def orphans(children: DataFrame, parents: DataFrame, column: str, flag: str | None = None) -> DataFrame:
+    """The ``children`` whose non-null ``column`` no parent has. With ``flag``, all stay and that column marks them."""
+    keys, has_key = parents.select(column).distinct(), F.col(column).isNotNull()
+    if flag is None:
+        return lookup(children.where(has_key), keys, [column], "anti")
+    matched = lookup(children, keys.withColumn(flag, F.lit(False)), [column])
+    return matched.withColumn(flag, F.coalesce(flag, has_key))
+
+
+def _relationships_report(
+    rows: DataFrame, parents: DataFrame, test: Constraint, counts: Mapping[Constraint, Column]
+) -> DataFrame:
+    """The report of a relationships test, and of other tests whose ``counts`` add up over its keys."""
+
+    def total(count: Column | str) -> Column:
+        return F.coalesce(F.sum(count), F.lit(0))
+
+    names = {other: f"_failures_{number}" for number, other in enumerate(counts)}
+    shares = [count.alias(names[other]) for other, count in counts.items()]
+    uses = rows.groupBy(test.column).agg(F.count("*").alias("_rows"), *shares)
+    failures = {test: total(F.when(F.col("_is_orphan"), F.col("_rows")))}
+    failures |= {other: total(name) for other, name in names.items()}
+    return _report(orphans(uses, parents, test.column, flag="_is_orphan"), failures, total("_rows"))
 
 
-def _report(rows: DataFrame, failures: Mapping[Constraint, Column]) -> DataFrame:
+def _report(rows: DataFrame, failures: Mapping[Constraint, Column], row_count: Column | None = None) -> DataFrame:
     results = [
         F.struct(
             F.lit(test.relation).alias("relation"),
             F.lit(test.column).alias("column_name"),
             F.lit(test.kind).alias("test_name"),
             count.alias("failures"),
+            F.lit(row_count).cast("long").alias("row_count"),
         )
         for test, count in failures.items()
     ]
