@@ -10,17 +10,24 @@ import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from tests.faults import Crash, die_before, interrupted
-from tests.support import frame, ingested, rows_of
+from tests.support import frame, ingested, rows_of, rows_read
 from tillwater.models.marts import transaction_facts
 from tillwater.operators.compaction import compact
 from tillwater.operators.merge import upsert
 from tillwater.plans.export import export_changes, export_plain_lake, read_plain_lake
 from tillwater.sources.files import Folder
+from tillwater.sources.tables import Table
 from tillwater.sources.targets import DatabaseTarget, FolderTarget
 
 FACTS = "fact_transactions"
 
 
+class BreakingOff(FolderTarget):
+    def append(self, rows):
+        super().append(rows.orderBy(*rows.columns).limit(1))
+        raise Crash("connection lost")
+
+
 def merge(store, **amounts):
     rows = [ingested(transaction_id=name, amount=float(amount)) for name, amount in amounts.items()]
     upsert(store.facts, transaction_facts(frame(store.spark, rows)), ["transaction_id"])
@@ -80,6 +87,34 @@ def test_a_broken_delivery_is_completed_even_if_the_table_has_moved_on(store):
     assert attempts(store) == [(1, "FAILED", 0), (1, "SUCCESS", 2), (2, "SUCCESS", 1)]
 
 
+def test_a_retry_does_not_compare_the_versions_again(store):
+    table, target = store.table("notes"), FolderTarget(store.path("sent"))
+    table.replace(store.spark.range(1000).selectExpr("id", "'old' AS note"))
+    export_changes(store, "notes", target)
+    for added in ([(None, None), (None, None), (7, "old"), (8, "")], [(1, "new"), (2, None), (3, "new")]):
+        rows = table.read().union(store.spark.createDataFrame(added, "id long, note string"))
+        version = table.replace(rows).version
+        for _ in range(2):
+            with pytest.raises(Crash):
+                export_changes(store, "notes", BreakingOff(target.name))
+        assert rows_read(store.spark, lambda: export_changes(store, "notes", target)) < 100
+        sent = store.spark.read.parquet(target.name).where(f"version_no = {version}")
+        assert Counter(rows_of(sent, "id", "note")) == Counter(added)
+        assert attempts(store)[-3:] == [*[(version, "FAILED", 0)] * 2, (version, "SUCCESS", len(added))]
+
+
+def test_a_retry_works_out_changes_that_could_not_be_saved(store):
+    target = FolderTarget(store.path("sent"))
+    merge(store, a=1)
+    export_changes(store, FACTS, target)
+    merge(store, a=2, b=2)
+    with patch.object(Table, "replace", side_effect=OSError), pytest.raises(Crash):
+        export_changes(store, FACTS, BreakingOff(target.name))
+    export_changes(store, FACTS, target)
+    assert delivered(store) == [(1, "a", 1), (2, "a", 2), (2, "b", 2)]
+    assert store.table_names() == ["export_audit", FACTS]
+
+
 def test_unchanged_rows_of_a_refreshed_table_are_not_compared_whole(store):
     table, target = store.table("notes"), FolderTarget(store.path("sent"))
     rows, compared = store.spark.range(1000), []

Resume audited_database_export without comparing versions again

Symptom: The retry of a broken delivery compared both table versions from scratch, though the failed attempt had already found the changes.
Evidence: Over 748,192 raw rows the query read 11,035,516 rows; the retry scanned the same 983,581 fact rows twice more to find the same 95,410 changes.
Fix: A delivery that fails saves its changes in an outbox table, noted with the two versions, and the retry reads those; if none were saved it compares as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1214 -> 1122 s, shuffle 6.91 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 5.34 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5226 -> 4111 s, shuffle 42.31 -> 39.06 GB, spill 0.00 -> 0.00 GB, read 52.97 -> 34.53 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1304 -> 1064 s, shuffle 6.83 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.16 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 from datetime import date
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tillwater.operators.differences import surplus_rows
 from tillwater.operators.joins import lookup
 from tillwater.schemas import DATE_PARTS, EXPORT_AUDIT, INGESTED
 from tillwater.sources.files import Folder
-from tillwater.sources.scratch import small_frame, workspace
+from tillwater.sources.scratch import Keep, small_frame, workspace
 from tillwater.sources.store import Store
 from tillwater.sources.tables import Snapshot, Table
 from tillwater.sources.targets import DatabaseTarget, FolderTarget
@@ -29,11 +30,14 @@ def export_changes(store: Store, name: str, target: DatabaseTarget | FolderTarge
     Each row carries the table's ``version_no``, so a key's newest delivery is its present state. A
     failure is audited and raised. The next run completes that version with just the rows that the
     target lacks, before it goes on. Without changes nothing is written. Run one export per target at a time.
+
+    A delivery that fails leaves its changes in an outbox table, which spares the next run comparing the versions.
     """
     table, audit = store.table(name).published(), store.table("export_audit")
     own = (F.col("table_name") == name) & (F.col("target") == target.name) & (F.col("status") == "SUCCESS")
     position = audit.read().where(own).agg(F.max("version_no")).first()[0] or 0
     newest = version = table.version()
+    outbox = store.table("export_outbox_" + sha256(f"{table.path} {target.name}".encode()).hexdigest()[:16])
 
     def record(rows: int, status: str, error: str | None = None) -> None:
         entry = (name, target.name, version, wall_clock(), rows, status, error)
@@ -44,11 +48,17 @@ def export_changes(store: Store, name: str, target: DatabaseTarget | FolderTarge
             unaudited = target.read(_numbered(table.read(newest), newest)).where(F.col("version_no") > position)
             begun = unaudited.select("version_no").first()
             version = begun.version_no if begun else newest
-            old, new = table.differing(position, version)
+            span = {"old_version": position, "new_version": version}
+            is_saved = bool(begun) and outbox.snapshot().notes == span
             with workspace(store.spark) as keep:
-                changes = _numbered(keep(surplus_rows(new, old, keep)) if position else new, version)
+                changes = outbox.read() if is_saved else _changes(table, position, version, keep)
                 if count := changes.count():
-                    target.append(keep(changes.exceptAll(unaudited)) if begun else changes)
+                    try:
+                        target.append(keep(changes.exceptAll(unaudited)) if begun else changes)
+                    except Exception:
+                        if position:
+                            _save_for_retry(outbox, changes, span)
+                        raise
                     record(count, "SUCCESS")
             log.info("Version %d of %s has %d new or changed rows for %s.", version, name, count, target.name)
             position = version
@@ -91,6 +101,19 @@ def read_plain_lake(spark: SparkSession, path: str) -> DataFrame:
     return lookup(rows, last_runs, DATE_PARTS).select(*INGESTED.names, "export_run")
 
 
+def _changes(table: Table, position: int, version: int, keep: Keep) -> DataFrame:
+    old, new = table.differing(position, version)
+    return _numbered(keep(surplus_rows(new, old, keep)) if position else new, version)
+
+
+def _save_for_retry(outbox: Table, changes: DataFrame, span: Mapping) -> None:
+    try:
+        if outbox.snapshot().notes != span:
+            outbox.replace(changes, span)
+    except Exception:
+        log.warning("The changes could not be saved, so the next export works them out again.", exc_info=True)
+
+
 def _numbered(rows: DataFrame, version: int) -> DataFrame:
     return rows.select(F.lit(version).alias("version_no"), "*")
 
