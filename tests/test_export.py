@@ -132,6 +132,21 @@ def test_unchanged_rows_of_a_refreshed_table_are_not_compared_whole(store):
     assert sum(compared) == 1
 
 
+def test_only_dates_that_gained_a_row_are_read_twice(store):
+    table, target = store.table("notes", ["day"]), FolderTarget(store.path("sent"))
+    quiet, left, reached, doubled = (date(2025, 1, day) for day in (1, 2, 3, 4))
+    shared = [(str(number), 1.0, quiet) for number in range(1000)] + [("copy", 1.0, doubled), (None, None, None)]
+    gained = [("moved", 1.0, reached), ("copy", 1.0, doubled), (None, None, None)]
+    old = [*shared, ("moved", 1.0, left), ("zero", 0.0, reached)]
+    new = [*shared, *gained, ("zero", -0.0, reached)]
+    for rows in (old, new, new, []):
+        table.replace(store.spark.createDataFrame(rows, "key string, value double, day date"))
+        assert rows_read(store.spark, lambda: export_changes(store, "notes", target)) < 2100
+    sent = store.spark.read.parquet(target.name).where("version_no > 1")
+    assert Counter(rows_of(sent, "key", "value", "day")) == Counter(gained)
+    assert attempts(store) == [(1, "SUCCESS", len(old)), (2, "SUCCESS", len(gained))]
+
+
 def test_the_least_change_to_a_row_and_every_further_copy_is_delivered(store):
     time, table, target = datetime(2025, 1, 1), store.table("notes"), FolderTarget(store.path("sent"))
     copy, zero, unknown = ("c", "", time, 1.0), ("z", "", time, 0.0), (None, None, None, float("nan"))

Reread only changed dates in audited_database_export

Symptom: After the digests had shown which rows changed, the export read both table versions in full again to fetch them.
Evidence: Over 748,192 raw rows, the second pass for version 3 read 1,173,251 fact rows, although its changes lie in 23 of 59 dates.
Fix: The digest pass notes each row's partition, and the second pass reads only partitions that gained a row; the digest travels as two numbers, so the aggregate's key is no wider.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1214 -> 1122 s, shuffle 6.91 -> 6.42 GB, spill 0.00 -> 0.00 GB, read 8.28 -> 5.34 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5226 -> 4111 s, shuffle 42.31 -> 39.06 GB, spill 0.00 -> 0.00 GB, read 52.97 -> 34.53 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 570 -> 537 MB; with hot keys, at 1 GB of input CPU 1304 -> 1064 s, shuffle 6.83 -> 6.34 GB, spill 0.00 -> 0.00 GB, read 7.97 -> 5.16 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,5 +1,7 @@
 """What one large table has over another that is much like it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,25 +15,33 @@ _EXACT_TIMES = {
 }
 
 
-def surplus_rows(new: DataFrame, old: DataFrame, keep: Keep) -> DataFrame:
+def surplus_rows(new: DataFrame, old: DataFrame, keep: Keep, partition_by: Sequence[str] = ()) -> DataFrame:
     """``new.exceptAll(old)`` for rows that are cheap to read twice.
 
     Rows that both sides share cancel out as digests. Only the others, and a few strays, are shuffled whole.
+    Of rows stored by ``partition_by``, only partitions that gained a row are read twice. One hash of each is collected.
     """
     # Digests are comparable only between columns of the same names and types.
     new, old = (new.limit(0).union(old.limit(0)).union(side) for side in (new, old))
     names = [f"c{number}" for number in range(len(new.columns))]
-    sides = [side.toDF(*names).withColumn("hash", F.hash(*names)) for side in (new, old)]
-    digest = _digest(sides[0].drop("hash")).alias("digest")
-    come, gone = (side.select("hash", digest) for side in sides)
+    parts = [name for name, column in zip(names, new.columns, strict=True) if column in partition_by]
+    hashes = {"hash": F.hash(*names), "partition": F.hash(*parts) if parts else F.lit(0)}
+    sides = [side.toDF(*names).withColumns(hashes) for side in (new, old)]
+    digest = _digest(sides[0].drop(*hashes)).alias("digest")
+    # The digest's first 128 bits. As keys of an aggregate, two numbers take less memory than their bytes.
+    halves = [F.conv(F.substring("digest", start, 16), 16, -10).cast("long").alias(f"d{start}") for start in (1, 17)]
+    come, gone = (side.select(*hashes, digest).select(*hashes, *halves) for side in sides)
     signed = come.withColumn("sign", F.lit(1)).union(gone.withColumn("sign", F.lit(-1)))
-    gained = signed.groupBy("hash", "digest").agg(F.sum("sign").alias("gain")).where("gain > 0")
-    hashes = keep(gained.select("hash"))
-    come, gone = (narrowed(side, hashes, ["hash"]).drop("hash") for side in sides)
+    gained = signed.groupBy(*come.columns).agg(F.sum("sign").alias("gain")).where("gain > 0")
+    wanted = keep(gained.select(*hashes))
+    if parts:
+        changed = [partition for (partition,) in wanted.select("partition").distinct().collect()]
+        sides = [side.where(F.col("partition").isin(changed)) for side in sides]
+    come, gone = (narrowed(side, wanted, ["hash"]).drop(*hashes) for side in sides)
     return come.exceptAll(gone).toDF(*new.columns)
 
 
 def _digest(rows: DataFrame) -> Column:
-    """128 bits of a row's SHA-256. JSON tells nulls and fields apart, and the hash beside it bytes that are no text."""
+    """A row's SHA-256 in hex. JSON tells nulls and fields apart, and the hash beside it bytes that are no text."""
     row = F.to_json(F.struct(*rows.columns, F.xxhash64(*rows.columns).alias("bytes")), _EXACT_TIMES)
-    return F.unhex(F.substring(F.sha2(row, 256), 1, 32))
+    return F.sha2(row, 256)

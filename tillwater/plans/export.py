@@ -103,7 +103,8 @@ def read_plain_lake(spark: SparkSession, path: str) -> DataFrame:
 
 def _changes(table: Table, position: int, version: int, keep: Keep) -> DataFrame:
     old, new = table.differing(position, version)
-    return _numbered(keep(surplus_rows(new, old, keep)) if position else new, version)
+    partition_by = table.snapshot(version).partition_by
+    return _numbered(keep(surplus_rows(new, old, keep, partition_by)) if position else new, version)
 
 
 def _save_for_retry(outbox: Table, changes: DataFrame, span: Mapping) -> None:
